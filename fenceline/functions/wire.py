@@ -25,15 +25,26 @@ _NUMBER = rf"(?i)\A[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-
 def parse_envelope(value: ColumnOrName) -> Column:
     """The envelope's fields as a struct of text, or null unless `value` is UTF-8 holding exactly one JSON object.
 
-    `from_json` ignores whatever follows the first value. The text is therefore parsed as the first of two array
-    items. The second holds a hash of the text and only comes out intact if nothing else stands between them.
+    A field that is not text counts as its JSON, in Spark's notation.
+
+    `from_json` ignores whatever follows the first value. The text is therefore parsed as the middle one of three array
+    items. The outer two hold a hash of the text, and only keep their places if exactly one value stands between them.
     """
-    seal = F.xxhash64(value).cast("string")
-    document = F.concat(F.lit('{"items":['), F.try_validate_utf8(value), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    digest = F.xxhash64(value).cast("string")
+    document = F.concat(
+        F.lit('{"items":[{"seal":"'),
+        digest,
+        F.lit('"},'),
+        F.try_validate_utf8(value),
+        F.lit(',{"seal":"'),
+        digest,
+        F.lit('"}]}'),
+    )
 
     def unseal(parsed: Column) -> Column:
-        intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
-        return F.when(intact, F.get(parsed["items"], 0).dropFields("seal"))
+        before, envelope, after = (F.get(parsed["items"], index) for index in range(3))
+        intact = parsed["corrupt"].isNull() & (before["seal"] == digest) & (after["seal"] == before["seal"])
+        return F.when(intact, envelope.dropFields("seal"))
 
     # Going through a one-item array binds the parse to a name, so it runs once per row.
     return F.transform(F.array(F.from_json(document, _SEALED, _STRICT_JSON)), unseal)[0]
@@ -51,7 +62,7 @@ def payload_text(payload: Column) -> Column:
 
 def is_ascii(text: Column) -> Column:
     """Whether no byte of the text is above 7F."""
-    return text.rlike(r"\A[\x00-\x7F]*+\z")
+    return F.is_valid_utf8(text) & (F.length(text) == F.octet_length(text))
 
 
 def split_tokens(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fenceline.operators.ranges import RANGE_KEYS
 from fenceline.sources.store import PROVENANCE, Store
 from fenceline.sources.tables import AppendTable
+from fenceline.sources.workspace import new_workspace
 
 _HISTORY = "history"
 _DATED_BY = {"sensor_data": "sent_time", "anomaly_range": "updated_at", "anomaly_log": "sent_time"}
@@ -41,6 +42,13 @@ def load_ranges(store: Store, ranges: DataFrame) -> None:
         store.ranges.publish(ranges, 1)
 
 
+def new_store(ranges: DataFrame) -> Store:
+    """A store in a workspace of its own that starts with a copy of `ranges`."""
+    store = Store(new_workspace(ranges.sparkSession, "store"))
+    load_ranges(store, ranges)
+    return store
+
+
 def take_inventory(store: Store) -> DataFrame:
     """Per table and date, as SQL sees them: the number of rows and of machines, and the extreme ids."""
     views = store.register_views()

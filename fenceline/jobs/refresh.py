@@ -5,8 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fenceline.functions.times import floor_moment, time_lit
-from fenceline.operators.ranges import DEFAULT_RULES, REFRESH_PERIOD, RangeRules, fit_ranges, merge_ranges, trailing
+from fenceline.operators.ranges import (
+    DEFAULT_RULES,
+    REFRESH_PERIOD,
+    RangeRules,
+    assign_ids,
+    fit_ranges,
+    merge_ranges,
+    trailing,
+)
+from fenceline.schemas import RANGES, READINGS
+from fenceline.sources.database import RANGES_TABLE, READINGS_TABLE, Database
 from fenceline.sources.store import Store
+from fenceline.sources.tables import no_rows
+from fenceline.sources.workspace import materialize
 
 
 class OverlappingRefresh(RuntimeError):
@@ -48,3 +60,12 @@ def upsert_ranges(store: Store, staged: DataFrame, base: int) -> int:
     if not store.ranges.publish(merge_ranges(store.ranges.read(base), staged), base + 1):
         raise OverlappingRefresh(f"Version {base + 1} of {store.ranges.folder.path} was written by another run.")
     return base + 1
+
+
+def refresh_in_database(database: Database, run_time: datetime, rules: RangeRules = DEFAULT_RULES) -> None:
+    """The refresh for readings and ranges that live in a relational database. Run one at a time."""
+    database.append(RANGES_TABLE, no_rows(database.spark, RANGES))
+    stored = materialize(database.read(RANGES_TABLE, RANGES))
+    fresh = fit_ranges(database.read(READINGS_TABLE, READINGS, since=run_time - rules.lookback), rules)
+    staged = materialize(fresh.withColumn("updated_at", time_lit(run_time)))
+    database.replace_by_id(RANGES_TABLE, assign_ids(stored, staged))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.times import floor_div
 from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.percentiles import exact_percentiles
-from fenceline.operators.reshape import finite_values
+from fenceline.operators.reshape import side_by_side
 from fenceline.sources.workspace import materialize
 
 Centres = dict[int, tuple[float, float]]
@@ -23,12 +23,8 @@ _UNSETTLED_SHARE = 0.005
 
 def machine_profiles(readings: DataFrame) -> DataFrame:
     """The exact median temperature and humidity of each machine that has both."""
-    medians = exact_percentiles(finite_values(readings, "id", "machine_id"), ["machine_id", "measure"], [0.5])
-    columns = (
-        F.max(F.when(F.col("measure") == measure, F.col("percentiles")[0])).alias(name)
-        for measure, name in zip(("temperature", "humidity"), _POINT)
-    )
-    return medians.groupBy("machine_id").agg(*columns).dropna()
+    medians = exact_percentiles(readings, ["machine_id"], [0.5])
+    return side_by_side(medians, ["machine_id"], {"{}": F.col("percentiles")[0]}).toDF("machine_id", *_POINT).dropna()
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.columns import ColumnOrName, as_column
 from fenceline.functions.measures import is_finite
 from fenceline.functions.times import DAY, HOUR, micros, to_micros
 from fenceline.operators.reshape import timed
 
 HOURS_PER_DAY = DAY // HOUR
+CYCLE_TERMS = ("level", "sine", "cosine")
 
 # With readings in fewer hours of the day, the wave would mostly be extrapolated.
 MIN_HOURS_SEEN = 12
@@ -55,9 +57,10 @@ def fit_cycles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def expected_at(hour: str) -> Column:
-    """The value of the cycle that stands beside a row, at the hour of the day in that column."""
-    return F.col("level") + F.col("sine") * F.sin(_angle(hour)) + F.col("cosine") * F.cos(_angle(hour))
+def expected_at(hour: ColumnOrName, prefix: str = "") -> Column:
+    """The value, at that hour of the day, of the cycle whose terms stand in the row under names with `prefix`."""
+    level, sine, cosine = (F.col(prefix + term) for term in CYCLE_TERMS)
+    return level + sine * F.sin(_angle(hour)) + cosine * F.cos(_angle(hour))
 
 
 def hourly_baseline(readings: DataFrame, measure: str = "temperature", width: float = 3.0) -> DataFrame:
@@ -73,5 +76,5 @@ def hourly_baseline(readings: DataFrame, measure: str = "temperature", width: fl
     )
 
 
-def _angle(hour: str) -> Column:
-    return F.col(hour) * (math.tau / HOURS_PER_DAY)
+def _angle(hour: ColumnOrName) -> Column:
+    return as_column(hour) * (math.tau / HOURS_PER_DAY)

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import MEASURE_NAMES, both_finite, finite
-from fenceline.models.cycles import expected_at, fit_cycles, hour_of_day
+from fenceline.models.cycles import CYCLE_TERMS, expected_at, fit_cycles, hour_of_day
 from fenceline.operators.percentiles import exact_percentiles
-from fenceline.operators.reshape import finite_values
+from fenceline.operators.reshape import finite_values, side_by_side
 from fenceline.operators.skew import lookup
 from fenceline.sources.workspace import materialize
 
 DEVIATIONS = tuple(f"{name}_deviation" for name in MEASURE_NAMES)
 
-_KEYS = ["machine_id", "measure"]
-_PARAMETERS = ("level", "sine", "cosine", "centre", "spread")
+_MACHINE = ["machine_id"]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -31,28 +30,25 @@ _HALF_SCORE_DISTANCE = 3.0
 
 def learn_normal(readings: DataFrame) -> DataFrame:
     """One stored row per machine with, per measure, its cycle and the `centre` and `spread` of the residuals."""
-    values = finite_values(readings, "id", "machine_id", "sent_time")
-    cycles = materialize(fit_cycles(values, _KEYS))
-    with_cycle = lookup(values, cycles, _KEYS, "left").withColumn("hour", hour_of_day("sent_time"))
-    quartiles = exact_percentiles(with_cycle.withColumn("value", _residual("value")), _KEYS, (0.25, 0.5, 0.75))
-    q = F.col("percentiles")
-    spread = F.greatest((q[2] - q[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
-    per_measure = quartiles.withColumns({"centre": q[1], "spread": spread}).join(cycles, _KEYS, "left")
-    side_by_side = (
-        F.max(F.when(F.col("measure") == measure, F.col(name))).alias(f"{measure}_{name}")
-        for measure in MEASURE_NAMES
-        for name in _PARAMETERS
+    fits = fit_cycles(finite_values(readings, "machine_id", "sent_time"), ["machine_id", "measure"])
+    cycles = materialize(side_by_side(fits, _MACHINE, {"{}_" + term: F.col(term) for term in CYCLE_TERMS}))
+    residuals = lookup(readings, cycles, _MACHINE, "left").withColumns({name: _residual(name) for name in MEASURE_NAMES})
+    q1, median, q3 = (F.col("percentiles")[index] for index in range(3))
+    scales = side_by_side(
+        exact_percentiles(residuals, _MACHINE, (0.25, 0.5, 0.75)),
+        _MACHINE,
+        {"{}_centre": median, "{}_spread": F.greatest((q3 - q1) / _NORMAL_IQR, F.lit(_MIN_SPREAD))},
     )
-    return materialize(per_measure.groupBy("machine_id").agg(*side_by_side))
+    return materialize(scales.join(cycles, _MACHINE, "left"))
 
 
 def with_deviations(readings: DataFrame, normal: DataFrame) -> DataFrame:
     """Add the `DEVIATIONS`: each measure's signed distance from normal in standard deviations, null if not finite."""
-    rows = lookup(readings, normal, ["machine_id"], "left").withColumn("hour", hour_of_day("sent_time"))
-    for measure, deviation in zip(MEASURE_NAMES, DEVIATIONS):
-        rows = rows.withColumns({name: F.col(f"{measure}_{name}") for name in _PARAMETERS})
-        rows = rows.withColumn(deviation, (_residual(measure) - F.col("centre")) / F.col("spread"))
-    return rows.select(*readings.columns, *DEVIATIONS)
+    deviations = (
+        ((_residual(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")).alias(deviation)
+        for name, deviation in zip(MEASURE_NAMES, DEVIATIONS)
+    )
+    return lookup(readings, normal, _MACHINE, "left").select(*readings.columns, *deviations)
 
 
 def outlier_scores(readings: DataFrame) -> DataFrame:
@@ -62,6 +58,7 @@ def outlier_scores(readings: DataFrame) -> DataFrame:
     return deviating.select("id", "machine_id", F.nanvl(score, F.lit(1.0)).alias("score"))
 
 
-def _residual(value: str) -> Column:
+def _residual(measure: str) -> Column:
     """The value minus its cycle; minus the cycle's level without a time; unchanged without a cycle."""
-    return finite(value) - F.coalesce(finite(expected_at("hour")), finite("level"), F.lit(0.0))
+    expected = expected_at(hour_of_day("sent_time"), prefix=f"{measure}_")
+    return finite(measure) - F.coalesce(finite(expected), finite(f"{measure}_level"), F.lit(0.0))

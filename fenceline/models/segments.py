@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.measures import is_finite
 from fenceline.functions.times import HOUR, floor_time
 from fenceline.operators.percentiles import exact_percentiles
 from fenceline.operators.reshape import timed
@@ -41,9 +40,8 @@ def level_segments(readings: DataFrame, min_points: int = 12, min_shift: float =
             }
         )
 
-    hour = floor_time("sent_time", HOUR)
-    values = timed(readings).where(is_finite("temperature")).withColumns({"hour": hour, "value": F.col("temperature")})
-    points = exact_percentiles(values, ["machine_id", "hour"], [0.5])
+    hourly = timed(readings).withColumn("hour", floor_time("sent_time", HOUR))
+    points = exact_percentiles(hourly, ["machine_id", "hour"], [0.5], ["temperature"]).where(F.col("value_count") > 0)
     medians = points.select("machine_id", "hour", F.col("percentiles")[0].alias("median"))
     return medians.groupBy("machine_id").applyInArrow(segment, SEGMENTS)
 

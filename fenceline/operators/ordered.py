@@ -99,8 +99,8 @@ class OrderedGroups:
         place = [*self.keys, *self.order]
         return self.over(rows.groupBy(*place).agg(*aggregates) if aggregates else rows.select(*place).distinct())
 
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
-        """Another order over `rows` that were derived from these groups and are no more numerous."""
+    def regrouped(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
+        """The same groups over `rows` that a window on them gave. Only if some are hot are the rows stored and cut anew."""
         if self.is_split:
             return OrderedGroups.of(materialize(rows), self.keys, order)
         return OrderedGroups(rows, self.keys, tuple(order))
@@ -133,6 +133,11 @@ class OrderedGroups:
         """Add `next`, a struct of `columns` from the row after, which is null on a group's last row."""
         return self._apply({"next": self._neighbour(columns, F.lead, F.min_by)})
 
+    def with_neighbours(self, *columns: str) -> DataFrame:
+        """Add both `previous` and `next`."""
+        previous, following = self._neighbour(columns, F.lag, F.max_by), self._neighbour(columns, F.lead, F.min_by)
+        return self._apply({"previous": previous, "next": following})
+
     def running_sums(self, terms: Mapping[str, Column]) -> DataFrame:
         """Add the named sums over each row and the rows before it. The terms must not be null."""
         return self._apply({name: self._running(term, F.sum, _add) for name, term in terms.items()})

@@ -2,20 +2,39 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import ColumnOrName
-from fenceline.functions.measures import finite
-from fenceline.operators.ordered import OrderedGroups
+from fenceline.functions.measures import MEASURE_NAMES, finite
+from fenceline.operators.ordered import SLICE, OrderedGroups
+from fenceline.operators.reshape import per_measure
+from fenceline.operators.skew import split_hot
+from fenceline.sources.workspace import materialize
 
 # A sketch of accuracy a is off by at most n / a ranks. Both leave a factor of two to the error that is documented.
 RANGE_ACCURACY = 20_000
 OVERVIEW_ACCURACY = 2_000
 
 
+class SortedValues(NamedTuple):
+    """The finite values of each group and `measure`, in sorted arrays of bounded size.
+
+    A row holds the array `values`, the number of the group's values that come `before` it, and their `total`.
+    Ordinary groups are `whole` in one row. Hot groups, if there are any, are `split` over one row per slice.
+    """
+
+    whole: DataFrame
+    split: DataFrame | None
+
+    def all(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.whole if self.split is None else self.whole.unionByName(self.split)
+
+
 def rank_of(probability: float, count: Column) -> Column:
     """ceil(probability * count), in whole numbers so that no rounding can move it."""
     share = Fraction(str(probability))
@@ -33,22 +52,44 @@ def approximate_percentiles(value: ColumnOrName, probabilities: Sequence[float],
     return F.percentile_approx(finite(value), list(probabilities), accuracy)
 
 
-def exact_percentiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Per group of rows with a `value` and an `id`: the `value_count` and an array of exact `percentiles`.
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], probabilities: Sequence[float], measures: Sequence[str] = MEASURE_NAMES
+) -> DataFrame:
+    """Per group and `measure`: the `value_count` of finite values and their `percentiles`, all null without any.
 
-    Values are ranked by a sort that spills and that splits hot groups. Spark's `percentile_disc` would hold every
-    distinct value of a group in the memory of one task.
+    Spark's `percentile_disc` would hold every distinct value of a hot group in the memory of one task.
     """
-    ranked = OrderedGroups.of(values.select(*keys, "value", "id"), keys, ["value", "id"]).numbered(size="value_count")
-    return pick_percentiles(ranked, keys, probabilities)
-
-
-def pick_percentiles(ranked: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """`exact_percentiles` of rows that already know their `position` and their group's `value_count`."""
-    ranks = [rank_of(probability, F.col("value_count")) for probability in probabilities]
-    picks = [F.max(F.when(F.col("position") == rank, F.col("value"))) for rank in ranks]
-    return (
-        ranked.where(F.col("position").isin(*ranks))
-        .groupBy(*keys)
-        .agg(F.max("value_count").alias("value_count"), F.array(*picks).alias("percentiles"))
+    picks = (F.max(value_at(rank_of(probability, F.col("total")))) for probability in probabilities)
+    groups = sort_values(rows, keys, measures).all().groupBy(*keys, "measure")
+    return groups.agg(F.max("total").alias("value_count"), F.array(*picks).alias("percentiles"))
+
+
+def sort_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURE_NAMES) -> SortedValues:
+    """Sort the `measures` of each group of rows with an `id`. Only groups that passed the size check are collected."""
+    ordinary, hot = split_hot(rows, keys)
+    collected = ordinary.groupBy(*keys).agg(*(_sorted_finite(name).alias(name) for name in measures))
+    whole = per_measure(collected, *keys, measures=measures).withColumnRenamed("value", "values")
+    return SortedValues(
+        whole.withColumns({"before": F.lit(0).cast("long"), "total": F.size("values").cast("long")}),
+        None if hot is None else _sort_in_slices(per_measure(hot, *keys, "id", measures=measures), [*keys, "measure"]),
+    )
+
+
+def value_at(rank: Column) -> Column:
+    """The group's value of that rank if this row of `SortedValues` holds it, else null."""
+    return F.get("values", (rank - F.col("before") - 1).try_cast("int"))
+
+
+def _sorted_finite(value: str) -> Column:
+    return F.sort_array(F.collect_list(finite(value)))
+
+
+def _sort_in_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sliced = OrderedGroups.of(values, keys, ["value", "id"]).sliced()
+    slices = materialize(sliced.groupBy(*keys, SLICE).agg(_sorted_finite("value").alias("values")))
+    group, size = Window.partitionBy(*keys), F.col("size")
+    # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
+    offsets = slices.select(*keys, SLICE, F.size("values").alias("size")).withColumns(
+        {"before": F.sum(size).over(group.orderBy(SLICE)) - size, "total": F.sum(size).over(group)}
     )
+    return slices.join(F.broadcast(offsets), [*keys, SLICE]).drop(SLICE, "size")

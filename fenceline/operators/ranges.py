@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline import schemas
-from fenceline.functions.measures import MEASURE_NAMES, MEASURES, fences, is_finite
+from fenceline.functions.measures import MEASURE_NAMES, MEASURES, fences
 from fenceline.functions.times import DAY, MINUTE, time_lit
 from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.percentiles import RANGE_ACCURACY, approximate_percentiles, exact_percentiles
-from fenceline.operators.reshape import per_measure
+from fenceline.operators.reshape import side_by_side
 
 QUANTILE = "quantile"
 IQR = "iqr"
@@ -71,13 +71,8 @@ def sketch_fit(readings: DataFrame, rules: RangeRules = DEFAULT_RULES) -> DataFr
 
 
 def _exact_fit(readings: DataFrame, rules: RangeRules) -> DataFrame:
-    # Unusable values form a group of their own, so a machine that has nothing else still gets its row.
-    values = per_measure(readings, "machine_id", "id").withColumn(
-        "measure", F.when(is_finite("value"), F.col("measure")).otherwise("unusable")
-    )
-    fitted = exact_percentiles(values, ["machine_id", "measure"], rules.probabilities)
-    by_measure = (F.max(F.when(F.col("measure") == name, F.col("percentiles"))).alias(name) for name in MEASURE_NAMES)
-    return fitted.groupBy("machine_id").agg(*by_measure)
+    fitted = exact_percentiles(readings, ["machine_id"], rules.probabilities)
+    return side_by_side(fitted, ["machine_id"], {"{}": F.col("percentiles")})
 
 
 def to_ranges(fits: DataFrame, rules: RangeRules = DEFAULT_RULES) -> DataFrame:
@@ -96,17 +91,19 @@ def to_ranges(fits: DataFrame, rules: RangeRules = DEFAULT_RULES) -> DataFrame:
 def merge_ranges(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The range table after an upsert of `fresh` on machine and method.
 
-    A match keeps its id and takes all fresh values, even nulls. New keys are numbered upward from the highest stored
-    id, in key order. Other rows stay as they are, so a machine that falls silent keeps its last range.
+    A match takes all fresh values, even nulls. Other rows stay, so a machine that falls silent keeps its last range.
     """
     kept = stored.join(fresh, RANGE_KEYS, "left_anti")
+    return kept.select(*schemas.RANGES.names).union(assign_ids(stored, fresh))
+
+
+def assign_ids(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Give each fresh range the id of its stored row. New keys are numbered on from the highest id, in key order."""
     matched = fresh.join(stored.select("id", *RANGE_KEYS), RANGE_KEYS, "left")
-    updated = matched.where(F.col("id").isNotNull())
     highest_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_keys = OrderedGroups.of(matched.where(F.col("id").isNull()), [], RANGE_KEYS)
-    inserted = new_keys.numbered().withColumn("id", highest_id + F.col("position"))
-    columns = schemas.RANGES.names
-    return kept.select(*columns).union(updated.select(*columns)).union(inserted.select(*columns))
+    inserted = new_keys.numbered().withColumn("id", highest_id + F.col("position")).drop("position")
+    return matched.where(F.col("id").isNotNull()).unionByName(inserted).select(*schemas.RANGES.names)
 
 
 def latest_per_method(ranges: DataFrame, methods: tuple[str, ...] = METHODS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Changes of shape that many jobs share."""
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,20 +11,30 @@ from fenceline.functions.measures import MEASURE_NAMES, is_finite
 from fenceline.functions.times import next_tick
 
 
-def per_measure(readings: DataFrame, *keep: ColumnOrName) -> DataFrame:
-    """Two rows per reading, with the columns in `keep`, the name of a `measure` and its `value`."""
-    pairs = (F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in MEASURE_NAMES)
+def per_measure(readings: DataFrame, *keep: ColumnOrName, measures: Sequence[str] = MEASURE_NAMES) -> DataFrame:
+    """One row per reading and measure, with the columns in `keep`, the name of the `measure` and its `value`."""
+    pairs = (F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in measures)
     return readings.select(*keep, F.inline(F.array(*pairs)))
 
 
+def side_by_side(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
+    """From one row per key and `measure` to one per key. A `{}` in a column's name stands for the measure."""
+    picks = {
+        template.format(name): F.first(F.when(F.col("measure") == name, column), ignorenulls=True)
+        for name in MEASURE_NAMES
+        for template, column in columns.items()
+    }
+    return rows.groupBy(*keys).agg(*named(picks))
+
+
 def finite_values(readings: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The rows of `per_measure` whose value is finite."""
     return per_measure(readings, *keep).where(is_finite("value"))
 
 
-def daily_values(readings: DataFrame) -> DataFrame:
-    """The `finite_values` that have a time, with their `id`, `machine_id` and `sent_date`."""
-    return finite_values(timed(readings), "id", "machine_id", F.col("sent_time").cast("date").alias("sent_date"))
+def dated(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, with its date as `sent_date`."""
+    return timed(readings).withColumn("sent_date", F.col("sent_time").cast("date"))
 
 
 def timed(rows: DataFrame) -> DataFrame:

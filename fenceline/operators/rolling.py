@@ -82,7 +82,9 @@ def _fit_by_band(points: DataFrame, width: int, probabilities: Sequence[float])
 
     values = finite_values(points, "machine_id", "id", "slot")
     bands = OrderedGroups.of(values, ["machine_id", "measure"], ["value", "id"]).sliced().select(*_BAND, "slot", "value")
-    questions = materialize(_locate_ranks(_window_counts(bands, _BAND, width), probabilities))
+    located = materialize(_locate_ranks(_window_counts(bands, _BAND, width), probabilities))
+    # Renaming gives the columns new identities, without which Spark takes the cogroup for an ambiguous self-join.
+    questions = located.toDF(*located.columns)
     layout = "machine_id string, measure string, slot long, which int, value double"
     answers = bands.groupBy(*_BAND).cogroup(questions.groupBy(*_BAND)).applyInArrow(answer, layout)
 

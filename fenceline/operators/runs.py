@@ -7,50 +7,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.times import slot_of
-from fenceline.operators.ordered import HOT, OrderedGroups
-
-# Whether a new run starts between two neighbouring rows, each given as a struct.
-Breaks = Callable[[Column, Column], Column]
+from fenceline.operators.ordered import OrderedGroups
 
 # For each column to summarise, an aggregate that can also merge its own results: sum, min or max.
 Totals = Mapping[str, Callable[[str], Column]]
 
 
-def find_runs(groups: OrderedGroups, columns: Sequence[str], breaks: Breaks, totals: Totals) -> DataFrame:
-    """One row per maximal run of a group's rows with no break between neighbours.
+def number_runs(
+    groups: OrderedGroups, columns: Sequence[str], breaks: Callable[[Column, Column], Column], keep: Column
+) -> DataFrame:
+    """The rows of the wanted runs, each with the number of its `run` within the group.
 
-    `first` and `last` are the run's outer rows, and `next` is the row after it or null, each as a struct of the
-    order columns and `columns`. Runs are found inside each slice, and only those that touch the edge of a hot group's
-    slice meet again to be joined up.
+    `breaks` tells from two neighbouring rows, given as structs of `columns`, whether a run ends between them. Each row
+    learns whether it `opens` and `closes` its run, and the `next` row. `keep` can use these; with any row of a run
+    it must choose the one that opens it.
     """
-    row = F.struct(*groups.order, *columns)
-    rows = groups.sliced().repartition(*groups.partition)
-    singles = rows.withColumns({"first": row, "last": row, "next": F.when(F.lit(False), row)})
-    runs = _join_up(singles, groups.partition, breaks, {**totals, HOT: F.max})
-    result = [*groups.keys, "first", "last", "next", *totals]
-    if not groups.is_split:
-        return runs.select(*result)
-    at_edge = F.col(HOT) & ((F.col("_run") == 1) | F.col("next").isNull())
-    spanning = _join_up(runs.where(at_edge), groups.keys, breaks, totals)
-    return runs.where(~at_edge).select(*result).unionByName(spanning.select(*result))
+    row, previous, following = F.struct(*columns), F.col("previous"), F.col("next")
+    marked = groups.with_neighbours(*columns).withColumns(
+        {"opens": previous.isNull() | breaks(previous, row), "closes": following.isNull() | breaks(row, following)}
+    )
+    kept = groups.regrouped(marked.where(keep).drop("previous"), groups.order)
+    return kept.running_sums({"run": F.col("opens").cast("int")})
 
 
-def _join_up(pieces: DataFrame, partition: Sequence[str], breaks: Breaks, totals: Totals) -> DataFrame:
-    window = Window.partitionBy(*partition).orderBy("first")
-    neighbours = {"_before": F.lag("last").over(window), "next": F.coalesce("next", F.lead("first").over(window))}
-    opens = F.col("_before").isNull() | breaks(F.col("_before"), F.col("first"))
-    run = F.count_if(opens).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        pieces.withColumns(neighbours)
-        .withColumn("_run", run)
-        .groupBy(*partition, "_run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "first").alias("next"),
-            *_aggregates(totals),
-        )
-    )
+def run_extent() -> list[Column]:
+    """Aggregates over a run of readings: its `first_id`, `started_at`, `ended_at` and number of `readings`."""
+    return [
+        F.max(F.when(F.col("opens"), F.col("id"))).alias("first_id"),
+        F.min("sent_time").alias("started_at"),
+        F.max("sent_time").alias("ended_at"),
+        F.count("*").alias("readings"),
+    ]
 
 
 def instants(events: DataFrame, time: str) -> DataFrame:
@@ -65,14 +52,10 @@ def find_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, totals:
     always belong together, so they are combined before the shuffle. What is left of a key is bounded by the calendar,
     however many events it has.
     """
-    merged = _aggregates({"started_at": F.min, "ended_at": F.max, **totals})
+    merged = [total(name).alias(name) for name, total in {"started_at": F.min, "ended_at": F.max, **totals}.items()]
     pieces = spans.groupBy(*keys, slot_of("started_at", gap).alias("_slot")).agg(*merged)
     window = Window.partitionBy(*keys).orderBy("_slot")
     reached = F.max("ended_at").over(window.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("_opens", F.col("started_at") - reached > gap)
     numbered = marked.withColumn("_session", F.count_if("_opens").over(window))
     return numbered.groupBy(*keys, "_session").agg(*merged).drop("_session")
-
-
-def _aggregates(totals: Totals) -> list[Column]:
-    return [aggregate(name).alias(name) for name, aggregate in totals.items()]

@@ -44,12 +44,12 @@ def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
     """A sample of bounded size to divide hot groups by, or None if every group fits into one slice."""
     limit = slice_rows(rows.sparkSession)
     stride = min(limit, _SAMPLES_PER_SLICE)
-    sizes = rows.sample(stride / limit, _SEED).groupBy(*keys).agg((F.count("*") / stride).alias("slices"))
+    sizes = _sample(rows, stride / limit).groupBy(*keys).agg((F.count("*") / stride).alias("slices"))
     total, largest = sizes.agg(F.sum("slices"), F.max("slices")).first()
     growth = max(1.0, (total or 0) / MAX_SLICES)
     if (largest or 0) <= growth:
         return None
-    return SkewSample(rows.sample(stride / (limit * growth), _SEED), stride, math.ceil(largest / growth))
+    return SkewSample(_sample(rows, stride / (limit * growth)), stride, math.ceil(largest / growth))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -97,6 +97,11 @@ def lookup(
     return salted_join(facts, table, keys, how, row_id)
 
 
+def _sample(rows: DataFrame, fraction: float) -> DataFrame:
+    # Unlike `DataFrame.sample`, a filter moves below projections, so costly columns are only computed for the sample.
+    return rows.where(F.rand(_SEED) < fraction)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = _parse_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit <= 0:

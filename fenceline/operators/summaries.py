@@ -1,46 +1,86 @@
-"""Hourly quantile sketches, from which ranges over any lookback can be refitted without the raw readings."""
+"""Hourly summaries of bounded size, from which ranges over any lookback can be refitted without the raw readings."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.times import HOUR, floor_moment, floor_time, time_lit
+from fenceline.functions.times import HOUR, floor_div, floor_moment, floor_time, slot_of, time_lit
+from fenceline.operators.percentiles import index_of, sort_values
 from fenceline.operators.ranges import DEFAULT_RULES
-from fenceline.operators.reshape import finite_values, timed
-from fenceline.schemas import BYTES, LONG, TEXT, TIME, schema
+from fenceline.operators.reshape import timed
+from fenceline.schemas import DOUBLE, DOUBLES, INT, LONG, TEXT, TIME, schema
 
-SUMMARIES = schema(machine_id=TEXT, measure=TEXT, hour_start=TIME, value_count=LONG, sketch=BYTES)
+SUMMARIES = schema(machine_id=TEXT, measure=TEXT, hour_start=TIME, value_count=LONG, stride=LONG, marks=DOUBLES)
 
-# A KLL sketch of this size is exact up to as many values, keeps at most about three times as many, and is off by
-# about n / 10000 ranks.
-SKETCH_SIZE = 32_768
+# Up to this many values an hour are kept in full. Beyond, any merge is off by under n / SUMMARY_SIZE ranks.
+SUMMARY_SIZE = 4096
 
+_ESTIMATES = ("p001", "q1", "q3", "p999")
+_MERGED = schema(machine_id=TEXT, measure=TEXT, lookback_hours=INT, value_count=LONG, estimates=DOUBLES)
 
-def summarise_hours(readings: DataFrame) -> DataFrame:
-    """One mergeable sketch of the finite values per machine, measure and clock hour."""
-    values = finite_values(timed(readings), "machine_id", floor_time("sent_time", HOUR).alias("hour_start"))
-    return values.groupBy("machine_id", "measure", "hour_start").agg(
-        F.count("*").alias("value_count"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
+
+def summarise_hours(readings: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """Per machine, measure and clock hour: at most `size` sorted `marks`, each the greatest of `stride` values."""
+
+    def is_mark(_: Column, index: Column) -> Column:
+        rank = F.col("before") + index + 1
+        return (rank % F.col("stride") == 0) | (rank == F.col("total"))
+
+    hourly = timed(readings).withColumn("hour_start", floor_time("sent_time", HOUR))
+    marks = F.when(F.col("stride") == 1, F.col("values")).otherwise(F.filter("values", is_mark))
+    return (
+        sort_values(hourly, ["machine_id", "hour_start"])
+        .all()
+        .where(F.col("total") > 0)
+        .withColumn("stride", floor_div(F.col("total") - 1, size) + 1)
+        .withColumn("marks", marks)
+        .groupBy("machine_id", "measure", "hour_start", F.col("total").alias("value_count"), "stride")
+        .agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
     )
 
 
 def merge_summaries(summaries: DataFrame, as_of: datetime, lookback_hours: Sequence[int]) -> DataFrame:
-    """Tail percentiles and quartiles per machine, measure and lookback, for the hours before the full hour `as_of`."""
+    """Tail percentiles and quartiles per machine, measure and lookback, for the hours before the full hour `as_of`.
+
+    A task sees one summary per hour of the longest lookback, however many readings the machine has sent.
+    """
     if as_of != floor_moment(as_of, HOUR):
         raise ValueError(f"Hourly summaries cannot end at {as_of}, which is no full hour.")
-    age = time_lit(as_of) - F.col("hour_start")
-    merged = (
-        summaries.withColumn("lookback_hours", F.explode(F.array(*map(F.lit, lookback_hours))))
-        .where(age.between(F.lit(HOUR), F.lit(HOUR) * F.col("lookback_hours")))
-        .groupBy("machine_id", "measure", "lookback_hours")
-        .agg(F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
-    )
-    wanted = F.array(*map(F.lit, DEFAULT_RULES.probabilities))
-    estimates = {name: F.col("estimates")[index] for index, name in enumerate(("p001", "q1", "q3", "p999"))}
-    return (
-        merged.withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", wanted))
-        .withColumns(estimates)
-        .drop("sketch", "estimates")
-    )
+    probabilities = DEFAULT_RULES.probabilities
+
+    def merge(hours: pa.Table) -> pa.Table:
+        marks, weights, ages = _weighted_marks(hours)
+        lookbacks = [lookback for lookback in lookback_hours if lookback >= ages.min()]
+        ranks = [np.cumsum(weights * (ages <= lookback)) for lookback in lookbacks]
+        estimates = [
+            marks[np.searchsorted(reached, [index_of(p, reached[-1]) for p in probabilities], "right")]
+            for reached in ranks
+        ]
+        return pa.table(
+            {
+                "machine_id": pa.repeat(hours["machine_id"][0], len(lookbacks)),
+                "measure": pa.repeat(hours["measure"][0], len(lookbacks)),
+                "lookback_hours": pa.array(lookbacks, pa.int32()),
+                "value_count": [reached[-1] for reached in ranks],
+                "estimates": estimates,
+            }
+        )
+
+    aged = summaries.withColumn("age", slot_of(time_lit(as_of), HOUR) - slot_of("hour_start", HOUR))
+    recent = aged.where(F.col("age").between(1, max(lookback_hours)))
+    merged = recent.groupBy("machine_id", "measure").applyInArrow(merge, _MERGED)
+    return merged.withColumns({name: F.col("estimates")[i] for i, name in enumerate(_ESTIMATES)}).drop("estimates")
+
+
+def _weighted_marks(hours: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The marks of all summaries in ascending order, the number of values each stands for, and the age of its hour."""
+    lists = hours["marks"].combine_chunks()
+    marks, hour = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    count, stride, age = (hours[name].to_numpy()[hour] for name in ("value_count", "stride", "age"))
+    place = np.arange(len(marks)) - np.searchsorted(hour, hour)
+    order = np.argsort(marks)
+    return marks[order], np.minimum(stride, count - place * stride)[order], age[order]

@@ -1,81 +1,85 @@
 """Ranges refitted without their outliers, by dropping values beyond the fences until none is left."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import fences
-from fenceline.operators.ordered import OrderedGroups
-from fenceline.operators.percentiles import index_of, pick_percentiles
+from fenceline.operators.percentiles import index_of, rank_of, sort_values, value_at
 from fenceline.operators.ranges import RangeRules
-from fenceline.operators.skew import split_hot
-from fenceline.schemas import DOUBLE, INT, LONG, schema
+from fenceline.schemas import DOUBLE, INT, LONG, TEXT, schema
 from fenceline.sources.workspace import materialize
 
-_OUTCOME = schema(rounds=INT, kept=LONG, dropped=LONG, lower_bound=DOUBLE, upper_bound=DOUBLE)
+TRIMMED = schema(
+    machine_id=TEXT, measure=TEXT, rounds=INT, kept=LONG, dropped=LONG, lower_bound=DOUBLE, upper_bound=DOUBLE
+)
+_KEYS = ["machine_id", "measure"]
 
 
-def trim(values: DataFrame, keys: Sequence[str], rules: RangeRules) -> DataFrame:
-    """Per group of rows with a finite `value` and an `id`: the tail percentiles of the values that survive trimming.
+def trim(readings: DataFrame, rules: RangeRules) -> DataFrame:
+    """Per machine and measure with finite values: the tail percentiles of the values that survive trimming.
 
     Each pass drops, for good, the values strictly outside the fences of those still kept. The result also counts the
     passes that dropped something, and the values kept and dropped.
     """
-    ordinary, hot = split_hot(values, keys)
-    trimmed = _trim_in_tasks(ordinary.select(*keys, "value"), keys, rules)
-    return trimmed if hot is None else trimmed.unionByName(_trim_by_rank(hot, keys, rules))
+    whole, split = sort_values(readings, ["machine_id"])
+    filled = F.size("values") > 0
+    trimmed = _trim_whole(whole.where(filled), rules)
+    return trimmed if split is None else trimmed.unionByName(_trim_split(split.where(filled), rules))
 
 
-def _trim_in_tasks(values: DataFrame, keys: Sequence[str], rules: RangeRules) -> DataFrame:
-    probabilities, multiplier = rules.probabilities, rules.multiplier
+def _trim_whole(groups: DataFrame, rules: RangeRules) -> DataFrame:
+    probabilities, multiplier, names = rules.probabilities, rules.multiplier, TRIMMED.names
 
-    def trim_group(group: pa.Table) -> pa.Table:
-        kept = np.sort(group["value"].to_numpy())
+    def trim_group(machine: str, measure: str, values: np.ndarray) -> tuple:
+        kept = values
         for passes in count():
             lower, q1, q3, upper = (float(kept[index_of(probability, len(kept))]) for probability in probabilities)
             reach = (q3 - q1) * multiplier
             inside = kept[np.searchsorted(kept, q1 - reach) : np.searchsorted(kept, q3 + reach, "right")]
             if len(inside) == len(kept):
-                break
+                return machine, measure, passes, len(kept), len(values) - len(kept), lower, upper
             kept = inside
-        outcome = (np.int32(passes), len(kept), len(group) - len(kept), lower, upper)
-        columns = [group[key][:1] for key in keys] + [pa.array([value]) for value in outcome]
-        return pa.table(columns, names=[*keys, *_OUTCOME.names])
 
-    return values.groupBy(*keys).applyInArrow(trim_group, schema(values.select(*keys).schema, _OUTCOME))
+    def trim_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([trim_group(*group) for group in batch.itertuples(index=False)], columns=names)
 
+    return groups.select(*_KEYS, "values").mapInPandas(trim_groups, TRIMMED)
 
-def _trim_by_rank(values: DataFrame, keys: Sequence[str], rules: RangeRules) -> DataFrame:
-    """Trim hot groups. They are ranked once; what is kept is then a stretch of ranks, which each pass narrows.
+
+def _trim_split(slices: DataFrame, rules: RangeRules) -> DataFrame:
+    """Trim hot groups. What is kept is a stretch of ranks: `kept` values after `skipped` ones. Each pass narrows it.
 
     The tables that are broadcast here hold one row per hot group, of which there is a bounded number.
     """
-    keys = list(keys)
-    ranked = materialize(OrderedGroups.of(values, keys, ["value", "id"]).numbered("rank", "total").drop("id"))
-    extent = ((F.min("rank") - 1).alias("skipped"), F.count("*").alias("value_count"), F.max("total").alias("size"))
-    stretches = ranked.groupBy(*keys).agg(*extent)
-    percentiles = F.col("percentiles")
+    skipped, kept, percentiles = F.col("skipped"), F.col("kept"), F.col("percentiles")
+    picks = F.array(*(F.max(value_at(skipped + rank_of(probability, kept))) for probability in rules.probabilities))
+    lower, upper = fences(percentiles[1], percentiles[2], rules.multiplier)
+    first = F.greatest(skipped, F.sum(_count_leading(lambda value: value < F.col("lower"))))
+    last = F.least(skipped + kept, F.sum(_count_leading(lambda value: value <= F.col("upper"))))
+    stable = F.col("last") - F.col("first") == kept
+
+    stretches = slices.groupBy(*_KEYS).agg(F.lit(0).alias("skipped"), F.max("total").alias("kept"))
     finished = []
     for passes in count():
-        kept = (
-            ranked.join(F.broadcast(stretches.select(*keys, "skipped", "value_count")), keys)
-            .withColumn("position", F.col("rank") - F.col("skipped"))
-            .where(F.col("position").between(1, F.col("value_count")))
-        )
-        fits = pick_percentiles(kept, keys, rules.probabilities).withColumnRenamed("value_count", "kept")
-        inside = kept.join(F.broadcast(fits), keys).where(
-            F.col("value").between(*fences(percentiles[1], percentiles[2], rules.multiplier))
-        )
-        bounds = (percentiles[0].alias("lower_bound"), percentiles[3].alias("upper_bound"))
-        narrowed = materialize(inside.groupBy(*keys, "kept", *bounds).agg(*extent))
-        stable = F.col("value_count") == F.col("kept")
-        outcome = {"rounds": F.lit(passes), "dropped": F.col("size") - F.col("kept")}
-        finished.append(narrowed.where(stable).withColumns(outcome).select(*keys, *_OUTCOME.names))
-        stretches = narrowed.where(~stable)
+        fits = slices.join(F.broadcast(stretches), _KEYS).groupBy(*stretches.columns).agg(picks.alias("percentiles"))
+        fenced = slices.join(F.broadcast(fits.withColumns({"lower": lower, "upper": upper})), _KEYS)
+        narrowed = materialize(fenced.groupBy(*fits.columns, "total").agg(first.alias("first"), last.alias("last")))
+        outcome = (F.lit(passes), kept, F.col("total") - kept, percentiles[0], percentiles[3])
+        finished.append(narrowed.where(stable).select(*_KEYS, *outcome).toDF(*TRIMMED.names))
+        stretches = narrowed.where(~stable).selectExpr(*_KEYS, "first AS skipped", "last - first AS kept")
         if stretches.isEmpty():
             return reduce(DataFrame.union, finished)
+
+
+def _count_leading(holds: Callable[[Column], Column]) -> Column:
+    """How many of a slice's sorted values pass a test that holds up to some point. Mostly its two ends tell."""
+    values = F.col("values")
+    everything, some = holds(F.element_at(values, -1)), holds(values[0])
+    return F.when(everything, F.size(values)).when(some, F.size(F.filter(values, holds))).otherwise(0)

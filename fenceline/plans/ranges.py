@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.functions.times import HOUR, MINUTE, time_lit
-from fenceline.jobs.load import load_ranges
+from fenceline.jobs.load import new_store
 from fenceline.jobs.refresh import due_run, refresh_ranges, stage_ranges
 from fenceline.operators.ranges import RANGE_KEYS, RangeRules, fit_ranges, latest_per_method, trailing
-from fenceline.operators.reshape import finite_values
 from fenceline.operators.rolling import rolling_ranges
 from fenceline.operators.summaries import SUMMARIES, merge_summaries, summarise_hours
 from fenceline.operators.trimming import trim
@@ -18,7 +17,6 @@ from fenceline.plans.defaults import AS_OF
 from fenceline.reports import ranges
 from fenceline.schemas import BOUNDS
 from fenceline.sources.dataset import read_ranges, read_readings
-from fenceline.sources.store import Store
 from fenceline.sources.tables import AppendTable
 from fenceline.sources.workspace import new_workspace
 
@@ -26,22 +24,15 @@ from fenceline.sources.workspace import new_workspace
 _WAKE_UPS = tuple(AS_OF - minutes * MINUTE for minutes in (30, 25, 5, 0))
 
 
-def store_with_ranges(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that holds a copy of the data folder's ranges."""
-    store = Store(new_workspace(spark, "store"))
-    load_ranges(store, read_ranges(spark, data_dir))
-    return store
-
-
 def refresh_anomaly_ranges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The range table after a refresh with approximate percentiles, on everything sent since a day before `as_of`."""
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     return store.ranges.read(refresh_ranges(store, as_of, read_readings(spark, data_dir), open_end=True))
 
 
 def upsert_exact_bounds(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The range table after a refresh with exact percentiles, telling for an audit what happened to each row."""
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     before = store.ranges.read()
     after = store.ranges.read(refresh_ranges(store, as_of, read_readings(spark, data_dir), exact=True))
     return ranges.describe_changes(before, store.staged_ranges.read(), after)
@@ -57,7 +48,7 @@ def scheduled_range_refreshes(
 
     Runs between the wake-ups are not made up for. The first attempt of an `interrupted` run ends after staging.
     """
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     readings = read_readings(spark, data_dir)
     snapshots = []
     for now in wake_ups:
@@ -112,5 +103,4 @@ def summary_merged_bounds(
 
 def trimmed_refit_bounds(spark: SparkSession, data_dir: str, multiplier: float = 3.0) -> DataFrame:
     """Ranges refitted without the anomalies that would widen them."""
-    values = finite_values(read_readings(spark, data_dir), "id", "machine_id")
-    return trim(values, ["machine_id", "measure"], RangeRules(multiplier=multiplier))
+    return trim(read_readings(spark, data_dir), RangeRules(multiplier=multiplier))

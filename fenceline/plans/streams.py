@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import HOUR, time_lit, to_micros
 from fenceline.jobs.cold_start import start_from_capture
-from fenceline.jobs.load import load_readings
+from fenceline.jobs.load import load_readings, new_store
 from fenceline.jobs.refresh import stage_ranges, upsert_ranges
 from fenceline.operators.ranges import QUANTILE, fit_ranges
 from fenceline.operators.scoring import Scope
 from fenceline.plans.defaults import NEXT_NOON
-from fenceline.plans.ranges import store_with_ranges
 from fenceline.reports.messages import consumer_account
 from fenceline.sources.dataset import (
     read_anomalies,
@@ -72,7 +71,7 @@ def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, r
     The store starts with the history. The consumer keeps running while the messages arrive in instalments. After each,
     the refresh that is due by the topic's clock learns from history and new readings alike.
     """
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     load_readings(store, read_readings(spark, data_dir))
     workspace = new_workspace(spark, "service")
     topic = FolderTopic(workspace / "topic")
@@ -92,7 +91,7 @@ def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, r
 
 def stream_live_bounds(spark: SparkSession, data_dir: str, refresh_at: datetime = NEXT_NOON) -> DataFrame:
     """The anomalies of a consumer whose quantile ranges are refitted at `refresh_at` while it keeps running."""
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     workspace = new_workspace(spark, "live_bounds")
     topic = FolderTopic(workspace / "topic")
     messages, early = read_messages(spark, data_dir), F.col("logged_at") < time_lit(refresh_at)
@@ -189,7 +188,7 @@ def _replay_by(rows: DataFrame, time: str, job: StreamJob, *others: StreamJob) -
 
 
 def _consume(spark: SparkSession, data_dir: str, scope: Scope) -> Store:
-    store = store_with_ranges(spark, data_dir)
+    store = new_store(read_ranges(spark, data_dir))
     consumer = Consumer(store, new_workspace(spark, "consumer"), ConsumerSettings(scope=scope))
     _replay_by(read_messages(spark, data_dir), "logged_at", consumer)
     return store

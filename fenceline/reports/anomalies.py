@@ -10,7 +10,7 @@ from fenceline.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_st
 from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.ranges import QUANTILE
 from fenceline.operators.reshape import timed
-from fenceline.operators.runs import find_runs
+from fenceline.operators.runs import number_runs, run_extent
 from fenceline.operators.scoring import is_anomaly, score
 from fenceline.operators.skew import lookup
 from fenceline.operators.surroundings import sums_around
@@ -61,20 +61,17 @@ def worst_machines(readings: DataFrame, anomalies: DataFrame, places: int = 10,
 def episodes(readings: DataFrame, ranges: DataFrame, method: str = QUANTILE) -> DataFrame:
     """Each run of a machine's successive anomalous readings, with the time of the normal reading that ended it."""
     scored = score(timed(readings), ranges, methods=(method,))
-    verdicts = scored.select("machine_id", "sent_time", "id", is_anomaly().alias("anomalous"), F.lit(1).alias("readings"))
-    runs = find_runs(
-        OrderedGroups.of(verdicts, ["machine_id"], ["sent_time", "id"]),
-        ["anomalous"],
-        lambda before, after: before["anomalous"] != after["anomalous"],
-        {"readings": F.sum},
+    verdicts = scored.select("machine_id", "sent_time", "id", is_anomaly().alias("anomalous"))
+    runs = number_runs(
+        OrderedGroups.of(timed(readings), ["machine_id"], ["sent_time", "id"]).over(verdicts),
+        ["anomalous", "sent_time"],
+        breaks=lambda before, after: before["anomalous"] != after["anomalous"],
+        keep=F.col("anomalous"),
     )
-    return runs.where("first.anomalous").select(
-        F.col("first.id").alias("first_id"),
-        "machine_id",
-        F.col("first.sent_time").alias("started_at"),
-        F.col("last.sent_time").alias("ended_at"),
-        "readings",
-        F.col("next.sent_time").alias("recovered_at"),
+    return (
+        runs.groupBy("machine_id", "run")
+        .agg(*run_extent(), F.max(F.when(F.col("closes"), F.col("next.sent_time"))).alias("recovered_at"))
+        .select("first_id", "machine_id", "started_at", "ended_at", "readings", "recovered_at")
     )
 
 

@@ -9,7 +9,7 @@ from fenceline.functions.measures import HUMIDITY, MEASURE_NAMES, TEMPERATURE, M
 from fenceline.functions.times import DAY, time_lit
 from fenceline.operators.percentiles import RANGE_ACCURACY, approximate_percentiles, exact_percentiles
 from fenceline.operators.ranges import DEFAULT_RULES, METHODS, QUANTILE, RANGE_KEYS, RangeRules, sketch_fit, to_ranges
-from fenceline.operators.reshape import daily_values
+from fenceline.operators.reshape import dated
 from fenceline.schemas import BOUNDS
 
 
@@ -38,9 +38,8 @@ def quartile_fences(readings: DataFrame, rules: RangeRules = DEFAULT_RULES) -> D
 
 def daily_drift(readings: DataFrame, rules: RangeRules = DEFAULT_RULES) -> DataFrame:
     """Each day's exact tail percentiles per machine and measure, and their change from the calendar day before."""
-    days = exact_percentiles(
-        daily_values(readings), ["machine_id", "measure", "sent_date"], (rules.lower_tail, rules.upper_tail)
-    )
+    tails = (rules.lower_tail, rules.upper_tail)
+    days = exact_percentiles(dated(readings), ["machine_id", "sent_date"], tails).where(F.col("value_count") > 0)
     by_day = Window.partitionBy("machine_id", "measure").orderBy("sent_date")
     follows = F.datediff("sent_date", F.lag("sent_date").over(by_day)) == 1
     today, before = F.col("percentiles"), F.col("before")

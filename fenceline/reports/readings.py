@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import MEASURE_NAMES, both_finite, finite, is_finite
@@ -21,7 +21,7 @@ from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.percentiles import OVERVIEW_ACCURACY, approximate_percentiles, rank_of
 from fenceline.operators.ranges import QUANTILE
 from fenceline.operators.reshape import at_ticks, finite_values, timed
-from fenceline.operators.runs import find_runs
+from fenceline.operators.runs import number_runs, run_extent
 from fenceline.operators.skew import lookup
 from fenceline.operators.smoothing import smooth
 from fenceline.schemas import READINGS
@@ -58,7 +58,7 @@ def outages(readings: DataFrame, shortest: timedelta = 5 * MINUTE, factor: int =
     # Only so many long gaps fit into the calendar, so this window stays small even for a hot machine.
     usual = F.max(F.when(is_median, gap)).over(Window.partitionBy("machine_id"))
     return (
-        times.reordered(gaps, ["gap", "gap_start"])
+        times.regrouped(gaps, ["gap", "gap_start"])
         .numbered(size="gaps")
         .where(is_long | is_median)
         .withColumn("usual", usual)
@@ -69,23 +69,21 @@ def outages(readings: DataFrame, shortest: timedelta = 5 * MINUTE, factor: int =
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 5, min_span: timedelta = 10 * MINUTE) -> DataFrame:
-    """Stretches in which a sensor kept reporting one and the same value."""
-    values = finite_values(timed(readings), "machine_id", "sent_time", "id", F.lit(1).alias("readings"))
-    runs = find_runs(
+    """Stretches in which a sensor repeated one and the same value."""
+    values = finite_values(timed(readings), "machine_id", "sent_time", "id")
+    alone = F.col("opens") & F.col("closes")
+    runs = number_runs(
         OrderedGroups.of(values, ["machine_id", "measure"], ["sent_time", "id"]),
         ["value"],
-        lambda before, after: before["value"] != after["value"],
-        {"readings": F.sum},
+        breaks=lambda before, after: before["value"] != after["value"],
+        keep=~alone,
+    )
+    return (
+        runs.groupBy("machine_id", "measure", "run")
+        .agg(*run_extent(), F.max(F.when(F.col("opens"), F.col("value"))).alias("value"))
+        .where((F.col("readings") >= min_readings) & (F.col("ended_at") - F.col("started_at") >= min_span))
+        .select("first_id", "measure", "machine_id", "value", "started_at", "ended_at", "readings")
     )
-    return runs.select(
-        F.col("first.id").alias("first_id"),
-        "measure",
-        "machine_id",
-        "first.value",
-        F.col("first.sent_time").alias("started_at"),
-        F.col("last.sent_time").alias("ended_at"),
-        "readings",
-    ).where((F.col("readings") >= min_readings) & (F.col("ended_at") - F.col("started_at") >= min_span))
 
 
 def lateness(readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -139,7 +137,7 @@ def resample(readings: DataFrame, step: timedelta = 5 * MINUTE, max_gap: timedel
     at, next_at = F.col("at"), F.col("next.at")
     elapsed = F.col("tick") * micros(step) - at
 
-    def interpolate(name: str):
+    def interpolate(name: str) -> Column:
         between = F.col(name) + (F.col("next")[name] - F.col(name)) * (elapsed / (next_at - at))
         return F.when(elapsed > 0, between).otherwise(F.col(name)).alias(name)
 

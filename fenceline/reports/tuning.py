@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.measures import MEASURES, fences, out_of_range
+from fenceline.functions.measures import MEASURE_NAMES, MEASURES, fences, finite, out_of_range
 from fenceline.functions.times import SECOND, micros
 from fenceline.operators.alerts import ALERT_KEYS, alertable
 from fenceline.operators.cooldown import throttle
 from fenceline.operators.percentiles import exact_percentiles
 from fenceline.operators.ranges import IQR, QUANTILE
-from fenceline.operators.reshape import daily_values
+from fenceline.operators.reshape import dated, side_by_side
 from fenceline.operators.scoring import is_anomaly, score, score_globally
-from fenceline.operators.skew import lookup, salted_join
+from fenceline.operators.skew import lookup
 from fenceline.schemas import BOUNDS
+from fenceline.sources.workspace import materialize
 
 MULTIPLIERS = (1.5, 3.0, 5.0, 10.0)
 COOLDOWN_SECONDS = (300, 900, 3600, 14400, 86400)
@@ -27,7 +28,7 @@ def compare_methods(readings: DataFrame, ranges: DataFrame) -> DataFrame:
         renamed = (F.col(name).alias(f"{method}_{name}") for name in BOUNDS.names)
         return ranges.where(F.col("method") == method).select("machine_id", *renamed)
 
-    def flags(method: str):
+    def flags(method: str) -> Column:
         first, second = (
             out_of_range(F.col(m.name), F.col(f"{method}_{m.lower}"), F.col(f"{method}_{m.upper}")) for m in MEASURES
         )
@@ -84,27 +85,32 @@ def against_verdicts(readings: DataFrame, ranges: DataFrame, verdicts: DataFrame
 
 def sweep_multipliers(readings: DataFrame, multipliers: Sequence[float] = MULTIPLIERS) -> DataFrame:
     """Per measure and multiplier: how many values leave the fences of their machine's previous calendar day."""
-    day = ["machine_id", "measure", "sent_date"]
-    values = daily_values(readings)
-    quartiles = exact_percentiles(values, day, (0.25, 0.75)).withColumn("sent_date", F.date_add("sent_date", 1))
-    q1, q3 = F.col("percentiles")[0], F.col("percentiles")[1]
-    outcomes = (
-        F.struct(
+
+    def outcome(name: str, multiplier: float) -> Column:
+        inside = finite(name).between(*fences(F.col(f"{name}_q1"), F.col(f"{name}_q3"), multiplier))
+        return F.struct(
+            F.lit(name).alias("measure"),
             F.lit(float(multiplier)).alias("multiplier"),
-            F.count_if(~F.col("value").between(*fences(q1, q3, multiplier))).alias("outside"),
+            F.count(inside).alias("values"),
+            F.count_if(~inside).alias("outside"),
         )
-        for multiplier in multipliers
-    )
+
+    day, percentiles = ["machine_id", "sent_date"], F.col("percentiles")
+    fits = exact_percentiles(dated(readings), day, (0.25, 0.75))
+    quartiles = side_by_side(fits, day, {"{}_q1": percentiles[0], "{}_q3": percentiles[1]})
+    for_next_day = materialize(quartiles.withColumn("sent_date", F.date_add("sent_date", 1)))
+    outcomes = F.array(*(outcome(name, multiplier) for name in MEASURE_NAMES for multiplier in multipliers))
     return (
-        salted_join(values, quartiles, day)
-        .groupBy(*day)
-        .agg(F.count("*").alias("values"), F.array(*outcomes).alias("outcomes"))
-        .select("machine_id", "measure", "values", F.inline("outcomes"))
+        lookup(dated(readings), for_next_day, day)
+        .groupBy("machine_id")
+        .agg(outcomes.alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .where(F.col("values") > 0)
         .groupBy("measure", "multiplier")
         .agg(
             F.sum("values").alias("checked"),
             F.sum("outside").alias("flagged"),
-            F.count_distinct(F.when(F.col("outside") > 0, F.col("machine_id"))).alias("machines_flagged"),
+            F.count_if(F.col("outside") > 0).alias("machines_flagged"),
         )
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 BYTES = BinaryType()
 DOUBLE = DoubleType()
+DOUBLES = ArrayType(DOUBLE)
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()

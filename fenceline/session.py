@@ -6,7 +6,6 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,26 +1,29 @@
-"""Readings in a relational database, over JDBC."""
+"""Readings, ranges and anomalies in a relational database, over JDBC."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fenceline import schemas
-from fenceline.functions.measures import MEASURE_NAMES, finite
+from fenceline.functions.measures import finite
 from fenceline.functions.times import time_lit
-from fenceline.sources.tables import conform
+from fenceline.sources.tables import conform, no_rows
 from fenceline.sources.workspace import runs_in_one_process
 
 JDBC_SETTINGS = "spark.fenceline.jdbc."
 
+READINGS_TABLE = "sensor_data"
+RANGES_TABLE = "anomaly_range"
+
 # Spark would pick a large-object type for text, which some databases can neither compare nor index.
-_COLUMN_TYPES = "machine_id VARCHAR(32000)"
+_TEXT_TYPE = "VARCHAR(32000)"
 _ROWS_PER_CALL = 10_000
 _DERBY_CLOSED = "08006"
 
@@ -34,34 +37,73 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def append_readings(self, readings: DataFrame, table: str = "sensor_data") -> None:
-        """Append readings, creating the table if absent. NaN and infinities, which not every database holds, turn null.
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append rows, creating the table if absent. NaN and infinities, which not every database holds, turn null.
 
         Each task commits one transaction. A task that is lost just after its commit writes its rows again, which
-        `read_readings` makes up for.
+        `read` makes up for.
         """
-        rows = conform(readings, schemas.READINGS).withColumns({name: finite(name) for name in MEASURE_NAMES})
-        rows.write.format("jdbc").options(
+        storable = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+        text_columns = ", ".join(f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string")
+        storable.write.format("jdbc").options(
             **self._access(table),
-            createTableColumnTypes=_COLUMN_TYPES,
+            createTableColumnTypes=text_columns,
             numPartitions=self.connections,
             batchsize=_ROWS_PER_CALL,
         ).mode("append").save()
 
-    def read_readings(self, since: datetime, table: str = "sensor_data") -> DataFrame:
-        """One row per id sent at or after `since`. The database applies the filter, one stretch of ids per connection."""
-        recent = F.col("sent_time") >= time_lit(since)
-        lowest, highest = self._id_span(table)
+    def read(self, table: str, layout: StructType, since: datetime | None = None) -> DataFrame:
+        """One row per id, fetched in one stretch of ids per connection. The database applies `since` to `sent_time`."""
+        column = self._quote("id")
+        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) ids"
+        lowest, highest = self._reader(span).load().first()
         stretches = self._reader(table).options(
             partitionColumn="id", lowerBound=lowest or 0, upperBound=highest or 0, numPartitions=self.connections
         )
-        rows = conform(stretches.load().where(recent), schemas.READINGS)
-        return rows.dropDuplicates(["id"])
+        rows = stretches.load() if since is None else stretches.load().where(F.col("sent_time") >= time_lit(since))
+        return conform(rows, layout).dropDuplicates(["id"])
+
+    def replace_by_id(self, table: str, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored rows with their ids. Readers see all of the change or none.
 
-    def _id_span(self, table: str) -> tuple[int | None, int | None]:
+        The executors fill a staging table, from which the database takes the rows over in one transaction.
+        """
+        key, columns = self._quote("id"), ", ".join(map(self._quote, rows.columns))
+        with self.scratch_table(rows.schema) as staging:
+            self.append(staging, rows)
+            self._run_transaction(
+                f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+            )
+
+    @contextmanager
+    def scratch_table(self, layout: StructType) -> Iterator[str]:
+        """The name of a new, empty table that is dropped at the end of the block."""
+        table = f"scratch_{uuid.uuid4().hex}"
+        self.append(table, no_rows(self.spark, layout))
+        try:
+            yield table
+        finally:
+            self._run_transaction(f"DROP TABLE {table}")
+
+    def _run_transaction(self, *statements: str) -> None:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _quote(self, column: str) -> str:
         dialect = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier("id")
-        return self._reader(f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) ids").load().first()
+        return dialect.quoteIdentifier(column)
 
     def _reader(self, table: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")
@@ -71,22 +113,27 @@ class Database:
         return {**self.options, "url": self.url, "dbtable": table}
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the settings `spark.fenceline.jdbc.url`, `.user`, `.password`, `.connections` and so on name."""
+    settings = spark.conf.getAll.items()
+    options = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    if "url" not in options:
+        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
+    url, connections = options.pop("url"), int(options.pop("connections", Database.connections))
+    return Database(spark, url, options, connections)
+
+
 @contextmanager
 def open_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the settings `spark.fenceline.jdbc.url`, `.user`, `.password` and so on describe.
+    """The configured database or, for a session that runs in one process and names none, an embedded one.
 
-    Without them, a session that runs in one process gets an empty embedded Derby database for the length of the block.
-    That needs no server, but no other process can see it, so a cluster has to name a real one.
+    The embedded Derby database lasts for the length of the block. It needs no server, but no other process can see it.
     """
-    settings = spark.conf.getAll.items()
-    options = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
-    if "url" in options:
-        yield Database(spark, options.pop("url"), options)
-    elif runs_in_one_process(spark):
+    if spark.conf.get(f"{JDBC_SETTINGS}url", None) or not runs_in_one_process(spark):
+        yield configured_database(spark)
+    else:
         with _embedded_database(spark) as database:
             yield database
-    else:
-        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
 
 
 @contextmanager

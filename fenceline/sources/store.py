@@ -34,6 +34,13 @@ class Store:
         self.quarantine = AppendTable(folder / "quarantine", schemas.QUARANTINE)
         self.outbox = outbox_table(folder / "alert_outbox")
 
+    @classmethod
+    def existing(cls, folder: Folder) -> "Store":
+        """The store in `folder`. A mistyped path is an error rather than an empty store."""
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no store at {folder.path}.")
+        return cls(folder)
+
     def create(self) -> "Store":
         """Create the tables that are absent."""
         for table in (self.readings, self.ranges, self.anomalies, self.quarantine, self.outbox):

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -22,14 +22,16 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in layout))
 
 
-def no_rows(folder: Folder, layout: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in layout)
-    return folder.spark.range(1).limit(0).selectExpr(*columns)
+    return spark.range(1).limit(0).selectExpr(*columns)
 
 
 def _scan(folder: Folder, layout: StructType) -> DataFrame:
-    return folder.spark.read.schema(layout).parquet(folder.path) if folder.exists() else no_rows(folder, layout)
+    if not folder.exists():
+        return no_rows(folder.spark, layout)
+    return folder.spark.read.schema(layout).parquet(folder.path)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.labels import CONSUMER_LAG, is_metric
 from fenceline.functions.times import MINUTE
 from fenceline.operators.ordered import OrderedGroups
-from fenceline.operators.runs import find_runs
+from fenceline.operators.runs import number_runs
 from fenceline.operators.series import GAUGE_LOOKBACK, to_points
 from fenceline.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from fenceline.sources.files import Folder
@@ -43,18 +43,27 @@ class LagWatch(StreamJob):
         )
 
     def process(self, batch: Batch) -> None:
-        """Extend the remembered runs by the batch. A run stands at its last time, so it absorbs repeats of that sample."""
-        pieces = OrderedGroups.of(batch.rows.unionByName(self.memory.recall(batch)), ["series"], ["ended_at"]).merge_ties(
-            F.min("started_at").alias("started_at"), F.max("samples").alias("samples"), F.max("peak_lag").alias("peak_lag")
+        """Extend the remembered runs by the batch, and remember those that can still grow or end a backlog."""
+        with cached(self._join_up(batch.rows.unionByName(self.memory.recall(batch)))) as runs:
+            lasts = F.col("ended_at") - F.col("started_at") >= self.lasting
+            self.backlogs.upsert(runs.where((F.col("peak_lag") > self.threshold) & lasts), batch.number)
+            self.memory.keep(runs.where(latest(runs, "ended_at") - F.col("ended_at") <= GAUGE_LOOKBACK), batch)
+
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """The backlogs, and the first sample of each calm stretch: it ends a backlog unless a repeat raises it.
+
+        A remembered run stands at the time of its last sample, so it absorbs repeats of that sample.
+        """
+        start, peak = F.min("started_at").alias("started_at"), F.max("peak_lag").alias("peak_lag")
+        in_time = OrderedGroups.of(pieces, ["series"], ["ended_at"])
+        runs = number_runs(
+            in_time.merge_ties(start, F.max("samples").alias("samples"), peak),
+            ["ended_at", "peak_lag"],
+            self._breaks,
+            keep=(F.col("peak_lag") > self.threshold) | F.col("opens"),
         )
-        found = find_runs(pieces, ["peak_lag"], self._breaks, {"started_at": F.min, "samples": F.sum, "peak_lag": F.max})
-        with cached(found.withColumn("ended_at", F.col("last.ended_at")).select(*BACKLOGS.names)) as runs:
-            high = F.col("peak_lag") > self.threshold
-            self.backlogs.upsert(runs.where(high & (F.col("ended_at") - F.col("started_at") >= self.lasting)), batch.number)
-            # Of a calm run only the first sample matters: it ends the backlog before it, unless a repeat raises it.
-            calm = runs.where(~high).withColumns({"ended_at": F.col("started_at"), "samples": F.lit(1)})
-            recent = latest(runs, "ended_at") - F.col("ended_at") <= GAUGE_LOOKBACK
-            self.memory.keep(runs.where(high).union(calm).where(recent), batch)
+        end, samples = F.max("ended_at").alias("ended_at"), F.sum("samples").alias("samples")
+        return runs.groupBy("series", "run").agg(start, end, samples, peak)
 
     def _breaks(self, before: Column, after: Column) -> Column:
         crosses = (before["peak_lag"] > self.threshold) != (after["peak_lag"] > self.threshold)

@@ -1,5 +1,7 @@
 """Comparing Spark's results with expected rows, regardless of row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         )
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
     return [tuple(row) for row in frame.orderBy(*frame.columns).collect()]
