@@ -115,7 +115,8 @@ def _consumer(spark: SparkSession, options: argparse.Namespace) -> Consumer:
     store = Store(Folder(spark, options.store)).create()
     consumer = Consumer(store, Folder(spark, options.progress), settings)
     if options.recall_alerts_at:
-        consumer.throttle.memory.seed(rebuild_memory(store.anomalies.read(), options.recall_alerts_at, options.cooldown))
+        last_alerts = rebuild_memory(store.anomalies.read(), options.recall_alerts_at, options.cooldown)
+        consumer.throttle.memory.seed(last_alerts)
     return consumer
 
 
@@ -170,7 +171,7 @@ def _with_consumer_options(parser: argparse.ArgumentParser) -> argparse.Argument
     parser.add_argument("--noise-seed", type=int, help="add one percent of noise to every reading")
     parser.add_argument("--wall-clock", action="store_true", help="date anomalies by the time of processing")
     parser.add_argument(
-        "--recall-alerts-at", type=parse_moment, help="on a first start, recover the cooldowns at this time from the log"
+        "--recall-alerts-at", type=parse_moment, help="on a first start, take the cooldowns at this time from the log"
     )
     return parser
 

@@ -53,12 +53,12 @@ def take_inventory(store: Store) -> DataFrame:
     """Per table and date, as SQL sees them: the number of rows and of machines, and the extreme ids."""
     views = store.register_views()
     tables = (
-        views[name].select(F.lit(name).alias("table_name"), F.col(time).cast("date").alias("row_date"), "machine_id", "id")
+        views[name].select("id", "machine_id", F.lit(name).alias("table_name"), F.col(time).alias("time"))
         for name, time in _DATED_BY.items()
     )
     return (
         reduce(DataFrame.union, tables)
-        .groupBy("table_name", "row_date")
+        .groupBy("table_name", F.col("time").cast("date").alias("row_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("machine_id").alias("machines"),

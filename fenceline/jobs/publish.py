@@ -9,7 +9,7 @@ from fenceline.sources.topics import Topic
 
 
 def publish_export(spark: SparkSession, source: str, topic: Topic) -> bool:
-    """Publish the sensor frames in the CSV files at `source`. Returns False if these very files were published before."""
+    """Publish the sensor frames in the CSV files at `source`. Returns False if they were published before."""
     messages = capture_to_messages(read_capture(spark, source))
     return topic.append(messages, f"capture-{_fingerprint(spark, source)}")
 

@@ -33,18 +33,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     centres = _band_centres(profiles, clusters)
     if not centres:
         return profiles.withColumns({"cluster": F.lit(0), "centre_temp": F.lit(0.0), "centre_humidity": F.lit(0.0)})
-    previous = None
-    while True:
-        members = _describe_members(profiles, centres, previous or centres)
-        if previous and sum(row.moved for row in members) <= _UNSETTLED_SHARE * sum(row.size for row in members):
-            break
-        means = {row.cluster: tuple(row.mean) for row in members}
-        fresh = _refill(members, clusters)
-        previous, centres = (None if fresh else centres), means | fresh
-    centre = F.create_map(*(F.lit(part) for cluster, mean in centres.items() for part in (cluster, list(mean))))
-    own = centre[F.col("cluster")]
-    return profiles.withColumn("cluster", _nearest(previous)["cluster"]).withColumns(
-        {"centre_temp": own[0], "centre_humidity": own[1]}
+    centres, means = _settle(profiles, centres, clusters)
+    own = F.create_map(*(F.lit(part) for cluster, mean in means.items() for part in (cluster, list(mean))))
+    return profiles.withColumn("cluster", _nearest(centres)["cluster"]).withColumns(
+        {"centre_temp": own[F.col("cluster")][0], "centre_humidity": own[F.col("cluster")][1]}
     )
 
 
@@ -52,17 +44,34 @@ def _band_centres(profiles: DataFrame, clusters: int) -> Centres:
     """The means of bands of near-equal size by temperature, the larger bands first."""
     ranked = OrderedGroups.of(profiles, [], ["median_temp", "machine_id"]).numbered(size="total")
     smaller, extra = floor_div(F.col("total"), clusters), F.col("total") % clusters
-    passed = ((F.col("position") > smaller * band + F.least(extra, F.lit(band))).cast("int") for band in range(1, clusters))
-    bands = ranked.groupBy(sum(passed, F.lit(0))).agg(*map(F.avg, _POINT))
-    return {band: (temperature, humidity) for band, temperature, humidity in bands.collect()}
+    edges = (smaller * band + F.least(extra, F.lit(band)) for band in range(1, clusters))
+    band = sum(((F.col("position") > edge).cast("int") for edge in edges), F.lit(0)).alias("band")
+    return {row.band: tuple(row[1:]) for row in ranked.groupBy(band).agg(*map(F.avg, _POINT)).collect()}
+
+
+def _settle(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
+    """Lloyd's iteration, one aggregation per step. Returns centres and the means of the machines nearest to each."""
+    members = _describe_members(profiles, centres, centres)
+    tried = []
+    while True:
+        means = {row.cluster: tuple(row.mean) for row in members}
+        if means in tried:
+            return centres, means
+        tried.append(means)
+        refills = _refill(members, clusters)
+        members = _describe_members(profiles, means | refills, centres)
+        unsettled = sum(row.moved for row in members) / sum(row.size for row in members)
+        if not refills and unsettled <= _UNSETTLED_SHARE:
+            return centres, means
+        centres = means | refills
 
 
 def _nearest(centres: Centres) -> Column:
-    """The squared `distance` to the nearest centre and its `cluster`; ties go to the lowest."""
+    """The `distance` to the nearest centre and its `cluster`; ties go to the lowest."""
     candidates = []
     for cluster, centre in centres.items():
-        across, along = (F.col(name) - coordinate for name, coordinate in zip(_POINT, centre))
-        candidates.append(F.struct((across * across + along * along).alias("distance"), F.lit(cluster).alias("cluster")))
+        distance = F.hypot(*(F.col(name) - coordinate for name, coordinate in zip(_POINT, centre)))
+        candidates.append(F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster")))
     return F.array_min(F.array(*candidates))
 
 

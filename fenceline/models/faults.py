@@ -42,7 +42,8 @@ def train(examples: DataFrame) -> FaultModel:
         faults, sound = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
         if not faults or not sound:
             return FaultModel(log((faults + 1) / (sound + 1)))
-        fitted = LogisticRegression(regParam=_REGULARISATION).fit(rows.withColumn("features", array_to_vector("features")))
+        vectors = rows.withColumn("features", array_to_vector("features"))
+        fitted = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
     weights = tuple(round(float(weight), _WEIGHT_DIGITS) for weight in fitted.coefficients.toArray())
     return FaultModel(round(fitted.intercept, _WEIGHT_DIGITS), weights)
 

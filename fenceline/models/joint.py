@@ -1,8 +1,11 @@
 """Odd combinations of temperature and humidity, which two separate ranges let through."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.columns import named
 from fenceline.functions.measures import MEASURE_NAMES, both_finite
 from fenceline.operators.skew import lookup
 from fenceline.sources.workspace import materialize
@@ -17,10 +20,14 @@ _MAX_CORRELATION = 0.9999
 
 def fit_joint(readings: DataFrame) -> DataFrame:
     """Per machine, each measure's mean and spread and their `correlation`, where these are well determined."""
-    means = (F.avg(name).alias(f"mean_{name}") for name in MEASURE_NAMES)
-    spreads = [F.stddev_pop(name).alias(f"spread_{name}") for name in MEASURE_NAMES]
-    correlation = F.try_divide(F.covar_pop(*MEASURE_NAMES), spreads[0] * spreads[1]).alias("correlation")
-    fits = readings.where(both_finite()).groupBy("machine_id").agg(F.count("*").alias("readings"), *means, *spreads, correlation)
+    spreads = {f"spread_{name}": F.stddev_pop(name) for name in MEASURE_NAMES}
+    machines = readings.where(both_finite()).groupBy("machine_id")
+    fits = machines.agg(
+        F.count("*").alias("readings"),
+        *(F.avg(name).alias(f"mean_{name}") for name in MEASURE_NAMES),
+        *named(spreads),
+        F.try_divide(F.covar_pop(*MEASURE_NAMES), math.prod(spreads.values())).alias("correlation"),
+    )
     return fits.where(
         (F.col("readings") >= _MIN_READINGS)
         & (F.least("spread_temperature", "spread_humidity") >= _MIN_SPREAD)

@@ -32,7 +32,8 @@ def learn_normal(readings: DataFrame) -> DataFrame:
     """One stored row per machine with, per measure, its cycle and the `centre` and `spread` of the residuals."""
     fits = fit_cycles(finite_values(readings, "machine_id", "sent_time"), ["machine_id", "measure"])
     cycles = materialize(side_by_side(fits, _MACHINE, {"{}_" + term: F.col(term) for term in CYCLE_TERMS}))
-    residuals = lookup(readings, cycles, _MACHINE, "left").withColumns({name: _residual(name) for name in MEASURE_NAMES})
+    with_cycles = lookup(readings, cycles, _MACHINE, "left")
+    residuals = with_cycles.withColumns({name: _residual(name) for name in MEASURE_NAMES})
     q1, median, q3 = (F.col("percentiles")[index] for index in range(3))
     scales = side_by_side(
         exact_percentiles(residuals, _MACHINE, (0.25, 0.5, 0.75)),

@@ -57,6 +57,7 @@ class OrderedGroups:
         if sample is None:
             return cls(rows, tuple(keys), tuple(order))
         ranked = sample.rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        # The limit only bounds the broadcast of the cuts. Fewer cuts mean larger slices, never fewer rows.
         points = ranked.where(F.col("_rank") % sample.stride == 0).limit(2 * MAX_SLICES)
         cuts = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         return cls(rows, tuple(keys), tuple(order), materialize(cuts), (2 * sample.most_slices).bit_length())
@@ -100,7 +101,7 @@ class OrderedGroups:
         return self.over(rows.groupBy(*place).agg(*aggregates) if aggregates else rows.select(*place).distinct())
 
     def regrouped(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
-        """The same groups over `rows` that a window on them gave. Only if some are hot are the rows stored and cut anew."""
+        """The same groups over `rows` that a window on them gave. If some are hot, the rows are stored and cut anew."""
         if self.is_split:
             return OrderedGroups.of(materialize(rows), self.keys, order)
         return OrderedGroups(rows, self.keys, tuple(order))
@@ -172,7 +173,8 @@ class OrderedGroups:
         summary = {name: scan.summary for name, scan in scans.items()}
         across = {f"_carried_{name}": scan.across(F.col(name)) for name, scan in scans.items()}
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        summaries = sliced.where(HOT).groupBy(*self.partition).agg(*named(summary))
         # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
-        carried = sliced.where(HOT).groupBy(*self.partition).agg(*named(summary)).select(*self.partition, *named(across))
+        carried = summaries.select(*self.partition, *named(across))
         joined = sliced.withColumns(within).join(F.broadcast(carried), self.partition, "left")
         return joined.withColumns(combined).drop(SLICE, HOT, *across)

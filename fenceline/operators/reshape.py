@@ -42,6 +42,12 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("sent_time").isNotNull())
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table scan whose few files would leave most cores idle, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a one-row generator, so that later filters read them instead of repeating them."""
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))

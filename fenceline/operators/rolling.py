@@ -10,7 +10,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import MEASURE_NAMES
@@ -37,6 +37,7 @@ def rolling_ranges(
 def score_as_of(readings: DataFrame, step: timedelta = REFRESH_PERIOD, rules: RangeRules = DEFAULT_RULES) -> DataFrame:
     """Flag each reading by the ranges of its machine's latest refresh at or before the time it was sent."""
     # A reading always causes a fit at the end of its own slot, so the fit before that one is the one in force.
+    # A machine has one fit per step, so this window stays small however many readings it has.
     slot_served = F.lead("slot").over(Window.partitionBy("machine_id").orderBy("slot")) - 1
     fits = _rolling_fits(readings, step, rules).withColumns(
         {"refresh_time": slot_start("slot", step), "slot": slot_served}
@@ -81,18 +82,19 @@ def _fit_by_band(points: DataFrame, width: int, probabilities: Sequence[float])
         return asked.select(["machine_id", "measure", "slot", "which"]).append_column("value", pa.array(values))
 
     values = finite_values(points, "machine_id", "id", "slot")
-    bands = OrderedGroups.of(values, ["machine_id", "measure"], ["value", "id"]).sliced().select(*_BAND, "slot", "value")
+    by_value = OrderedGroups.of(values, ["machine_id", "measure"], ["value", "id"])
+    bands = by_value.sliced().select(*_BAND, "slot", "value")
     located = materialize(_locate_ranks(_window_counts(bands, _BAND, width), probabilities))
     # Renaming gives the columns new identities, without which Spark takes the cogroup for an ambiguous self-join.
     questions = located.toDF(*located.columns)
     layout = "machine_id string, measure string, slot long, which int, value double"
     answers = bands.groupBy(*_BAND).cogroup(questions.groupBy(*_BAND)).applyInArrow(answer, layout)
 
-    def percentiles(name: str):
-        picks = (F.when((F.col("measure") == name) & (F.col("which") == which), F.col("value")) for which in places)
-        return F.array(*map(F.max, picks)).alias(name)
+    def percentiles(name: str) -> Column:
+        value = F.when(F.col("measure") == name, F.col("value"))
+        picks = (F.max(F.when(F.col("which") == which, value)) for which in range(len(probabilities)))
+        return F.array(*picks).alias(name)
 
-    places = range(len(probabilities))
     return (
         answers.unionByName(_window_counts(points, ["machine_id"], width), allowMissingColumns=True)
         .groupBy("machine_id", "slot")
@@ -148,7 +150,7 @@ def _percentile_lists(
 def nth_smallest(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     """`sorted(values[start:stop])[index]` for many stretches at once, in O((values + stretches) * log(values)).
 
-    This is the range quantile query of a wavelet matrix (Claude, Navarro and Ordóñez, 2015). The values' ranks are
+    This is the range quantile query on a wavelet tree (Gagie, Puglisi and Turpin, 2009). The values' ranks are
     partitioned one bit at a time, and each stretch follows the half that holds its answer.
     """
     order = np.argsort(values)

@@ -17,6 +17,8 @@ from fenceline.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.fenceline.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
+TOLERATED_SLICES_SETTING = "spark.fenceline.toleratedSlices"
+DEFAULT_TOLERATED_SLICES = 20
 
 # Slices grow with the input so that no job has more than this many. It bounds every table about slices or hot keys.
 MAX_SLICES = 200_000
@@ -36,18 +38,24 @@ class SkewSample:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The size up to which a group is always left whole."""
+    """The least number of rows that a slice of a hot group is meant to hold."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
-    """A sample of bounded size to divide hot groups by, or None if every group fits into one slice."""
-    limit = slice_rows(rows.sparkSession)
+    """A sample of bounded size to divide hot groups by, or None if one task can take the largest group.
+
+    It can if the group fits into one slice, or into a few that add up to no more than an even share of the shuffle.
+    """
+    spark = rows.sparkSession
+    limit = slice_rows(spark)
     stride = min(limit, _SAMPLES_PER_SLICE)
     sizes = _sample(rows, stride / limit).groupBy(*keys).agg((F.count("*") / stride).alias("slices"))
-    total, largest = sizes.agg(F.sum("slices"), F.max("slices")).first()
-    growth = max(1.0, (total or 0) / MAX_SLICES)
-    if (largest or 0) <= growth:
+    total, largest = sizes.agg(F.sum("slices"), F.max("slices")).fillna(0).first()
+    growth = max(1.0, total / MAX_SLICES)
+    even_share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tolerated = int(spark.conf.get(TOLERATED_SLICES_SETTING, str(DEFAULT_TOLERATED_SLICES)))
+    if largest <= max(growth, min(even_share, tolerated)):
         return None
     return SkewSample(_sample(rows, stride / (limit * growth)), stride, math.ceil(largest / growth))
 

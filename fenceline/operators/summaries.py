@@ -12,7 +12,7 @@ from fenceline.functions.times import HOUR, floor_div, floor_moment, floor_time,
 from fenceline.operators.percentiles import index_of, sort_values
 from fenceline.operators.ranges import DEFAULT_RULES
 from fenceline.operators.reshape import timed
-from fenceline.schemas import DOUBLE, DOUBLES, INT, LONG, TEXT, TIME, schema
+from fenceline.schemas import DOUBLES, INT, LONG, TEXT, TIME, schema
 
 SUMMARIES = schema(machine_id=TEXT, measure=TEXT, hour_start=TIME, value_count=LONG, stride=LONG, marks=DOUBLES)
 

@@ -104,7 +104,8 @@ FINITE_VALUES = f"FROM ({VALUES}) WHERE isfinite(value)"
 
 def _valid_time(text: str) -> str:
     pattern = r"\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    well_formed = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 ENVELOPES = """
@@ -160,7 +161,7 @@ def label(name: str) -> str:
 
 NAMED_SAMPLES = """
     SELECT *, list_sort(label_set) AS labels,
-           coalesce(array_to_string([pair.name || '=' || pair.value FOR pair IN list_sort(label_set)], ','), '') AS series
+           coalesce(array_to_string([p.name || '=' || p.value FOR p IN list_sort(label_set)], ','), '') AS series
     FROM metric_samples"""
 
 POINTS = f"""
@@ -176,17 +177,19 @@ POINTS = f"""
 
 
 def _on_grid(condition: str, step: int, span: int) -> str:
-    first = f"time_bucket(INTERVAL {step} SECOND, sample_time)"
+    first, last = f"time_bucket(INTERVAL {step} SECOND, sample_time)", f"sample_time + INTERVAL {span} SECOND"
     return f"""
         FROM (
-            SELECT *, unnest(generate_series({first}, sample_time + INTERVAL {span} SECOND, INTERVAL {step} SECOND)) AS time
+            SELECT *, unnest(generate_series({first}, {last}, INTERVAL {step} SECOND)) AS time
             FROM ({POINTS}) WHERE {condition})
         WHERE sample_time <= time AND sample_time > time - INTERVAL {span} SECOND"""
 
 
 def gauges(condition: str) -> str:
     """The latest value of the chosen series every 15 seconds."""
-    return f"SELECT series, labels, time, arg_max(value, sample_time) AS value {_on_grid(condition, 15, 300)} GROUP BY ALL"
+    return f"""
+        SELECT series, labels, time, arg_max(value, sample_time) AS value
+        {_on_grid(condition, 15, 300)} GROUP BY ALL"""
 
 
 def rates(condition: str, step: int = 15) -> str:
@@ -199,7 +202,8 @@ def rates(condition: str, step: int = 15) -> str:
                    epoch_us(time) - epoch_us(max(sample_time)) AS tail
             {_on_grid(condition, step, 60)} GROUP BY metric_name, series, labels, time HAVING count(*) >= 2),
         extended AS (
-            SELECT *, list_sum([if(v[i + 1] < v[i], v[i + 1], v[i + 1] - v[i]) FOR i IN range(1, gaps + 1)]) AS increase,
+            SELECT *,
+                   list_sum([if(v[i + 1] < v[i], v[i + 1], v[i + 1] - v[i]) FOR i IN range(1, gaps + 1)]) AS increase,
                    if(head * gaps >= 1.1 * span, span / gaps / 2, head) AS at_start,
                    if(tail * gaps >= 1.1 * span, span / gaps / 2, tail) AS at_end
             FROM windows)

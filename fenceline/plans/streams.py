@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fenceline.functions.times import HOUR, time_lit, to_micros
+from fenceline.functions.times import HOUR, time_lit
 from fenceline.jobs.cold_start import start_from_capture
 from fenceline.jobs.load import load_readings, new_store
 from fenceline.jobs.refresh import stage_ranges, upsert_ranges
 from fenceline.operators.ranges import QUANTILE, fit_ranges
+from fenceline.operators.reshape import spread
 from fenceline.operators.scoring import Scope
 from fenceline.plans.defaults import NEXT_NOON
 from fenceline.reports.messages import consumer_account
@@ -29,7 +30,6 @@ from fenceline.sources.topics import FolderTopic
 from fenceline.sources.workspace import new_workspace
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
 from fenceline.streaming.incidents import IncidentTracker
-from fenceline.streaming.job import StreamJob
 from fenceline.streaming.lag import LagWatch
 from fenceline.streaming.matches import DetectionMatcher, both_sides
 from fenceline.streaming.rates import CounterRates
@@ -66,7 +66,7 @@ def capture_to_alerts(spark: SparkSession, data_dir: str, first_fit: datetime =
 
 
 def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, refreshes: int = 2) -> DataFrame:
-    """The anomaly log of the live system, with noise and a wall-clock cooldown, and the range version behind each entry.
+    """The anomaly log of the live system, which adds noise and cools down by the wall clock.
 
     The store starts with the history. The consumer keeps running while the messages arrive in instalments. After each,
     the refresh that is due by the topic's clock learns from history and new readings alike.
@@ -77,7 +77,7 @@ def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, r
     topic = FolderTopic(workspace / "topic")
 
     def after_each_instalment(query: StreamingQuery) -> Iterator[datetime]:
-        for number, part in enumerate(instalments(read_messages(spark, data_dir), to_micros("logged_at"), refreshes)):
+        for number, part in enumerate(_message_parts(spark, data_dir, refreshes)):
             topic.append(part, f"part-{number}")
             query.processAllAvailable()
             now = part.agg(F.max("logged_at")).first()[0]
@@ -94,7 +94,7 @@ def stream_live_bounds(spark: SparkSession, data_dir: str, refresh_at: datetime
     store = new_store(read_ranges(spark, data_dir))
     workspace = new_workspace(spark, "live_bounds")
     topic = FolderTopic(workspace / "topic")
-    messages, early = read_messages(spark, data_dir), F.col("logged_at") < time_lit(refresh_at)
+    messages, early = spread(read_messages(spark, data_dir)), F.col("logged_at") < time_lit(refresh_at)
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(methods=(QUANTILE,)))
     with running(consumer, topic.stream()) as query:
         topic.append(messages.where(early), "before-refresh")
@@ -110,14 +110,14 @@ def stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly stream throttled to one alert an hour per machine and method, across a restart."""
     workspace = new_workspace(spark, "throttle")
     job = AlertThrottle(outbox_table(workspace / "alert_outbox"), workspace)
-    _replay_by(read_anomalies(spark, data_dir), "created_at", job)
+    replay(instalments(read_anomalies(spark, data_dir), "created_at"), job)
     return job.outbox.read().select("id", "machine_id", "method", "created_at")
 
 
 def stream_rolling_bounds(spark: SparkSession, data_dir: str, step: timedelta = HOUR) -> DataFrame:
     """Trailing-day ranges kept current from the stream of readings, and revised for late ones."""
     job = RollingRanges(new_workspace(spark, "rolling"), step)
-    replay(instalments(read_readings(spark, data_dir), F.col("id")), job.folder / "feed", job)
+    replay(instalments(read_readings(spark, data_dir), "id"), job)
     return job.ranges.read()
 
 
@@ -125,35 +125,35 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that reach a clean topic once resends are dropped."""
     workspace = new_workspace(spark, "resends")
     job = ResendFilter(FolderTopic(workspace / "clean"), workspace)
-    _replay_by(read_messages(spark, data_dir), "logged_at", job)
+    replay(_message_parts(spark, data_dir), job)
     return job.clean.read().select("message_id", "partition_no", "logged_at")
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live five-minute summaries per machine. Readings with a clock over an hour off go to a side table."""
     job = WindowSummaries(new_workspace(spark, "windows"))
-    _replay_by(read_messages(spark, data_dir), "logged_at", job, UntimelyReadings(job.folder / "side"))
+    replay(_message_parts(spark, data_dir), job, UntimelyReadings(job.folder / "side"))
     return job.summaries.read()
 
 
 def stream_silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices about machines that went silent for over half an hour."""
     job = SilenceWatch(new_workspace(spark, "silence"))
-    _replay_by(read_messages(spark, data_dir).select("msg_key", "logged_at"), "logged_at", job)
+    replay(instalments(read_messages(spark, data_dir), "logged_at"), job)
     return job.notices.read()
 
 
 def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly stream grouped into incidents, each closed by a quiet quarter of an hour."""
     job = IncidentTracker(new_workspace(spark, "incidents"))
-    _replay_by(read_anomalies(spark, data_dir), "created_at", job)
+    replay(instalments(read_anomalies(spark, data_dir), "created_at"), job)
     return job.incidents.read()
 
 
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status board with each machine's newest reading and whether it is in range."""
     job = StatusBoard(new_workspace(spark, "status"), lambda: read_ranges(spark, data_dir))
-    _replay_by(read_messages(spark, data_dir), "logged_at", job)
+    replay(_message_parts(spark, data_dir), job)
     return job.board.read()
 
 
@@ -162,7 +162,7 @@ def stream_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DetectionMatcher(new_workspace(spark, "matches"))
     sources = {"anomalies": read_anomalies(spark, data_dir), "readings": read_readings(spark, data_dir)}
     feeds = [AppendTable(job.folder / name, rows.schema) for name, rows in sources.items()]
-    for number, parts in enumerate(zip(*(instalments(rows, F.col("id")) for rows in sources.values()), strict=True)):
+    for number, parts in enumerate(zip(*(instalments(rows, "id") for rows in sources.values()), strict=True)):
         for feed, part in zip(feeds, parts):
             feed.append(part, f"part-{number}")
         job.catch_up(both_sides(*(feed.stream() for feed in feeds)))
@@ -172,25 +172,25 @@ def stream_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute rates of every counter, kept current from the stream of samples."""
     job = CounterRates(new_workspace(spark, "rates"))
-    _replay_by(read_samples(spark, data_dir), "sample_time", job)
+    replay(instalments(read_samples(spark, data_dir), "sample_time"), job)
     return job.rates.read()
 
 
 def stream_lag_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting consumer backlogs, during which anomalies are detected late."""
     job = LagWatch(new_workspace(spark, "lag"))
-    _replay_by(read_samples(spark, data_dir), "sample_time", job)
+    replay(instalments(read_samples(spark, data_dir), "sample_time"), job)
     return job.backlogs.read()
 
 
-def _replay_by(rows: DataFrame, time: str, job: StreamJob, *others: StreamJob) -> None:
-    replay(instalments(rows, to_micros(time)), job.folder / "feed", job, *others)
+def _message_parts(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:
+    return [spread(part) for part in instalments(read_messages(spark, data_dir), "logged_at", count)]
 
 
 def _consume(spark: SparkSession, data_dir: str, scope: Scope) -> Store:
     store = new_store(read_ranges(spark, data_dir))
     consumer = Consumer(store, new_workspace(spark, "consumer"), ConsumerSettings(scope=scope))
-    _replay_by(read_messages(spark, data_dir), "logged_at", consumer)
+    replay(_message_parts(spark, data_dir), consumer)
     return store
 
 

@@ -24,7 +24,8 @@ PROCESS_MESSAGE_STREAM = f"""
     WITH flagged AS MATERIALIZED (FROM ({scored_globally(VALID_MESSAGES)}) WHERE {_FLAGGED})
     SELECT message_id, method, machine_id, temperature, humidity, sent_time, temp_anomaly, hum_anomaly,
            place IS NOT NULL AS alerted
-    FROM flagged LEFT JOIN (SELECT id, method, place FROM ({throttled("FROM flagged", "logged_at")})) USING (id, method)"""
+    FROM flagged
+    LEFT JOIN (SELECT id, method, place FROM ({throttled("FROM flagged", "logged_at")})) USING (id, method)"""
 
 PROCESS_STREAM_BY_MACHINE = f"""
     WITH decoded AS MATERIALIZED ({VALID_MESSAGES}),
@@ -74,7 +75,8 @@ STREAM_WINDOW_STATS = f"""
     FROM ({VALID_MESSAGES}) WHERE abs({seconds("sent_time", "logged_at")}) <= 3600 GROUP BY ALL"""
 
 STREAM_SILENT_MACHINES = """
-    SELECT sender, logged_at AS silent_since, lead(logged_at) OVER (PARTITION BY sender ORDER BY logged_at) AS resumed_at
+    SELECT sender, logged_at AS silent_since,
+           lead(logged_at) OVER (PARTITION BY sender ORDER BY logged_at) AS resumed_at
     FROM (SELECT DISTINCT try(decode(msg_key)) AS sender, logged_at FROM sensor_messages) WHERE sender IS NOT NULL
     QUALIFY coalesce(resumed_at, (SELECT max(logged_at) FROM sensor_messages)) > logged_at + INTERVAL 1800 SECOND"""
 
@@ -84,7 +86,8 @@ STREAM_ANOMALY_SESSIONS = """
                                + INTERVAL 900 SECOND AS opens
         FROM anomaly_log WHERE machine_id IS NOT NULL AND created_at IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY machine_id ORDER BY created_at, id) AS incident FROM marked)
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY machine_id ORDER BY created_at, id) AS incident
+        FROM marked)
     SELECT machine_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS anomalies,
            count(*) FILTER (method = 'iqr') AS iqr_anomalies,
            bool_or(temp_anomaly IS TRUE) AS any_temp, bool_or(hum_anomaly IS TRUE) AS any_hum

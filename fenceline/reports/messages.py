@@ -11,7 +11,7 @@ from fenceline.operators.ranges import IQR, QUANTILE
 
 
 def envelope_fields(messages: DataFrame) -> DataFrame:
-    """Each message's `form` (full, short or unreadable), its unchecked fields, and whether its key names its machine."""
+    """Each message's `form` (full, short or unreadable), its raw fields, and whether its key names its machine."""
     form = F.when(F.col("envelope").isNull(), "unreadable").when(F.col("envelope.topic").isNull(), "short")
     return open_envelopes(messages).select(
         "message_id",

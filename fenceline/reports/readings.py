@@ -37,7 +37,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def drop_copies(readings: DataFrame) -> DataFrame:
-    """The lowest id of each machine and time, with the number of `copies` it stands for. Rows without a time all stay."""
+    """The lowest id of each machine and time, with the number of `copies` it stands for. Untimed rows all stay."""
     alone = F.when(F.col("sent_time").isNull(), F.col("id"))
     originals = (F.min_by(name, "id").alias(name) for name in ("id", *MEASURE_NAMES))
     merged = readings.groupBy("machine_id", "sent_time", alone).agg(*originals, F.count("*").alias("copies"))
@@ -45,7 +45,7 @@ def drop_copies(readings: DataFrame) -> DataFrame:
 
 
 def outages(readings: DataFrame, shortest: timedelta = 5 * MINUTE, factor: int = 5) -> DataFrame:
-    """Silences between a machine's readings of more than `shortest` and more than `factor` times its median interval."""
+    """Silences between a machine's readings of over `shortest` and over `factor` times its median interval."""
     times = OrderedGroups.of(timed(readings), ["machine_id"], ["sent_time"]).merge_ties()
     gaps = (
         times.with_previous("sent_time")
@@ -131,7 +131,7 @@ def roll_up(readings: DataFrame) -> DataFrame:
 
 def resample(readings: DataFrame, step: timedelta = 5 * MINUTE, max_gap: timedelta = HOUR) -> DataFrame:
     """Both measures at every multiple of `step`, interpolated between readings that are at most `max_gap` apart."""
-    usable = timed(readings).where(both_finite()).select("machine_id", to_micros("sent_time").alias("at"), "id", *MEASURE_NAMES)
+    usable = timed(readings).where(both_finite()).withColumn("at", to_micros("sent_time"))
     originals = (F.min_by(name, "id").alias(name) for name in MEASURE_NAMES)
     spans = OrderedGroups.of(usable, ["machine_id"], ["at"]).merge_ties(*originals).with_next("at", *MEASURE_NAMES)
     at, next_at = F.col("at"), F.col("next.at")
@@ -151,7 +151,7 @@ def resample(readings: DataFrame, step: timedelta = 5 * MINUTE, max_gap: timedel
 
 
 def smoothed_check(readings: DataFrame, ranges: DataFrame, weight: float = 0.1, method: str = QUANTILE) -> DataFrame:
-    """Each reading's exponentially smoothed temperature and whether that is out of range; null without a usable range."""
+    """Each reading's smoothed temperature and whether that is out of range, which is null without a usable range."""
     usable = timed(readings).where(is_finite("temperature")).select("id", "machine_id", "sent_time", "temperature")
     lower, upper, smoothed = F.col("min_temp"), F.col("max_temp"), F.col("smoothed")
     bounds = ranges.where(F.col("method") == method).select("machine_id", lower, upper).dropna()

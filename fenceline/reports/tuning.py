@@ -131,6 +131,8 @@ def sweep_cooldowns(anomalies: DataFrame, seconds: Sequence[int] = COOLDOWN_SECO
         .agg(F.count_if(~F.col("is_alert")).alias("logged"), F.count_if("is_alert").alias("raised"))
         .groupBy("cooldown_seconds", "method")
         .agg(
-            F.sum("logged").alias("anomalies"), F.sum("raised").alias("alerts"), F.max("raised").alias("most_per_machine")
+            F.sum("logged").alias("anomalies"),
+            F.sum("raised").alias("alerts"),
+            F.max("raised").alias("most_per_machine"),
         )
     )

@@ -114,7 +114,7 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the settings `spark.fenceline.jdbc.url`, `.user`, `.password`, `.connections` and so on name."""
+    """The database that `spark.fenceline.jdbc.url`, `.user`, `.password`, `.connections` and so on describe."""
     settings = spark.conf.getAll.items()
     options = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
     if "url" not in options:

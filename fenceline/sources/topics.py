@@ -80,7 +80,13 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self._subscription()).load())
 
     def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            # A hot machine fills one partition of the topic. This lets several tasks read it.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

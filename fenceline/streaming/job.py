@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import VersionedTable
+from fenceline.sources.tables import AppendTable, VersionedTable
 
 
 class Batch(NamedTuple):
@@ -43,15 +43,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Run every `interval` until stopped. Without an interval, stop once the waiting input is done."""
-        trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "progress").path)
-            .trigger(**trigger)
             .foreachBatch(self._deliver)
-            .start()
         )
+        if interval is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{interval.total_seconds()} seconds").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the waiting input and return."""
@@ -80,8 +80,9 @@ class Memory:
 
     def recall(self, batch: Batch) -> DataFrame:
         """What the batch before left behind."""
-        if batch.number > 0 and not self._versions.location(batch.number).exists():
-            raise FileNotFoundError(f"The memory for batch {batch.number} is missing from {self._versions.folder.path}.")
+        location = self._versions.location(batch.number)
+        if batch.number > 0 and not location.exists():
+            raise FileNotFoundError(f"Batch {batch.number} cannot go on without its memory at {location.path}.")
         return self._versions.read(batch.number)
 
     def keep(self, rows: DataFrame, batch: Batch) -> None:
@@ -92,6 +93,23 @@ class Memory:
             self._versions.location(self._written.pop(0)).discard()
 
 
+class History:
+    """All rows that a stream has delivered, for results that any late row may still change.
+
+    Such state never expires, so it is kept as a table on disk rather than in the executors' state stores.
+    """
+
+    def __init__(self, folder: Folder, layout: StructType, time: str, reach: timedelta = timedelta(0)) -> None:
+        self._table = AppendTable(folder, layout, time)
+        self._reach = reach
+
+    def add(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """Store the batch. Returns its rows, and at least all rows so far that lie within `reach` of one of them."""
+        self._table.append(batch.rows, batch.load)
+        arrived = self._table.read_load(batch.load)
+        return arrived, self._table.read_near(arrived, self._reach)
+
+
 def latest(rows: DataFrame, time: str) -> Column:
     """The greatest `time` in `rows`, as a value that other tables can be compared with: the stream's clock."""
     return rows.agg(F.max(time)).scalar()

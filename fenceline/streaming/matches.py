@@ -7,8 +7,8 @@ from fenceline.functions.times import seconds_between
 from fenceline.operators.skew import salted_join
 from fenceline.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable, UpsertTable
-from fenceline.streaming.job import Batch, StreamJob
+from fenceline.sources.tables import UpsertTable
+from fenceline.streaming.job import Batch, History, StreamJob
 
 MATCHES = schema(id=LONG, reading_id=LONG, matches=LONG, delay_seconds=DOUBLE)
 _MOMENT = ["machine_id", "sent_time"]
@@ -24,14 +24,14 @@ def both_sides(anomalies: DataFrame, readings: DataFrame) -> DataFrame:
 class DetectionMatcher(StreamJob):
     """Keeps a table of `matches`: per log entry, the readings of its machine and time, and how long detection took.
 
-    Either side may run ahead by any amount, so what has been seen is kept in a table rather than in join state.
-    Readings are counted before they meet the entries, so a burst within one second never yields all its pairs.
+    Either side may run ahead by any amount. Readings are counted before they meet the entries, whereas a join of the
+    two streams would yield all pairs of a burst within one second.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.matches = UpsertTable(folder / "matches", MATCHES, ["id"])
-        self.seen = AppendTable(folder / "seen", _SEEN, "sent_time")
+        self.history = History(folder / "seen", _SEEN, "sent_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Skip the rows that cannot match anything."""
@@ -39,15 +39,16 @@ class DetectionMatcher(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Revise the entries at the machines and times that this batch touches."""
-        self.seen.append(batch.rows, batch.load)
-        arrived = self.seen.read_load(batch.load)
-        nearby = self.seen.read_near(arrived)
-        touches = arrived.select(*_MOMENT, F.lit(True).alias("touched"))
+        arrived, nearby = self.history.add(batch)
         tallies = (
             nearby.select(*_MOMENT, "reading_id")
-            .unionByName(touches, allowMissingColumns=True)
+            .unionByName(arrived.select(*_MOMENT, F.lit(True).alias("touched")), allowMissingColumns=True)
             .groupBy(*_MOMENT)
-            .agg(F.min("reading_id").alias("lowest"), F.count("reading_id").alias("matches"), F.max("touched").alias("touched"))
+            .agg(
+                F.min("reading_id").alias("lowest"),
+                F.count("reading_id").alias("matches"),
+                F.bool_or("touched").alias("touched"),
+            )
             .where(F.col("touched") & (F.col("matches") > 0))
         )
         matched = salted_join(nearby.where(F.col("id").isNotNull()), tallies, _MOMENT)

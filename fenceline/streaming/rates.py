@@ -1,45 +1,35 @@
 """Live rates of counters."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fenceline.functions.labels import is_counter
-from fenceline.functions.times import micros, next_tick, to_micros
-from fenceline.operators.series import RATE_WINDOW, rates_of_collected, to_points
+from fenceline.functions.times import next_tick, slot_start, to_micros
+from fenceline.operators.series import RATE_WINDOW, counter_rates, to_points
 from fenceline.schemas import DOUBLE, TEXT, TIME, schema
 from fenceline.sources.files import Folder
 from fenceline.sources.tables import UpsertTable
-from fenceline.streaming.job import Batch, StreamJob
+from fenceline.streaming.job import Batch, History, StreamJob
 
 RATES = schema(metric_name=TEXT, series=TEXT, time=TIME, rate=DOUBLE)
-_SERIES = ["metric_name", "series"]
+_POINTS = schema(metric_name=TEXT, series=TEXT, sample_time=TIME, value=DOUBLE)
+_MINUTE = ["metric_name", "series", "time"]
 
 
 class CounterRates(StreamJob):
-    """Keeps a table of one-minute `rates` per counter series, and revises a minute when a late sample arrives.
-
-    The state is the distinct samples of each series and minute, which the scrape period limits to a handful however
-    many hosts there are. It is kept for good unless `max_lateness` says when a minute can no longer change.
-    """
-
-    output_mode = "update"
+    """Keeps a table of one-minute `rates` per counter series, and revises a minute however late a sample comes."""
 
-    def __init__(self, folder: Folder, max_lateness: timedelta | None = None) -> None:
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.max_lateness = max_lateness
-        self.rates = UpsertTable(folder / "rates", RATES, [*_SERIES, "time"])
+        self.rates = UpsertTable(folder / "rates", RATES, _MINUTE)
+        self.history = History(folder / "seen", _POINTS, "sample_time", reach=RATE_WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Collect each minute's samples. Repeats collapse before the shuffle."""
-        points = to_points(stream.where(is_counter())).withColumn("at", to_micros("sample_time"))
-        points = points.withColumn("end", F.timestamp_micros(next_tick(F.col("at"), RATE_WINDOW) * micros(RATE_WINDOW)))
-        if self.max_lateness is not None:
-            points = points.withWatermark("end", f"{(self.max_lateness + RATE_WINDOW).total_seconds()} seconds")
-        return points.groupBy(*_SERIES, "end").agg(F.collect_set(F.struct("at", "value")).alias("points"))
+        """Keep the finite samples of counters."""
+        return to_points(stream.where(is_counter()))
 
     def process(self, batch: Batch) -> None:
-        """Upsert the rates of the minutes that changed."""
-        minutes = batch.rows.withColumn("tick", next_tick(F.unix_micros("end"), RATE_WINDOW))
-        self.rates.upsert(rates_of_collected(minutes, _SERIES), batch.number)
+        """Work out anew the minutes that hold a sample of this batch."""
+        arrived, nearby = self.history.add(batch)
+        touched = arrived.withColumn("time", slot_start(next_tick(to_micros("sample_time"), RATE_WINDOW), RATE_WINDOW))
+        rates = counter_rates(nearby, step=RATE_WINDOW)
+        self.rates.upsert(rates.join(touched.select(*_MINUTE).distinct(), _MINUTE, "left_semi"), batch.number)

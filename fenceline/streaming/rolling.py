@@ -12,9 +12,9 @@ from fenceline.operators.rolling import rolling_ranges
 from fenceline.operators.skew import lookup
 from fenceline.schemas import BOUNDS, LONG, READINGS, TEXT, TIME, schema
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable, UpsertTable
+from fenceline.sources.tables import UpsertTable
 from fenceline.sources.workspace import cached
-from fenceline.streaming.job import Batch, StreamJob
+from fenceline.streaming.job import Batch, History, StreamJob
 
 WINDOW_RANGES = schema(schema(machine_id=TEXT, window_end=TIME, method=TEXT, readings=LONG), BOUNDS)
 _WINDOW = ["machine_id", "window_end"]
@@ -23,7 +23,7 @@ _WINDOW = ["machine_id", "window_end"]
 class RollingRanges(StreamJob):
     """Keeps the `ranges` of every machine's lookback before each multiple of `step`, however late a reading comes.
 
-    Each reading is stored once. A sliding window in Spark's state would hold it in every window it belongs to, for good.
+    Each reading is stored once. A sliding window in Spark's state would hold it in every window it belongs to.
     """
 
     def __init__(self, folder: Folder, step: timedelta = HOUR, rules: RangeRules = DEFAULT_RULES) -> None:
@@ -31,7 +31,7 @@ class RollingRanges(StreamJob):
         self.step = step
         self.rules = rules
         self.ranges = UpsertTable(folder / "ranges", WINDOW_RANGES, [*_WINDOW, "method"])
-        self.seen = AppendTable(folder / "seen", READINGS, "sent_time")
+        self.history = History(folder / "seen", READINGS, "sent_time", reach=rules.lookback)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Skip readings without a time."""
@@ -39,12 +39,10 @@ class RollingRanges(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Refit the windows that hold a reading of this batch."""
-        self.seen.append(batch.rows, batch.load)
-        arrived = self.seen.read_load(batch.load)
+        arrived, nearby = self.history.add(batch)
         with cached(arrived.select("machine_id", slot_of("sent_time", self.step).alias("slot")).distinct()) as slots:
-            machines = slots.select("machine_id").distinct()
-            nearby = lookup(self.seen.read_near(arrived, self.rules.lookback), machines, ["machine_id"])
-            fitted = rolling_ranges(nearby, self.step, self.rules).withColumnRenamed("refresh_time", "window_end")
-            ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + self.rules.lookback // self.step))
-            touched = slots.withColumn("end", ends).select("machine_id", slot_start("end", self.step).alias("window_end"))
-            self.ranges.upsert(fitted.join(touched, _WINDOW, "left_semi"), batch.number)
+            of_senders = lookup(nearby, slots.select("machine_id").distinct(), ["machine_id"])
+            fitted = rolling_ranges(of_senders, self.step, self.rules).withColumnRenamed("refresh_time", "window_end")
+            ends = F.sequence(F.col("slot") + 1, F.col("slot") + self.rules.lookback // self.step)
+            touched = slots.withColumn("end", F.explode(ends)).withColumn("window_end", slot_start("end", self.step))
+            self.ranges.upsert(fitted.join(touched.select(*_WINDOW).distinct(), _WINDOW, "left_semi"), batch.number)

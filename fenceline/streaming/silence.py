@@ -42,7 +42,8 @@ class SilenceWatch(StreamJob):
         ends = spells.select("sender", F.col("ended_at").alias("silent_since"), resumed_at.alias("resumed_at"))
         with cached(ends) as pauses:
             returned = F.col("resumed_at").isNotNull()
-            newly_overdue = self._overdue(latest(pauses, "silent_since")) & ~self._overdue(latest(last_seen, "logged_at"))
+            clock, clock_before = latest(pauses, "silent_since"), latest(last_seen, "logged_at")
+            newly_overdue = self._overdue(clock) & ~self._overdue(clock_before)
             self.notices.upsert(pauses.where(F.col("sender").isNotNull() & (returned | newly_overdue)), batch.number)
             self.memory.keep(pauses.where(~returned).withColumnRenamed("silent_since", "logged_at"), batch)
 

@@ -9,7 +9,7 @@ from fenceline.functions.measures import MEASURE_NAMES
 from fenceline.operators.decoding import decode
 from fenceline.operators.ranges import QUANTILE
 from fenceline.operators.scoring import flag_measures, is_anomaly
-from fenceline.schemas import BOUNDS, DOUBLE, LONG, TEXT, TIME, schema
+from fenceline.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from fenceline.sources.files import Folder
 from fenceline.sources.tables import UpsertTable
 from fenceline.streaming.job import Batch, StreamJob
@@ -36,12 +36,16 @@ class StatusBoard(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Track the newest reading. Dating it no later than its arrival keeps a fast clock from holding the board."""
         dated = F.struct(F.least("sent_time", "logged_at").alias("dated"), "message_id", "sent_time", *MEASURE_NAMES)
-        machines = decode(stream).groupBy("machine_id").agg(F.count("*").alias("readings"), F.max(dated).alias("newest"))
-        return machines.select("machine_id", "readings", "newest.*")
+        return (
+            decode(stream)
+            .groupBy("machine_id")
+            .agg(F.count("*").alias("readings"), F.max(dated).alias("newest"))
+            .select("machine_id", "readings", "newest.*")
+        )
 
     def process(self, batch: Batch) -> None:
         """Upsert the machines that sent in this batch. Both sides of the join have one row per machine."""
-        ranges = self.current_ranges().where(F.col("method") == self.method).select("machine_id", "method", *BOUNDS.names)
+        ranges = self.current_ranges().where(F.col("method") == self.method)
         status = F.when(F.col("method").isNull(), "no_range").when(is_anomaly(), "anomalous").otherwise("normal")
         judged = flag_measures(batch.rows.join(ranges, "machine_id", "left"))
         self.board.upsert(judged.withColumn("status", status), batch.number)

@@ -35,7 +35,8 @@ class AlertThrottle(StreamJob):
         """Append the batch's alerts to the outbox and remember them."""
         remembered = self.memory.recall(batch)
         waited = F.col("created_at") - F.col("last_alert_at")
-        candidates = lookup(batch.rows, remembered, ALERT_KEYS, "left").where(waited.isNull() | (waited >= self.cooldown))
+        is_due = waited.isNull() | (waited >= self.cooldown)
+        candidates = lookup(batch.rows, remembered, ALERT_KEYS, "left").where(is_due)
         passing = alerts.select_alerts(candidates.select(*schemas.ANOMALIES.names), cooldown=self.cooldown)
         self.outbox.append(alerts.render_alerts(passing), batch.load)
 

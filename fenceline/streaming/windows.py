@@ -30,9 +30,9 @@ def _is_timely(tolerance: timedelta) -> Column:
 
 
 class WindowSummaries(StreamJob):
-    """Keeps `summaries` of the readings that were sent within `tolerance` of reaching the broker, open windows included.
+    """Keeps `summaries` of the readings that were sent within `tolerance` of reaching the broker.
 
-    The stream must come in the order of `logged_at`.
+    Open windows are in the table too. The stream must come in the order of `logged_at`.
     """
 
     output_mode = "update"

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fenceline.operators.skew import SLICE_ROWS_SETTING
+from fenceline.operators.skew import SLICE_ROWS_SETTING, TOLERATED_SLICES_SETTING
 
 START = datetime(2025, 3, 5)
 
 SMALL_SLICES = {
     SLICE_ROWS_SETTING: "20",
+    TOLERATED_SLICES_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
 }

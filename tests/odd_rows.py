@@ -77,7 +77,8 @@ def _anomalies(draw: random.Random, readings: list[tuple]) -> list[tuple]:
         flags = draw.choices([True, True, False, None], k=2)
         method = draw.choice(["quantile"] * 5 + ["iqr", "IQR", None])
         created = draw.choice([_near_a_mark(draw, -7200, MIDNIGHT + 600)] * 9 + [None])
-        rows.append((number, draw.choice([machine] * 20 + [None]), temperature, humidity, time, *flags, method, created))
+        sender = draw.choice([machine] * 20 + [None])
+        rows.append((number, sender, temperature, humidity, time, *flags, method, created))
     return rows
 
 

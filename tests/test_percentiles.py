@@ -26,7 +26,8 @@ ROWS = 150_000
 def history():
     """Two large machines and many small ones, with most readings in the last hour."""
     draw = np.random.default_rng(4)
-    machines = np.where(draw.random(ROWS) < 0.97, draw.choice(["a", "b"], ROWS, p=[0.9, 0.1]), draw.integers(0, 400, ROWS).astype(str))
+    is_large, large = draw.random(ROWS) < 0.97, draw.choice(["a", "b"], ROWS, p=[0.9, 0.1])
+    machines = np.where(is_large, large, draw.integers(0, 400, ROWS).astype(str))
     age = np.where(draw.random(ROWS) < 0.5, draw.integers(1, 3601, ROWS), draw.integers(-3600, 80 * 3600, ROWS))
     return pa.table(
         {

@@ -21,7 +21,7 @@ STORED = [(1, "A", 10.0, 20.0, None, None, "quantile", at(0)), (2, "B", 30.0, 40
 
 def temperatures(spark, **machines):
     pairs = [(machine, value) for machine, values in machines.items() for value in values]
-    return frame(spark, schemas.READINGS, [(n, machine, value, None, at(n)) for n, (machine, value) in enumerate(pairs)])
+    return frame(spark, schemas.READINGS, [(n, *pair, None, at(n)) for n, pair in enumerate(pairs)])
 
 
 @pytest.fixture
@@ -35,7 +35,11 @@ def store(spark, folder):
 @pytest.mark.parametrize("exact", [False, True])
 def test_bounds_are_observed_values_and_wide_fences(spark, exact):
     readings = temperatures(
-        spark, few=[1.0, 2.0, 3.0, 4.0, math.inf], flat=[5.0] * 3, many=map(float, range(1, 2001)), none=[None, math.nan]
+        spark,
+        few=[1.0, 2.0, 3.0, 4.0, math.inf],
+        flat=[5.0] * 3,
+        many=map(float, range(1, 2001)),
+        none=[None, math.nan],
     )
     assert rows_of(fit_ranges(readings, exact=exact).select("machine_id", "method", "min_temp", "max_temp")) == [
         ("few", "iqr", -19, 23),

@@ -41,9 +41,10 @@ def test_windows_over_slices_equal_plain_windows(events, small_slices):
     assert groups.is_split
     window = Window.partitionBy("key").orderBy("time", "id")
     size = F.count("*").over(Window.partitionBy("key"))
+    neighbours = [F.lag("id").over(window), F.lead("id").over(window)]
     comparisons = [
         (groups.numbered(size="size"), ["position", "size"], [F.row_number().over(window), size]),
-        (groups.with_neighbours("id"), ["previous.id", "next.id"], [F.lag("id").over(window), F.lead("id").over(window)]),
+        (groups.with_neighbours("id"), ["previous.id", "next.id"], neighbours),
         (groups.running_sums({"sum": F.col("id")}), ["sum"], [F.sum("id").over(window)]),
         (groups.running_max("peak", F.col("value")), ["peak"], [F.max("value").over(window)]),
     ]

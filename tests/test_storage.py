@@ -121,7 +121,8 @@ def test_merging_a_backlog_again_adds_nothing(spark, folder):
     store = Store(folder)
     load.load_readings(store, frame(spark, schemas.READINGS, [READING]))
     late, resent = (message(number, "m", "1 2", at(90), sent=at(-60)) for number in (1, 2))
-    messages = frame(spark, schemas.MESSAGES, [late, resent, message(3, "m", "9 9", at(0)), message(4, "m", "?", at(5))])
+    stored, invalid = message(3, "m", "9 9", at(0)), message(4, "m", "?", at(5))
+    messages = frame(spark, schemas.MESSAGES, [late, resent, stored, invalid])
     assert rows_of(merge_backlog(store, messages).select("message_id")) == [(1,)]
     assert merge_backlog(store, messages).isEmpty()
     assert store.readings.read().select("id").distinct().count() == store.readings.read().count() == 2
@@ -158,7 +159,8 @@ def test_a_capture_is_published_intact_and_only_once(spark, folder, tmp_path):
     ]
     topic, source = FolderTopic(folder / "topic"), write_csv(tmp_path / "first.csv", [header, *first])
     assert [publish_export(spark, source, topic), publish_export(spark, source, topic)] == [True, False]
-    assert publish_export(spark, write_csv(tmp_path / "next.csv", [header, ["", " 31", SENSOR_TOPIC, "m ", "?"]]), topic)
+    other = write_csv(tmp_path / "next.csv", [header, ["", " 31", SENSOR_TOPIC, "m ", "?"]])
+    assert publish_export(spark, other, topic)
     assert rows_of(open_envelopes(topic.read()).select("msg_key", "envelope.*")) == [
         (None, None, SENSOR_TOPIC, "null", "2025-03-09T02:30:00"),
         (awkward.encode(), awkward, SENSOR_TOPIC, awkward, "2025-03-09T02:30:00.500000"),
@@ -191,7 +193,11 @@ def test_kafka_addresses_and_records(spark):
 
 def test_the_database_returns_the_recent_rows_unchanged_and_once(spark):
     in_the_gap = datetime(2025, 3, 9, 2, 30, 0, 1)
-    rows = [(1, "old", 1.0, 1.0, at(-1e-6)), (2, "é ", 0.1 + 0.2, math.nan, at(0)), (2**40, "É", 5e-324, 1.0, in_the_gap)]
+    rows = [
+        (1, "old", 1.0, 1.0, at(-1e-6)),
+        (2, "é ", 0.1 + 0.2, math.nan, at(0)),
+        (2**40, "É", 5e-324, 1.0, in_the_gap),
+    ]
     with database.open_database(spark) as opened:
         for _ in range(2):
             opened.append("readings", frame(spark, schemas.READINGS, [*rows, (3, "untimed", 1.0, 1.0, None)]))
@@ -202,7 +208,8 @@ def test_the_database_returns_the_recent_rows_unchanged_and_once(spark):
 
 def test_a_refresh_in_the_database_keeps_ids_and_silent_machines(spark):
     with database.open_database(spark) as opened:
-        opened.append(database.READINGS_TABLE, frame(spark, schemas.READINGS, [READING, (2, "quiet", 5.0, None, at(0))]))
+        older = [READING, (2, "quiet", 5.0, None, at(0))]
+        opened.append(database.READINGS_TABLE, frame(spark, schemas.READINGS, older))
         refresh_in_database(opened, at(300))
         newer = [(3, "m", 30.0, 50.0, at(90_000)), (4, "a", 1.0, 1.0, at(90_000))]
         opened.append(database.READINGS_TABLE, frame(spark, schemas.READINGS, newer))

@@ -4,11 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from fenceline import schemas
 from fenceline.functions.labels import CONSUMER_LAG, CPU_SECONDS
-from fenceline.functions.times import MINUTE, utc_now
+from fenceline.functions.times import utc_now
 from fenceline.jobs.load import load_ranges
 from fenceline.operators.alerts import rebuild_memory
 from fenceline.plans.shared_sql import VALID_MESSAGES
@@ -49,7 +48,7 @@ class Feed:
 
 def test_instalments_are_in_order_and_lose_nothing(spark):
     rows = frame(spark, "clock long", [(value,) for value in [None, *range(30), *[7] * 30]])
-    parts = [[clock for (clock,) in rows_of(part)] for part in instalments(rows, F.col("clock"), 4)]
+    parts = [[clock for (clock,) in rows_of(part)] for part in instalments(rows, "clock", 4)]
     assert len(parts) == 4
     assert [(clock,) for part in parts for clock in part] == rows_of(rows)
 
@@ -66,7 +65,7 @@ def test_a_consumer_that_crashes_inside_a_batch_loses_and_doubles_nothing(spark,
         feed.send(message(1, "m", "99 1", at(100)), message(2, "m", "15 1", at(200)), message(3, "m", "?", at(300)))
 
     # The ranges change before the retry, which must not touch the verdicts that are stored already.
-    narrower = [(number, "m", 10.0, 11.0, None, None, method, at(0)) for number, method in enumerate(("quantile", "iqr"))]
+    narrower = [(n, "m", 10.0, 11.0, None, None, method, at(0)) for n, method in enumerate(("quantile", "iqr"))]
     store.ranges.replace(frame(spark, schemas.RANGES, narrower))
     feed.job = Consumer(store, folder / "consumer")
     feed.send(message(4, "m", "15 1", at(3699)), message(5, "m", "15 1", at(3700)), message(6, "new", "1 1", at(3700)))
@@ -177,15 +176,14 @@ def test_backlogs_survive_cuts_between_samples_of_one_time(folder):
     ]
 
 
-@pytest.mark.parametrize("max_lateness", [None, 20 * MINUTE])
-def test_late_samples_revise_a_rate(folder, max_lateness):
+def test_late_samples_revise_a_rate(folder):
     counters = {"steady": [100, 115, 130, 145], "reset": [100, 115, 15, 30], "young": [0, 15, 30, 45], "single": [1]}
     rows = [
         sample(CPU_SECONDS, at(15 * scrape), value, id=name)
         for name, values in counters.items()
         for scrape, value in enumerate(values, start=1)
     ]
-    feed = Feed(CounterRates(folder, max_lateness), schemas.SAMPLES)
+    feed = Feed(CounterRates(folder), schemas.SAMPLES)
     feed.send(*rows[1::2], sample(CPU_SECONDS, at(900), 1, id="single"), sample(CPU_SECONDS, at(15), 3, id="steady"))
     feed.send(*rows[::2])
     assert rows_of(feed.job.rates.read().select("series", "time", "rate")) == [
@@ -204,7 +202,10 @@ def test_the_watermark_drops_no_timely_reading(folder):
     for feed in (Feed(summaries, schemas.MESSAGES), Feed(side, schemas.MESSAGES)):
         for batch in batches:
             feed.send(*batch)
-    assert rows_of(summaries.summaries.read()) == [("m", at(-3600), 1, 3, 3, None, None), ("m", at(3600), 1, 1, 1, 2, 2)]
+    assert rows_of(summaries.summaries.read()) == [
+        ("m", at(-3600), 1, 3, 3, None, None),
+        ("m", at(3600), 1, 1, 1, 2, 2),
+    ]
     assert rows_of(side.untimely.read().select("message_id")) == [(2,), (4,)]
 
 
