@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fenceline.functions.times import SECOND, utc_now
 from fenceline.jobs.backlog import merge_backlog
 from fenceline.jobs.cold_start import start_from_capture
+from fenceline.jobs.compact import compact_store
 from fenceline.jobs.load import load_anomalies, load_ranges, load_readings, take_inventory
 from fenceline.jobs.publish import publish_export
 from fenceline.jobs.refresh import due_run, refresh_in_database, refresh_ranges
@@ -29,6 +30,7 @@ _PLACES = {
     "capture": "CSV export of a packet capture: a file or a folder",
     "topic": "kafka://host:port/name, or a folder that stands in for a topic",
     "store": "folder of the store",
+    "new_store": "folder of the store to be made",
     "progress": "folder in which the job keeps what it needs to resume",
     "data": "folder of Parquet tables, or a store",
     "statement": "Spark SQL over sensor_data, anomaly_range, anomaly_log, quarantine and alert_outbox",
@@ -41,24 +43,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.run is None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         options.run(build_session(f"fenceline {options.command}"), options)
+    except (FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"fenceline {options.command}: {mistake}") from mistake
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the sensor frames of a capture as keyed messages."""
-    is_new = publish_export(spark, options.capture, open_topic(spark, options.topic))
+    is_new = publish_export(spark, options.capture, open_topic(spark, options.topic, create=True))
     print("Published." if is_new else "These files were published before; nothing was added.")
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store, check and alert on the messages of a topic."""
-    _consumer(spark, options).start(open_topic(spark, options.topic).stream(), options.interval).awaitTermination()
+    messages = open_topic(spark, options.topic).stream()
+    _consumer(spark, options).start(messages, options.interval).awaitTermination()
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume without end, and refresh the ranges every five minutes."""
-    serve(_consumer(spark, options), open_topic(spark, options.topic).stream(), options.interval)
+    messages = open_topic(spark, options.topic).stream()
+    serve(_consumer(spark, options), messages, options.interval)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,6 +96,11 @@ def _merge_backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Added {added.count()} readings.")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a store into a new one with few, large files."""
+    compact_store(Store.existing(Folder(spark, options.store)), Store(Folder(spark, options.new_store)).create())
+
+
 def _cold_start(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish and consume a capture, learning the first ranges on the way."""
     store = Store(Folder(spark, options.store)).create()
@@ -153,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _with_output_options(command("load", _load, "data", "store"))
     command("merge-backlog", _merge_backlog, "topic", "store")
+    command("compact", _compact, "store", "new_store")
     cold_start = command("cold-start", _cold_start, "capture", "store", "progress")
     cold_start.add_argument("--first-fit", type=parse_moment, required=True, help="when to learn the first ranges")
 

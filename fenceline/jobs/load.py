@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.operators.ranges import RANGE_KEYS
-from fenceline.sources.store import PROVENANCE, Store
+from fenceline.sources.store import HISTORY_LOAD, PROVENANCE, Store
 from fenceline.sources.tables import AppendTable
 from fenceline.sources.workspace import new_workspace
 
-_HISTORY = "history"
 _DATED_BY = {"sensor_data": "sent_time", "anomaly_range": "updated_at", "anomaly_log": "sent_time"}
 
 
@@ -20,14 +19,14 @@ class ConstraintError(ValueError):
 
 def load_readings(store: Store, readings: DataFrame) -> None:
     """Load readings, which need unique ids and a machine."""
-    if not store.readings.has(_HISTORY):
+    if not store.readings.has(HISTORY_LOAD):
         _check_rows("readings", readings, filled=("id", "machine_id"))
         _append_history(store.readings, readings)
 
 
 def load_anomalies(store: Store, anomalies: DataFrame) -> None:
     """Load an anomaly log, which needs unique ids."""
-    if not store.anomalies.has(_HISTORY):
+    if not store.anomalies.has(HISTORY_LOAD):
         _check_rows("anomalies", anomalies)
         _append_history(store.anomalies, anomalies)
 
@@ -78,4 +77,4 @@ def _check_rows(what: str, rows: DataFrame, filled: tuple[str, ...] = ("id",)) -
 
 
 def _append_history(table: AppendTable, rows: DataFrame) -> None:
-    table.append(rows.withColumns(dict.fromkeys(PROVENANCE, F.lit(None))), _HISTORY)
+    table.append(rows.withColumns(dict.fromkeys(PROVENANCE, F.lit(None))), HISTORY_LOAD)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fenceline.functions.times import floor_div
-from fenceline.operators.ordered import OrderedGroups
+from fenceline.operators.ordered import number_all
 from fenceline.operators.percentiles import exact_percentiles
 from fenceline.operators.reshape import side_by_side
 from fenceline.sources.workspace import materialize
@@ -42,7 +42,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _band_centres(profiles: DataFrame, clusters: int) -> Centres:
     """The means of bands of near-equal size by temperature, the larger bands first."""
-    ranked = OrderedGroups.of(profiles, [], ["median_temp", "machine_id"]).numbered(size="total")
+    ranked = number_all(profiles, ["median_temp", "machine_id"], size="total")
     smaller, extra = floor_div(F.col("total"), clusters), F.col("total") % clusters
     edges = (smaller * band + F.least(extra, F.lit(band)) for band in range(1, clusters))
     band = sum(((F.col("position") > edge).cast("int") for edge in edges), F.lit(0)).alias("band")

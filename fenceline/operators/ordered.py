@@ -52,7 +52,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Check the sizes of the groups and choose where to cut the hot ones. No `keys` means one group."""
+        """Check the sizes of the groups and choose where to cut the hot ones."""
         sample = sample_if_skewed(rows.select(*keys, *order), keys)
         if sample is None:
             return cls(rows, tuple(keys), tuple(order))
@@ -77,10 +77,7 @@ class OrderedGroups:
         rows = self.rows.withColumn(SLICE, F.lit(0))
         if not self.is_split:
             return rows.withColumn(HOT, F.lit(False))
-        if self.keys:
-            rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        else:
-            rows = rows.withColumn("_cuts", self.cuts.scalar())
+        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
         # A binary search with one projection per step, which keeps it inside generated code.
         point = F.struct(*self.order)
         for bit in reversed(range(self.search_depth)):
@@ -178,3 +175,10 @@ class OrderedGroups:
         carried = summaries.select(*self.partition, *named(across))
         joined = sliced.withColumns(within).join(F.broadcast(carried), self.partition, "left")
         return joined.withColumns(combined).drop(SLICE, HOT, *across)
+
+
+def number_all(rows: DataFrame, order: Sequence[str], size: str | None = None) -> DataFrame:
+    """`OrderedGroups.numbered` with all rows as one group, which is cut into slices like any other if it is large."""
+    # Always 0. Spark would optimise a literal key away and then join the cuts by a nested loop.
+    keyed = rows.withColumn("_all", F.pmod(F.hash(*order), F.lit(1)))
+    return OrderedGroups.of(keyed, ["_all"], order).numbered(size=size).drop("_all")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fenceline import schemas
 from fenceline.functions.measures import MEASURE_NAMES, MEASURES, fences
 from fenceline.functions.times import DAY, MINUTE, time_lit
-from fenceline.operators.ordered import OrderedGroups
+from fenceline.operators.ordered import number_all
 from fenceline.operators.percentiles import RANGE_ACCURACY, approximate_percentiles, exact_percentiles
 from fenceline.operators.reshape import side_by_side
 
@@ -101,8 +101,8 @@ def assign_ids(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Give each fresh range the id of its stored row. New keys are numbered on from the highest id, in key order."""
     matched = fresh.join(stored.select("id", *RANGE_KEYS), RANGE_KEYS, "left")
     highest_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_keys = OrderedGroups.of(matched.where(F.col("id").isNull()), [], RANGE_KEYS)
-    inserted = new_keys.numbered().withColumn("id", highest_id + F.col("position")).drop("position")
+    new_keys = number_all(matched.where(F.col("id").isNull()), RANGE_KEYS)
+    inserted = new_keys.withColumn("id", highest_id + F.col("position")).drop("position")
     return matched.where(F.col("id").isNotNull()).unionByName(inserted).select(*schemas.RANGES.names)
 
 

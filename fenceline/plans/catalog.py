@@ -35,6 +35,8 @@ def parse_moment(text: str) -> datetime:
 
 def parse_seconds(text: str) -> timedelta:
     """A duration in seconds."""
+    if float(text) < 0:
+        raise ValueError(f"A duration cannot be negative, as {text} is.")
     return timedelta(seconds=float(text))
 
 

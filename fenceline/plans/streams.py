@@ -74,7 +74,7 @@ def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, r
     store = new_store(read_ranges(spark, data_dir))
     load_readings(store, read_readings(spark, data_dir))
     workspace = new_workspace(spark, "service")
-    topic = FolderTopic(workspace / "topic")
+    topic = FolderTopic(workspace / "topic").create()
 
     def after_each_instalment(query: StreamingQuery) -> Iterator[datetime]:
         for number, part in enumerate(_message_parts(spark, data_dir, refreshes)):
@@ -93,7 +93,7 @@ def stream_live_bounds(spark: SparkSession, data_dir: str, refresh_at: datetime
     """The anomalies of a consumer whose quantile ranges are refitted at `refresh_at` while it keeps running."""
     store = new_store(read_ranges(spark, data_dir))
     workspace = new_workspace(spark, "live_bounds")
-    topic = FolderTopic(workspace / "topic")
+    topic = FolderTopic(workspace / "topic").create()
     messages, early = spread(read_messages(spark, data_dir)), F.col("logged_at") < time_lit(refresh_at)
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(methods=(QUANTILE,)))
     with running(consumer, topic.stream()) as query:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.measures import finite, is_finite
 from fenceline.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start
-from fenceline.operators.ordered import OrderedGroups
+from fenceline.operators.ordered import OrderedGroups, number_all
 from fenceline.operators.ranges import QUANTILE
 from fenceline.operators.reshape import timed
 from fenceline.operators.runs import number_runs, run_extent
@@ -108,7 +108,7 @@ def common_incidents(
     windows = active.groupBy("slot").agg(F.count_if("affected").alias("hit"), F.count("*").alias("reporting"))
     qualifying = windows.where((F.col("hit") >= min_machines) & (F.col("hit") / F.col("reporting") >= min_share))
     # Adjacent windows share the difference between their slot and their position.
-    numbered = OrderedGroups.of(qualifying, [], ["slot"]).numbered()
+    numbered = number_all(qualifying, ["slot"])
     periods = materialize(numbered.select("slot", "hit", (F.col("slot") - F.col("position")).alias("period")))
     return (
         lookup(active.where("affected"), periods, ["slot"], row_id="machine_id")

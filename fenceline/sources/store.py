@@ -7,6 +7,9 @@ from fenceline.schemas import INT, LONG, TIME, schema
 from fenceline.sources.files import Folder
 from fenceline.sources.tables import AppendTable, VersionedTable
 
+# The name of the load that holds what a store starts out with.
+HISTORY_LOAD = "history"
+
 # Where a row came from. These are null for loaded history.
 PROVENANCE = ("message_id", "logged_at", "bounds_version")
 
@@ -23,6 +26,7 @@ class Store:
     """Readings, ranges, anomalies, rejected messages and alerts under one folder.
 
     Rows that came from a topic also record their message, and anomalies the version of the ranges that raised them.
+    Their ids derive from positions in the topic, so a store takes the messages of one topic.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -33,6 +37,7 @@ class Store:
         self.anomalies = AppendTable(folder / "anomaly_log", _STORED_ANOMALIES, "sent_time")
         self.quarantine = AppendTable(folder / "quarantine", schemas.QUARANTINE)
         self.outbox = outbox_table(folder / "alert_outbox")
+        self.logs = (self.readings, self.anomalies, self.quarantine, self.outbox)
 
     @classmethod
     def existing(cls, folder: Folder) -> "Store":
@@ -43,7 +48,7 @@ class Store:
 
     def create(self) -> "Store":
         """Create the tables that are absent."""
-        for table in (self.readings, self.ranges, self.anomalies, self.quarantine, self.outbox):
+        for table in (self.ranges, *self.logs):
             table.folder.create()
         return self
 

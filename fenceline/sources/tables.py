@@ -46,13 +46,18 @@ class AppendTable:
     layout: StructType
     dated_by: str | None = None
 
-    def append(self, rows: DataFrame, load: str) -> bool:
-        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already."""
-        rows = conform(rows, self.layout)
-        if self.dated_by is None:
-            return self.folder.write_once(f"load={load}", rows)
-        dated = rows.withColumns({"slot": slot_of(self.dated_by, _SLOT), "day": F.col(self.dated_by).cast("date")})
-        return self.folder.write_once(f"load={load}", dated, ["day"])
+    def append(self, rows: DataFrame, load: str, rebalance: bool = False) -> bool:
+        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already.
+
+        `rebalance` spends a shuffle on writing files of even size.
+        """
+        rows, partition_by = conform(rows, self.layout), []
+        if self.dated_by is not None:
+            rows = rows.withColumns({"slot": slot_of(self.dated_by, _SLOT), "day": F.col(self.dated_by).cast("date")})
+            partition_by = ["day"]
+        if rebalance:
+            rows = rows.hint("rebalance", *map(F.col, partition_by))
+        return self.folder.write_once(f"load={load}", rows, partition_by)
 
     def has(self, load: str) -> bool:
         """Whether that load is stored."""
@@ -88,7 +93,6 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """All rows from the earliest load on, as a stream. A micro-batch holds whole loads."""
-        self.folder.create()
         reader = self.folder.spark.readStream.schema(self.layout).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.path)
 

@@ -35,6 +35,11 @@ class FolderTopic:
     def __init__(self, folder: Folder) -> None:
         self._log = AppendTable(folder, schemas.MESSAGES)
 
+    def create(self) -> "FolderTopic":
+        """Make the topic if it is absent, so that it can be subscribed to before its first message."""
+        self._log.folder.create()
+        return self
+
     def append(self, rows: DataFrame, load: str) -> bool:
         """Publish `rows`, filling in the position, partition and time that they do not bring along."""
         if "message_id" not in rows.columns:
@@ -100,10 +105,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path."""
+def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path.
+
+    Unless asked to `create` it, a missing folder is an error rather than an empty topic.
+    """
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(Folder(spark, address))
+        folder = Folder(spark, address)
+        if not create and not folder.exists():
+            raise FileNotFoundError(f"There is no topic at {address}.")
+        return FolderTopic(folder).create()
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, got {address!r}.")

@@ -19,11 +19,12 @@ def write_capture(path: Path, temperatures: dict[int, float]) -> str:
     return str(path)
 
 
-def test_publish_consume_refresh_and_query(spark, tmp_path, capsys):
-    topic, store, progress, output = (str(tmp_path / name) for name in ("topic", "store", "progress", "output"))
+def test_publish_consume_refresh_compact_and_query(spark, tmp_path, capsys):
+    topic, first, store, progress, output = (str(tmp_path / name) for name in ("topic", "1", "2", "progress", "output"))
     main(["publish", write_capture(tmp_path / "calm.csv", {0: 20, 1: 21}), topic])
-    main(["consume", topic, store, progress])
-    main(["refresh", store, "--run-time", str(at(300))])
+    main(["consume", topic, first, progress])
+    main(["refresh", first, "--run-time", str(at(300))])
+    main(["compact", first, store])
     main(["publish", write_capture(tmp_path / "hot.csv", {400: 22, 401: 23}), topic])
     main(["consume", topic, store, progress])
     main(["merge-backlog", topic, store])
@@ -42,9 +43,13 @@ def test_a_repeated_cold_start_alerts_nothing_twice(spark, tmp_path, capsys):
         assert capsys.readouterr().out == "The outbox holds 2 alerts.\n"
 
 
-def test_a_mistyped_store_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        main(["refresh", str(tmp_path / "absent")])
+def test_a_mistyped_store_or_topic_is_an_error_that_leaves_nothing_behind(spark, tmp_path):
+    topic, store, progress = (str(tmp_path / name) for name in ("topic", "store", "progress"))
+    with pytest.raises(SystemExit, match="no store"):
+        main(["refresh", store])
+    with pytest.raises(SystemExit, match="no topic"):
+        main(["consume", topic, store, progress])
+    assert not list(tmp_path.iterdir())
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -17,7 +17,7 @@ from fenceline import schemas
 from fenceline.functions.times import HOUR, MINUTE
 from fenceline.operators import skew
 from fenceline.operators.cooldown import throttle
-from fenceline.operators.ordered import SLICE, OrderedGroups
+from fenceline.operators.ordered import SLICE, OrderedGroups, number_all
 from fenceline.operators.rolling import nth_smallest
 from fenceline.operators.smoothing import smooth
 from fenceline.reports.anomalies import context
@@ -53,8 +53,9 @@ def test_windows_over_slices_equal_plain_windows(events, small_slices):
 
 
 def test_one_group_without_keys_is_numbered_across_slices(events, small_slices):
-    numbered = OrderedGroups.of(events, [], ["id"]).numbered()
+    numbered = number_all(events, ["id"])
     assert rows_of(numbered.select("id", "position")) == [(n, n + 1) for n in range(400)]
+    assert "SinglePartition" not in plan_of(numbered) and "NestedLoop" not in plan_of(numbered)
 
 
 def test_a_third_of_all_rows_at_one_instant_is_divided_evenly(spark):
@@ -68,7 +69,8 @@ def test_a_third_of_all_rows_at_one_instant_is_divided_evenly(spark):
 
 def test_slices_grow_so_that_their_number_stays_bounded(spark, small_slices, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 10)
-    slices = OrderedGroups.of(spark.range(50_000), [], ["id"]).sliced().select(SLICE).distinct().count()
+    rows = spark.range(50_000).withColumn("key", F.col("id") % 2)
+    slices = OrderedGroups.of(rows, ["key"], ["id"]).sliced().select(SLICE).distinct().count()
     assert 5 <= slices <= 20
 
 
