@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.times import floor_div, micros, to_micros
-from fenceline.operators.skew import lookup, slice_rows, split_hot
+from fenceline.operators.skew import lookup, sample_if_skewed, slice_rows
 from fenceline.schemas import FLAG, LONG, schema
 from fenceline.sources.workspace import materialize
 
 # Small enough for Spark to apply the limit before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 _PROBE_ROWS = 512
 
+_OUTLINE_CELLS = 512
 
-def throttle(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta | Column) -> DataFrame:
-    """The events that pass, going through each key in the order of `time` and then of `id`, unique within a key.
+
+def throttle(
+    events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta | Column, tie_break: str = "id"
+) -> DataFrame:
+    """The events that pass, going through each key by `time` and then by `tie_break`, a number unique within the key.
 
     Exactly `cooldown` is long enough, and suppressed events do not extend the wait. A column gives the cooldown in
     microseconds and must be constant within a key. Keys and times must not be null.
@@ -32,11 +36,14 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, cooldown: timede
         if cooldown <= timedelta(0):
             return events
         cooldown = F.lit(micros(cooldown))
-    ordinary, hot = split_hot(events.withColumns({"_at": to_micros(time), "_wait": cooldown.cast("long")}), keys)
-    passed = _scan_in_order(ordinary, keys).select(*events.columns)
-    if hot is None:
-        return passed
-    return passed.union(hot.join(_passing_ids(hot, keys), [*keys, "id"], "left_semi").select(*events.columns))
+    placed = events.withColumns({"_at": to_micros(time), "_id": F.col(tie_break), "_wait": cooldown.cast("long")})
+    sample = sample_if_skewed(events, keys)
+    if sample is None:
+        return _scan_in_order(placed, keys).select(*events.columns)
+    ordinary, hot = sample.split(placed, keys)
+    hot = materialize(hot)
+    probed = hot.join(_passing_ids(hot, keys), [*keys, "_id"], "left_semi")
+    return _scan_in_order(ordinary, keys).select(*events.columns).union(probed.select(*events.columns))
 
 
 def _scan_in_order(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,8 +58,8 @@ def _scan_in_order(events: DataFrame, keys: Sequence[str]) -> DataFrame:
                     due = at + wait
             yield batch.take(pa.array(passing, pa.int64()))
 
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy("_at", "id")) == 1
-    ordered = events.repartition(*keys).withColumn("_first", first).sortWithinPartitions(*keys, "_at", "id")
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("_at", "_id")) == 1
+    ordered = events.repartition(*keys).withColumn("_first", first).sortWithinPartitions(*keys, "_at", "_id")
     return ordered.mapInArrow(scan, ordered.schema)
 
 
@@ -61,45 +68,50 @@ def _passing_ids(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Time is cut into blocks of one cooldown, so at most one event passes per block. A probe fetches, for every block,
     the few events that follow a guess at when the wait ends there, wrapping around at the end of the block. Walking
-    through these either settles a block or improves its guess. Every probe settles at least the first open block;
-    guesses are usually so close that three or four probes settle them all.
+    through these either settles a block or improves its guess. Every probe settles at least the first open block, and
+    a coarse outline of when the key was busy makes the guesses so close that a few probes usually settle them all.
     """
     depth = min(_PROBE_ROWS, slice_rows(events.sparkSession))
-    block = [*keys, "_block"]
-    blocks = materialize(
-        events.select(*keys, "id", "_at", "_wait", floor_div(F.col("_at"), F.col("_wait")).alias("_block"))
-    )
-    layout = schema(blocks.select(*block).schema, _guess=LONG, id=LONG, _passes=FLAG, _settled=FLAG)
-    guessed = blocks.withColumn("_guess", F.col("_block") * F.col("_wait"))
+    block, at, wait = [*keys, "_block"], F.col("_at"), F.col("_wait")
+    blocks = events.select(*keys, "_id", at, wait, floor_div(at, wait).alias("_block"))
+    cells = blocks.groupBy(*block, F.floor(F.pmod(at, wait) / wait * _OUTLINE_CELLS).alias("_cell"))
+    outline = materialize(cells.agg(F.min(at), F.max(at))).toDF(*block, "_cell", "_first", "_last")
+    layout = schema(blocks.select(*block).schema, _guess=LONG, _id=LONG, _passes=FLAG, _settled=FLAG)
+
+    guessed = blocks.withColumn("_guess", F.col("_block") * wait)
     while True:
-        nearest = (
-            guessed.withColumn("_offset", F.pmod(F.col("_at") - F.col("_guess"), F.col("_wait")))
-            .withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("_offset", "id")))
+        probe = (
+            guessed.withColumn("_offset", F.pmod(at - F.col("_guess"), wait))
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("_offset", "_id")))
             .where(F.col("_rank") <= depth)
         )
-        steps = materialize(nearest.groupBy(*keys).applyInPandas(lambda probe: _walk(probe, keys, depth), layout))
+        per_key = probe.groupBy(*keys).cogroup(outline.groupBy(*keys))
+        steps = materialize(per_key.applyInPandas(lambda near, busy: _walk(near, busy, keys, depth), layout))
         if steps.where(~F.col("_settled")).isEmpty():
-            return steps.where("_passes").select(*keys, "id")
-        guessed = lookup(blocks, steps.select(*block, "_guess"), block)
+            return steps.where("_passes").select(*keys, "_id")
+        guessed = lookup(blocks, steps.select(*block, "_guess"), block, row_id="_id")
 
 
-def _walk(probe: pd.DataFrame, keys: Sequence[str], depth: int) -> pd.DataFrame:
+def _walk(probe: pd.DataFrame, outline: pd.DataFrame, keys: Sequence[str], depth: int) -> pd.DataFrame:
     """Follow one key's cooldown through its blocks, guessing wherever the probe did not reach the end of the wait."""
     probe = probe.sort_values(["_block", "_rank"])
-    ids, times, offsets, guesses = (probe[name].to_numpy() for name in ("id", "_at", "_offset", "_guess"))
+    ids, times, offsets, guesses = (probe[name].to_numpy() for name in ("_id", "_at", "_offset", "_guess"))
+    busy_from, busy_until = np.sort(outline["_first"]), np.sort(outline["_last"])
     wait = probe["_wait"].iat[0]
     due = np.iinfo(np.int64).min
     steps = []
     for block, start, size in zip(*np.unique(probe["_block"], return_index=True, return_counts=True)):
-        due = max(due, block * wait)
+        due, end = max(due, block * wait), (block + 1) * wait
         ahead = np.searchsorted(offsets[start : start + size], (due - guesses[start]) % wait)
-        settled = ahead < size or size < depth
         successor = start + ahead % size
-        passes = settled and times[successor] >= due
+        settled = ahead < size or size < depth
+        if settled:
+            following = times[successor]
+        else:
+            following = max(due, busy_from[np.searchsorted(busy_until, due)]) if due <= busy_until[-1] else end
+        passes = due <= following < end
         steps.append((block, due, ids[successor], passes, settled))
         if passes:
-            due = times[successor] + wait
-        elif not settled:
-            due += wait
-    walked = pd.DataFrame(steps, columns=["_block", "_guess", "id", "_passes", "_settled"])
+            due = following + wait
+    walked = pd.DataFrame(steps, columns=["_block", "_guess", "_id", "_passes", "_settled"])
     return walked.assign(**{key: probe[key].iat[0] for key in keys})

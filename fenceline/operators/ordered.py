@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fenceline.functions.columns import named
-from fenceline.operators.skew import MAX_SLICES, sample_if_skewed
+from fenceline.operators.reshape import compute_once
+from fenceline.operators.skew import MAX_SLICES, SkewSample, sample_if_skewed
 from fenceline.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -54,8 +55,11 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Check the sizes of the groups and choose where to cut the hot ones."""
         sample = sample_if_skewed(rows.select(*keys, *order), keys)
-        if sample is None:
-            return cls(rows, tuple(keys), tuple(order))
+        return cls(rows, tuple(keys), tuple(order)) if sample is None else cls.cut_by(sample, rows, keys, order)
+
+    @classmethod
+    def cut_by(cls, sample: SkewSample, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Cut the groups at every `stride`-th row of a sample of them."""
         ranked = sample.rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         # The limit only bounds the broadcast of the cuts. Fewer cuts mean larger slices, never fewer rows.
         points = ranked.where(F.col("_rank") % sample.stride == 0).limit(2 * MAX_SLICES)
@@ -74,17 +78,17 @@ class OrderedGroups:
 
     def sliced(self) -> DataFrame:
         """The rows with their `SLICE`, which rises with the order, and with `HOT` if their group is cut."""
-        rows = self.rows.withColumn(SLICE, F.lit(0))
         if not self.is_split:
-            return rows.withColumn(HOT, F.lit(False))
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
+            return self.rows.withColumns({SLICE: F.lit(0), HOT: F.lit(False)})
+        rows = self.rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_passed", F.lit(0))
         # A binary search with one projection per step, which keeps it inside generated code.
-        point = F.struct(*self.order)
+        point, passed = F.struct(*self.order), F.col("_passed")
         for bit in reversed(range(self.search_depth)):
-            probe = F.col(SLICE) + (1 << bit)
-            passed = F.try_element_at("_cuts", probe) < point
-            rows = rows.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-        return rows.withColumn(HOT, F.col("_cuts").isNotNull()).drop("_cuts")
+            probe = passed + (1 << bit)
+            rows = rows.withColumn("_passed", F.when(F.try_element_at("_cuts", probe) < point, probe).otherwise(passed))
+        # Without this barrier the optimizer would trace a join key through all steps, tripling in size at each.
+        found = compute_once(rows, **{SLICE: passed})
+        return found.withColumn(HOT, F.col("_cuts").isNotNull()).drop("_cuts", "_passed")
 
     def over(self, rows: DataFrame) -> "OrderedGroups":
         """The same groups, order and cuts over other `rows` that are spread alike, without a new sample."""

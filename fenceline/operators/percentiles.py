@@ -1,6 +1,7 @@
 """Percentiles that are observed values: percentile p of n values is the one of ascending rank ceil(p * n)."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from fenceline.functions.columns import ColumnOrName
 from fenceline.functions.measures import MEASURE_NAMES, finite
 from fenceline.operators.ordered import SLICE, OrderedGroups
 from fenceline.operators.reshape import per_measure
-from fenceline.operators.skew import split_hot
+from fenceline.operators.skew import sample_if_skewed
 from fenceline.sources.workspace import materialize
 
 # A sketch of accuracy a is off by at most n / a ranks. Both leave a factor of two to the error that is documented.
@@ -66,15 +67,34 @@ def exact_percentiles(
 
 def sort_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURE_NAMES) -> SortedValues:
     """Sort the `measures` of each group of rows with an `id`. Only groups that passed the size check are collected."""
-    ordinary, hot = split_hot(rows, keys)
+    ordinary, bands = split_into_bands(rows.select(*keys, "id", *measures), keys, measures)
     collected = ordinary.groupBy(*keys).agg(*(_sorted_finite(name).alias(name) for name in measures))
     whole = per_measure(collected, *keys, measures=measures).withColumnRenamed("value", "values")
     return SortedValues(
         whole.withColumns({"before": F.lit(0).cast("long"), "total": F.size("values").cast("long")}),
-        None if hot is None else _sort_in_slices(per_measure(hot, *keys, "id", measures=measures), [*keys, "measure"]),
+        None if bands is None else _sort_bands(bands, [*keys, "measure"]),
     )
 
 
+def split_into_bands(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURE_NAMES
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and each `measure` and `value` of the hot groups, if there are any.
+
+    A hot group's values are divided into ascending bands of bounded size, numbered by `SLICE`. Equal values are told
+    apart by the `id` of their row.
+    """
+    sample = sample_if_skewed(rows, keys)
+    if sample is None:
+        return rows, None
+    others = [name for name in rows.columns if name not in measures]
+    sample = replace(sample, rows=materialize(sample.rows))
+    ordinary, hot = sample.split(rows, keys)
+    sampled_values, values = (per_measure(part, *others, measures=measures) for part in (sample.rows, hot))
+    bands = OrderedGroups.cut_by(replace(sample, rows=sampled_values), values, [*keys, "measure"], ["value", "id"])
+    return ordinary, bands.sliced()
+
+
 def value_at(rank: Column) -> Column:
     """The group's value of that rank if this row of `SortedValues` holds it, else null."""
     return F.get("values", (rank - F.col("before") - 1).try_cast("int"))
@@ -84,9 +104,8 @@ def _sorted_finite(value: str) -> Column:
     return F.sort_array(F.collect_list(finite(value)))
 
 
-def _sort_in_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sliced = OrderedGroups.of(values, keys, ["value", "id"]).sliced()
-    slices = materialize(sliced.groupBy(*keys, SLICE).agg(_sorted_finite("value").alias("values")))
+def _sort_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slices = materialize(bands.groupBy(*keys, SLICE).agg(_sorted_finite("value").alias("values")))
     group, size = Window.partitionBy(*keys), F.col("size")
     # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
     offsets = slices.select(*keys, SLICE, F.size("values").alias("size")).withColumns(

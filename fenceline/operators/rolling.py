@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.measures import MEASURE_NAMES
+from fenceline.functions.measures import MEASURE_NAMES, is_finite
 from fenceline.functions.times import slot_of, slot_start
-from fenceline.operators.ordered import SLICE, OrderedGroups
-from fenceline.operators.percentiles import index_of, rank_of
+from fenceline.operators.ordered import SLICE
+from fenceline.operators.percentiles import index_of, rank_of, split_into_bands
 from fenceline.operators.ranges import DEFAULT_RULES, REFRESH_PERIOD, RangeRules, to_ranges
-from fenceline.operators.reshape import finite_values, timed
+from fenceline.operators.reshape import timed
 from fenceline.operators.scoring import flag_measures
-from fenceline.operators.skew import salted_join, split_hot
+from fenceline.operators.skew import salted_join
 from fenceline.sources.workspace import materialize
 
 _BAND = ["machine_id", "measure", SLICE]
@@ -52,7 +52,7 @@ def _rolling_fits(readings: DataFrame, step: timedelta, rules: RangeRules) -> Da
     if remainder or width < 1:
         raise ValueError(f"The lookback {rules.lookback} must be a whole number of steps of {step}.")
     points = timed(readings).select("machine_id", "id", slot_of("sent_time", step).alias("slot"), *MEASURE_NAMES)
-    ordinary, hot = split_hot(points, ["machine_id"])
+    ordinary, hot = split_into_bands(points, ["machine_id"])
     fits = _fit_by_machine(ordinary.drop("id"), width, rules.probabilities)
     return fits if hot is None else fits.unionByName(_fit_by_band(hot, width, rules.probabilities))
 
@@ -74,16 +74,14 @@ def _fit_by_machine(points: DataFrame, width: int, probabilities: Sequence[float
     return points.groupBy("machine_id").applyInArrow(fit, layout)
 
 
-def _fit_by_band(points: DataFrame, width: int, probabilities: Sequence[float]) -> DataFrame:
+def _fit_by_band(values: DataFrame, width: int, probabilities: Sequence[float]) -> DataFrame:
     def answer(band: pa.Table, asked: pa.Table) -> pa.Table:
         band = band.sort_by("slot")
         extents = _window_extents(band["slot"].to_numpy(), asked["slot"].to_numpy(), width)
-        values = nth_smallest(band["value"].to_numpy(), *extents, asked["index"].to_numpy())
-        return asked.select(["machine_id", "measure", "slot", "which"]).append_column("value", pa.array(values))
+        found = nth_smallest(band["value"].to_numpy(), *extents, asked["index"].to_numpy())
+        return asked.select(["machine_id", "measure", "slot", "which"]).append_column("value", pa.array(found))
 
-    values = finite_values(points, "machine_id", "id", "slot")
-    by_value = OrderedGroups.of(values, ["machine_id", "measure"], ["value", "id"])
-    bands = by_value.sliced().select(*_BAND, "slot", "value")
+    bands = values.where(is_finite("value")).select(*_BAND, "slot", "value")
     located = materialize(_locate_ranks(_window_counts(bands, _BAND, width), probabilities))
     # Renaming gives the columns new identities, without which Spark takes the cogroup for an ambiguous self-join.
     questions = located.toDF(*located.columns)
@@ -95,8 +93,9 @@ def _fit_by_band(points: DataFrame, width: int, probabilities: Sequence[float])
         picks = (F.max(F.when(F.col("which") == which, value)) for which in range(len(probabilities)))
         return F.array(*picks).alias(name)
 
+    readings = _window_counts(values.where(F.col("measure") == MEASURE_NAMES[0]), ["machine_id"], width)
     return (
-        answers.unionByName(_window_counts(points, ["machine_id"], width), allowMissingColumns=True)
+        answers.unionByName(readings, allowMissingColumns=True)
         .groupBy("machine_id", "slot")
         .agg(F.max("count").alias("readings"), *map(percentiles, MEASURE_NAMES))
     )

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from fenceline.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.fenceline.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-TOLERATED_SLICES_SETTING = "spark.fenceline.toleratedSlices"
-DEFAULT_TOLERATED_SLICES = 20
+DEFAULT_SLICE_ROWS = 1_000_000
 
-# Slices grow with the input so that no job has more than this many. It bounds every table about slices or hot keys.
+# Slices outgrow that setting rather than exceed this number. It bounds every table about slices or hot keys.
 MAX_SLICES = 200_000
 
+# Dividing a smaller group, or into smaller slices, costs more than it saves.
+_SMALL_GROUP_ROWS = 50_000
+_SMALL_SLICE_ROWS = 10_000
+
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 50
 _SEED = 1
 _FIELD_BYTES = 8
@@ -36,46 +39,33 @@ class SkewSample:
     stride: int
     most_slices: int
 
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame:
+        """The keys that fill several slices, with that number as `_slices`. At most `MAX_SLICES`, to be broadcast."""
+        sizes = self.rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.stride).alias("_slices"))
+        return F.broadcast(materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(MAX_SLICES)))
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups that one task can take, and the rows of all other groups."""
+        hot = self.hot_keys(keys)
+        return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+
 
 def slice_rows(spark: SparkSession) -> int:
-    """The least number of rows that a slice of a hot group is meant to hold."""
+    """The most rows of one group that a task should have to take."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
-    """A sample of bounded size to divide hot groups by, or None if one task can take the largest group.
-
-    It can if the group fits into one slice, or into a few that add up to no more than an even share of the shuffle.
-    """
-    spark = rows.sparkSession
-    limit = slice_rows(spark)
-    stride = min(limit, _SAMPLES_PER_SLICE)
-    sizes = _sample(rows, stride / limit).groupBy(*keys).agg((F.count("*") / stride).alias("slices"))
-    total, largest = sizes.agg(F.sum("slices"), F.max("slices")).fillna(0).first()
-    growth = max(1.0, total / MAX_SLICES)
-    even_share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tolerated = int(spark.conf.get(TOLERATED_SLICES_SETTING, str(DEFAULT_TOLERATED_SLICES)))
-    if largest <= max(growth, min(even_share, tolerated)):
-        return None
-    return SkewSample(_sample(rows, stride / (limit * growth)), stride, math.ceil(largest / growth))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most `MAX_SLICES` keys that fill several slices, with that number as `_slices`. None if there are none."""
-    sample = sample_if_skewed(rows, keys)
-    if sample is None:
+    """A sample of bounded size to divide hot groups by, or None if the largest group is small or fits into a slice."""
+    small = min(_SMALL_GROUP_ROWS, slice_rows(rows.sparkSession))
+    fraction = min(1.0, _SAMPLES_PER_SLICE / small)
+    sizes = _sample(rows, fraction).groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
+    total, largest = sizes.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+    size = _slice_size(rows.sparkSession, total)
+    if largest <= max(small, size):
         return None
-    sizes = sample.rows.groupBy(*keys).agg(F.ceil(F.count("*") / sample.stride).alias("_slices"))
-    return materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(MAX_SLICES))
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task can take, and the rows of all other groups (None if there are none)."""
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows, None
-    hot = F.broadcast(hot)
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    stride = min(size, _SAMPLES_PER_SLICE)
+    return SkewSample(_sample(rows, stride / size), stride, math.ceil(largest / size))
 
 
 def salted_join(
@@ -86,10 +76,10 @@ def salted_join(
     The facts of a hot key are spread over as many tasks as they fill slices, by a hash of `row_id`, and only that
     key's rows of `table` are repeated for each of them.
     """
-    hot = hot_keys(facts, keys)
-    if hot is None:
+    sample = sample_if_skewed(facts, keys)
+    if sample is None:
         return facts.join(table, list(keys), how)
-    hot = F.broadcast(hot)
+    hot = sample.hot_keys(keys)
     slices = F.coalesce("_slices", F.lit(1))
     spread = facts.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), slices))
     repeated = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -105,6 +95,13 @@ def lookup(
     return salted_join(facts, table, keys, how, row_id)
 
 
+def _slice_size(spark: SparkSession, total: float) -> int:
+    """A fraction of one shuffle partition's share of `total` rows, so that slices even out over the partitions."""
+    balanced = total / (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(max(balanced, _SMALL_SLICE_ROWS), slice_rows(spark))
+    return math.ceil(max(wanted, total / MAX_SLICES))
+
+
 def _sample(rows: DataFrame, fraction: float) -> DataFrame:
     # Unlike `DataFrame.sample`, a filter moves below projections, so costly columns are only computed for the sample.
     return rows.where(F.rand(_SEED) < fraction)

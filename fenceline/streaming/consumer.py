@@ -47,7 +47,7 @@ class Consumer(StreamJob):
         super().__init__(folder)
         self.store = store
         self.settings = settings or ConsumerSettings()
-        self.throttle = AlertThrottle(store.outbox, folder, self.settings.cooldown)
+        self.throttle = AlertThrottle(store.outbox, folder, self.settings.cooldown, tie_break="message_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode each message, keeping its raw value only if it has to be quarantined."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fenceline import schemas
 from fenceline.operators import alerts
 from fenceline.operators.alerts import ALERT_KEYS, COOLDOWN, MEMORY_SPAN
+from fenceline.operators.cooldown import throttle
 from fenceline.operators.skew import lookup
 from fenceline.sources.files import Folder
 from fenceline.sources.tables import AppendTable
@@ -21,10 +22,13 @@ class AlertThrottle(StreamJob):
     seeded from `alerts.rebuild_memory`.
     """
 
-    def __init__(self, outbox: AppendTable, folder: Folder, cooldown: timedelta = COOLDOWN) -> None:
+    def __init__(
+        self, outbox: AppendTable, folder: Folder, cooldown: timedelta = COOLDOWN, tie_break: str = "id"
+    ) -> None:
         super().__init__(folder)
         self.outbox = outbox
         self.cooldown = cooldown
+        self.tie_break = tie_break
         self.memory = Memory(folder / "last_alerts", schemas.LAST_ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,8 +40,8 @@ class AlertThrottle(StreamJob):
         remembered = self.memory.recall(batch)
         waited = F.col("created_at") - F.col("last_alert_at")
         is_due = waited.isNull() | (waited >= self.cooldown)
-        candidates = lookup(batch.rows, remembered, ALERT_KEYS, "left").where(is_due)
-        passing = alerts.select_alerts(candidates.select(*schemas.ANOMALIES.names), cooldown=self.cooldown)
+        candidates = lookup(batch.rows, remembered, ALERT_KEYS, "left").where(is_due).select(*batch.rows.columns)
+        passing = throttle(candidates, ALERT_KEYS, "created_at", self.cooldown, self.tie_break)
         self.outbox.append(alerts.render_alerts(passing), batch.load)
 
         known = remembered.union(alerts.as_last_alerts(self.outbox.read_load(batch.load)))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from itertools import accumulate
 
@@ -67,6 +68,12 @@ def test_a_third_of_all_rows_at_one_instant_is_divided_evenly(spark):
         assert not OrderedGroups.of(rows.where(~hot), ["key"], ["time", "id"]).is_split
 
 
+def test_the_deepest_search_for_a_slice_still_plans_and_runs(events, small_slices):
+    groups = OrderedGroups.of(events, ["key"], ["time", "id"])
+    deepest = replace(groups, search_depth=(2 * skew.MAX_SLICES).bit_length())
+    assert_same_table(deepest.numbered(), groups.numbered())
+
+
 def test_slices_grow_so_that_their_number_stays_bounded(spark, small_slices, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 10)
     rows = spark.range(50_000).withColumn("key", F.col("id") % 2)
