@@ -16,14 +16,16 @@ from fenceline.jobs.refresh import due_run, refresh_in_database, refresh_ranges
 from fenceline.operators.alerts import COOLDOWN, rebuild_memory
 from fenceline.operators.scoring import Scope
 from fenceline.plans.catalog import all_queries, parse_moment, parse_parameters, parse_seconds
+from fenceline.schemas import ANOMALIES, READINGS
 from fenceline.session import build_session
 from fenceline.sources.capture import read_capture
-from fenceline.sources.database import configured_database
+from fenceline.sources.database import ANOMALIES_TABLE, READINGS_TABLE, configured_database
 from fenceline.sources.dataset import read_anomalies, read_ranges, read_readings
 from fenceline.sources.files import Folder
 from fenceline.sources.store import Store
 from fenceline.sources.topics import open_topic
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
+from fenceline.streaming.mirror import DatabaseMirror
 from fenceline.streaming.service import serve
 
 _PLACES = {
@@ -81,6 +83,14 @@ def _refresh_database(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_in_database(configured_database(spark), options.run_time or due_run(utc_now()))
 
 
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a store's new readings and anomalies to the database that spark.fenceline.jdbc.url names."""
+    database, store = configured_database(spark), Store.existing(Folder(spark, options.store))
+    copies = ((store.readings, READINGS_TABLE, READINGS), (store.anomalies, ANOMALIES_TABLE, ANOMALIES))
+    for source, table, layout in copies:
+        DatabaseMirror(database, table, layout, Folder(spark, options.progress) / table).catch_up(source.stream())
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create a store and load existing readings, ranges and anomalies into it."""
     store = Store(Folder(spark, options.store)).create()
@@ -163,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (refresh, command("refresh-database", _refresh_database)):
         subparser.add_argument("--run-time", type=parse_moment, help="by default the latest five-minute mark in UTC")
 
+    command("mirror", _mirror, "store", "progress")
     _with_output_options(command("load", _load, "data", "store"))
     command("merge-backlog", _merge_backlog, "topic", "store")
     command("compact", _compact, "store", "new_store")

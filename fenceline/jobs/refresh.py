@@ -17,7 +17,6 @@ from fenceline.operators.ranges import (
 from fenceline.schemas import RANGES, READINGS
 from fenceline.sources.database import RANGES_TABLE, READINGS_TABLE, Database
 from fenceline.sources.store import Store
-from fenceline.sources.tables import no_rows
 from fenceline.sources.workspace import materialize
 
 
@@ -64,7 +63,7 @@ def upsert_ranges(store: Store, staged: DataFrame, base: int) -> int:
 
 def refresh_in_database(database: Database, run_time: datetime, rules: RangeRules = DEFAULT_RULES) -> None:
     """The refresh for readings and ranges that live in a relational database. Run one at a time."""
-    database.append(RANGES_TABLE, no_rows(database.spark, RANGES))
+    database.create(RANGES_TABLE, RANGES)
     stored = materialize(database.read(RANGES_TABLE, RANGES))
     fresh = fit_ranges(database.read(READINGS_TABLE, READINGS, since=run_time - rules.lookback), rules)
     staged = materialize(fresh.withColumn("updated_at", time_lit(run_time)))

@@ -7,13 +7,15 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fenceline.functions.columns import ColumnOrName
 from fenceline.functions.measures import finite
-from fenceline.functions.times import time_lit
+from fenceline.schemas import TEXT
 from fenceline.sources.tables import conform, no_rows
 from fenceline.sources.workspace import runs_in_one_process
 
@@ -21,6 +23,7 @@ JDBC_SETTINGS = "spark.fenceline.jdbc."
 
 READINGS_TABLE = "sensor_data"
 RANGES_TABLE = "anomaly_range"
+ANOMALIES_TABLE = "anomaly_log"
 
 # Spark would pick a large-object type for text, which some databases can neither compare nor index.
 _TEXT_TYPE = "VARCHAR(32000)"
@@ -37,55 +40,69 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def create(self, table: str, layout: StructType) -> None:
+        """Create the table with the columns of `layout`, unless it exists."""
+        text_columns = ", ".join(f"{column.name} {_TEXT_TYPE}" for column in layout if column.dataType == TEXT)
+        self._write(table, no_rows(self.spark, layout), createTableColumnTypes=text_columns)
+
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows, creating the table if absent. NaN and infinities, which not every database holds, turn null.
+        """Append rows. NaN and infinities, which not every database holds, turn null.
 
         Each task commits one transaction. A task that is lost just after its commit writes its rows again, which
-        `read` makes up for.
+        `read` and `replace_by_id` make up for.
         """
-        storable = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-        text_columns = ", ".join(f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string")
-        storable.write.format("jdbc").options(
-            **self._access(table),
-            createTableColumnTypes=text_columns,
-            numPartitions=self.connections,
-            batchsize=_ROWS_PER_CALL,
-        ).mode("append").save()
+        convert = {"double": finite, "timestamp_ntz": self._to_wire_time}
+        storable = rows.withColumns({name: convert[kind](name) for name, kind in rows.dtypes if kind in convert})
+        self._write(table, storable, numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
 
     def read(self, table: str, layout: StructType, since: datetime | None = None) -> DataFrame:
         """One row per id, fetched in one stretch of ids per connection. The database applies `since` to `sent_time`."""
         column = self._quote("id")
         span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) ids"
         lowest, highest = self._reader(span).load().first()
-        stretches = self._reader(table).options(
-            partitionColumn="id", lowerBound=lowest or 0, upperBound=highest or 0, numPartitions=self.connections
-        )
-        rows = stretches.load() if since is None else stretches.load().where(F.col("sent_time") >= time_lit(since))
-        return conform(rows, layout).dropDuplicates(["id"])
+        if since is not None:
+            table = f"(SELECT * FROM {table} WHERE {self._quote('sent_time')} >= '{since.isoformat(sep=' ')}') recent"
+        stretches = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0}
+        rows = self._reader(table).options(**stretches, numPartitions=self.connections).load()
+        times = {name: self._from_wire_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        return conform(rows.withColumns(times), layout).dropDuplicates(["id"])
 
     def replace_by_id(self, table: str, rows: DataFrame) -> None:
         """Put `rows` in place of the stored rows with their ids. Readers see all of the change or none.
 
         The executors fill a staging table, from which the database takes the rows over in one transaction.
         """
-        key, columns = self._quote("id"), ", ".join(map(self._quote, rows.columns))
-        with self.scratch_table(rows.schema) as staging:
+        key, columns = self._quote("id"), [self._quote(name) for name in rows.columns]
+        values = [
+            f"CAST({column} AS {_TEXT_TYPE})" if kind == "string" else column
+            for column, (_, kind) in zip(columns, rows.dtypes)
+        ]
+        with self.scratch_table(rows.schema, default_types=True) as staging:
             self.append(staging, rows)
             self._run_transaction(
                 f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                f"INSERT INTO {table} ({', '.join(columns)}) SELECT DISTINCT {', '.join(values)} FROM {staging}",
             )
 
     @contextmanager
-    def scratch_table(self, layout: StructType) -> Iterator[str]:
-        """The name of a new, empty table that is dropped at the end of the block."""
+    def scratch_table(self, layout: StructType, default_types: bool = False) -> Iterator[str]:
+        """The name of a new, empty table that is dropped at the end of the block.
+
+        `default_types` leaves the column types to Spark, which can write null text to Derby in no other.
+        """
         table = f"scratch_{uuid.uuid4().hex}"
-        self.append(table, no_rows(self.spark, layout))
+        if default_types:
+            self._write(table, no_rows(self.spark, layout))
+        else:
+            self.create(table, layout)
         try:
             yield table
         finally:
             self._run_transaction(f"DROP TABLE {table}")
 
+    def _write(self, table: str, rows: DataFrame, **options: str | int) -> None:
+        rows.write.format("jdbc").options(**options).options(**self._access(table)).mode("append").save()
+
     def _run_transaction(self, *statements: str) -> None:
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
@@ -102,12 +119,27 @@ class Database:
                 raise
 
     def _quote(self, column: str) -> str:
-        dialect = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def _to_wire_time(self, time: ColumnOrName) -> Column:
+        return F.convert_timezone(F.lit(self._wire_zone()), F.lit("UTC"), time)
+
+    def _from_wire_time(self, time: ColumnOrName) -> Column:
+        return F.convert_timezone(F.lit("UTC"), F.lit(self._wire_zone()), time)
+
+    def _wire_zone(self) -> str:
+        """The zone that times are shifted into on their way to the database: with most dialects, the JVM's."""
+        java = self.spark.sparkContext._jvm.java
+        probe = java.time.LocalDateTime.parse("2000-07-01T00:00")
+        unshifted = self._dialect().convertTimestampNTZToJavaTimestamp(probe).toLocalDateTime().equals(probe)
+        return "UTC" if unshifted else java.util.TimeZone.getDefault().getID()
+
+    def _dialect(self) -> JavaObject:
+        return self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _reader(self, table: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")
-        return reader.options(**self._access(table), preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
+        return reader.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL).options(**self._access(table))
 
     def _access(self, table: str) -> dict[str, str]:
         return {**self.options, "url": self.url, "dbtable": table}

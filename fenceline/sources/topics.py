@@ -1,7 +1,9 @@
 """Message topics: Kafka, or a folder that stands in for it. Both hand out rows in the layout of `schemas.MESSAGES`."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +65,18 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. It needs Spark's Kafka connector, to which it passes `options` such as rate limits."""
 
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Publish `rows` at least once. Kafka keeps no record of `load`; `streaming.resends` removes repeats."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+        options = {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true", **self._connection()}
         records = rows.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(topic=self.name, **options).save()
+        records.write.format("kafka").options(**options).save()
         return True
 
     def read(self) -> DataFrame:
@@ -86,13 +89,16 @@ class KafkaTopic:
 
     def _subscription(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # A hot machine fills one partition of the topic. This lets several tasks read it.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self._connection(),
         }
 
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns as messages. Offset and partition together give an id that is unique in the topic."""
@@ -106,7 +112,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path.
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or else the folder at that path.
 
     Unless asked to `create` it, a missing folder is an error rather than an empty topic.
     """
@@ -115,7 +121,8 @@ def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic
         if not create and not folder.exists():
             raise FileNotFoundError(f"There is no topic at {address}.")
         return FolderTopic(folder).create()
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    location, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, got {address!r}.")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))

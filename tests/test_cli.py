@@ -9,8 +9,9 @@ from fenceline.functions.times import MINUTE
 from fenceline.operators.decoding import SENSOR_TOPIC
 from fenceline.plans import dashboard, streams
 from fenceline.plans.catalog import all_queries, parse_parameters
-from tests.building import at, payload
-from tests.comparing import rows_of
+from fenceline.sources.database import open_database
+from tests.building import at, payload, settings
+from tests.comparing import rows_of, run_sql
 
 
 def write_capture(path: Path, temperatures: dict[int, float]) -> str:
@@ -43,6 +44,22 @@ def test_a_repeated_cold_start_alerts_nothing_twice(spark, tmp_path, capsys):
         assert capsys.readouterr().out == "The outbox holds 2 alerts.\n"
 
 
+def test_load_mirror_and_refresh_in_the_database(spark, data_dir, tmp_path):
+    store = str(tmp_path / "store")
+    main(["load", data_dir, store])
+    with open_database(spark) as database, settings(spark, {"spark.fenceline.jdbc.url": database.url}):
+        for progress in ("progress", "progress that was lost"):
+            main(["mirror", store, str(tmp_path / progress)])
+        main(["refresh-database", "--run-time", "2025-03-06"])
+        tables = ("sensor_data", "anomaly_log", "anomaly_range")
+        sizes = [spark.read.jdbc(database.url, name).count() for name in tables]
+    expected = """
+        SELECT count(*), (SELECT count(*) FROM anomaly_log),
+               2 * count(DISTINCT machine_id) FILTER (sent_time >= '2025-03-05')
+        FROM sensor_data"""
+    assert sizes == [column[0].as_py() for column in run_sql(expected, data_dir).columns]
+
+
 def test_a_mistyped_store_or_topic_is_an_error_that_leaves_nothing_behind(spark, tmp_path):
     topic, store, progress = (str(tmp_path / name) for name in ("topic", "store", "progress"))
     with pytest.raises(SystemExit, match="no store"):

@@ -180,6 +180,7 @@ def test_a_missing_capture_or_column_stops_publishing(spark, folder, tmp_path):
 
 def test_kafka_addresses_and_records(spark):
     assert open_topic(spark, "kafka://one:1,two:2/sensors") == KafkaTopic(spark, "one:1,two:2", "sensors")
+    assert open_topic(spark, "kafka://one:1/sensors?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://one:1")
     layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
@@ -200,12 +201,26 @@ def test_the_database_returns_the_recent_rows_unchanged_and_once(spark):
     ]
     with database.open_database(spark) as opened:
         for _ in range(2):
+            opened.create("readings", schemas.READINGS)
             opened.append("readings", frame(spark, schemas.READINGS, [*rows, (3, "untimed", 1.0, 1.0, None)]))
         recent = opened.read("readings", schemas.READINGS, since=at(0))
-        assert "*GreaterThanOrEqual(sent_time" in plan_of(recent)
+        assert f"""JDBCRelation((SELECT * FROM readings WHERE "sent_time" >= '{at(0)}')""" in plan_of(recent)
         assert rows_of(recent) == [(2, "é ", 0.1 + 0.2, None, at(0)), rows[2]]
 
 
+def test_the_zone_of_the_jvm_shifts_no_time_in_the_database(spark):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    with database.open_database(spark) as opened:
+        zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+        try:
+            opened.append("readings", frame(spark, schemas.READINGS, [READING, (2, "m", 1.0, 1.0, at(-1))]))
+            assert rows_of(opened.read("readings", schemas.READINGS, since=at(0))) == [READING]
+        finally:
+            zones.setDefault(original)
+        assert rows_of(opened.read("readings", schemas.READINGS, since=at(0))) == [READING]
+
+
 def test_a_refresh_in_the_database_keeps_ids_and_silent_machines(spark):
     with database.open_database(spark) as opened:
         older = [READING, (2, "quiet", 5.0, None, at(0))]
