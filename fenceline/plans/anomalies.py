@@ -1,5 +1,6 @@
 """Alerts from the anomaly log, and analyses of it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,9 @@ def alert_state_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = A
     return write_table(alerts.rebuild_memory(read_anomalies(spark, data_dir), as_of), "last_alerts")
 
 
-def cooldown_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cooldown_sweep(spark: SparkSession, data_dir: str, seconds: Sequence[int] = tuning.COOLDOWN_SECONDS) -> DataFrame:
     """How many alerts operators would get under shorter and longer cooldowns."""
-    return tuning.sweep_cooldowns(read_anomalies(spark, data_dir))
+    return tuning.sweep_cooldowns(read_anomalies(spark, data_dir), seconds)
 
 
 def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checking stored readings against ranges, and judging how well that works."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +54,16 @@ def scope_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.compare_scopes(read_readings(spark, data_dir), read_ranges(spark, data_dir))
 
 
-def fence_multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def fence_multiplier_sweep(
+    spark: SparkSession, data_dir: str, multipliers: Sequence[float] = tuning.MULTIPLIERS
+) -> DataFrame:
     """How many values narrower fences would flag."""
-    return tuning.sweep_multipliers(read_readings(spark, data_dir))
+    return tuning.sweep_multipliers(read_readings(spark, data_dir), multipliers)
+
+
+def lookback_sweep(spark: SparkSession, data_dir: str, hours: Sequence[int] = tuning.LOOKBACK_HOURS) -> DataFrame:
+    """How many readings would be flagged if the ranges were learned from less or more history."""
+    return tuning.sweep_lookbacks(read_readings(spark, data_dir), hours)
 
 
 def detector_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact results of the queries in `detection`, in DuckDB's SQL."""
 
-from fenceline.plans.ranges_sql import ROLLING_BOUNDS
+from fenceline.plans.ranges_sql import sliding_ranges
 from fenceline.plans.shared_sql import (
     FINITE_VALUES,
     fitted_ranges,
@@ -15,6 +15,15 @@ _OWN = f"SELECT *, temp_anomaly OR hum_anomaly AS is_anomaly FROM ({scored_by_ma
 _SHARED = f"SELECT *, temp_anomaly OR hum_anomaly AS is_anomaly FROM ({scored_globally('FROM sensor_data')})"
 _LEARNED = fitted_ranges("FROM sensor_data WHERE sent_time::DATE = DATE '2025-03-04'")
 
+
+def _backtest(minutes: int, hours: int) -> str:
+    return f"""
+        SELECT r.id, r.method, r.machine_id, b.refresh_time, {flags("r", "b")}
+        FROM (SELECT *, unnest(['quantile', 'iqr']) AS method FROM sensor_data WHERE sent_time IS NOT NULL) r
+        ASOF JOIN ({sliding_ranges(minutes, "refresh_time", hours)}) b
+          ON r.machine_id = b.machine_id AND r.method = b.method AND r.sent_time >= b.refresh_time"""
+
+
 FIT_AND_DETECT = f"""
     SELECT {_LOGGED} FROM ({scored_by_machine("FROM sensor_data", _LEARNED)})
     WHERE sent_time >= TIMESTAMP '2025-03-05' AND (temp_anomaly OR hum_anomaly)"""
@@ -23,13 +32,16 @@ SCORE_GLOBAL = f"SELECT {_LOGGED} FROM ({_SHARED}) WHERE is_anomaly"
 
 SCORE_BY_MACHINE = f"SELECT id, method, machine_id, temp_anomaly, hum_anomaly, is_anomaly FROM ({_OWN})"
 
-SCORE_HISTORY = f"""
-    FROM (
-        SELECT r.id, r.method, r.machine_id, b.refresh_time, {flags("r", "b")}
-        FROM (SELECT *, unnest(['quantile', 'iqr']) AS method FROM sensor_data WHERE sent_time IS NOT NULL) r
-        ASOF JOIN ({ROLLING_BOUNDS}) b
-          ON r.machine_id = b.machine_id AND r.method = b.method AND r.sent_time >= b.refresh_time)
-    WHERE temp_anomaly OR hum_anomaly"""
+SCORE_HISTORY = f"FROM ({_backtest(5, 24)}) WHERE temp_anomaly OR hum_anomaly"
+
+LOOKBACK_SWEEP = " UNION ALL ".join(
+    f"""
+    SELECT {hours} AS lookback_hours, method, count(*) AS checked,
+           count(*) FILTER (temp_anomaly OR hum_anomaly) AS flagged,
+           count(DISTINCT machine_id) FILTER (temp_anomaly OR hum_anomaly) AS machines_flagged
+    FROM ({_backtest(60, hours)}) GROUP BY method"""
+    for hours in (6, 24, 48)
+)
 
 METHOD_AGREEMENT = f"""
     WITH verdicts AS (

@@ -10,10 +10,10 @@ _SEEN_BY_RUNS = f"""
     WHERE sent_time >= run - INTERVAL 1 DAY AND sent_time < run"""
 
 
-def sliding_ranges(minutes: int, name: str) -> str:
-    """The ranges of the day before every multiple of so many minutes, which gets that column name."""
+def sliding_ranges(minutes: int, name: str, hours: int = 24) -> str:
+    """The ranges of the `hours` before every multiple of so many minutes, which gets that column name."""
     step = f"INTERVAL {minutes} MINUTE"
-    ends = f"generate_series(time_bucket({step}, sent_time) + {step}, sent_time + INTERVAL 1 DAY, {step})"
+    ends = f"generate_series(time_bucket({step}, sent_time) + {step}, sent_time + INTERVAL {hours} HOUR, {step})"
     return fitted_ranges(f"SELECT *, unnest({ends}) AS {name} FROM sensor_data", f"machine_id, {name}")
 
 

@@ -85,7 +85,7 @@ def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, r
                 yield now
 
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(noise_seed=seed, wall_clock=True))
-    serve(consumer, topic.stream(), wake_ups=after_each_instalment)
+    serve(consumer, topic.stream(), wake_ups=after_each_instalment, retries=0)
     return _log_with_alerts(store).select(*_LOGGED, "bounds_version", "alerted")
 
 

@@ -1,23 +1,27 @@
-"""Judging and tuning the detector: methods, scopes, fence multipliers and cooldowns."""
+"""Judging and tuning the detector: methods, scopes, fence multipliers, lookbacks and cooldowns."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import MEASURE_NAMES, MEASURES, fences, finite, out_of_range
-from fenceline.functions.times import SECOND, micros
+from fenceline.functions.times import HOUR, SECOND, micros
 from fenceline.operators.alerts import ALERT_KEYS, alertable
 from fenceline.operators.cooldown import throttle
 from fenceline.operators.percentiles import exact_percentiles
-from fenceline.operators.ranges import IQR, QUANTILE
+from fenceline.operators.ranges import IQR, QUANTILE, RangeRules
 from fenceline.operators.reshape import dated, side_by_side
+from fenceline.operators.rolling import score_as_of
 from fenceline.operators.scoring import is_anomaly, score, score_globally
 from fenceline.operators.skew import lookup
 from fenceline.schemas import BOUNDS
 from fenceline.sources.workspace import materialize
 
 MULTIPLIERS = (1.5, 3.0, 5.0, 10.0)
+LOOKBACK_HOURS = (6, 24, 48)
 COOLDOWN_SECONDS = (300, 900, 3600, 14400, 86400)
 
 
@@ -115,6 +119,23 @@ def sweep_multipliers(readings: DataFrame, multipliers: Sequence[float] = MULTIP
     )
 
 
+def sweep_lookbacks(readings: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS, step: timedelta = HOUR) -> DataFrame:
+    """Per lookback and method: how many readings would have been flagged, with a refresh at every `step`."""
+    backtests = (
+        score_as_of(readings, step, RangeRules(lookback=count * HOUR)).withColumn("lookback_hours", F.lit(count))
+        for count in hours
+    )
+    return (
+        reduce(DataFrame.unionByName, backtests)
+        .groupBy("lookback_hours", "method")
+        .agg(
+            F.count("*").alias("checked"),
+            F.count_if(is_anomaly()).alias("flagged"),
+            F.count_distinct(F.when(is_anomaly(), F.col("machine_id"))).alias("machines_flagged"),
+        )
+    )
+
+
 def sweep_cooldowns(anomalies: DataFrame, seconds: Sequence[int] = COOLDOWN_SECONDS) -> DataFrame:
     """Per cooldown and method: the alerts that the log would have raised, by the time of its readings."""
     if min(seconds) <= 0:

@@ -69,6 +69,7 @@ class Consumer(StreamJob):
         flagged = find_anomalies(readings, self.store.ranges.read(version), self.settings.scope, self.settings.methods)
         return flagged.withColumns(
             {
+                # One id per reading and method, which a retry repeats.
                 "id": F.shiftleft("id", 1) + (F.col("method") == IQR).cast("long"),
                 "created_at": time_lit(utc_now()) if self.settings.wall_clock else F.col("logged_at"),
                 "bounds_version": F.lit(version),

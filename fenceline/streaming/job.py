@@ -60,6 +60,8 @@ class StreamJob(ABC):
     def _deliver(self, rows: DataFrame, number: int) -> None:
         # The query's id survives restarts and differs between jobs that write to the same table.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("The micro-batch carries no query id, so its writes could be mistaken for another's.")
         self.process(Batch(rows, number, f"{query_id}-{number}"))
 
 

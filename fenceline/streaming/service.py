@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,11 +45,21 @@ def serve(
     messages: DataFrame,
     interval: timedelta = AS_SOON_AS_POSSIBLE,
     wake_ups: Callable[[StreamingQuery], Iterable[datetime]] = every_period,
+    retries: int = 3,
 ) -> None:
-    """Consume `messages` every `interval`, and refresh the ranges at each of the `wake_ups` without stopping."""
+    """Consume `messages` every `interval`, and refresh the ranges at each of the `wake_ups` without stopping.
+
+    A failed refresh leaves the old ranges in force until the next wake-up. If so many `retries` fail too, all stops.
+    """
+    failures = 0
     with running(consumer, messages, interval) as query:
         for now in wake_ups(query):
             try:
                 refresh_ranges(consumer.store, due_run(now), open_end=True)
-            except OverlappingRefresh as overlap:
-                _log.warning("Skipped the refresh of %s: %s", due_run(now), overlap)
+            except (OverlappingRefresh, PySparkException, Py4JJavaError):
+                failures += 1
+                if failures > retries:
+                    raise
+                _log.exception("The refresh of %s failed.", due_run(now))
+            else:
+                failures = 0

@@ -1,9 +1,13 @@
 """The shapes of plans that decide how the jobs scale."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
+from fenceline.models.segments import steady_stretches
 from fenceline.plans import anomalies, dashboard, detection, ingest, ranges, readings
 from tests.comparing import plan_of
 
@@ -51,3 +55,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 @pytest.mark.parametrize("query", [anomalies.top_anomalous_machines, dashboard.top_containers_by_cpu])
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))
+
+
+def test_functions_for_tasks_load_where_the_package_is_not_installed():
+    without_package = "import pickle, sys; sys.modules['fenceline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", without_package], input=cloudpickle.dumps(steady_stretches), check=True)

@@ -9,12 +9,14 @@ from fenceline import schemas
 from fenceline.functions.labels import CONSUMER_LAG, CPU_SECONDS
 from fenceline.functions.times import utc_now
 from fenceline.jobs.load import load_ranges
+from fenceline.jobs.refresh import OverlappingRefresh
 from fenceline.operators.alerts import rebuild_memory
 from fenceline.plans.shared_sql import VALID_MESSAGES
 from fenceline.plans.streams import live_detection_service
 from fenceline.sources.store import Store, outbox_table
 from fenceline.sources.tables import AppendTable
 from fenceline.sources.topics import FolderTopic
+from fenceline.streaming import service
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
 from fenceline.streaming.incidents import IncidentTracker
 from fenceline.streaming.job import Batch, Memory
@@ -23,7 +25,6 @@ from fenceline.streaming.matches import DetectionMatcher, both_sides
 from fenceline.streaming.rates import CounterRates
 from fenceline.streaming.replay import instalments
 from fenceline.streaming.resends import ResendFilter
-from fenceline.streaming.service import every_period
 from fenceline.streaming.silence import SilenceWatch
 from fenceline.streaming.throttle import AlertThrottle
 from fenceline.streaming.windows import UntimelyReadings, WindowSummaries
@@ -101,10 +102,32 @@ def test_the_service_wakes_once_per_period_until_its_query_ends():
             return len(self.waits) == 2
 
     query, started = EndsOnSecondWait(), utc_now()
-    assert [started <= now <= utc_now() for now in every_period(query)] == [True, True]
+    assert [started <= now <= utc_now() for now in service.every_period(query)] == [True, True]
     assert all(0 < seconds <= 301 for seconds in query.waits)
 
 
+def test_the_service_outlives_failed_refreshes_but_not_too_many_in_a_row(folder, monkeypatch):
+    outcomes = iter([False, True, False, False, True])
+
+    def refresh(*_, **__):
+        if not next(outcomes):
+            raise OverlappingRefresh("made-up overlap")
+
+    monkeypatch.setattr(service, "refresh_ranges", refresh)
+    consumer, topic = Consumer(Store(folder / "store"), folder / "consumer"), FolderTopic(folder / "topic").create()
+    with pytest.raises(OverlappingRefresh):
+        service.serve(consumer, topic.stream(), wake_ups=lambda _: [at(0)] * 5, retries=1)
+    assert list(outcomes) == [True]
+    assert not folder.spark.streams.active
+
+
+def test_two_jobs_that_share_a_table_do_not_mistake_each_other_for_retries(folder):
+    outbox = outbox_table(folder / "outbox")
+    for number in (1, 2):
+        Feed(AlertThrottle(outbox, folder / str(number)), schemas.ANOMALIES).send(anomaly(number, "m", at(0)))
+    assert rows_of(outbox.read().select("id")) == [(1,), (2,)]
+
+
 def test_unknown_methods_are_refused():
     with pytest.raises(ValueError, match="zscore"):
         ConsumerSettings(methods=("zscore",))
