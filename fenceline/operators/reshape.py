@@ -42,10 +42,13 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("sent_time").isNotNull())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a table scan whose few files would leave most cores idle, before costly work on each row."""
+def spread(scan: DataFrame, share: float = 1.0) -> DataFrame:
+    """Share out a table scan whose few files would leave half the cores idle, before costly work on each row.
+
+    `share` is the part of the scan's partitions in which its filter leaves rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * share <= cores / 2 else scan
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

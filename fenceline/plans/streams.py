@@ -94,7 +94,7 @@ def stream_live_bounds(spark: SparkSession, data_dir: str, refresh_at: datetime
     store = new_store(read_ranges(spark, data_dir))
     workspace = new_workspace(spark, "live_bounds")
     topic = FolderTopic(workspace / "topic").create()
-    messages, early = spread(read_messages(spark, data_dir)), F.col("logged_at") < time_lit(refresh_at)
+    messages, early = spread(read_messages(spark, data_dir), 1 / 2), F.col("logged_at") < time_lit(refresh_at)
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(methods=(QUANTILE,)))
     with running(consumer, topic.stream()) as query:
         topic.append(messages.where(early), "before-refresh")
@@ -184,7 +184,7 @@ def stream_lag_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_parts(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:
-    return [spread(part) for part in instalments(read_messages(spark, data_dir), "logged_at", count)]
+    return [spread(part, 1 / count) for part in instalments(read_messages(spark, data_dir), "logged_at", count)]
 
 
 def _consume(spark: SparkSession, data_dir: str, scope: Scope) -> Store:

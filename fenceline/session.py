@@ -9,8 +9,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming jobs run the same plans in every micro-batch. This keeps their generated code compiled.
+    # Streaming jobs run the same plans in every micro-batch. These two keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets adaptive execution merge the tiny partitions of a cached micro-batch, which become as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

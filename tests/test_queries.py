@@ -1,6 +1,9 @@
 """Every ready-made query with an exact result against its SQL, on generated tables with odd rows added."""
 
+import inspect
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +17,9 @@ SQL = {
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+_SECTIONS = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().split("\n### ")[1:]
+DOCUMENTED = dict(section.split("\n", 1) for section in _SECTIONS)
+
 # Between them, these use every operator that has a separate way for hot keys.
 SPLITTING = [
     "anomaly_context",
@@ -41,6 +47,14 @@ def check(spark, data_dir, name):
     expected = run_sql(SQL[name], data_dir)
     assert expected.num_rows > 0, "an empty result would prove nothing"
     assert_same_table(QUERIES[name](spark, data_dir), expected)
+    returns = re.search(r"- Returns ([^.]*)", DOCUMENTED[name])[1]
+    assert re.findall(r"\w+", returns) == expected.column_names
+
+
+def test_every_query_is_documented_with_its_purpose():
+    assert DOCUMENTED.keys() == QUERIES.keys()
+    for name, query in QUERIES.items():
+        assert inspect.getdoc(query) in DOCUMENTED[name]
 
 
 @pytest.mark.parametrize("name", SQL)
