@@ -11,6 +11,7 @@ from fenceline.sources.files import Folder
 from fenceline.sources.tables import AppendTable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -31,6 +32,18 @@ def write_table(rows: DataFrame, name: str, dated_by: str | None = None) -> Data
     return table.read()
 
 
+def spill(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for large results: they become Parquet, and the shuffles behind them are freed at once."""
+    spark = rows.sparkSession
+    path, cleanup = new_workspace(spark, purpose).path, spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in storage that outlives any executor."""
     context = rows.sparkSession.sparkContext
