@@ -6,6 +6,8 @@ keys are scanned in order. A hot key is never brought to one task; see `_passing
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.times import floor_div, micros, to_micros
-from fenceline.operators.skew import lookup, sample_if_skewed, slice_rows
+from fenceline.operators.skew import lookup, sample_if_skewed
 from fenceline.schemas import FLAG, LONG, schema
+from fenceline.settings import slice_rows
 from fenceline.sources.workspace import materialize
 
 # Small enough for Spark to apply the limit before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
@@ -23,6 +26,9 @@ _PROBE_ROWS = 512
 
 _OUTLINE_CELLS = 512
 
+# A task walks this many blocks of a key at a time, which is about a million rows of probe and outline at most.
+_WALK_BLOCKS = 1000
+
 
 def throttle(
     events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta | Column, tie_break: str = "id"
@@ -47,58 +53,72 @@ def throttle(
 
 
 def _scan_in_order(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(FLAG)
+    def passes(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         due = 0
         for batch in batches:
-            passing = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_first", "_at", "_wait"))
-            for index, (first, at, wait) in enumerate(zip(*columns)):
-                if first or at >= due:
-                    passing.append(index)
-                    due = at + wait
-            yield batch.take(pa.array(passing, pa.int64()))
+            firsts, times, waits = (column.to_numpy(zero_copy_only=False) for column in batch)
+            passing = np.zeros(len(times), bool)
+            for start, end in pairwise([0, *np.flatnonzero(firsts[1:]) + 1, len(times)]):
+                own, due = times[start:end], times[start] if firsts[start] else due
+                while (index := start + own.searchsorted(due)) < end:
+                    passing[index], due = True, times[index] + waits[index]
+            yield pa.array(passing)
 
     first = F.row_number().over(Window.partitionBy(*keys).orderBy("_at", "_id")) == 1
     ordered = events.repartition(*keys).withColumn("_first", first).sortWithinPartitions(*keys, "_at", "_id")
-    return ordered.mapInArrow(scan, ordered.schema)
+    # The verdict depends on the rows before it, so the optimizer must neither move it nor drop the sort.
+    return ordered.withColumn("_passes", passes.asNondeterministic()("_first", "_at", "_wait")).where("_passes")
 
 
 def _passing_ids(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ids that pass among the events of hot keys, found exactly by probing.
 
-    Time is cut into blocks of one cooldown, so at most one event passes per block. A probe fetches, for every block,
-    the few events that follow a guess at when the wait ends there, wrapping around at the end of the block. Walking
-    through these either settles a block or improves its guess. Every probe settles at least the first open block, and
-    a coarse outline of when the key was busy makes the guesses so close that a few probes usually settle them all.
+    Only the first event of an instant can pass. Time is cut into blocks of one cooldown, so at most one event passes
+    per block. A probe fetches, for a key's next open blocks, the few instants that follow a guess at when the wait
+    ends there, wrapping around at the end of the block. Walking through these either settles a block or improves its
+    guess, and the leading settled blocks are closed. Every probe closes at least one, and a coarse outline of when the
+    key was busy makes the guesses so close that one or two probes usually close all that they cover.
     """
     depth = min(_PROBE_ROWS, slice_rows(events.sparkSession))
     block, at, wait = [*keys, "_block"], F.col("_at"), F.col("_wait")
-    blocks = events.select(*keys, "_id", at, wait, floor_div(at, wait).alias("_block"))
-    cells = blocks.groupBy(*block, F.floor(F.pmod(at, wait) / wait * _OUTLINE_CELLS).alias("_cell"))
+    instants = events.groupBy(*keys, at, wait).agg(F.min("_id").alias("_id"))
+    instants = materialize(instants.withColumn("_block", floor_div(at, wait)))
+    cells = instants.groupBy(*block, F.floor(F.pmod(at, wait) / wait * _OUTLINE_CELLS).alias("_cell"))
     outline = materialize(cells.agg(F.min(at), F.max(at))).toDF(*block, "_cell", "_first", "_last")
-    layout = schema(blocks.select(*block).schema, _guess=LONG, _id=LONG, _passes=FLAG, _settled=FLAG)
+    layout = schema(instants.select(*block).schema, _guess=LONG, _id=LONG, _passes=FLAG, _closed=FLAG)
 
-    guessed = blocks.withColumn("_guess", F.col("_block") * wait)
+    in_time = Window.partitionBy(*keys).orderBy("_block")
+    turns = {"_next": F.row_number().over(in_time) <= _WALK_BLOCKS, "_final": F.lead("_block").over(in_time).isNull()}
+    open_blocks, passed = outline.groupBy(*block).agg(F.min("_first").alias("_guess")), []
     while True:
+        open_blocks = materialize(open_blocks.withColumns(turns))
+        if passed and open_blocks.isEmpty():
+            return reduce(DataFrame.union, passed)
+        next_blocks = open_blocks.where("_next")
         probe = (
-            guessed.withColumn("_offset", F.pmod(at - F.col("_guess"), wait))
+            lookup(instants, next_blocks, block, row_id="_id")
+            .withColumn("_offset", F.pmod(at - F.col("_guess"), wait))
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("_offset", "_id")))
             .where(F.col("_rank") <= depth)
         )
-        per_key = probe.groupBy(*keys).cogroup(outline.groupBy(*keys))
+        outlined = outline.join(next_blocks, block, "left_semi").toDF(*outline.columns)
+        per_key = probe.groupBy(*keys).cogroup(outlined.groupBy(*keys))
         steps = materialize(per_key.applyInPandas(lambda near, busy: _walk(near, busy, keys, depth), layout))
-        if steps.where(~F.col("_settled")).isEmpty():
-            return steps.where("_passes").select(*keys, "_id")
-        guessed = lookup(blocks, steps.select(*block, "_guess"), block, row_id="_id")
+        passed.append(steps.where(F.col("_closed") & F.col("_passes")).select(*keys, "_id"))
+        unsettled, waiting = steps.where(~F.col("_closed")), open_blocks.where(~F.col("_next"))
+        open_blocks = unsettled.select(*block, "_guess").union(waiting.select(*block, "_guess"))
 
 
 def _walk(probe: pd.DataFrame, outline: pd.DataFrame, keys: Sequence[str], depth: int) -> pd.DataFrame:
-    """Follow one key's cooldown through its blocks, guessing wherever the probe did not reach the end of the wait."""
+    """Follow one key's cooldown through some blocks, guessing wherever the probe did not reach the end of the wait.
+
+    The guess of the first block is exact. So that the next walk's is too, the last block stays open if more follow.
+    """
     probe = probe.sort_values(["_block", "_rank"])
     ids, times, offsets, guesses = (probe[name].to_numpy() for name in ("_id", "_at", "_offset", "_guess"))
     busy_from, busy_until = np.sort(outline["_first"]), np.sort(outline["_last"])
-    wait = probe["_wait"].iat[0]
-    due = np.iinfo(np.int64).min
+    wait, due, closed = probe["_wait"].iat[0], guesses[0], True
     steps = []
     for block, start, size in zip(*np.unique(probe["_block"], return_index=True, return_counts=True)):
         due, end = max(due, block * wait), (block + 1) * wait
@@ -110,8 +130,9 @@ def _walk(probe: pd.DataFrame, outline: pd.DataFrame, keys: Sequence[str], depth
         else:
             following = max(due, busy_from[np.searchsorted(busy_until, due)]) if due <= busy_until[-1] else end
         passes = due <= following < end
-        steps.append((block, due, ids[successor], passes, settled))
+        closed = closed and settled and (start + size < len(probe) or probe["_final"].iat[-1])
+        steps.append((block, due, ids[successor], passes, closed))
         if passes:
             due = following + wait
-    walked = pd.DataFrame(steps, columns=["_block", "_guess", "_id", "_passes", "_settled"])
+    walked = pd.DataFrame(steps, columns=["_block", "_guess", "_id", "_passes", "_closed"])
     return walked.assign(**{key: probe[key].iat[0] for key in keys})

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.columns import named
 from fenceline.operators.reshape import compute_once
-from fenceline.operators.skew import MAX_SLICES, SkewSample, sample_if_skewed
+from fenceline.operators.skew import SkewSample, sample_if_skewed, side_table
 from fenceline.sources.workspace import materialize
 
 SLICE = "_slice"
 HOT = "_hot"
 
+# Spark reserves this many increasing ids for each task.
+_TASK_IDS = 1 << 33
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -60,11 +63,11 @@ class OrderedGroups:
     @classmethod
     def cut_by(cls, sample: SkewSample, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Cut the groups at every `stride`-th row of a sample of them."""
-        ranked = sample.rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        # The limit only bounds the broadcast of the cuts. Fewer cuts mean larger slices, never fewer rows.
-        points = ranked.where(F.col("_rank") % sample.stride == 0).limit(2 * MAX_SLICES)
+        # The sample is sorted in ranges by many tasks, and each counts off its own share.
+        ranked = sample.rows.orderBy(*keys, *order).withColumn("_rank", F.monotonically_increasing_id() % _TASK_IDS)
+        points = ranked.where(F.col("_rank") % sample.stride == 0)
         cuts = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        return cls(rows, tuple(keys), tuple(order), materialize(cuts), (2 * sample.most_slices).bit_length())
+        return cls(rows, tuple(keys), tuple(order), side_table(cuts), (2 * sample.most_slices).bit_length())
 
     @property
     def is_split(self) -> bool:
@@ -80,7 +83,7 @@ class OrderedGroups:
         """The rows with their `SLICE`, which rises with the order, and with `HOT` if their group is cut."""
         if not self.is_split:
             return self.rows.withColumns({SLICE: F.lit(0), HOT: F.lit(False)})
-        rows = self.rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_passed", F.lit(0))
+        rows = self.rows.join(self.cuts, list(self.keys), "left").withColumn("_passed", F.lit(0))
         # A binary search with one projection per step, which keeps it inside generated code.
         point, passed = F.struct(*self.order), F.col("_passed")
         for bit in reversed(range(self.search_depth)):
@@ -175,9 +178,8 @@ class OrderedGroups:
         across = {f"_carried_{name}": scan.across(F.col(name)) for name, scan in scans.items()}
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         summaries = sliced.where(HOT).groupBy(*self.partition).agg(*named(summary))
-        # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
-        carried = summaries.select(*self.partition, *named(across))
-        joined = sliced.withColumns(within).join(F.broadcast(carried), self.partition, "left")
+        carried = side_table(summaries.select(*self.partition, *named(across)))
+        joined = sliced.withColumns(within).join(carried, self.partition, "left")
         return joined.withColumns(combined).drop(SLICE, HOT, *across)
 
 

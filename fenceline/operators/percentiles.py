@@ -13,7 +13,7 @@ from fenceline.functions.columns import ColumnOrName
 from fenceline.functions.measures import MEASURE_NAMES, finite
 from fenceline.operators.ordered import SLICE, OrderedGroups
 from fenceline.operators.reshape import per_measure
-from fenceline.operators.skew import sample_if_skewed
+from fenceline.operators.skew import sample_if_skewed, side_table
 from fenceline.sources.workspace import materialize
 
 # A sketch of accuracy a is off by at most n / a ranks. Both leave a factor of two to the error that is documented.
@@ -107,8 +107,7 @@ def _sorted_finite(value: str) -> Column:
 def _sort_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
     slices = materialize(bands.groupBy(*keys, SLICE).agg(_sorted_finite("value").alias("values")))
     group, size = Window.partitionBy(*keys), F.col("size")
-    # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
     offsets = slices.select(*keys, SLICE, F.size("values").alias("size")).withColumns(
         {"before": F.sum(size).over(group.orderBy(SLICE)) - size, "total": F.sum(size).over(group)}
     )
-    return slices.join(F.broadcast(offsets), [*keys, SLICE]).drop(SLICE, "size")
+    return slices.join(side_table(offsets), [*keys, SLICE]).drop(SLICE, "size")

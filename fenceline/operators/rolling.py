@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.measures import MEASURE_NAMES, is_finite
+from fenceline.functions.measures import MEASURE_NAMES, finite, is_finite
 from fenceline.functions.times import slot_of, slot_start
 from fenceline.operators.ordered import SLICE
 from fenceline.operators.percentiles import index_of, rank_of, split_into_bands
@@ -21,6 +21,7 @@ from fenceline.operators.ranges import DEFAULT_RULES, REFRESH_PERIOD, RangeRules
 from fenceline.operators.reshape import timed
 from fenceline.operators.scoring import flag_measures
 from fenceline.operators.skew import salted_join
+from fenceline.schemas import DOUBLE, DOUBLES, INT, LONG, TEXT, schema
 from fenceline.sources.workspace import materialize
 
 _BAND = ["machine_id", "measure", SLICE]
@@ -30,62 +31,77 @@ def rolling_ranges(
     readings: DataFrame, step: timedelta = REFRESH_PERIOD, rules: RangeRules = DEFAULT_RULES
 ) -> DataFrame:
     """The ranges of every `refresh_time`, a multiple of `step`, whose lookback holds `readings` of the machine."""
-    fits = _rolling_fits(readings, step, rules)
+    fits = _rolling_fits(readings, step, [rules.lookback], rules.probabilities).drop("width")
     return to_ranges(fits.withColumn("slot", slot_start("slot", step)).withColumnRenamed("slot", "refresh_time"), rules)
 
 
-def score_as_of(readings: DataFrame, step: timedelta = REFRESH_PERIOD, rules: RangeRules = DEFAULT_RULES) -> DataFrame:
-    """Flag each reading by the ranges of its machine's latest refresh at or before the time it was sent."""
+def score_as_of(
+    readings: DataFrame,
+    step: timedelta = REFRESH_PERIOD,
+    rules: RangeRules = DEFAULT_RULES,
+    lookbacks: Sequence[timedelta] = (),
+) -> DataFrame:
+    """Flag each reading by the ranges of its machine's latest refresh at or before the time it was sent.
+
+    Several `lookbacks` in place of that of the rules share one pass. The `width` of a row is its lookback in steps.
+    """
     # A reading always causes a fit at the end of its own slot, so the fit before that one is the one in force.
     # A machine has one fit per step, so this window stays small however many readings it has.
-    slot_served = F.lead("slot").over(Window.partitionBy("machine_id").orderBy("slot")) - 1
-    fits = _rolling_fits(readings, step, rules).withColumns(
+    slot_served = F.lead("slot").over(Window.partitionBy("machine_id", "width").orderBy("slot")) - 1
+    fits = _rolling_fits(readings, step, lookbacks or [rules.lookback], rules.probabilities).withColumns(
         {"refresh_time": slot_start("slot", step), "slot": slot_served}
     )
     slotted = timed(readings).withColumn("slot", slot_of("sent_time", step))
     return flag_measures(salted_join(slotted, to_ranges(fits.drop("readings"), rules), ["machine_id", "slot"]))
 
 
-def _rolling_fits(readings: DataFrame, step: timedelta, rules: RangeRules) -> DataFrame:
-    """Per machine and `slot`: the count of readings in the lookback before it, and each measure's percentiles."""
-    width, remainder = divmod(rules.lookback, step)
-    if remainder or width < 1:
-        raise ValueError(f"The lookback {rules.lookback} must be a whole number of steps of {step}.")
+def _rolling_fits(
+    readings: DataFrame, step: timedelta, lookbacks: Sequence[timedelta], probabilities: Sequence[float]
+) -> DataFrame:
+    """Per machine, `width` and `slot`: the count of readings in so many slots before it, and their percentiles."""
+    if any(lookback % step or lookback < step for lookback in lookbacks):
+        raise ValueError(f"A lookback must be a whole number of steps of {step}.")
+    widths = sorted({lookback // step for lookback in lookbacks})
     points = timed(readings).select("machine_id", "id", slot_of("sent_time", step).alias("slot"), *MEASURE_NAMES)
     ordinary, hot = split_into_bands(points, ["machine_id"])
-    fits = _fit_by_machine(ordinary.drop("id"), width, rules.probabilities)
-    return fits if hot is None else fits.unionByName(_fit_by_band(hot, width, rules.probabilities))
+    fits = _fit_by_machine(ordinary.drop("id"), widths, probabilities)
+    return fits if hot is None else fits.unionByName(_fit_by_band(hot, widths, probabilities))
 
 
-def _fit_by_machine(points: DataFrame, width: int, probabilities: Sequence[float]) -> DataFrame:
+def _fit_by_machine(points: DataFrame, widths: Sequence[int], probabilities: Sequence[float]) -> DataFrame:
     def fit(machine: pa.Table) -> pa.Table:
         machine = machine.sort_by("slot")
         slots = machine["slot"].to_numpy()
-        ends = _window_ends(slots, width)
+        ends_by_width = [_window_ends(slots, width) for width in widths]
+        ends, width = np.concatenate(ends_by_width), np.repeat(widths, [len(ends) for ends in ends_by_width])
         starts, stops = _window_extents(slots, ends, width)
-        fits = {"machine_id": pa.repeat(machine["machine_id"][0], len(ends)), "slot": ends, "readings": stops - starts}
+        fits = {"machine_id": pa.repeat(machine["machine_id"][0], len(ends)), "width": width, "slot": ends}
         for name in MEASURE_NAMES:
             values = machine[name].to_numpy()
             usable = np.isfinite(values)
             fits[name] = _percentile_lists(values[usable], *_window_extents(slots[usable], ends, width), probabilities)
-        return pa.table(fits)
+        return pa.table(fits | {"readings": stops - starts})
 
-    layout = "machine_id string, slot long, readings long, temperature array<double>, humidity array<double>"
+    layout = schema(machine_id=TEXT, width=LONG, slot=LONG, readings=LONG, temperature=DOUBLES, humidity=DOUBLES)
     return points.groupBy("machine_id").applyInArrow(fit, layout)
 
 
-def _fit_by_band(values: DataFrame, width: int, probabilities: Sequence[float]) -> DataFrame:
+def _fit_by_band(values: DataFrame, widths: Sequence[int], probabilities: Sequence[float]) -> DataFrame:
+    layout = schema(machine_id=TEXT, measure=TEXT, width=LONG, slot=LONG, which=INT, value=DOUBLE)
+    question = layout.names[:-1]
+
     def answer(band: pa.Table, asked: pa.Table) -> pa.Table:
         band = band.sort_by("slot")
-        extents = _window_extents(band["slot"].to_numpy(), asked["slot"].to_numpy(), width)
+        extents = _window_extents(band["slot"].to_numpy(), asked["slot"].to_numpy(), asked["width"].to_numpy())
         found = nth_smallest(band["value"].to_numpy(), *extents, asked["index"].to_numpy())
-        return asked.select(["machine_id", "measure", "slot", "which"]).append_column("value", pa.array(found))
+        return asked.select(question).append_column("value", pa.array(found))
 
-    bands = values.where(is_finite("value")).select(*_BAND, "slot", "value")
-    located = materialize(_locate_ranks(_window_counts(bands, _BAND, width), probabilities))
+    tallies = values.groupBy(*_BAND, "slot").agg(F.count("*").alias("rows"), F.count(finite("value")).alias("count"))
+    tallies = materialize(tallies)
+    located = materialize(_locate_ranks(_window_counts(tallies.where("count > 0"), _BAND, widths), probabilities))
     # Renaming gives the columns new identities, without which Spark takes the cogroup for an ambiguous self-join.
     questions = located.toDF(*located.columns)
-    layout = "machine_id string, measure string, slot long, which int, value double"
+    bands = values.where(is_finite("value")).select(*_BAND, "slot", "value")
     answers = bands.groupBy(*_BAND).cogroup(questions.groupBy(*_BAND)).applyInArrow(answer, layout)
 
     def percentiles(name: str) -> Column:
@@ -93,33 +109,35 @@ def _fit_by_band(values: DataFrame, width: int, probabilities: Sequence[float])
         picks = (F.max(F.when(F.col("which") == which, value)) for which in range(len(probabilities)))
         return F.array(*picks).alias(name)
 
-    readings = _window_counts(values.where(F.col("measure") == MEASURE_NAMES[0]), ["machine_id"], width)
+    per_slot = tallies.where(F.col("measure") == MEASURE_NAMES[0]).groupBy("machine_id", "slot")
+    readings = _window_counts(per_slot.agg(F.sum("rows").alias("count")), ["machine_id"], widths)
     return (
         answers.unionByName(readings, allowMissingColumns=True)
-        .groupBy("machine_id", "slot")
+        .groupBy("machine_id", "width", "slot")
         .agg(F.max("count").alias("readings"), *map(percentiles, MEASURE_NAMES))
     )
 
 
-def _window_counts(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The `count` of each key's rows in the `width` slots before each `slot`, where it is not zero."""
+def _window_counts(per_slot: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Each key's `count` summed over each `width` of slots before each `slot`, where it is not zero."""
     enter = F.struct((F.col("slot") + 1).alias("since"), F.col("count").alias("change"))
-    leave = F.struct((F.col("slot") + 1 + width).alias("since"), (-F.col("count")).alias("change"))
-    changes = rows.groupBy(*keys, "slot").count().select(*keys, F.inline(F.array(enter, leave)))
-    in_time = Window.partitionBy(*keys).orderBy("since")
+    leave = F.struct((F.col("slot") + 1 + F.col("width")).alias("since"), (-F.col("count")).alias("change"))
+    per_width = per_slot.withColumn("width", F.explode(F.lit(widths).cast("array<long>")))
+    changes = per_width.select(*keys, "width", F.inline(F.array(enter, leave)))
+    in_time = Window.partitionBy(*keys, "width").orderBy("since")
     levels = changes.withColumns({"count": F.sum("change").over(in_time), "until": F.lead("since").over(in_time)})
     held = levels.where((F.col("count") > 0) & (F.col("until") > F.col("since")))
-    return held.select(*keys, F.explode(F.sequence("since", F.col("until") - 1)).alias("slot"), "count")
+    return held.select(*keys, "width", F.explode(F.sequence("since", F.col("until") - 1)).alias("slot"), "count")
 
 
 def _locate_ranks(counts: DataFrame, probabilities: Sequence[float]) -> DataFrame:
     """For each window and percentile (`which`), the band that holds it and its `index` among that band's values."""
-    bands = Window.partitionBy("machine_id", "measure", "slot")
+    bands = Window.partitionBy("machine_id", "measure", "width", "slot")
     stacked = counts.withColumns(
         {"below": F.sum("count").over(bands.orderBy(SLICE)) - F.col("count"), "total": F.sum("count").over(bands)}
     )
     indexes = F.array(*(rank_of(probability, F.col("total")) - F.col("below") - 1 for probability in probabilities))
-    asked = stacked.select(*_BAND, "slot", "count", F.posexplode(indexes).alias("which", "index"))
+    asked = stacked.select(*_BAND, "width", "slot", "count", F.posexplode(indexes).alias("which", "index"))
     return asked.where(F.col("index").between(0, F.col("count") - 1)).drop("count")
 
 
@@ -130,8 +148,8 @@ def _window_ends(slots: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(occupied + 1 - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def _window_extents(slots: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.searchsorted(slots, ends - width), np.searchsorted(slots, ends)
+def _window_extents(slots: np.ndarray, ends: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.searchsorted(slots, ends - widths), np.searchsorted(slots, ends)
 
 
 def _percentile_lists(

@@ -1,5 +1,6 @@
 """Checking readings against stored ranges."""
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.measures import HUMIDITY, MEASURES, TEMPERATURE, out_of_range
 from fenceline.operators.ranges import METHODS, latest_per_method
-from fenceline.operators.skew import lookup
+from fenceline.operators.skew import lookup_in
 from fenceline.schemas import BOUNDS
 
 
@@ -37,11 +38,19 @@ def score(
     `Scope.MACHINE` uses the reading's own machine's ranges. `Scope.GLOBAL` applies the last inserted range of each
     method to all machines.
     """
+    return scorer(ranges, scope, methods)(readings)
+
+
+def scorer(
+    ranges: DataFrame, scope: Scope = Scope.MACHINE, methods: tuple[str, ...] = METHODS
+) -> Callable[[DataFrame], DataFrame]:
+    """`score` as a function of the readings, so that the ranges are measured once for any number of batches."""
     if scope == Scope.GLOBAL:
-        per_method = readings.withColumn("method", F.explode(F.array(*map(F.lit, methods))))
-        return score_globally(per_method, ranges, methods)
+        each_method = F.explode(F.array(*map(F.lit, methods)))
+        return lambda readings: score_globally(readings.withColumn("method", each_method), ranges, methods)
     own = ranges.where(F.col("method").isin(*methods)).select("machine_id", "method", *BOUNDS.names)
-    return flag_measures(lookup(readings, own, ["machine_id"]))
+    with_own_ranges = lookup_in(own, ["machine_id"])
+    return lambda readings: flag_measures(with_own_ranges(readings))
 
 
 def score_globally(per_method: DataFrame, ranges: DataFrame, methods: tuple[str, ...] = METHODS) -> DataFrame:

@@ -6,21 +6,15 @@ decides how work is divided: no result depends on it.
 """
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.settings import broadcast_bytes, slice_rows
 from fenceline.sources.workspace import materialize
 
-SLICE_ROWS_SETTING = "spark.fenceline.sliceRows"
-DEFAULT_SLICE_ROWS = 1_000_000
-
-# Slices outgrow that setting rather than exceed this number. It bounds every table about slices or hot keys.
-MAX_SLICES = 200_000
-
 # Dividing a smaller group, or into smaller slices, costs more than it saves.
 _SMALL_GROUP_ROWS = 50_000
 _SMALL_SLICE_ROWS = 10_000
@@ -40,9 +34,9 @@ class SkewSample:
     most_slices: int
 
     def hot_keys(self, keys: Sequence[str]) -> DataFrame:
-        """The keys that fill several slices, with that number as `_slices`. At most `MAX_SLICES`, to be broadcast."""
+        """The keys that fill several slices, with that number as `_slices`."""
         sizes = self.rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.stride).alias("_slices"))
-        return F.broadcast(materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(MAX_SLICES)))
+        return side_table(sizes.where(F.col("_slices") > 1))
 
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of the groups that one task can take, and the rows of all other groups."""
@@ -50,13 +44,8 @@ class SkewSample:
         return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task should have to take."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
-    """A sample of bounded size to divide hot groups by, or None if the largest group is small or fits into a slice."""
+    """A sample to divide hot groups by, or None if the largest group is small or fits into a slice."""
     small = min(_SMALL_GROUP_ROWS, slice_rows(rows.sparkSession))
     fraction = min(1.0, _SAMPLES_PER_SLICE / small)
     sizes = _sample(rows, fraction).groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
@@ -89,33 +78,44 @@ def salted_join(
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str = "id"
 ) -> DataFrame:
-    """Like `salted_join`, for a stored `table` of plain columns, which is measured first and broadcast if small."""
-    if _fits_broadcast(table):
-        return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(facts, table, keys, how, row_id)
+    """Like `salted_join`, for a stored `table`, which is measured first and broadcast if small."""
+    return lookup_in(table, keys, how, row_id)(facts)
 
 
-def _slice_size(spark: SparkSession, total: float) -> int:
-    """A fraction of one shuffle partition's share of `total` rows, so that slices even out over the partitions."""
-    balanced = total / (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    wanted = min(max(balanced, _SMALL_SLICE_ROWS), slice_rows(spark))
-    return math.ceil(max(wanted, total / MAX_SLICES))
+def lookup_in(
+    table: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str = "id"
+) -> Callable[[DataFrame], DataFrame]:
+    """`lookup` as a function of the facts, so that a table is measured once for any number of them."""
+    if fits_broadcast(table):
+        return lambda facts: facts.join(F.broadcast(table), list(keys), how)
+    return lambda facts: salted_join(facts, table, keys, how, row_id)
 
 
-def _sample(rows: DataFrame, fraction: float) -> DataFrame:
-    # Unlike `DataFrame.sample`, a filter moves below projections, so costly columns are only computed for the sample.
-    return rows.where(F.rand(_SEED) < fraction)
+def side_table(table: DataFrame) -> DataFrame:
+    """Store a table about slices or hot keys, and mark it for broadcasting if it is small enough.
+
+    A larger one is joined by a shuffle, in which adaptive execution divides the hot keys.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = _parse_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure `table` against `spark.sql.autoBroadcastJoinThreshold`. Nested values count as long as their text."""
+    limit = broadcast_bytes(table.sparkSession)
     if limit <= 0:
         return False
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    unsized = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map")))
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in unsized)
+    return (table.agg(F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0] or 0) <= limit
+
+
+def _slice_size(spark: SparkSession, total: float) -> int:
+    """A fraction of one shuffle partition's share of `total` rows, so that slices even out over the partitions."""
+    balanced = total / (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return math.ceil(min(max(balanced, _SMALL_SLICE_ROWS), slice_rows(spark)))
 
 
-def _parse_bytes(size: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _sample(rows: DataFrame, fraction: float) -> DataFrame:
+    # Unlike `DataFrame.sample`, a filter moves below projections, so costly columns are only computed for the sample.
+    return rows.where(F.rand(_SEED) < fraction)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.operators.ordered import HOT, SLICE, OrderedGroups
+from fenceline.operators.skew import side_table
 
 
 def smooth(groups: OrderedGroups, value: str, weight: float) -> DataFrame:
@@ -19,8 +20,7 @@ def smooth(groups: OrderedGroups, value: str, weight: float) -> DataFrame:
     rows = groups.sliced().repartition(*groups.partition).withColumn("_step", F.row_number().over(in_order))
     start = F.col(value)
     if groups.is_split:
-        # One row per slice of a hot group, so the limit on the cuts bounds this broadcast.
-        rows = rows.join(F.broadcast(_slice_starts(rows, groups, value, weight)), groups.partition, "left")
+        rows = rows.join(side_table(_slice_starts(rows, groups, value, weight)), groups.partition, "left")
         start = F.coalesce("_start", value)
     opens = F.col("_step") == 1
     smoothed = _recurrence(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.measures import fences
 from fenceline.operators.percentiles import index_of, rank_of, sort_values, value_at
 from fenceline.operators.ranges import RangeRules
+from fenceline.operators.skew import side_table
 from fenceline.schemas import DOUBLE, INT, LONG, TEXT, schema
 from fenceline.sources.workspace import materialize
 
@@ -54,10 +55,7 @@ def _trim_whole(groups: DataFrame, rules: RangeRules) -> DataFrame:
 
 
 def _trim_split(slices: DataFrame, rules: RangeRules) -> DataFrame:
-    """Trim hot groups. What is kept is a stretch of ranks: `kept` values after `skipped` ones. Each pass narrows it.
-
-    The tables that are broadcast here hold one row per hot group, of which there is a bounded number.
-    """
+    """Trim hot groups. What is kept is a stretch of ranks, `kept` values after `skipped` ones, that passes narrow."""
     skipped, kept, percentiles = F.col("skipped"), F.col("kept"), F.col("percentiles")
     picks = F.array(*(F.max(value_at(skipped + rank_of(probability, kept))) for probability in rules.probabilities))
     lower, upper = fences(percentiles[1], percentiles[2], rules.multiplier)
@@ -68,8 +66,8 @@ def _trim_split(slices: DataFrame, rules: RangeRules) -> DataFrame:
     stretches = slices.groupBy(*_KEYS).agg(F.lit(0).alias("skipped"), F.max("total").alias("kept"))
     finished = []
     for passes in count():
-        fits = slices.join(F.broadcast(stretches), _KEYS).groupBy(*stretches.columns).agg(picks.alias("percentiles"))
-        fenced = slices.join(F.broadcast(fits.withColumns({"lower": lower, "upper": upper})), _KEYS)
+        fits = slices.join(side_table(stretches), _KEYS).groupBy(*stretches.columns).agg(picks.alias("percentiles"))
+        fenced = slices.join(side_table(fits.withColumns({"lower": lower, "upper": upper})), _KEYS)
         narrowed = materialize(fenced.groupBy(*fits.columns, "total").agg(first.alias("first"), last.alias("last")))
         outcome = (F.lit(passes), kept, F.col("total") - kept, percentiles[0], percentiles[3])
         finished.append(narrowed.where(stable).select(*_KEYS, *outcome).toDF(*TRIMMED.names))

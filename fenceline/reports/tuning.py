@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from fenceline.functions.times import HOUR, SECOND, micros
 from fenceline.operators.alerts import ALERT_KEYS, alertable
 from fenceline.operators.cooldown import throttle
 from fenceline.operators.percentiles import exact_percentiles
-from fenceline.operators.ranges import IQR, QUANTILE, RangeRules
+from fenceline.operators.ranges import IQR, QUANTILE
 from fenceline.operators.reshape import dated, side_by_side
 from fenceline.operators.rolling import score_as_of
 from fenceline.operators.scoring import is_anomaly, score, score_globally
@@ -121,13 +120,10 @@ def sweep_multipliers(readings: DataFrame, multipliers: Sequence[float] = MULTIP
 
 def sweep_lookbacks(readings: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS, step: timedelta = HOUR) -> DataFrame:
     """Per lookback and method: how many readings would have been flagged, with a refresh at every `step`."""
-    backtests = (
-        score_as_of(readings, step, RangeRules(lookback=count * HOUR)).withColumn("lookback_hours", F.lit(count))
-        for count in hours
-    )
+    lookback_hours = F.round(F.col("width") * (step / HOUR)).cast("int").alias("lookback_hours")
     return (
-        reduce(DataFrame.unionByName, backtests)
-        .groupBy("lookback_hours", "method")
+        score_as_of(readings, step, lookbacks=[count * HOUR for count in hours])
+        .groupBy(lookback_hours, "method")
         .agg(
             F.count("*").alias("checked"),
             F.count_if(is_anomaly()).alias("flagged"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fenceline.operators.skew import SLICE_ROWS_SETTING
+from fenceline.settings import BATCH_BYTES_SETTING, SLICE_ROWS_SETTING
 
 START = datetime(2025, 3, 5)
 
@@ -21,6 +21,11 @@ SMALL_SLICES = {
 }
 
 
+def batches_of(rows: int) -> dict[str, str]:
+    """Settings under which a stream's micro-batches are single files of at most so many rows."""
+    return {BATCH_BYTES_SETTING: "1", "spark.sql.files.maxRecordsPerFile": str(rows)}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings that are otherwise unset for the length of the block."""

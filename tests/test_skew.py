@@ -15,13 +15,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fenceline import schemas
-from fenceline.functions.times import HOUR, MINUTE
-from fenceline.operators import skew
+from fenceline.functions.times import HOUR, MINUTE, from_micros, micros
+from fenceline.operators import cooldown, skew
 from fenceline.operators.cooldown import throttle
 from fenceline.operators.ordered import SLICE, OrderedGroups, number_all
 from fenceline.operators.rolling import nth_smallest
 from fenceline.operators.smoothing import smooth
 from fenceline.reports.anomalies import context
+from fenceline.settings import SLICE_ROWS_SETTING
 from tests.building import anomaly, at, frame, settings
 from tests.comparing import assert_same_table, plan_of, rows_of
 
@@ -62,7 +63,7 @@ def test_one_group_without_keys_is_numbered_across_slices(events, small_slices):
 def test_a_third_of_all_rows_at_one_instant_is_divided_evenly(spark):
     hot = F.col("id") % 3 == 0
     rows = spark.range(300_000).withColumns({"key": F.when(hot, -1).otherwise(F.col("id") % 999), "time": F.lit(0)})
-    with settings(spark, {skew.SLICE_ROWS_SETTING: "5000"}):
+    with settings(spark, {SLICE_ROWS_SETTING: "5000"}):
         sizes = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced().groupBy("key", SLICE).count()
         assert sizes.agg(F.max("count")).first()[0] < 2 * 5000
         assert not OrderedGroups.of(rows.where(~hot), ["key"], ["time", "id"]).is_split
@@ -70,15 +71,15 @@ def test_a_third_of_all_rows_at_one_instant_is_divided_evenly(spark):
 
 def test_the_deepest_search_for_a_slice_still_plans_and_runs(events, small_slices):
     groups = OrderedGroups.of(events, ["key"], ["time", "id"])
-    deepest = replace(groups, search_depth=(2 * skew.MAX_SLICES).bit_length())
+    deepest = replace(groups, search_depth=30)
     assert_same_table(deepest.numbered(), groups.numbered())
 
 
-def test_slices_grow_so_that_their_number_stays_bounded(spark, small_slices, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SLICES", 10)
-    rows = spark.range(50_000).withColumn("key", F.col("id") % 2)
-    slices = OrderedGroups.of(rows, ["key"], ["id"]).sliced().select(SLICE).distinct().count()
-    assert 5 <= slices <= 20
+def test_slices_keep_their_size_however_many_there_are_and_their_tables_are_measured(spark, small_slices):
+    rows = spark.range(50_000).withColumn("key", F.greatest(F.col("id") % 1500, F.lit(500)))
+    groups = OrderedGroups.of(rows, ["key"], ["id"])
+    assert groups.sliced().groupBy("key", SLICE).count().agg(F.max("count")).first()[0] == 20
+    assert "Broadcast" not in plan_of(groups.numbered())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -106,7 +107,8 @@ def test_suppressed_events_do_not_extend_the_cooldown(spark):
     ]
 
 
-def test_the_cooldown_equals_a_walk_through_every_event(spark, any_slices):
+def test_the_cooldown_equals_a_walk_through_every_event(spark, any_slices, monkeypatch):
+    monkeypatch.setattr(cooldown, "_WALK_BLOCKS", 16)
     draw = random.Random(2)
     seconds = {
         "steady": [draw.uniform(0, 1200) for _ in range(1500)],
@@ -125,6 +127,17 @@ def test_the_cooldown_equals_a_walk_through_every_event(spark, any_slices):
     assert rows_of(throttle(frame(spark, EVENTS, rows), ["key"], "time", MINUTE).select("id")) == sorted(expected)
 
 
+def test_hourly_bursts_of_ties_that_creep_earlier_settle_in_one_probe(spark, monkeypatch):
+    probes = []
+    monkeypatch.setattr(cooldown, "lookup", lambda *given, **named: probes.append(1) or skew.lookup(*given, **named))
+    bursts, instants, ties = 24, 24, 520
+    burst, instant = F.floor(F.col("id") / (instants * ties)), F.floor(F.col("id") / ties) % instants
+    time = from_micros(burst * (micros(HOUR) - 1) + instant * 200_000 + 1000)
+    events = spark.range(bursts * instants * ties).withColumns({"key": F.col("id") < 0, "time": time})
+    assert rows_of(throttle(events, ["key"], "time", HOUR).select("id")) == [(n * 25 * ties,) for n in range(bursts)]
+    assert len(probes) == 1
+
+
 def test_without_a_cooldown_every_event_passes(events):
     assert throttle(events, ["key"], "time", timedelta(0)).count() == 400
 
