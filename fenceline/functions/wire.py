@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fenceline.functions.columns import ColumnOrName, as_column
+from fenceline.functions.columns import ColumnOrName, as_column, named
 from fenceline.schemas import ENVELOPE, TEXT, schema
 
 _STRICT_JSON = {
@@ -20,31 +20,41 @@ _SEALED = schema(items=ArrayType(schema(ENVELOPE, seal=TEXT)), corrupt=TEXT)
 _TOKEN = r"[^\x09-\x0D\x1C-\x20]++"
 _DIGITS = r"\d++(?:_\d++)*+"
 _NUMBER = rf"(?i)\A[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?|nan|inf|infinity)\z"
+_FIELD_WITH_NUMBERS = r'"\s*+:\s*+[-0-9\[{]'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s*+[,}}\]])'
 
 
 def parse_envelope(value: ColumnOrName) -> Column:
     """The envelope's fields as a struct of text, or null unless `value` is UTF-8 holding exactly one JSON object.
 
-    A field that is not text counts as its JSON, in Spark's notation.
+    A field that is not text counts as its JSON without white space, in which numbers keep their spelling.
 
     `from_json` ignores whatever follows the first value. The text is therefore parsed as the middle one of three array
     items. The outer two hold a hash of the text, and only keep their places if exactly one value stands between them.
+    It would also re-spell numbers, so the rare texts that have any carry them through as strings marked by that hash.
     """
-    digest = F.xxhash64(value).cast("string")
+    digest, text = F.xxhash64(value).cast("string"), F.try_validate_utf8(value)
+    quoted = F.regexp_replace(text, F.lit(_NEXT_JSON_NUMBER), F.concat(F.lit('$1"#'), digest, F.lit('#$2"')))
     document = F.concat(
         F.lit('{"items":[{"seal":"'),
         digest,
         F.lit('"},'),
-        F.try_validate_utf8(value),
+        F.when(as_column(value).cast("string").rlike(_FIELD_WITH_NUMBERS), quoted).otherwise(text),
         F.lit(',{"seal":"'),
         digest,
         F.lit('"}]}'),
     )
 
+    def unquoted(field: Column, seal: Column) -> Column:
+        marked_number = F.concat(F.lit('"?#'), seal, F.lit('#([-+.eE0-9]++)"?'))
+        return F.when(field.contains(seal), F.regexp_replace(field, marked_number, F.lit("$1"))).otherwise(field)
+
     def unseal(parsed: Column) -> Column:
         before, envelope, after = (F.get(parsed["items"], index) for index in range(3))
         intact = parsed["corrupt"].isNull() & (before["seal"] == digest) & (after["seal"] == before["seal"])
-        return F.when(intact, envelope.dropFields("seal"))
+        fields = {name: unquoted(envelope[name], before["seal"]) for name in ENVELOPE.names}
+        return F.when(intact & envelope.isNotNull(), F.struct(*named(fields)))
 
     # Going through a one-item array binds the parse to a name, so it runs once per row.
     return F.transform(F.array(F.from_json(document, _SEALED, _STRICT_JSON)), unseal)[0]

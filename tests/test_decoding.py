@@ -106,6 +106,18 @@ def test_the_last_repeated_field_counts_and_other_values_count_as_text(spark):
     assert (numeric.temperature, numeric.humidity) == (1.0, 2.0)
 
 
+def test_numbers_keep_their_spelling(spark):
+    def with_raw(name: str, text: str) -> bytes:
+        return envelope(note='a \\", "b": 1.0,')[:-1] + f', "{name}" : {text} }}'.encode()
+
+    spellings = ["1.50", "1e3", "-0", "1E+400", "true", '[1.50,{"a":-0.0,"b":"2.0"}]']
+    assert [row.machine_id for row in inspect(spark, [with_raw("machine_id", text) for text in spellings])] == spellings
+    hex_like, huge = inspect(spark, [with_raw("mqtt_msg", "312e352032"), with_raw("extra", "9" * 1200)])
+    assert (hex_like.temperature, hex_like.humidity, huge.reject_reason) == (1.5, 2.0, None)
+    malformed = ["01", "1.", ".5", "+1", "1e", "- 1", "1 2", "{1:2}", "[1,]", "0x1"]
+    assert_reasons(spark, {with_raw("extra", text): "bad_json" for text in malformed})
+
+
 def test_payloads_decode_as_python_reads_numbers(spark):
     def by_python(text: str):
         try:
