@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.functions.times import SECOND, utc_now
 from fenceline.jobs.backlog import merge_backlog
+from fenceline.jobs.clocks import correct_clocks
 from fenceline.jobs.cold_start import start_from_capture
-from fenceline.jobs.compact import compact_store
+from fenceline.jobs.compact import FILE_ROWS, compact_days, compact_store
 from fenceline.jobs.load import load_anomalies, load_ranges, load_readings, take_inventory
 from fenceline.jobs.publish import publish_export
 from fenceline.jobs.refresh import due_run, refresh_in_database, refresh_ranges
+from fenceline.jobs.stress import stress_consumer
 from fenceline.operators.alerts import COOLDOWN, rebuild_memory
+from fenceline.operators.ranges import REFRESH_PERIOD
 from fenceline.operators.scoring import Scope
 from fenceline.plans.catalog import all_queries, parse_moment, parse_parameters, parse_seconds
+from fenceline.reports.panels import PANEL_SPAN
 from fenceline.schemas import ANOMALIES, READINGS
 from fenceline.session import build_session
 from fenceline.sources.capture import read_capture
@@ -26,6 +30,7 @@ from fenceline.sources.store import Store
 from fenceline.sources.topics import open_topic
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
 from fenceline.streaming.mirror import DatabaseMirror
+from fenceline.streaming.panels import PanelFeed
 from fenceline.streaming.service import serve
 
 _PLACES = {
@@ -34,6 +39,7 @@ _PLACES = {
     "store": "folder of the store",
     "new_store": "folder of the store to be made",
     "progress": "folder in which the job keeps what it needs to resume",
+    "results": "new folder for the tables that the job writes",
     "data": "folder of Parquet tables, or a store",
     "statement": "Spark SQL over sensor_data, anomaly_range, anomaly_log, quarantine and alert_outbox",
 }
@@ -54,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the sensor frames of a capture as keyed messages."""
-    is_new = publish_export(spark, options.capture, open_topic(spark, options.topic, create=True))
+    is_new = publish_export(spark, options.capture, open_topic(spark, options.topic, create=True), options.machine)
     print("Published." if is_new else "These files were published before; nothing was added.")
 
 
@@ -67,7 +73,27 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume without end, and refresh the ranges every five minutes."""
     messages = open_topic(spark, options.topic).stream()
-    serve(_consumer(spark, options), messages, options.interval)
+    serve(_consumer(spark, options), messages, options.interval, options.period)
+
+
+def _feed_panels(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table of the changes to each machine's live panel."""
+    store = Store.existing(Folder(spark, options.store))
+    job = PanelFeed(Folder(spark, options.progress), store.ranges.read, options.span, scope=options.scope)
+    job.start(open_topic(spark, options.topic).stream(), options.interval).awaitTermination()
+    _deliver(job.changes.read(), options)
+
+
+def _load_test(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send a capture through a consumer of its own, and report the rate reached."""
+    report = stress_consumer(options.capture, options.machine, Folder(spark, options.results))
+    _deliver(report.orderBy("machine_id", "outcome"), options)
+
+
+def _correct_clocks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn each sender's clock error, and store a topic's readings under corrected times."""
+    corrected = correct_clocks(open_topic(spark, options.topic).read(), Folder(spark, options.results))
+    corrected.groupBy("correction").count().show()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,6 +137,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_store(Store.existing(Folder(spark, options.store)), Store(Folder(spark, options.new_store)).create())
 
 
+def _compact_days(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a store's closed days, while it is in use."""
+    store = Store.existing(Folder(spark, options.store))
+    print(f"Merged {compact_days(store, options.run_time or utc_now(), options.file_rows)} days.")
+
+
 def _cold_start(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish and consume a capture, learning the first ranges on the way."""
     store = Store(Folder(spark, options.store)).create()
@@ -160,12 +192,20 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(place, help=_PLACES[place])
         return subparser
 
-    command("publish", _publish, "capture", "topic")
+    publish = command("publish", _publish, "capture", "topic")
+    publish.add_argument("--machine", action="append", default=[], help="send every frame as this machine, now")
+    load_test = _with_output_options(command("load-test", _load_test, "capture", "results"))
+    load_test.add_argument("machine", nargs="+", help="the names to send every frame under")
 
     consume = _with_consumer_options(command("consume", _consume, "topic", "store", "progress"))
-    consume.add_argument("--interval", type=parse_seconds, help="keep running, with so many seconds per micro-batch")
+    panels = _with_output_options(command("feed-panels", _feed_panels, "topic", "store", "progress"))
+    panels.add_argument("--span", type=parse_seconds, default=PANEL_SPAN, help="seconds before now that a panel shows")
+    panels.add_argument("--scope", type=Scope, choices=list(Scope), default=Scope.MACHINE, help="whose ranges apply")
+    for subparser in (consume, panels):
+        subparser.add_argument("--interval", type=parse_seconds, help="keep running, with so many seconds per batch")
     live = _with_consumer_options(command("serve", _serve, "topic", "store", "progress"))
     live.add_argument("--interval", type=parse_seconds, default=10 * SECOND, help="seconds per micro-batch")
+    live.add_argument("--period", type=parse_seconds, default=REFRESH_PERIOD, help="seconds between refreshes")
 
     refresh = command("refresh", _refresh, "store")
     refresh.add_argument("--exact", action="store_true", help="use exact percentiles")
@@ -177,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     _with_output_options(command("load", _load, "data", "store"))
     command("merge-backlog", _merge_backlog, "topic", "store")
     command("compact", _compact, "store", "new_store")
+    closed_days = command("compact-days", _compact_days, "store")
+    closed_days.add_argument("--run-time", type=parse_moment, help="days that ended 24 hours before this are closed")
+    closed_days.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the rows that a file should hold")
+    command("correct-clocks", _correct_clocks, "topic", "results")
     cold_start = command("cold-start", _cold_start, "capture", "store", "progress")
     cold_start.add_argument("--first-fit", type=parse_moment, required=True, help="when to learn the first ranges")
 

@@ -43,6 +43,11 @@ def time_lit(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def within(time: ColumnOrName, first: datetime, last: datetime) -> Column:
+    """Whether `time` lies from `first` to `last`, both included."""
+    return as_column(time).between(time_lit(first), time_lit(last))
+
+
 def to_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970."""
     return F.call_function("div", as_column(time) - time_lit(_EPOCH), F.expr(_ONE_MICROSECOND))

@@ -1,20 +1,50 @@
-"""Publishing a packet capture's sensor frames to a topic."""
+"""Publishing a packet capture's sensor frames to a topic, each file once."""
 
-from pyspark.sql import SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.operators.decoding import capture_to_messages
-from fenceline.sources.capture import read_capture
+from fenceline.operators.decoding import SENSOR_TOPIC, capture_to_messages
+from fenceline.sources.capture import list_capture, read_capture_files
+from fenceline.sources.tables import AppendTable
 from fenceline.sources.topics import Topic
+from fenceline.sources.workspace import materialize
+
+
+def publish_export(spark: SparkSession, source: str, topic: Topic, machines: Sequence[str] = ()) -> bool:
+    """Publish the sensor frames in the new CSV files at `source`. Returns False if there was nothing to do.
+
+    A file is known by its path, size and time, and by the `machines` that it is sent as, if any. The topic's ledger
+    notes which files make up a load before it is sent, and a receipt afterwards. A load without a receipt is sent
+    again under its name, which a folder topic ignores if it has it; Kafka may then hold part of it twice.
+    """
+    files = list_capture(spark, source).withColumn("machines", F.lit(json.dumps(list(machines))))
+    announced, receipts = AppendTable(topic.ledger() / "files", files.schema), topic.ledger() / "receipts"
+    loads = [name.removeprefix("load=") for name in announced.folder.names("load=")]
 
+    def send(messages: DataFrame, load: str) -> None:
+        topic.append(messages, load)
+        (receipts / load).create()
 
-def publish_export(spark: SparkSession, source: str, topic: Topic) -> bool:
-    """Publish the sensor frames in the CSV files at `source`. Returns False if they were published before."""
-    messages = capture_to_messages(read_capture(spark, source))
-    return topic.append(messages, f"capture-{_fingerprint(spark, source)}")
+    interrupted = set(loads).difference(receipts.names("capture-"))
+    for load in interrupted:
+        send(_messages_in(spark, announced.read_load(load)), load)
+    new = materialize(files.join(announced.read(), files.columns, "left_anti"))
+    if new.isEmpty():
+        return bool(interrupted)
+    messages, load = _messages_in(spark, new), f"capture-{len(loads)}"
+    if not announced.append(new, load):
+        raise RuntimeError("Another publisher is at work on this topic. Nothing was sent.")
+    send(messages, load)
+    return True
 
 
-def _fingerprint(spark: SparkSession, source: str) -> str:
-    """A digest of the files' names, sizes and times. Their content is not read."""
-    files = spark.read.format("binaryFile").load(source)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+def _messages_in(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Parse the files once, and deal their sensor frames to many tasks, in order, to be encoded and written."""
+    listed = files.orderBy("path").collect()
+    frames = read_capture_files(spark, [file.path for file in listed], json.loads(listed[0].machines))
+    on_topic = frames.where(F.col("mqtt_topic") == SENSOR_TOPIC).withColumn("place", F.monotonically_increasing_id())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return capture_to_messages(materialize(on_topic).repartitionByRange(tasks, "place").sortWithinPartitions("place"))

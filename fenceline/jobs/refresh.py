@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fenceline.functions.times import floor_moment, time_lit
 from fenceline.operators.ranges import (
     DEFAULT_RULES,
+    RANGE_KEYS,
     REFRESH_PERIOD,
     RangeRules,
     assign_ids,
@@ -15,7 +16,7 @@ from fenceline.operators.ranges import (
     trailing,
 )
 from fenceline.schemas import RANGES, READINGS
-from fenceline.sources.database import RANGES_TABLE, READINGS_TABLE, Database
+from fenceline.sources.database import RANGES_TABLE, READINGS_TABLE, Database, RepeatedKey
 from fenceline.sources.store import Store
 from fenceline.sources.workspace import materialize
 
@@ -62,9 +63,13 @@ def upsert_ranges(store: Store, staged: DataFrame, base: int) -> int:
 
 
 def refresh_in_database(database: Database, run_time: datetime, rules: RangeRules = DEFAULT_RULES) -> None:
-    """The refresh for readings and ranges that live in a relational database. Run one at a time."""
-    database.create(RANGES_TABLE, RANGES)
+    """The refresh for readings and ranges that live in a relational database. Of overlapping runs, one succeeds."""
+    database.create(RANGES_TABLE, RANGES, unique=[["id"], RANGE_KEYS])
+    base = database.version(RANGES_TABLE)
     stored = materialize(database.read(RANGES_TABLE, RANGES))
     fresh = fit_ranges(database.read(READINGS_TABLE, READINGS, since=run_time - rules.lookback), rules)
     staged = materialize(fresh.withColumn("updated_at", time_lit(run_time)))
-    database.replace_by_id(RANGES_TABLE, assign_ids(stored, staged))
+    try:
+        database.replace_by_id(RANGES_TABLE, assign_ids(stored, staged), as_version=base + 1)
+    except RepeatedKey as clash:
+        raise OverlappingRefresh(f"The table {RANGES_TABLE} was changed by another run.") from clash

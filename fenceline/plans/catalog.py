@@ -1,6 +1,7 @@
 """Finding ready-made queries by name, and reading their parameters from text."""
 
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from types import UnionType
@@ -8,11 +9,13 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from fenceline.functions.times import DAY, HOUR, MINUTE, SECOND, utc_now
 from fenceline.plans import anomalies, dashboard, detection, ingest, learning, ranges, readings, streams
 
 Query = Callable[..., DataFrame]
 
 _MODULES = (ingest, ranges, detection, anomalies, dashboard, readings, learning, streams)
+_UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY, "w": 7 * DAY}
 
 
 def all_queries() -> dict[str, Query]:
@@ -26,7 +29,9 @@ def all_queries() -> dict[str, Query]:
 
 
 def parse_moment(text: str) -> datetime:
-    """An ISO 8601 time without a zone, like the stored ones."""
+    """An ISO 8601 time without a zone, like the stored ones, or one relative to the UTC clock: `now`, `now-5m`."""
+    if relative := re.fullmatch(r"now(?:([+-]\d+)([smhdw]))?", text):
+        return utc_now() + int(relative[1] or 0) * _UNITS[relative[2] or "s"]
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is not None:
         raise ValueError(f"Stored times have no zone, so {text!r} cannot be compared with them.")

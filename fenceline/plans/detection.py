@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fenceline.functions.times import DAY, time_lit
+from fenceline.functions.times import DAY
 from fenceline.operators.ranges import fit_ranges, trailing
 from fenceline.operators.rolling import score_as_of
 from fenceline.operators.scoring import Scope, find_anomalies, is_anomaly, score
@@ -21,9 +20,9 @@ _LOGGED = ("id", "method", "machine_id", "temperature", "humidity", "sent_time",
 
 def fit_and_detect(spark: SparkSession, data_dir: str, since: datetime = AS_OF - DAY) -> DataFrame:
     """The readings from `since` on that leave the ranges their machine showed in the day before."""
-    readings = read_readings(spark, data_dir)
-    learned = materialize(fit_ranges(trailing(readings, since), exact=True))
-    return find_anomalies(readings.where(F.col("sent_time") >= time_lit(since)), learned).select(*_LOGGED)
+    day_before = trailing(read_readings(spark, data_dir, (since - DAY, since)), since)
+    learned = materialize(fit_ranges(day_before, exact=True))
+    return find_anomalies(read_readings(spark, data_dir, (since, datetime.max)), learned).select(*_LOGGED)
 
 
 def score_global(spark: SparkSession, data_dir: str) -> DataFrame:

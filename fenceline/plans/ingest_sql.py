@@ -52,3 +52,16 @@ LOAD_SENSOR_STORE = """
 DATABASE_TRAILING_EXTRACT = f"""
     SELECT id, machine_id, {finite("temperature")} AS temperature, {finite("humidity")} AS humidity, sent_time
     FROM sensor_data WHERE sent_time >= TIMESTAMP '2025-03-05'"""
+
+CORRECT_SENDER_CLOCKS = f"""
+    WITH leads AS (SELECT *, epoch_us(sent_time) - epoch_us(logged_at) AS ahead FROM ({VALID_MESSAGES})),
+    medians AS (SELECT machine_id, list(ahead ORDER BY ahead)[(count(*) + 1) // 2] AS middle FROM leads GROUP BY ALL),
+    judged AS (
+        SELECT *, CASE WHEN abs(middle) > 300e6 THEN middle ELSE 0 END AS offset_micros,
+               sent_time - to_microseconds(offset_micros) AS shifted,
+               shifted BETWEEN logged_at - INTERVAL 24 HOUR AND logged_at + INTERVAL 5 MINUTE AS credible
+        FROM leads JOIN medians USING (machine_id))
+    SELECT message_id, machine_id, temperature, humidity, sent_time, offset_micros,
+           CASE WHEN credible THEN shifted ELSE logged_at END AS corrected_time,
+           CASE WHEN NOT credible THEN 'replaced' WHEN offset_micros = 0 THEN 'none' ELSE 'shifted' END AS correction
+    FROM judged"""

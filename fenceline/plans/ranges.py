@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.functions.times import HOUR, MINUTE, time_lit
+from fenceline.functions.times import DAY, HOUR, MINUTE, time_lit
 from fenceline.jobs.load import new_store
 from fenceline.jobs.refresh import due_run, refresh_ranges, stage_ranges
 from fenceline.operators.ranges import RANGE_KEYS, RangeRules, fit_ranges, latest_per_method, trailing
@@ -17,7 +17,7 @@ from fenceline.plans.defaults import AS_OF
 from fenceline.reports import ranges
 from fenceline.schemas import BOUNDS
 from fenceline.sources.dataset import read_ranges, read_readings
-from fenceline.sources.tables import AppendTable
+from fenceline.sources.tables import DatedTable
 from fenceline.sources.workspace import new_workspace
 
 # Two refreshes, an outage that swallows three, and two more.
@@ -27,14 +27,15 @@ _WAKE_UPS = tuple(AS_OF - minutes * MINUTE for minutes in (30, 25, 5, 0))
 def refresh_anomaly_ranges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The range table after a refresh with approximate percentiles, on everything sent since a day before `as_of`."""
     store = new_store(read_ranges(spark, data_dir))
-    return store.ranges.read(refresh_ranges(store, as_of, read_readings(spark, data_dir), open_end=True))
+    recent = read_readings(spark, data_dir, (as_of - DAY, datetime.max))
+    return store.ranges.read(refresh_ranges(store, as_of, recent, open_end=True))
 
 
 def upsert_exact_bounds(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The range table after a refresh with exact percentiles, telling for an audit what happened to each row."""
     store = new_store(read_ranges(spark, data_dir))
-    before = store.ranges.read()
-    after = store.ranges.read(refresh_ranges(store, as_of, read_readings(spark, data_dir), exact=True))
+    before, recent = store.ranges.read(), read_readings(spark, data_dir, (as_of - DAY, as_of))
+    after = store.ranges.read(refresh_ranges(store, as_of, recent, exact=True))
     return ranges.describe_changes(before, store.staged_ranges.read(), after)
 
 
@@ -49,10 +50,10 @@ def scheduled_range_refreshes(
     Runs between the wake-ups are not made up for. The first attempt of an `interrupted` run ends after staging.
     """
     store = new_store(read_ranges(spark, data_dir))
-    readings = read_readings(spark, data_dir)
     snapshots = []
     for now in wake_ups:
         run_time = due_run(now)
+        readings = read_readings(spark, data_dir, (run_time - DAY, run_time))
         if now in interrupted:
             stage_ranges(store, fit_ranges(trailing(readings, run_time), exact=True), run_time)
         table = store.ranges.read(refresh_ranges(store, run_time, readings, exact=True))
@@ -96,7 +97,7 @@ def summary_merged_bounds(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback_hours: Sequence[int] = (6, 24, 72)
 ) -> DataFrame:
     """Store hourly sketches, then answer several lookbacks from those alone."""
-    summaries = AppendTable(new_workspace(spark, "summaries"), SUMMARIES, "hour_start")
+    summaries = DatedTable(new_workspace(spark, "summaries"), SUMMARIES, "hour_start")
     summaries.append(summarise_hours(read_readings(spark, data_dir)), "history")
     return merge_summaries(summaries.read_between(as_of - max(lookback_hours) * HOUR, as_of), as_of, lookback_hours)
 

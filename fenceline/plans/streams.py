@@ -1,21 +1,19 @@
 """Streaming jobs played over stored tables. Each returns what its output tables hold at the end."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import HOUR, time_lit
 from fenceline.jobs.cold_start import start_from_capture
 from fenceline.jobs.load import load_readings, new_store
-from fenceline.jobs.refresh import stage_ranges, upsert_ranges
-from fenceline.operators.ranges import QUANTILE, fit_ranges
-from fenceline.operators.reshape import spread
+from fenceline.jobs.refresh import due_run, refresh_ranges, stage_ranges, upsert_ranges
+from fenceline.operators.ranges import QUANTILE, REFRESH_PERIOD, fit_ranges
 from fenceline.operators.scoring import Scope
 from fenceline.plans.defaults import NEXT_NOON
 from fenceline.reports.messages import consumer_account
+from fenceline.reports.panels import PANEL_SPAN
 from fenceline.sources.dataset import (
     read_anomalies,
     read_frames,
@@ -25,15 +23,15 @@ from fenceline.sources.dataset import (
     read_samples,
 )
 from fenceline.sources.store import Store, outbox_table
-from fenceline.sources.tables import AppendTable
-from fenceline.sources.topics import FolderTopic
+from fenceline.sources.topics import TOPIC_ORDER, FolderTopic
 from fenceline.sources.workspace import new_workspace
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
 from fenceline.streaming.incidents import IncidentTracker
 from fenceline.streaming.lag import LagWatch
 from fenceline.streaming.matches import DetectionMatcher, both_sides
+from fenceline.streaming.panels import PanelFeed
 from fenceline.streaming.rates import CounterRates
-from fenceline.streaming.replay import instalments, replay
+from fenceline.streaming.replay import feed, instalments, replay
 from fenceline.streaming.resends import ResendFilter
 from fenceline.streaming.rolling import RollingRanges
 from fenceline.streaming.service import running, serve
@@ -65,36 +63,37 @@ def capture_to_alerts(spark: SparkSession, data_dir: str, first_fit: datetime =
     return store.outbox.read().select("machine_id", "method", "sent_time")
 
 
-def live_detection_service(spark: SparkSession, data_dir: str, seed: int = 42, refreshes: int = 2) -> DataFrame:
+def live_detection_service(
+    spark: SparkSession, data_dir: str, seed: int = 42, period: timedelta = REFRESH_PERIOD
+) -> DataFrame:
     """The anomaly log of the live system, which adds noise and cools down by the wall clock.
 
-    The store starts with the history. The consumer keeps running while the messages arrive in instalments. After each,
-    the refresh that is due by the topic's clock learns from history and new readings alike.
+    The store starts with the history. While the consumer works through the messages, a refresh runs every `period` of
+    the wall clock, as of the newest message stored, and learns from history and new readings alike.
     """
     store = new_store(read_ranges(spark, data_dir))
     load_readings(store, read_readings(spark, data_dir))
-    workspace = new_workspace(spark, "service")
-    topic = FolderTopic(workspace / "topic").create()
-
-    def after_each_instalment(query: StreamingQuery) -> Iterator[datetime]:
-        for number, part in enumerate(_message_parts(spark, data_dir, refreshes)):
-            topic.append(part, f"part-{number}")
-            query.processAllAvailable()
-            now = part.agg(F.max("logged_at")).first()[0]
-            if now is not None:
-                yield now
-
+    workspace, messages = new_workspace(spark, "service"), read_messages(spark, data_dir)
+    if opening := messages.agg(F.min("logged_at")).first()[0]:
+        refresh_ranges(store, due_run(opening), open_end=True)
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(noise_seed=seed, wall_clock=True))
-    serve(consumer, topic.stream(), wake_ups=after_each_instalment, retries=0)
+    serve(consumer, feed(messages, TOPIC_ORDER, workspace / "topic"), None, period, consumer.position, retries=0)
     return _log_with_alerts(store).select(*_LOGGED, "bounds_version", "alerted")
 
 
+def live_dashboard_feed(spark: SparkSession, data_dir: str, span: timedelta = PANEL_SPAN) -> DataFrame:
+    """Each change of each machine's panel, which shows the last `span` and is refreshed every ten seconds."""
+    job = PanelFeed(new_workspace(spark, "panels"), lambda: read_ranges(spark, data_dir), span)
+    replay(read_messages(spark, data_dir), TOPIC_ORDER, job)
+    return job.changes.read()
+
+
 def stream_live_bounds(spark: SparkSession, data_dir: str, refresh_at: datetime = NEXT_NOON) -> DataFrame:
     """The anomalies of a consumer whose quantile ranges are refitted at `refresh_at` while it keeps running."""
     store = new_store(read_ranges(spark, data_dir))
     workspace = new_workspace(spark, "live_bounds")
     topic = FolderTopic(workspace / "topic").create()
-    messages, early = spread(read_messages(spark, data_dir), 1 / 2), F.col("logged_at") < time_lit(refresh_at)
+    messages, early = read_messages(spark, data_dir), F.col("logged_at") < time_lit(refresh_at)
     consumer = Consumer(store, workspace / "consumer", ConsumerSettings(methods=(QUANTILE,)))
     with running(consumer, topic.stream()) as query:
         topic.append(messages.where(early), "before-refresh")
@@ -110,14 +109,14 @@ def stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly stream throttled to one alert an hour per machine and method, across a restart."""
     workspace = new_workspace(spark, "throttle")
     job = AlertThrottle(outbox_table(workspace / "alert_outbox"), workspace)
-    replay(instalments(read_anomalies(spark, data_dir), "created_at"), job)
+    replay(read_anomalies(spark, data_dir), ["created_at", "id"], job)
     return job.outbox.read().select("id", "machine_id", "method", "created_at")
 
 
 def stream_rolling_bounds(spark: SparkSession, data_dir: str, step: timedelta = HOUR) -> DataFrame:
     """Trailing-day ranges kept current from the stream of readings, and revised for late ones."""
     job = RollingRanges(new_workspace(spark, "rolling"), step)
-    replay(instalments(read_readings(spark, data_dir), "id"), job)
+    replay(read_readings(spark, data_dir), ["id"], job)
     return job.ranges.read()
 
 
@@ -125,35 +124,35 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that reach a clean topic once resends are dropped."""
     workspace = new_workspace(spark, "resends")
     job = ResendFilter(FolderTopic(workspace / "clean"), workspace)
-    replay(_message_parts(spark, data_dir), job)
+    replay(read_messages(spark, data_dir), TOPIC_ORDER, job)
     return job.clean.read().select("message_id", "partition_no", "logged_at")
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live five-minute summaries per machine. Readings with a clock over an hour off go to a side table."""
     job = WindowSummaries(new_workspace(spark, "windows"))
-    replay(_message_parts(spark, data_dir), job, UntimelyReadings(job.folder / "side"))
+    replay(read_messages(spark, data_dir), TOPIC_ORDER, job, UntimelyReadings(job.folder / "side"))
     return job.summaries.read()
 
 
 def stream_silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices about machines that went silent for over half an hour."""
     job = SilenceWatch(new_workspace(spark, "silence"))
-    replay(instalments(read_messages(spark, data_dir), "logged_at"), job)
+    replay(read_messages(spark, data_dir), TOPIC_ORDER, job)
     return job.notices.read()
 
 
 def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly stream grouped into incidents, each closed by a quiet quarter of an hour."""
     job = IncidentTracker(new_workspace(spark, "incidents"))
-    replay(instalments(read_anomalies(spark, data_dir), "created_at"), job)
+    replay(read_anomalies(spark, data_dir), ["created_at", "id"], job)
     return job.incidents.read()
 
 
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status board with each machine's newest reading and whether it is in range."""
     job = StatusBoard(new_workspace(spark, "status"), lambda: read_ranges(spark, data_dir))
-    replay(_message_parts(spark, data_dir), job)
+    replay(read_messages(spark, data_dir), TOPIC_ORDER, job)
     return job.board.read()
 
 
@@ -161,36 +160,30 @@ def stream_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log entry's reading and the time its detection took, from two streams that are not in step."""
     job = DetectionMatcher(new_workspace(spark, "matches"))
     sources = {"anomalies": read_anomalies(spark, data_dir), "readings": read_readings(spark, data_dir)}
-    feeds = [AppendTable(job.folder / name, rows.schema) for name, rows in sources.items()]
     for number, parts in enumerate(zip(*(instalments(rows, "id") for rows in sources.values()), strict=True)):
-        for feed, part in zip(feeds, parts):
-            feed.append(part, f"part-{number}")
-        job.catch_up(both_sides(*(feed.stream() for feed in feeds)))
+        sides = (feed(part, ["id"], job.folder / name, f"part-{number}") for name, part in zip(sources, parts))
+        job.catch_up(both_sides(*sides))
     return job.matches.read()
 
 
 def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute rates of every counter, kept current from the stream of samples."""
     job = CounterRates(new_workspace(spark, "rates"))
-    replay(instalments(read_samples(spark, data_dir), "sample_time"), job)
+    replay(read_samples(spark, data_dir), ["sample_time"], job)
     return job.rates.read()
 
 
 def stream_lag_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting consumer backlogs, during which anomalies are detected late."""
     job = LagWatch(new_workspace(spark, "lag"))
-    replay(instalments(read_samples(spark, data_dir), "sample_time"), job)
+    replay(read_samples(spark, data_dir), ["sample_time"], job)
     return job.backlogs.read()
 
 
-def _message_parts(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:
-    return [spread(part, 1 / count) for part in instalments(read_messages(spark, data_dir), "logged_at", count)]
-
-
 def _consume(spark: SparkSession, data_dir: str, scope: Scope) -> Store:
     store = new_store(read_ranges(spark, data_dir))
     consumer = Consumer(store, new_workspace(spark, "consumer"), ConsumerSettings(scope=scope))
-    replay(_message_parts(spark, data_dir), consumer)
+    consumer.catch_up(feed(read_messages(spark, data_dir), TOPIC_ORDER, consumer.folder / "topic"))
     return store
 
 

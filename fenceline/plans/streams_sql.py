@@ -121,3 +121,25 @@ STREAM_LAG_WATCH = f"""
            max(value) AS peak_lag
     FROM numbered WHERE value > 1000 GROUP BY series, run
     HAVING max(sample_time) >= min(sample_time) + INTERVAL 120 SECOND"""
+
+_REFRESH = "INTERVAL 10 SECOND"
+
+LIVE_DASHBOARD_FEED = f"""
+    WITH decoded AS MATERIALIZED ({VALID_MESSAGES}),
+    markers AS (
+        SELECT id, count(*) FILTER (temp_anomaly) AS temps, count(*) FILTER (hum_anomaly) AS hums
+        FROM ({scored_globally("FROM decoded")}) GROUP BY id),
+    nearby AS (
+        SELECT *, time_bucket({_REFRESH}, sent_time) + step * {_REFRESH} AS refresh_time,
+               logged_at <= refresh_time
+                   AND sent_time BETWEEN refresh_time - INTERVAL 5 MINUTE AND refresh_time AS shown
+        FROM (SELECT *, unnest(range(33)) AS step FROM decoded LEFT JOIN markers USING (id))),
+    panels AS (
+        SELECT machine_id, refresh_time, list(id ORDER BY id) FILTER (shown) AS ids, count(*) FILTER (shown) AS points,
+               coalesce(sum(temps) FILTER (shown), 0)::BIGINT AS temp_markers,
+               coalesce(sum(hums) FILTER (shown), 0)::BIGINT AS hum_markers,
+               last(temperature ORDER BY sent_time, id) FILTER (shown) AS temperature,
+               last(humidity ORDER BY sent_time, id) FILTER (shown) AS humidity
+        FROM nearby WHERE refresh_time - {_REFRESH} < (SELECT max(logged_at) FROM sensor_messages) GROUP BY ALL)
+    SELECT * EXCLUDE (ids) FROM panels
+    QUALIFY ids IS DISTINCT FROM lag(ids) OVER (PARTITION BY machine_id ORDER BY refresh_time)"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.measures import MEASURES
-from fenceline.functions.times import HOUR, MINUTE, slot_of, time_lit
+from fenceline.functions.times import HOUR, MINUTE, slot_of, within
 from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.reshape import finite_values, per_measure, timed
 
@@ -64,8 +64,7 @@ def downsample(readings: DataFrame, bucket: timedelta = HOUR) -> DataFrame:
 def _in_view(rows: DataFrame, start: datetime, end: datetime, machines: Sequence[str] | None) -> DataFrame:
     machine = F.col("machine_id")
     chosen = machine.isNotNull() if machines is None else machine.isin(list(machines))
-    in_range = F.col("sent_time").between(time_lit(start), time_lit(end))
-    return rows.where(chosen & in_range).withColumnRenamed("sent_time", "time")
+    return rows.where(chosen & within("sent_time", start, end)).withColumnRenamed("sent_time", "time")
 
 
 def _markers(anomalies: DataFrame) -> DataFrame:

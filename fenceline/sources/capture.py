@@ -1,9 +1,17 @@
 """The CSV export of a packet capture."""
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.functions.times import utc_now
 from fenceline.schemas import TEXT, schema
+from fenceline.sources.files import Folder
 
 # The headers that publishing needs, and the column that each becomes.
 HEADERS = {"frame_time": "frame_time", "src_host": "src_host", "mqtt.topic": "mqtt_topic", "mqtt.msg": "mqtt_msg"}
@@ -18,17 +26,46 @@ CSV_DIALECT = {
 }
 
 
-def read_capture(spark: SparkSession, path: str) -> DataFrame:
-    """The frames in the headed CSV files at `path`, with every field as text.
+def list_capture(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files at `path`. Their content is not read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def read_capture(spark: SparkSession, path: str, machines: Sequence[str] = ()) -> DataFrame:
+    """The frames in the headed CSV files at `path`; see `read_capture_files`."""
+    return read_capture_files(spark, sorted(file.path for file in list_capture(spark, path).collect()), machines)
+
 
-    Exports differ in their further columns, so the all-text schema takes its names from the header, and every file
-    is checked against it. A missing input or column is an error. Fields may span lines, so a file is read by one
-    task: export a large capture as many files.
+def read_capture_files(spark: SparkSession, files: Sequence[str], machines: Sequence[str] = ()) -> DataFrame:
+    """The frames in headed CSV files, with every field as text.
+
+    Exports differ in their further columns, so the all-text schema follows each file's header.
+    A missing input or column is an error. With `machines`, only topic and message are needed: every frame then counts
+    as sent by each of them, now. Fields may span lines, so a file is parsed by one task.
     """
-    headers = spark.read.options(**CSV_DIALECT).csv(path).columns
-    missing = [header for header in HEADERS if header not in headers]
+    if not files:
+        raise FileNotFoundError("The capture has no files.")
+    by_header = defaultdict(list)
+    for file in files:
+        by_header[Folder(spark, file).read_text(until="\n")].append(file)
+    needed = {header: name for header, name in HEADERS.items() if not machines or header.startswith("mqtt.")}
+    frames = reduce(DataFrame.union, (_parse(spark, alike, header, needed) for header, alike in by_header.items()))
+    if not machines:
+        return frames
+    frames = frames.withColumn("src_host", F.explode(F.lit(list(dict.fromkeys(machines)))))
+    return frames.withColumn("frame_time", F.lit(utc_now().isoformat()))
+
+
+def _parse(spark: SparkSession, files: Sequence[str], first_line: str, needed: Mapping[str, str]) -> DataFrame:
+    # Unless it is told how rows end, the parser also rewrites the line breaks inside quotes.
+    row_end = "\r\n" if first_line.endswith("\r") else "\r" if "\r" in first_line else "\n"
+    headers = next(csv.reader([first_line.removeprefix("\ufeff").partition("\r")[0]]))
+    missing = [header for header in needed if header not in headers]
     if missing:
-        raise ValueError(f"The capture at {path} lacks the columns {missing}.")
-    all_text = schema(**dict.fromkeys(headers, TEXT))
-    frames = spark.read.schema(all_text).options(**CSV_DIALECT, enforceSchema=False).csv(path)
-    return frames.select(*(F.col(f"`{header}`").alias(name) for header, name in HEADERS.items()))
+        raise ValueError(f"The capture at {files[0]} lacks the columns {missing}.")
+    all_text = schema(**{f"field_{number}": TEXT for number in range(len(headers))})
+    # Spark takes paths for glob patterns.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    frames = spark.read.schema(all_text).options(**CSV_DIALECT, lineSep=row_end).csv(paths)
+    return frames.select(*(frames[headers.index(header)].alias(name) for header, name in needed.items()))

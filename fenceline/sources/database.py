@@ -1,21 +1,22 @@
 """Readings, ranges and anomalies in a relational database, over JDBC."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fenceline.functions.columns import ColumnOrName
 from fenceline.functions.measures import finite
-from fenceline.schemas import TEXT
+from fenceline.schemas import LONG, TEXT, schema
 from fenceline.sources.tables import conform, no_rows
 from fenceline.sources.workspace import runs_in_one_process
 
@@ -28,7 +29,15 @@ ANOMALIES_TABLE = "anomaly_log"
 # Spark would pick a large-object type for text, which some databases can neither compare nor index.
 _TEXT_TYPE = "VARCHAR(32000)"
 _ROWS_PER_CALL = 10_000
+
+# SQL states: a clean shutdown of Derby, a repeated unique key, and a name that is taken in Derby or PostgreSQL.
 _DERBY_CLOSED = "08006"
+_REPEATED_KEY = "23505"
+_ALREADY_EXISTS = ("X0Y32", "42P07")
+
+
+class RepeatedKey(ValueError):
+    """The database refused a change that would repeat a unique key. Nothing of it was stored."""
 
 
 @dataclass(frozen=True)
@@ -40,10 +49,22 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def create(self, table: str, layout: StructType) -> None:
-        """Create the table with the columns of `layout`, unless it exists."""
+    def create(self, table: str, layout: StructType, unique: Sequence[Sequence[str]] = ()) -> None:
+        """Create the table with the columns of `layout` and with `unique` keys, as far as they are absent."""
         text_columns = ", ".join(f"{column.name} {_TEXT_TYPE}" for column in layout if column.dataType == TEXT)
-        self._write(table, no_rows(self.spark, layout), createTableColumnTypes=text_columns)
+        types = {"createTableColumnTypes": text_columns} if text_columns else {}
+        self._write(table, no_rows(self.spark, layout), **types)
+        for key in unique:
+            try:
+                self._run_transaction(*self._unique_index(table, [layout[name] for name in key]))
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() not in _ALREADY_EXISTS:
+                    raise
+
+    def version(self, table: str) -> int:
+        """The number of the last change that `replace_by_id` made `as_version`, or 0."""
+        self.create(f"{table}_versions", schema(id=LONG), unique=[["id"]])
+        return self._first_value(f"SELECT MAX({self._quote('id')}) AS newest FROM {table}_versions") or 0
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows. NaN and infinities, which not every database holds, turn null.
@@ -56,22 +77,21 @@ class Database:
         self._write(table, storable, numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
 
     def read(self, table: str, layout: StructType, since: datetime | None = None) -> DataFrame:
-        """One row per id, fetched in one stretch of ids per connection. The database applies `since` to `sent_time`."""
-        column = self._quote("id")
-        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) ids"
-        lowest, highest = self._reader(span).load().first()
+        """One row per id, fetched in equal stretches of ids. The database applies `since` to `sent_time`."""
         if since is not None:
             table = f"(SELECT * FROM {table} WHERE {self._quote('sent_time')} >= '{since.isoformat(sep=' ')}') recent"
-        stretches = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0}
-        rows = self._reader(table).options(**stretches, numPartitions=self.connections).load()
+        properties = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_CALL), **self.options}
+        rows = self.spark.read.jdbc(self.url, table, predicates=self._stretches(table), properties=properties)
         times = {name: self._from_wire_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
         return conform(rows.withColumns(times), layout).dropDuplicates(["id"])
 
-    def replace_by_id(self, table: str, rows: DataFrame) -> None:
+    def replace_by_id(self, table: str, rows: DataFrame, as_version: int | None = None) -> None:
         """Put `rows` in place of the stored rows with their ids. Readers see all of the change or none.
 
-        The executors fill a staging table, from which the database takes the rows over in one transaction.
+        The executors fill a staging table, from which the database takes the rows over in one transaction. Of two
+        changes that claim the same `version`, the second is refused.
         """
+        claim = [] if as_version is None else [f"INSERT INTO {table}_versions VALUES ({as_version})"]
         key, columns = self._quote("id"), [self._quote(name) for name in rows.columns]
         values = [
             f"CAST({column} AS {_TEXT_TYPE})" if kind == "string" else column
@@ -80,6 +100,7 @@ class Database:
         with self.scratch_table(rows.schema, default_types=True) as staging:
             self.append(staging, rows)
             self._run_transaction(
+                *claim,
                 f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
                 f"INSERT INTO {table} ({', '.join(columns)}) SELECT DISTINCT {', '.join(values)} FROM {staging}",
             )
@@ -100,22 +121,28 @@ class Database:
         finally:
             self._run_transaction(f"DROP TABLE {table}")
 
+    def _unique_index(self, table: str, key: Sequence[StructField]) -> list[str]:
+        # Derby ignores trailing spaces when it compares, so there a text's length has to be part of the key.
+        padded = [column.name for column in key if column.dataType == TEXT and self.url.startswith("jdbc:derby:")]
+        lengths = [f"{name}_length GENERATED ALWAYS AS (LENGTH({self._quote(name)}))" for name in padded]
+        columns = [*(self._quote(column.name) for column in key), *(f"{name}_length" for name in padded)]
+        index = f"{table}_by_{'_'.join(column.name for column in key)} ON {table} ({', '.join(columns)})"
+        return [*(f"ALTER TABLE {table} ADD COLUMN {length}" for length in lengths), f"CREATE UNIQUE INDEX {index}"]
+
     def _write(self, table: str, rows: DataFrame, **options: str | int) -> None:
         rows.write.format("jdbc").options(**options).options(**self._access(table)).mode("append").save()
 
     def _run_transaction(self, *statements: str) -> None:
-        java = self.spark.sparkContext._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
                     connection.createStatement().executeUpdate(statement)
                 connection.commit()
-            except Py4JJavaError:
+            except Py4JJavaError as error:
                 connection.rollback()
+                if error.java_exception.getSQLState() == _REPEATED_KEY:
+                    raise RepeatedKey(error.java_exception.getMessage()) from error
                 raise
 
     def _quote(self, column: str) -> str:
@@ -137,9 +164,30 @@ class Database:
     def _dialect(self) -> JavaObject:
         return self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _reader(self, table: str) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc")
-        return reader.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL).options(**self._access(table))
+    def _stretches(self, table: str) -> list[str]:
+        """A condition per connection. Ids may bunch anywhere, so each cut is found by counting on from the last."""
+        key, stretches, start = self._quote("id"), [], "1 = 1"
+        share = math.ceil(self._first_value(f"SELECT COUNT(*) AS total FROM {table}") / self.connections)
+        for _ in range(self.connections - 1):
+            ahead = f"ORDER BY {key} OFFSET {share} ROWS FETCH FIRST 1 ROW ONLY"
+            cut = self._first_value(f"SELECT {key} FROM {table} WHERE {start} {ahead}")
+            if cut is None:
+                break
+            stretches.append(f"{start} AND {key} < {cut}")
+            start = f"{key} >= {cut}"
+        return [*stretches, f"{start} OR {key} IS NULL"]
+
+    def _first_value(self, query: str) -> int | None:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
+
+    def _connect(self) -> AbstractContextManager[JavaObject]:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
     def _access(self, table: str) -> dict[str, str]:
         return {**self.options, "url": self.url, "dbtable": table}

@@ -1,16 +1,23 @@
 """Input tables in a data folder: `<name>.parquet` as in an export, or `<name>` as in a store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fenceline import schemas
+from fenceline.functions.times import within
 from fenceline.sources.files import Folder
 from fenceline.sources.store import Store
+from fenceline.sources.tables import DatedTable
+
+# The first and last time of interest, both included.
+Period = tuple[datetime, datetime]
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored temperature and humidity readings."""
-    return _read(spark, data_dir, "sensor_data", schemas.READINGS)
+def read_readings(spark: SparkSession, data_dir: str, sent: Period | None = None) -> DataFrame:
+    """Stored temperature and humidity readings: all, or those `sent` in a period."""
+    return _read_dated(Store(Folder(spark, data_dir)).readings, data_dir, schemas.READINGS, sent)
 
 
 def read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +26,9 @@ def read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read() if stored.folder.exists() else _read(spark, data_dir, "anomaly_range", schemas.RANGES)
 
 
-def read_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly log: a row per flagged reading and method."""
-    return _read(spark, data_dir, "anomaly_log", schemas.ANOMALIES)
+def read_anomalies(spark: SparkSession, data_dir: str, sent: Period | None = None) -> DataFrame:
+    """The anomaly log, a row per flagged reading and method: for all readings, or for those `sent` in a period."""
+    return _read_dated(Store(Folder(spark, data_dir)).anomalies, data_dir, schemas.ANOMALIES, sent)
 
 
 def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +51,13 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "metric_samples", schemas.SAMPLES)
 
 
+def _read_dated(stored: DatedTable, data_dir: str, layout: StructType, sent: Period | None) -> DataFrame:
+    if stored.folder.exists():
+        return (stored.read_between(*sent) if sent else stored.read()).select(*layout.names)
+    exported = _read(stored.folder.spark, data_dir, stored.folder.name, layout)
+    return exported.where(within(stored.dated_by, *sent)) if sent else exported
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, layout: StructType) -> DataFrame:
     stored = Folder(spark, data_dir) / name
     path = stored.path if stored.exists() else f"{stored.path}.parquet"

@@ -1,7 +1,8 @@
 """Folders on whatever file system the session is configured for."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -18,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         file_system, path = self._resolve()
@@ -30,14 +36,24 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The names of the entries that start with `prefix`."""
-        file_system, pattern = (self / f"{prefix}*")._resolve()
-        return [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+        return [entry.name for entry in self.matching(f"{prefix}*")]
+
+    def matching(self, pattern: str) -> list["Folder"]:
+        """The entries below this folder whose relative paths match a glob `pattern`."""
+        file_system, path = (self / pattern)._resolve()
+        return [Folder(self.spark, status.getPath().toString()) for status in file_system.globStatus(path) or []]
 
-    def write_once(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+    def write_once(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        finish: Callable[["Folder"], None] | None = None,
+    ) -> bool:
         """Write `rows` as the Parquet subfolder `name`, unless it exists. Returns whether this call made it.
 
-        The rows go to a hidden draft that is renamed when complete. Readers see all of them or none, and of two
-        writers that race for one name exactly one succeeds.
+        The rows go to a hidden draft, to which `finish` may add, and which is renamed when complete. Readers see all
+        of them or none, and of two writers that race for one name exactly one succeeds.
         """
         target = self / name
         if target.exists():
@@ -45,10 +61,38 @@ class Folder:
         draft = self / f".draft-{uuid.uuid4().hex}"
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
+            if finish is not None:
+                finish(draft)
             return draft._rename(target)
         finally:
             draft.discard()
 
+    def move_to(self, parent: "Folder", name: str) -> None:
+        """Move this folder to `parent / name`, unless a rival has just done the same."""
+        parent.create()
+        (file_system, source), (_, target) = self._resolve(), (parent / name)._resolve()
+        if not file_system.rename(source, target) and not file_system.exists(target):
+            raise OSError(f"Could not move {self.path} into {parent.path}.")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file under this path."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, until: str = "\0") -> str:
+        """The text of the file under this path up to the first `until`, decompressed if its name says so."""
+        (file_system, path), hadoop = self._resolve(), self.spark.sparkContext._jvm.org.apache.hadoop
+        codec, text = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path), hadoop.io.Text()
+        with closing(file_system.open(path)) as stream:
+            hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, until.encode()).readLine(text)
+        return text.toString()
+
+    def set_modified(self, milliseconds: int) -> None:
+        """Set the time of the last change, counted from 1970."""
+        file_system, path = self._resolve()
+        file_system.setTimes(path, milliseconds, -1)
+
     def discard(self) -> None:
         """Remove a folder that the caller made itself in this run."""
         file_system, path = self._resolve()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fenceline import schemas
 from fenceline.schemas import INT, LONG, TIME, schema
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable, VersionedTable
+from fenceline.sources.tables import AppendTable, DatedTable, VersionedTable
 
 # The name of the load that holds what a store starts out with.
 HISTORY_LOAD = "history"
@@ -31,10 +31,10 @@ class Store:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.readings = AppendTable(folder / "sensor_data", _STORED_READINGS, "sent_time")
+        self.readings = DatedTable(folder / "sensor_data", _STORED_READINGS, "sent_time")
         self.ranges = VersionedTable(folder / "anomaly_range", schemas.RANGES)
         self.staged_ranges = VersionedTable(folder / "staged_range", schemas.FRESH_RANGES)
-        self.anomalies = AppendTable(folder / "anomaly_log", _STORED_ANOMALIES, "sent_time")
+        self.anomalies = DatedTable(folder / "anomaly_log", _STORED_ANOMALIES, "sent_time")
         self.quarantine = AppendTable(folder / "quarantine", schemas.QUARANTINE)
         self.outbox = outbox_table(folder / "alert_outbox")
         self.logs = (self.readings, self.anomalies, self.quarantine, self.outbox)
@@ -53,11 +53,14 @@ class Store:
         return self
 
     def register_views(self) -> dict[str, DataFrame]:
-        """Open the tables, as they stand now, to `spark.sql` by name. Returns them under those names."""
+        """Open the tables, as they stand now, to `spark.sql` by name. Returns them under those names.
+
+        Readings and anomalies also show the `day` they were sent on. A filter on it skips the files of other days.
+        """
         views = {
-            "sensor_data": self.readings.read().select(*schemas.READINGS.names),
+            "sensor_data": self.readings.read("day").select(*schemas.READINGS.names, "day"),
             "anomaly_range": self.ranges.read(),
-            "anomaly_log": self.anomalies.read().select(*schemas.ANOMALIES.names),
+            "anomaly_log": self.anomalies.read("day").select(*schemas.ANOMALIES.names, "day"),
             "quarantine": self.quarantine.read(),
             "alert_outbox": self.outbox.read(),
         }

@@ -1,20 +1,30 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat. Stored files are never changed or removed."""
+"""Parquet tables whose writes are safe to repeat. Stored files are never changed or removed."""
 
 import math
+import re
+import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from fenceline.functions.times import DAY, MINUTE, slot_of, time_lit
-from fenceline.schemas import LONG, TEXT, schema
+from fenceline.functions.times import DAY, MINUTE, floor_div, slot_of, time_lit, within
+from fenceline.schemas import LONG, schema
+from fenceline.settings import batch_bytes
 from fenceline.sources.files import Folder
 
 _SLOT = 5 * MINUTE
-_MAX_LISTED_SLOTS = 10_000
+_SLOTS_PER_DAY = DAY // _SLOT
+_FIRST_DAY = date(1970, 1, 1)
+
+# A filter names this many stretches of slots. Of more, the closest are joined.
+_FILTER_STRETCHES = 32
+_REVISIONS_PER_GENERATION = 64
 
 
 def conform(rows: DataFrame, layout: StructType) -> DataFrame:
@@ -36,28 +46,18 @@ def _scan(folder: Folder, layout: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by named loads. A name is only ever loaded once, so a retry doubles nothing.
-
-    With `dated_by`, rows are partitioned by the `day` of that column, so a day can be read alone. They also keep the
-    number of their five-minute `slot`, which lets Parquet's statistics skip files within a day.
-    """
+    """A table that grows by named loads. A name is only ever loaded once, so a retry doubles nothing."""
 
     folder: Folder
     layout: StructType
-    dated_by: str | None = None
 
-    def append(self, rows: DataFrame, load: str, rebalance: bool = False) -> bool:
+    def append(self, rows: DataFrame, load: str, in_order: bool = False) -> bool:
         """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already.
 
-        `rebalance` spends a shuffle on writing files of even size.
+        With `in_order`, a stream delivers the partitions of `rows` in their order, wherever it cuts its batches.
         """
-        rows, partition_by = conform(rows, self.layout), []
-        if self.dated_by is not None:
-            rows = rows.withColumns({"slot": slot_of(self.dated_by, _SLOT), "day": F.col(self.dated_by).cast("date")})
-            partition_by = ["day"]
-        if rebalance:
-            rows = rows.hint("rebalance", *map(F.col, partition_by))
-        return self.folder.write_once(f"load={load}", rows, partition_by)
+        rows = conform(rows, self.layout)
+        return self.folder.write_once(f"load={load}", rows, finish=_date_in_order if in_order else None)
 
     def has(self, load: str) -> bool:
         """Whether that load is stored."""
@@ -65,45 +65,135 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_where(F.lit(True))
+        return _scan(self.folder, self.layout).select(*self.layout.names)
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load."""
+        return _scan(self.folder / f"load={load}", self.layout)
+
+    def stream(self) -> DataFrame:
+        """All rows from the earliest load on, in micro-batches of at most `spark.fenceline.batchBytes`."""
+        spark = self.folder.spark
+        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark))
+        return reader.schema(self.layout).parquet(self.folder.path)
+
+
+def _date_in_order(draft: Folder) -> None:
+    """Give files rising times of change by partition and sequence number. File streams go by those times."""
+    moment = 0
+    for file in sorted(draft.matching("part-*"), key=_partition_and_sequence):
+        moment = max(moment + 1, time.time_ns() // 1_000_000)
+        file.set_modified(moment)
+
+
+def _partition_and_sequence(file: Folder) -> tuple[int, ...]:
+    return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", file.name).groups()))
+
+
+@dataclass(frozen=True)
+class DatedTable(AppendTable):
+    """An append table with a folder per day of the column `dated_by`, so that a day is listed and read alone.
+
+    Rows also keep the number of their five-minute `slot`, which lets Parquet's statistics skip files within a day.
+    A load is written whole under `_loads`, and its days are then moved into place; a retry completes the move.
+    """
+
+    dated_by: str
+
+    def append(self, rows: DataFrame, load: str, sorted_by: Sequence[str] = ()) -> bool:
+        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already.
+
+        `sorted_by` spends a shuffle on files of even size that a filter on those columns can skip.
+        """
+        stored = {"slot": slot_of(self.dated_by, _SLOT), "day": F.col(self.dated_by).cast("date")}
+        rows = conform(rows, self.layout).withColumns(stored)
+        loads = self.folder / "_loads"
+        is_new = loads.write_once(load, rows.orderBy("day", *sorted_by) if sorted_by else rows, ["day"])
+        for day in (loads / load).matching("day=*"):
+            day.move_to(self.folder / day.name, f"load-{load}")
+        return is_new
+
+    def has(self, load: str) -> bool:
+        """Whether that load is stored, with all its days in place."""
+        written = self.folder / "_loads" / load
+        return written.exists() and not written.names("day=")
+
+    def days(self) -> list[date]:
+        """The days that have rows."""
+        names = (name.removeprefix("day=") for name in self.folder.names("day=[0-9]"))
+        return sorted(map(date.fromisoformat, names))
+
+    def read(self, *further: Column | str) -> DataFrame:
+        """All rows. `further` columns may refer to the `day`."""
+        return self._scan_days(self.folder.matching("day=*")).select(*self.layout.names, *further)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load."""
-        return _scan(self.folder / f"load={load}", schema(self.layout, day=DateType())).select(*self.layout.names)
+        return self._scan(self.folder.matching(f"day=*/load-{load}")).select(*self.layout.names)
 
     def read_between(self, first: datetime, last: datetime = datetime.max) -> DataFrame:
         """The rows from `first` to `last`, both included. Files of other times are skipped."""
-        first, last = time_lit(first), time_lit(last)
-        return self._read_where(
-            F.col("day").between(first.cast("date"), last.cast("date"))
-            & F.col("slot").between(slot_of(first, _SLOT), slot_of(last, _SLOT))
-            & F.col(self.dated_by).between(first, last)
-        )
+        days = [day for day in self.days() if first.date() <= day <= last.date()]
+        in_slots = F.col("slot").between(slot_of(time_lit(first), _SLOT), slot_of(time_lit(last), _SLOT))
+        in_days = F.col("day").between(time_lit(first).cast("date"), time_lit(last).cast("date"))
+        return self._read_where(days, in_days & in_slots & within(self.dated_by, first, last))
 
     def read_near(self, others: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
         """At least the rows that lie within `reach` of one of `others`. Files of other times are skipped."""
-        steps = math.ceil(reach / _SLOT)
-        own = others.select(slot_of(self.dated_by, _SLOT).alias("slot")).distinct()
-        near = own.select(F.explode(F.sequence(F.col("slot") - steps, F.col("slot") + steps))).distinct()
-        slots = [slot for (slot,) in (near if steps else own.dropna()).take(_MAX_LISTED_SLOTS + 1)]
-        if len(slots) > _MAX_LISTED_SLOTS:
-            return self.read()
-        days = {slot // (DAY // _SLOT) for slot in slots}
-        return self._read_where(_among("unix_date(day)", days) & _among("slot", slots))
+        slot, steps = slot_of(self.dated_by, _SLOT), math.ceil(reach / _SLOT)
+        # One row per day of the calendar comes back.
+        by_day = others.groupBy(floor_div(slot, _SLOTS_PER_DAY)).agg(F.min(slot), F.max(slot)).collect()
+        stretches = sorted((first - steps, last + steps) for day, first, last in by_day if day is not None)
+        wanted = {n for first, last in stretches for n in range(first // _SLOTS_PER_DAY, last // _SLOTS_PER_DAY + 1)}
+        near = reduce(or_, (F.col("slot").between(*stretch) for stretch in _join_closest(stretches)), F.lit(False))
+        return self._read_where([day for day in self.days() if (day - _FIRST_DAY).days in wanted], near)
+
+    def compact(self, day: date, file_rows: int) -> bool:
+        """Merge a day's files if it has more than it needs at `file_rows` each. Returns whether it had.
+
+        The merged copy names the loads that it stands for, and appears in one step. Readers take it in their place,
+        so at every moment they see each row once, and a load that arrives meanwhile is simply read beside it.
+        """
+        folder = self.folder / f"day={day}"
+        version, loads, parts = _current_parts(folder)
+        rows = self._scan(parts).drop("day")
+        if len(files := rows.inputFiles()) <= 1 or len(files) <= (needed := math.ceil(rows.count() / file_rows)):
+            return False
+        order = [self.dated_by, *self.layout.names]
+        merged = rows.repartitionByRange(needed, *order).sortWithinPartitions(*order)
+        return (folder / "_merged").write_once(
+            str(version + 1), merged, finish=lambda draft: (draft / "_replaces").write_text("\n".join(loads))
+        )
 
-    def stream(self) -> DataFrame:
-        """All rows from the earliest load on, as a stream. A micro-batch holds whole loads."""
-        reader = self.folder.spark.readStream.schema(self.layout).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
+    def _read_where(self, days: Collection[date], condition: Column) -> DataFrame:
+        rows = self._scan_days([self.folder / f"day={day}" for day in days])
+        return rows.where(condition).select(*self.layout.names)
+
+    def _scan_days(self, days: Sequence[Folder]) -> DataFrame:
+        parts = (_current_parts(day)[2] if (day / "_merged").exists() else [day] for day in days)
+        return self._scan([part for of_day in parts for part in of_day])
+
+    def _scan(self, parts: Sequence[Folder]) -> DataFrame:
+        spark, stored = self.folder.spark, schema(self.layout, slot=LONG, day=DateType())
+        if not parts:
+            return no_rows(spark, stored)
+        return spark.read.schema(stored).option("basePath", self.folder.path).parquet(*(part.path for part in parts))
 
-    def _read_where(self, condition: Column) -> DataFrame:
-        stored = schema(self.layout, slot=LONG, load=TEXT, day=DateType())
-        return _scan(self.folder, stored).where(condition).select(*self.layout.names)
 
+def _current_parts(day: Folder) -> tuple[int, list[str], list[Folder]]:
+    """A day's newest merged version, its loads, and the folders that hold each of their rows once."""
+    version = max(map(int, (day / "_merged").names("[0-9]")), default=0)
+    merged = [day / "_merged" / str(version)] if version else []
+    replaced = {load for copy in merged for load in (copy / "_replaces").read_text().split("\n")}
+    loads = day.names("load-")
+    return version, sorted(replaced.union(loads)), merged + [day / load for load in loads if load not in replaced]
 
-def _among(expression: str, numbers: Collection[int]) -> Column:
-    # `Column.isin` would make one call into the JVM per number.
-    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
+
+def _join_closest(stretches: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ascending stretches, joined across all but their widest gaps."""
+    by_gap = sorted(range(1, len(stretches)), key=lambda i: stretches[i - 1][1] - stretches[i][0])
+    cuts = [0, *sorted(by_gap[: _FILTER_STRETCHES - 1]), len(stretches)]
+    return [(stretches[first][0], stretches[end - 1][1]) for first, end in zip(cuts, cuts[1:]) if first < end]
 
 
 @dataclass(frozen=True)
@@ -139,7 +229,11 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one current row per key. A revision stores only the rows it changes; the newest wins on read."""
+    """A table with one current row per key. A revision stores only the rows it changes; the newest wins on read.
+
+    Revisions come in ascending order and are kept in generations. Each opens with the whole table as it then stands,
+    so a reader needs only the newest.
+    """
 
     folder: Folder
     layout: StructType
@@ -147,10 +241,17 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, revision: int) -> bool:
         """Insert or replace `rows`, one per key. Returns False, changing nothing, if the revision is stored already."""
-        return self.folder.write_once(f"revision={revision}", conform(rows, self.layout))
+        generation = revision // _REVISIONS_PER_GENERATION
+        if generation > self._generation():
+            opening = self.read().withColumn("revision", F.lit(-1))
+            self.folder.write_once(f"generation={generation}", opening, ["revision"])
+        return (self.folder / f"generation={generation}").write_once(f"revision={revision}", conform(rows, self.layout))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         values = [F.max_by(name, "revision").alias(name) for name in self.layout.names if name not in self.keys]
-        revisions = _scan(self.folder, schema(self.layout, revision=LONG))
+        revisions = _scan(self.folder / f"generation={self._generation()}", schema(self.layout, revision=LONG))
         return revisions.groupBy(*self.keys).agg(*values).select(*self.layout.names)
+
+    def _generation(self) -> int:
+        return max((int(name.removeprefix("generation=")) for name in self.folder.names("generation=")), default=0)

@@ -1,5 +1,6 @@
 """Message topics: Kafka, or a folder that stands in for it. Both hand out rows in the layout of `schemas.MESSAGES`."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,12 +11,19 @@ from pyspark.sql import functions as F
 
 from fenceline import schemas
 from fenceline.functions.times import from_micros, time_lit, utc_now
+from fenceline.settings import batch_bytes
 from fenceline.sources.files import Folder
 from fenceline.sources.tables import AppendTable
+from fenceline.sources.workspace import CHECKPOINT_SETTING
+
+# The order in which a topic delivers its messages.
+TOPIC_ORDER = ("logged_at", "message_id")
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 1 << 16
 _FOLDER_PARTITIONS = 16
+# Kafka bounds a batch in messages. One takes about this much of a file.
+_MESSAGE_BYTES = 64
 
 
 class Topic(Protocol):
@@ -28,7 +36,10 @@ class Topic(Protocol):
         """Every message published so far."""
 
     def stream(self) -> DataFrame:
-        """Every message from the earliest on, as a stream."""
+        """Every message from the earliest on, as a stream of bounded micro-batches."""
+
+    def ledger(self) -> Folder:
+        """A lasting folder in which publishers can record what they have sent."""
 
 
 class FolderTopic:
@@ -44,6 +55,8 @@ class FolderTopic:
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Publish `rows`, filling in the position, partition and time that they do not bring along."""
+        if order := [name for name in TOPIC_ORDER if name in rows.columns]:
+            rows = rows.orderBy(*order)
         if "message_id" not in rows.columns:
             start = self.read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).scalar()
             rows = rows.withColumn("message_id", start + F.monotonically_increasing_id())
@@ -52,7 +65,7 @@ class FolderTopic:
             rows = rows.withColumn("partition_no", F.pmod(F.hash(placed_by), F.lit(_FOLDER_PARTITIONS)))
         if "logged_at" not in rows.columns:
             rows = rows.withColumn("logged_at", time_lit(utc_now()))
-        return self._log.append(rows, load)
+        return self._log.append(rows, load, in_order=True)
 
     def read(self) -> DataFrame:
         """Every message published so far."""
@@ -62,6 +75,10 @@ class FolderTopic:
         """Every message from the earliest on, as a stream."""
         return self._log.stream()
 
+    def ledger(self) -> Folder:
+        """A folder inside the topic that its readers do not see."""
+        return self._log.folder / "_published"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -85,7 +102,16 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """Every message from the earliest on, as a stream."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self._subscription()).load())
+        options = {"maxOffsetsPerTrigger": max(1, batch_bytes(self.spark) // _MESSAGE_BYTES), **self._subscription()}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+
+    def ledger(self) -> Folder:
+        """A folder named after this topic, in the shared folder."""
+        shared = self.spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared:
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that can keep the record of published files.")
+        cluster = hashlib.sha256(self.servers.encode()).hexdigest()[:16]
+        return Folder(self.spark, shared) / f"published-{self.name}-{cluster}"
 
     def _subscription(self) -> dict[str, str]:
         return {

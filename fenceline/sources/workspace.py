@@ -1,14 +1,14 @@
 """Room for intermediate results in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable
+from fenceline.sources.tables import AppendTable, DatedTable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,7 +27,8 @@ def new_workspace(spark: SparkSession, purpose: str) -> Folder:
 
 def write_table(rows: DataFrame, name: str, dated_by: str | None = None) -> DataFrame:
     """Store `rows` as a new Parquet table in a workspace of their own, and return them as read back."""
-    table = AppendTable(new_workspace(rows.sparkSession, name), rows.schema, dated_by)
+    folder = new_workspace(rows.sparkSession, name)
+    table = DatedTable(folder, rows.schema, dated_by) if dated_by else AppendTable(folder, rows.schema)
     table.append(rows, "all")
     return table.read()
 
@@ -68,5 +69,6 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fenceline-"))
+    # One process shares everything with itself, and Spark removes its own folder when the application ends.
+    spark.sparkContext.setCheckpointDir(SparkFiles.getRootDirectory())
     return spark.sparkContext.getCheckpointDir()

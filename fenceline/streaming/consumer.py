@@ -1,7 +1,9 @@
 """The consumer: decode messages, store the readings, check them against the current ranges, log and alert."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from fenceline.functions.times import time_lit, utc_now
 from fenceline.operators.alerts import COOLDOWN
 from fenceline.operators.decoding import accepted, inspect_messages, perturb, rejected
 from fenceline.operators.ranges import IQR, METHODS
-from fenceline.operators.scoring import Scope, find_anomalies
+from fenceline.operators.scoring import Scope, is_anomaly, scorer
 from fenceline.sources.files import Folder
 from fenceline.sources.store import Store
 from fenceline.sources.workspace import cached
@@ -48,6 +50,8 @@ class Consumer(StreamJob):
         self.store = store
         self.settings = settings or ConsumerSettings()
         self.throttle = AlertThrottle(store.outbox, folder, self.settings.cooldown, tie_break="message_id")
+        self._scorer = lru_cache(maxsize=1)(self._load_scorer)
+        self._newest_load: str | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode each message, keeping its raw value only if it has to be quarantined."""
@@ -63,10 +67,22 @@ class Consumer(StreamJob):
             store.quarantine.append(rejected(inspected), batch.load)
         store.anomalies.append(self._log_entries(store.readings.read_load(batch.load)), batch.load)
         self.throttle.process(batch._replace(rows=store.anomalies.read_load(batch.load)))
+        self._newest_load = batch.load
+
+    def position(self) -> datetime | None:
+        """How far the broker's clock had come in the last batch that this consumer stored, if there was one."""
+        if self._newest_load is None:
+            return None
+        tables, load = (self.store.readings, self.store.quarantine), self._newest_load
+        stored, set_aside = (table.read_load(load).select("logged_at") for table in tables)
+        return stored.union(set_aside).agg(F.max("logged_at")).first()[0]
+
+    def _load_scorer(self, version: int) -> Callable[[DataFrame], DataFrame]:
+        return scorer(self.store.ranges.read(version), self.settings.scope, self.settings.methods)
 
     def _log_entries(self, readings: DataFrame) -> DataFrame:
         version = self.store.ranges.version()
-        flagged = find_anomalies(readings, self.store.ranges.read(version), self.settings.scope, self.settings.methods)
+        flagged = self._scorer(version)(readings).where(is_anomaly())
         return flagged.withColumns(
             {
                 # One id per reading and method, which a retry repeats.

@@ -1,16 +1,29 @@
 """What all streaming jobs share: starting, resuming, and carrying rows from one micro-batch to the next."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from time import sleep
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fenceline.schemas import INT, schema
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable, VersionedTable
+from fenceline.sources.tables import DatedTable, VersionedTable
+
+# What a failed Spark job or file operation raises, and the seconds to wait before each further attempt at a batch.
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+_RETRY_PAUSES = (1, 2)
+
+_HISTORY_BUCKETS = 4096
+
+_log = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
@@ -25,7 +38,7 @@ class StreamJob(ABC):
     """A streaming query that keeps its progress in `folder` and resumes from there.
 
     Spark delivers a micro-batch at least once. Every write in `process` is tied to the batch's number or load name
-    and happens only once for it, so nothing is lost or doubled.
+    and happens only once for it, so nothing is lost or doubled. A batch whose write fails is tried three times.
     """
 
     output_mode = "append"
@@ -62,7 +75,17 @@ class StreamJob(ABC):
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("The micro-batch carries no query id, so its writes could be mistaken for another's.")
-        self.process(Batch(rows, number, f"{query_id}-{number}"))
+        batch = Batch(rows, number, f"{query_id}-{number}")
+        for pause in (*_RETRY_PAUSES, None):
+            try:
+                return self.process(batch)
+            except SPARK_FAILURES:
+                # Stopping a query fails its running batch too.
+                query = self.folder.spark.streams.get(query_id)
+                if pause is None or query is None or not query.isActive:
+                    raise
+                _log.exception("Batch %s failed, and is tried again.", number)
+                sleep(pause)
 
 
 class Memory:
@@ -98,18 +121,24 @@ class Memory:
 class History:
     """All rows that a stream has delivered, for results that any late row may still change.
 
-    Such state never expires, so it is kept as a table on disk rather than in the executors' state stores.
+    Such state never expires, so it is kept as a table on disk rather than in the executors' state stores. Its files
+    are sorted by a hash bucket of the `key`, so a batch reads only the days and the buckets that it touches.
     """
 
-    def __init__(self, folder: Folder, layout: StructType, time: str, reach: timedelta = timedelta(0)) -> None:
-        self._table = AppendTable(folder, layout, time)
+    def __init__(self, folder: Folder, layout: StructType, key: str, time: str, reach: timedelta = timedelta()) -> None:
+        self._table = DatedTable(folder, schema(layout, bucket=INT), time)
+        self._key = key
         self._reach = reach
 
     def add(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
-        """Store the batch. Returns its rows, and at least all rows so far that lie within `reach` of one of them."""
-        self._table.append(batch.rows, batch.load)
+        """Store the batch. Returns its rows, and at least all rows so far of the same key within `reach` of one."""
+        bucketed = batch.rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(_HISTORY_BUCKETS)))
+        self._table.append(bucketed, batch.load, sorted_by=["bucket", self._table.dated_by])
         arrived = self._table.read_load(batch.load)
-        return arrived, self._table.read_near(arrived, self._reach)
+        buckets = arrived.agg(F.collect_set("bucket")).first()[0]
+        # `Column.isin` would make one call into the JVM per number.
+        touched = F.expr(f"bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+        return arrived.drop("bucket"), self._table.read_near(arrived, self._reach).where(touched).drop("bucket")
 
 
 def latest(rows: DataFrame, time: str) -> Column:

@@ -31,7 +31,7 @@ class DetectionMatcher(StreamJob):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.matches = UpsertTable(folder / "matches", MATCHES, ["id"])
-        self.history = History(folder / "seen", _SEEN, "sent_time")
+        self.history = History(folder / "seen", _SEEN, "machine_id", "sent_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Skip the rows that cannot match anything."""

@@ -23,5 +23,5 @@ class DatabaseMirror(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Hand the batch over in one transaction."""
-        self.database.create(self.table, self.layout)
+        self.database.create(self.table, self.layout, unique=[["id"]])
         self.database.replace_by_id(self.table, batch.rows)

@@ -21,7 +21,7 @@ class CounterRates(StreamJob):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.rates = UpsertTable(folder / "rates", RATES, _MINUTE)
-        self.history = History(folder / "seen", _POINTS, "sample_time", reach=RATE_WINDOW)
+        self.history = History(folder / "seen", _POINTS, "series", "sample_time", reach=RATE_WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the finite samples of counters."""

@@ -31,7 +31,7 @@ class RollingRanges(StreamJob):
         self.step = step
         self.rules = rules
         self.ranges = UpsertTable(folder / "ranges", WINDOW_RANGES, [*_WINDOW, "method"])
-        self.history = History(folder / "seen", READINGS, "sent_time", reach=rules.lookback)
+        self.history = History(folder / "seen", READINGS, "machine_id", "sent_time", reach=rules.lookback)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Skip readings without a time."""

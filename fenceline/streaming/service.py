@@ -1,28 +1,29 @@
 """The live system in one application: a running consumer, and refreshes that learn from what it stores."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fenceline.functions.times import utc_now
-from fenceline.jobs.refresh import OverlappingRefresh, due_run, refresh_ranges
+from fenceline.functions.times import floor_moment, utc_now
+from fenceline.jobs.refresh import OverlappingRefresh, refresh_ranges
 from fenceline.operators.ranges import REFRESH_PERIOD
 from fenceline.streaming.consumer import Consumer
-from fenceline.streaming.job import StreamJob
+from fenceline.streaming.job import SPARK_FAILURES, StreamJob
 
 AS_SOON_AS_POSSIBLE = timedelta(0)
 
+_SHORTEST_PERIOD = timedelta(seconds=0.1)
 _log = logging.getLogger(__name__)
 
 
 @contextmanager
-def running(job: StreamJob, stream: DataFrame, interval: timedelta = AS_SOON_AS_POSSIBLE) -> Iterator[StreamingQuery]:
+def running(
+    job: StreamJob, stream: DataFrame, interval: timedelta | None = AS_SOON_AS_POSSIBLE
+) -> Iterator[StreamingQuery]:
     """Keep `job` running for the length of the block."""
     query = job.start(stream, interval)
     try:
@@ -31,35 +32,40 @@ def running(job: StreamJob, stream: DataFrame, interval: timedelta = AS_SOON_AS_
         query.stop()
 
 
-def every_period(query: StreamingQuery) -> Iterator[datetime]:
-    """The wall clock now and at each later multiple of the refresh period, until `query` ends or fails."""
+def every_period(query: StreamingQuery, period: timedelta = REFRESH_PERIOD) -> Iterator[None]:
+    """Wake now and at each later multiple of `period` on the wall clock, until `query` ends or fails."""
     while True:
-        yield utc_now()
+        yield
         now = utc_now()
-        if query.awaitTermination((due_run(now) + REFRESH_PERIOD - now).total_seconds() + 1):
+        # The margin keeps a wake-up from falling just short of its mark.
+        if query.awaitTermination((floor_moment(now, period) + period * 1.01 - now).total_seconds()):
             return
 
 
 def serve(
     consumer: Consumer,
     messages: DataFrame,
-    interval: timedelta = AS_SOON_AS_POSSIBLE,
-    wake_ups: Callable[[StreamingQuery], Iterable[datetime]] = every_period,
+    interval: timedelta | None = AS_SOON_AS_POSSIBLE,
+    period: timedelta = REFRESH_PERIOD,
+    clock: Callable[[], datetime | None] = utc_now,
     retries: int = 3,
 ) -> None:
-    """Consume `messages` every `interval`, and refresh the ranges at each of the `wake_ups` without stopping.
+    """Consume `messages` every `interval`, and beside that refresh the ranges every `period`, as of the `clock`.
 
-    A failed refresh leaves the old ranges in force until the next wake-up. If so many `retries` fail too, all stops.
+    Without an interval, all ends when the waiting messages are consumed. While the clock shows nothing, no refresh
+    runs. A failed refresh leaves the old ranges in force until the next. If so many `retries` fail too, all stops.
     """
+    if period < _SHORTEST_PERIOD:
+        raise ValueError(f"Refreshes must be at least {_SHORTEST_PERIOD.total_seconds()} seconds apart.")
     failures = 0
     with running(consumer, messages, interval) as query:
-        for now in wake_ups(query):
+        for now in filter(None, (clock() for _ in every_period(query, period))):
             try:
-                refresh_ranges(consumer.store, due_run(now), open_end=True)
-            except (OverlappingRefresh, PySparkException, Py4JJavaError):
+                refresh_ranges(consumer.store, floor_moment(now, period), open_end=True)
+            except (OverlappingRefresh, *SPARK_FAILURES):
                 failures += 1
                 if failures > retries:
                     raise
-                _log.exception("The refresh of %s failed.", due_run(now))
+                _log.exception("The refresh at %s failed.", now)
             else:
                 failures = 0

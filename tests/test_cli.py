@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from fenceline.cli import main
-from fenceline.functions.times import MINUTE
+from fenceline.functions.times import MINUTE, SECOND, utc_now
 from fenceline.operators.decoding import SENSOR_TOPIC
 from fenceline.plans import dashboard, streams
-from fenceline.plans.catalog import all_queries, parse_parameters
+from fenceline.plans.catalog import all_queries, parse_moment, parse_parameters
 from fenceline.sources.database import open_database
 from tests.building import at, payload, settings
 from tests.comparing import rows_of, run_sql
@@ -37,6 +37,19 @@ def test_publish_consume_refresh_compact_and_query(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output).select("metric", "value")) == [("m (anomaly)", 23.0)]
 
 
+def test_a_two_column_capture_shows_on_the_dashboard_now(spark, tmp_path, capsys):
+    topic, store, progress, panels, output = (str(tmp_path / name) for name in "abcde")
+    (capture := tmp_path / "capture.csv").write_text(f"mqtt.topic,mqtt.msg\n{SENSOR_TOPIC},{payload('20 50')}")
+    main(["publish", str(capture), topic, "--machine", "press"])
+    main(["consume", topic, store, progress])
+    main(["compact-days", store])
+    main(["feed-panels", topic, store, panels])
+    main(["query", "dashboard_sensor_panels", store, "--set", "start=now-5m", "--set", "end=now", "--output", output])
+    assert rows_of(spark.read.parquet(output).select("machine_id", "value")) == [("press", 20.0), ("press", 50.0)]
+    assert "|press" in capsys.readouterr().out.removeprefix("Published.\nMerged 0 days.\n")
+    assert abs(parse_moment("now-90m") + 90 * MINUTE - utc_now()) < 5 * SECOND
+
+
 def test_a_repeated_cold_start_alerts_nothing_twice(spark, tmp_path, capsys):
     capture = write_capture(tmp_path / "capture.csv", {0: 20, 1: 21, 300: 22, 3899: 22, 3900: 22})
     for _ in range(2):

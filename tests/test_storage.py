@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,18 +12,20 @@ from pyspark.sql import functions as F
 
 from fenceline import schemas
 from fenceline.functions.times import DAY
-from fenceline.jobs import load
+from fenceline.jobs import load, refresh
 from fenceline.jobs.backlog import merge_backlog
+from fenceline.jobs.compact import compact_days
 from fenceline.jobs.outbox import fill_outbox
 from fenceline.jobs.publish import publish_export
-from fenceline.jobs.refresh import refresh_in_database
+from fenceline.jobs.refresh import OverlappingRefresh, refresh_in_database
 from fenceline.operators.decoding import SENSOR_TOPIC, open_envelopes
+from fenceline.plans import dashboard, detection, ranges
 from fenceline.plans.anomalies import render_alert_outbox
 from fenceline.plans.anomalies_sql import ALERTS_BY_CREATION
 from fenceline.sources import database, workspace
 from fenceline.sources.dataset import read_ranges, read_readings
 from fenceline.sources.store import Store, outbox_table
-from fenceline.sources.tables import AppendTable, UpsertTable
+from fenceline.sources.tables import DatedTable, UpsertTable
 from fenceline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.building import anomaly, at, frame, message
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
@@ -31,18 +34,29 @@ READING = (1, "m", 20.0, 50.0, at(0))
 RANGE = (1, "m", 0.0, 1.0, 0.0, 1.0, "iqr", at(0))
 
 
-def write_csv(path: Path, rows) -> str:
+def write_csv(path: Path, rows, row_end: str = "\n") -> str:
     with path.open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows(rows)
+        csv.writer(file, lineterminator=row_end).writerows(rows)
     return str(path)
 
 
+def corrupt(folder, day: str) -> None:
+    files = list(Path(folder.path).glob(f"**/day={day}/*/*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"deliberately corrupted for the test")
+
+
+def payloads_on(topic) -> list[str]:
+    return [row.envelope.mqtt_msg for row in open_envelopes(topic.read()).orderBy("message_id").collect()]
+
+
 def test_a_load_is_stored_once_and_a_failed_one_leaves_nothing(spark, folder):
-    table, rows = AppendTable(folder, schemas.READINGS, "sent_time"), frame(spark, schemas.READINGS, [READING])
+    table, rows = DatedTable(folder, schemas.READINGS, "sent_time"), frame(spark, schemas.READINGS, [READING])
     assert table.read().isEmpty()
     with pytest.raises(Exception, match="made-up failure"):
         table.append(rows.repartition(2).withColumn("id", F.raise_error("made-up failure")), "first")
-    assert not list(Path(folder.path).iterdir())
+    assert [path.name for path in Path(folder.path).rglob("*")] == ["_loads"]
     assert [table.append(rows, "first"), table.append(rows, "first")] == [True, False]
     assert rows_of(table.read()) == [READING]
 
@@ -61,17 +75,95 @@ def test_a_writer_that_loses_the_race_for_a_name_changes_nothing(spark, folder,
 
 
 def test_reading_a_period_opens_no_file_of_another_day(spark, folder):
-    table = AppendTable(folder, schemas.READINGS, "sent_time")
+    table = DatedTable(folder, schemas.READINGS, "sent_time")
     times = [at(-1), at(0), at(600), at(601), datetime(1969, 12, 31, 23, 59), None]
     rows = frame(spark, schemas.READINGS, [(n, "m", 0.0, 0.0, time) for n, time in enumerate(times)])
     table.append(rows, "all")
     assert rows_of(table.read_near(rows.where("id = 1"), DAY).select("id")) == [(0,), (1,), (2,), (3,)]
-    for path in Path(folder.path).glob("*/day=2025-03-04/*.parquet"):
-        path.write_bytes(b"deliberately corrupted for the test")
+    corrupt(folder, "2025-03-04")
     assert rows_of(table.read_between(at(0), at(600)).select("id")) == [(1,), (2,)]
     assert rows_of(table.read_near(rows.where("id >= 3")).select("id")) == [(2,), (3,), (4,)]
 
 
+def test_reading_near_years_of_rows_still_lists_only_their_days(spark, folder):
+    table = DatedTable(folder, schemas.READINGS, "sent_time")
+    for day in (-2, 0, 700):
+        table.append(frame(spark, schemas.READINGS, [(day, "m", 0.0, 0.0, at(day * 86_400 + 600))]), str(day))
+    years = spark.range(120_000).select(F.expr(f"TIMESTAMP_NTZ '{at(0)}' + INTERVAL 10 MINUTES * id AS sent_time"))
+    near = table.read_near(years)
+    assert (rows_of(near.select("id")), len(near.inputFiles())) == ([(0,), (700,)], 2)
+
+
+def test_a_retry_completes_a_load_whose_days_were_half_moved(spark, folder, monkeypatch):
+    def move_one_and_crash(day, *target):
+        move(day, *target)
+        raise OSError("made-up crash")
+
+    table, move = DatedTable(folder, schemas.READINGS, "sent_time"), type(folder).move_to
+    rows = frame(spark, schemas.READINGS, [READING, (2, "m", 0.0, 0.0, None), (3, "m", 0.0, 0.0, at(-1))])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(type(folder), "move_to", move_one_and_crash)
+        table.append(rows, "first")
+    assert [table.has("first"), table.append(rows, "first"), table.has("first")] == [False, False, True]
+    assert rows_of(table.read()) == rows_of(table.read_load("first")) == rows_of(rows)
+
+
+def test_queries_for_a_period_open_no_other_day_of_a_store(spark, folder):
+    store, times = Store(folder), [at(-10 * 86_400), at(-60), at(86_399)]
+    load.load_readings(store, frame(spark, schemas.READINGS, [(n, "kiln-main", n, 1, t) for n, t in enumerate(times)]))
+    load.load_anomalies(store, frame(spark, schemas.ANOMALIES, [anomaly(n, "m", t) for n, t in enumerate(times)]))
+    load.load_ranges(store, frame(spark, schemas.RANGES, [RANGE]))
+    corrupt(folder, "2025-02-23")
+    shown = (dashboard.dashboard_sensor_panels, dashboard.machine_series, dashboard.anomaly_series)
+    for result in (query(spark, folder.path) for query in (*shown, detection.fit_and_detect)):
+        assert re.search(r"PartitionFilters: \[[^]]*day", plan_of(result, "formatted"))
+        assert result.collect() and not any("2025-02-23" in file for file in result.inputFiles())
+    for query in (ranges.refresh_anomaly_ranges, ranges.upsert_exact_bounds, ranges.scheduled_range_refreshes):
+        assert query(spark, folder.path).where("machine_id = 'kiln-main'").collect()
+
+
+def test_closed_days_are_compacted_once_while_rows_keep_arriving(spark, folder, monkeypatch):
+    def append(load_number):
+        times = [at(-1), at(-2), at(0), None]
+        rows = [(4 * load_number + n, "m", 1.0, None, time, None, None) for n, time in enumerate(times)]
+        store.readings.append(frame(spark, store.readings.layout, rows).coalesce(1), str(load_number))
+        expected.extend(rows)
+
+    def files():
+        assert rows_of(store.readings.read()) == expected
+        rows = store.readings.read(F.col("day").cast("string"), F.input_file_name().alias("file"))
+        return dict(rows.groupBy("day").agg(F.count_distinct("file")).collect())
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    store, expected, write_text = Store(folder), [], type(folder).write_text
+    for number in range(3):
+        append(number)
+    earlier_reader = store.readings.read()
+    with monkeypatch.context() as patch:
+        patch.setattr(type(folder), "write_text", crash)
+        with pytest.raises(OSError, match="made-up crash"):
+            compact_days(store, at(86_400), file_rows=6)
+        assert files() == {"2025-03-04": 3, "2025-03-05": 3, None: 3}
+        patch.setattr(type(folder), "write_text", lambda *note: (append(3), write_text(*note)))
+        assert [compact_days(store, at(second), file_rows=6) for second in (86_399, 86_400)] == [0, 1]
+    assert files() == {"2025-03-04": 2, "2025-03-05": 4, None: 4}
+    assert compact_days(store, at(86_400), file_rows=6) == 0
+    append(4)
+    assert compact_days(store, at(86_400), file_rows=6) == 1
+    assert files() == {"2025-03-04": 2, "2025-03-05": 5, None: 5}
+    assert rows_of(earlier_reader) == expected[:12]
+
+
+def test_reading_a_much_revised_table_skips_its_old_revisions(spark, folder):
+    table = UpsertTable(folder, schemas.VERDICTS, ["reading_id"])
+    for revision, rows in {0: [(1, True)], 63: [(2, True)], 64: [(2, False)], 200: [], 201: [(3, None)]}.items():
+        table.upsert(frame(spark, schemas.VERDICTS, rows), revision)
+    assert rows_of(table.read()) == [(1, True), (2, False), (3, None)]
+    assert all("generation=3" in file for file in table.read().inputFiles())
+
+
 def test_the_newest_revision_of_a_key_wins_even_with_a_null(spark, folder):
     table = UpsertTable(folder, schemas.VERDICTS, ["reading_id"])
     table.upsert(frame(spark, schemas.VERDICTS, [(1, True), (2, True)]), 9)
@@ -97,9 +189,10 @@ def test_a_store_loaded_twice_holds_its_rows_once_and_serves_as_a_data_folder(sp
         load.load_readings(store, frame(spark, schemas.READINGS, [READING]))
         load.load_ranges(store, frame(spark, schemas.RANGES, [RANGE]))
     store.register_views()
-    assert rows_of(spark.sql("SELECT * FROM sensor_data")) == rows_of(read_readings(spark, folder.path)) == [READING]
+    assert rows_of(read_readings(spark, folder.path)) == [READING]
+    assert rows_of(spark.sql("SELECT * FROM sensor_data")) == [(*READING, at(0).date())]
     assert rows_of(spark.sql("SELECT * FROM anomaly_range")) == rows_of(read_ranges(spark, folder.path)) == [RANGE]
-    assert spark.sql("SELECT * FROM anomaly_log").schema == schemas.ANOMALIES
+    assert spark.sql("SELECT * EXCEPT (day) FROM anomaly_log").schema == schemas.ANOMALIES
 
 
 @pytest.mark.parametrize(
@@ -127,7 +220,7 @@ def test_merging_a_backlog_again_adds_nothing(spark, folder):
     assert merge_backlog(store, messages).isEmpty()
     assert store.readings.read().select("id").distinct().count() == store.readings.read().count() == 2
     assert rows_of(store.quarantine.read().select("message_id", "reject_reason")) == [(4, "token_count")]
-    assert list(Path(store.readings.folder.path).glob("load=backlog-*/day=2025-03-04"))
+    assert list(Path(store.readings.folder.path).glob("day=2025-03-04/load-backlog-*"))
 
 
 def test_the_outbox_gets_each_alert_once_as_the_log_grows(spark, folder):
@@ -169,6 +262,46 @@ def test_a_capture_is_published_intact_and_only_once(spark, folder, tmp_path):
     assert topic.read().select("message_id").distinct().count() == 3
 
 
+@pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+def test_line_breaks_inside_quotes_survive_either_row_ending(spark, folder, tmp_path, row_end):
+    texts = ["a\r\nb", "a\nb", "a\rb", "a,\r", "plain"]
+    rows = [["mqtt.topic", "mqtt.msg"], *([SENSOR_TOPIC, text] for text in texts)]
+    topic = FolderTopic(folder / "topic")
+    publish_export(spark, write_csv(tmp_path / "capture.csv", rows, row_end), topic, ["m"])
+    assert payloads_on(topic) == texts
+
+
+def test_a_growing_folder_publishes_each_file_once_even_across_a_crash(spark, folder, tmp_path, monkeypatch):
+    def add_file(name, *texts):
+        write_csv(export / name, [["mqtt.topic", "mqtt.msg"], *([SENSOR_TOPIC, text] for text in texts)])
+
+    def append_and_crash(*arguments):
+        append(*arguments)
+        raise OSError("made-up crash")
+
+    (export := tmp_path / "export").mkdir()
+    topic, append, many = FolderTopic(folder / "topic"), FolderTopic.append, [str(n) for n in range(500)]
+    add_file("first [50%] one.csv", *many)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(FolderTopic, "append", append_and_crash)
+        publish_export(spark, str(export), topic, ["m"])
+    assert len(topic.read().inputFiles()) > 4
+    add_file("second.csv", "last")
+    assert [publish_export(spark, str(export), topic, ["m"]) for _ in range(2)] == [True, False]
+    assert payloads_on(topic) == [*many, "last"]
+
+
+def test_kafka_is_not_sent_a_published_file_again(spark, tmp_path, monkeypatch):
+    sent, setting = [], spark.conf.get
+    monkeypatch.setattr(KafkaTopic, "append", lambda _, rows, load: sent.append(rows.count()))
+    shared = {workspace.CHECKPOINT_SETTING: str(tmp_path / "shared")}
+    monkeypatch.setattr(spark.conf, "get", lambda name, *default: shared.get(name) or setting(name, *default))
+    source = write_csv(tmp_path / "capture.csv", [["mqtt.topic", "mqtt.msg"], [SENSOR_TOPIC, "31"]])
+    for _ in range(2):
+        publish_export(spark, source, open_topic(spark, "kafka://one:1/sensors"), ["a", "b"])
+    assert sent == [2]
+
+
 def test_a_missing_capture_or_column_stops_publishing(spark, folder, tmp_path):
     topic = FolderTopic(folder / "topic")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -229,9 +362,38 @@ def test_a_refresh_in_the_database_keeps_ids_and_silent_machines(spark):
         newer = [(3, "m", 30.0, 50.0, at(90_000)), (4, "a", 1.0, 1.0, at(90_000))]
         opened.append(database.READINGS_TABLE, frame(spark, schemas.READINGS, newer))
         refresh_in_database(opened, at(90_300))
-        ranges = opened.read(database.RANGES_TABLE, schemas.RANGES).where("method = 'iqr'")
-        assert rows_of(ranges.select("id", "machine_id", "min_temp", "updated_at")) == [
+        stored = opened.read(database.RANGES_TABLE, schemas.RANGES).where("method = 'iqr'")
+        assert rows_of(stored.select("id", "machine_id", "min_temp", "updated_at")) == [
             (1, "m", 30.0, at(90_300)),
             (3, "quiet", 5.0, at(300)),
             (5, "a", 1.0, at(90_300)),
         ]
+
+
+def test_the_last_of_thirty_days_is_shared_evenly_between_connections(spark):
+    rows = [(n, "m", 0.0, 0.0, at(10**8 if n < 3 else (n - 2900) * 864)) for n in range(3000)]
+    with database.open_database(spark) as opened:
+        opened.append("readings", frame(spark, schemas.READINGS, [*rows, (2**60, "m", 0.0, 0.0, at(5))]))
+        stretches = []
+        with pytest.MonkeyPatch.context() as patch:
+            jdbc = type(spark.read).jdbc
+            patch.setattr(type(spark.read), "jdbc", lambda *a, **k: stretches.append(jdbc(*a, **k)) or stretches[-1])
+            assert opened.read("readings", schemas.READINGS, since=at(0)).count() == 104
+        assert [row["count"] for row in stretches[0].groupBy(F.spark_partition_id()).count().collect()] == [13] * 8
+
+
+def test_the_database_refuses_a_repeated_range_key_and_an_overlapping_refresh(spark, monkeypatch):
+    def rival_finishes_first(stored, staged):
+        monkeypatch.undo()
+        refresh_in_database(opened, at(300))
+        return refresh.assign_ids(stored, staged)
+
+    with database.open_database(spark) as opened:
+        opened.append(database.READINGS_TABLE, frame(spark, schemas.READINGS, [READING]))
+        monkeypatch.setattr(refresh, "assign_ids", rival_finishes_first)
+        with pytest.raises(OverlappingRefresh):
+            refresh_in_database(opened, at(600))
+        with pytest.raises(database.RepeatedKey):
+            opened.replace_by_id(database.RANGES_TABLE, frame(spark, schemas.RANGES, [(9, *RANGE[1:])]))
+        stored = opened.read(database.RANGES_TABLE, schemas.RANGES)
+        assert rows_of(stored.select("id", "updated_at")) == [(1, at(300)), (2, at(300))]

@@ -1,35 +1,38 @@
 """Streaming jobs across awkward batch cuts, failures and restarts."""
 
+import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from fenceline import schemas
 from fenceline.functions.labels import CONSUMER_LAG, CPU_SECONDS
-from fenceline.functions.times import utc_now
+from fenceline.functions.times import SECOND
 from fenceline.jobs.load import load_ranges
 from fenceline.jobs.refresh import OverlappingRefresh
 from fenceline.operators.alerts import rebuild_memory
 from fenceline.plans.shared_sql import VALID_MESSAGES
 from fenceline.plans.streams import live_detection_service
+from fenceline.sources.dataset import read_messages
 from fenceline.sources.store import Store, outbox_table
 from fenceline.sources.tables import AppendTable
 from fenceline.sources.topics import FolderTopic
 from fenceline.streaming import service
 from fenceline.streaming.consumer import Consumer, ConsumerSettings
 from fenceline.streaming.incidents import IncidentTracker
-from fenceline.streaming.job import Batch, Memory
+from fenceline.streaming.job import Batch, History, Memory
 from fenceline.streaming.lag import LagWatch
 from fenceline.streaming.matches import DetectionMatcher, both_sides
+from fenceline.streaming.panels import PanelFeed
 from fenceline.streaming.rates import CounterRates
 from fenceline.streaming.replay import instalments
 from fenceline.streaming.resends import ResendFilter
 from fenceline.streaming.silence import SilenceWatch
 from fenceline.streaming.throttle import AlertThrottle
 from fenceline.streaming.windows import UntimelyReadings, WindowSummaries
-from tests.building import anomaly, at, frame, message, sample
-from tests.comparing import rows_of, run_sql
+from tests.building import anomaly, at, batches_of, frame, message, sample, settings
+from tests.comparing import plan_of, rows_of, run_sql
 
 
 class Feed:
@@ -83,9 +86,39 @@ def test_a_consumer_that_crashes_inside_a_batch_loses_and_doubles_nothing(spark,
     ]
 
 
+def test_a_write_that_fails_twice_does_not_end_the_consumer(folder, monkeypatch):
+    failures, append = iter([True, True]), AppendTable.append
+
+    def unreliable_append(*arguments):
+        if next(failures, False):
+            raise PySparkException("made-up outage")
+        return append(*arguments)
+
+    feed = Feed(Consumer(Store(folder / "store"), folder / "consumer"), schemas.MESSAGES)
+    feed.table.append(frame(folder.spark, schemas.MESSAGES, [message(1, "m", "1 2", at(0))]), "only")
+    monkeypatch.setattr(AppendTable, "append", unreliable_append)
+    feed.job.catch_up(feed.table.stream())
+    assert rows_of(feed.job.store.readings.read().select("message_id")) == [(1,)]
+
+
+@pytest.mark.parametrize("batches", [2, 10])
+def test_bounded_batches_are_cut_in_the_order_of_the_topic(spark, folder, batches):
+    messages = [message(99 - n, "ab"[n % 2], "99 1", at(n // 4 * 1000)) for n in range(40)]
+    store, topic = Store(folder / "store"), FolderTopic(folder / "topic")
+    load_ranges(store, frame(spark, schemas.RANGES, [(1, "a", 10.0, 20.0, None, None, "quantile", at(0))]))
+    with settings(spark, batches_of(40 // batches)):
+        topic.append(frame(spark, schemas.MESSAGES, random.Random(1).sample(messages, 40)), "all")
+        Consumer(store, folder / "consumer").catch_up(topic.stream())
+    assert len(store.outbox.folder.names("load=")) == batches
+    assert rows_of(store.readings.read().select("message_id")) == [(n,) for n in range(60, 100)]
+    assert rows_of(store.outbox.read().join(store.anomalies.read(), "id").select("message_id")) == [(65,), (81,), (97,)]
+
+
 def test_the_live_service_adds_noise_learns_and_cools_down_by_the_wall_clock(spark, data_dir):
-    log = live_detection_service(spark, data_dir).toArrow().to_pandas()
-    assert set(log.bounds_version) == {1, 2}
+    with settings(spark, batches_of(read_messages(spark, data_dir).count() // 9 + 1)):
+        log = live_detection_service(spark, data_dir, period=SECOND / 10).toArrow().to_pandas()
+    # Version 1 is loaded, and version 2 is fitted before the consumer starts.
+    assert len(set(log.bounds_version) - {1, 2}) >= 3
     assert set(log.groupby(["machine_id", "method"]).alerted.sum()) == {1}
     sent = run_sql(f"SELECT message_id, temperature AS sent FROM ({VALID_MESSAGES})", data_dir).to_pandas()
     factors = log.merge(sent).eval("temperature / sent").dropna()
@@ -101,9 +134,9 @@ def test_the_service_wakes_once_per_period_until_its_query_ends():
             self.waits.append(seconds)
             return len(self.waits) == 2
 
-    query, started = EndsOnSecondWait(), utc_now()
-    assert [started <= now <= utc_now() for now in service.every_period(query)] == [True, True]
-    assert all(0 < seconds <= 301 for seconds in query.waits)
+    query = EndsOnSecondWait()
+    assert len(list(service.every_period(query, 100 * SECOND))) == 2
+    assert all(0 < seconds <= 101 for seconds in query.waits)
 
 
 def test_the_service_outlives_failed_refreshes_but_not_too_many_in_a_row(folder, monkeypatch):
@@ -116,7 +149,7 @@ def test_the_service_outlives_failed_refreshes_but_not_too_many_in_a_row(folder,
     monkeypatch.setattr(service, "refresh_ranges", refresh)
     consumer, topic = Consumer(Store(folder / "store"), folder / "consumer"), FolderTopic(folder / "topic").create()
     with pytest.raises(OverlappingRefresh):
-        service.serve(consumer, topic.stream(), wake_ups=lambda _: [at(0)] * 5, retries=1)
+        service.serve(consumer, topic.stream(), period=SECOND / 10, retries=1)
     assert list(outcomes) == [True]
     assert not folder.spark.streams.active
 
@@ -151,6 +184,29 @@ def test_a_lost_memory_is_an_error_rather_than_a_fresh_start(folder):
         Memory(folder, schemas.LAST_ALERTS).recall(Batch(None, 3, ""))
 
 
+def test_a_one_row_batch_reads_the_history_of_its_own_machine_only(spark, folder):
+    history = History(folder, schemas.READINGS, "machine_id", "sent_time", reach=86_400 * SECOND)
+    history.add(Batch(frame(spark, schemas.READINGS, [(n, f"m{n % 50}", 0, 0, at(n)) for n in range(5000)]), 0, "a"))
+    _, nearby = history.add(Batch(frame(spark, schemas.READINGS, [(5000, "m7", 0, 0, at(9000))]), 1, "b"))
+    assert rows_of(nearby.groupBy("machine_id").count()) == [("m7", 101)]
+    assert "EqualTo(bucket," in plan_of(nearby, "formatted")
+
+
+def test_a_panel_follows_the_clock_across_cuts_inside_a_refresh(spark, folder):
+    ranges = [(n, "other", 10.0, 20.0, None, None, method, at(0)) for n, method in enumerate(("quantile", "iqr"))]
+    feed = Feed(PanelFeed(folder, lambda: frame(spark, schemas.RANGES, ranges)), schemas.MESSAGES)
+    feed.send(message(1, "m", "15 1", at(1)), message(2, "m", "16 2", at(2), sent=at(100)))
+    feed.send(message(3, "m", "99 3", at(10), sent=at(-290)), message(4, "m", "99 4", at(10), sent=at(-291)))
+    feed.send(message(5, "n", "?", at(401)), message(6, "n", "1 1", at(401), sent=at(411)))
+    assert rows_of(feed.job.changes.read()) == [
+        ("m", at(10), 2, 2, 0, 15, 1),
+        ("m", at(20), 1, 0, 0, 15, 1),
+        ("m", at(100), 2, 0, 0, 16, 2),
+        ("m", at(310), 1, 0, 0, 16, 2),
+        ("m", at(410), 0, 0, 0, None, None),
+    ]
+
+
 def test_an_open_incident_grows_in_place(folder):
     feed = Feed(IncidentTracker(folder), schemas.ANOMALIES)
     feed.send(anomaly(1, "a", at(0)), anomaly(2, "b", at(900)))
