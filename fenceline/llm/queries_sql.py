@@ -31,7 +31,9 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
 judged AS (SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
-marked AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged)
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM (SELECT doc_id FROM texts) LEFT JOIN marked USING (doc_id) GROUP BY doc_id
@@ -51,7 +53,8 @@ shared AS (
     WHERE p.id <> q.id GROUP BY ALL
 ),
 links AS (
-    SELECT a, b FROM shared JOIN nodes p ON a = p.id JOIN nodes q ON b = q.id WHERE 100 * n >= 75 * (p.size + q.size - n)
+    SELECT a, b FROM shared JOIN nodes p ON a = p.id JOIN nodes q ON b = q.id
+    WHERE 100 * n >= 75 * (p.size + q.size - n)
 ), {_CLASSES}
 SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM nodes JOIN classes USING (id)
 """

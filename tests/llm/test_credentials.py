@@ -20,10 +20,12 @@ def strong_spans(text):
 
 def test_strong_spans_match_plain_regular_expressions(spark):
     rng = random.Random(3)
-    parts = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "ABCDEFG", "0123abcd", "x"]
+    parts = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "x"]
+    parts += ["AKIA", "ABCDEFG", "0123abcd"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklm", "é token=0123456789abcdef user=me " * 20_000, "a1" * 500_000]
-    found = [[tuple(s) for s in row.secrets if s.kind in STRONG] for row in by_id(find_secrets(documents(spark, texts)))]
+    rows = by_id(find_secrets(documents(spark, texts)))
+    found = [[tuple(span) for span in row.secrets if span.kind in STRONG] for row in rows]
     assert found == [strong_spans(text or "") for text in texts]
     assert {kind for spans in found[:400] for kind, _, _ in spans} == set(STRONG)
 
@@ -44,7 +46,11 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         f"{ACCESS_ID} {WEAK_SECRET}": [("access", ACCESS_ID), ("secret", WEAK_SECRET)],
         "user=robin password=longenough12": [("identifier", "user=robin"), ("assign", "password=longenough12")],
         "https://example.com 0123456789abcdef": [("hex", "0123456789abcdef")],
-        "db://robin:tulip7@example.com:54": [("identifier", "robin"), ("secret", "tulip7"), ("endpoint", "example.com:54")],
+        "db://robin:tulip7@example.com:54": [
+            ("identifier", "robin"),
+            ("secret", "tulip7"),
+            ("endpoint", "example.com:54"),
+        ],
     }
     rows = find_secrets(documents(spark, list(cases))).collect()
     assert {row.text: [(kind, row.text[start:end]) for kind, start, end in row.secrets] for row in rows} == cases

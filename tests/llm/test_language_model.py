@@ -47,7 +47,8 @@ def test_unigram_scores_become_probabilities(vocabulary):
 def test_model_files_are_read_as_sentencepiece_reads_them():
     processor = SentencePieceProcessor(model_file=tokenizer_file(SUBWORD_VOCABULARY))
     pieces, algorithm = parse_model(processor.serialized_model_proto())
-    assert [p[:2] for p in pieces] == [(processor.id_to_piece(i), processor.get_score(i)) for i in range(len(processor))]
+    expected = [(processor.id_to_piece(number), processor.get_score(number)) for number in range(len(processor))]
+    assert [(piece.text, piece.score) for piece in pieces] == expected
     assert algorithm == BPE
 
 

@@ -37,7 +37,8 @@ def test_failing_lines_go_and_too_great_a_loss_rejects(spark):
     texts = [f"{junk}\n{body}\n", f"{body}\n{'x' * len(body)}", f"{body}\n{'x' * len(body)}x", discussion]
     page, half, over_half, discussed = by_id(clean_lines(documents(spark, texts)))
     assert (page.clean_text, page.n_navigation, page.n_boilerplate, page.n_punctuation) == (f"{body}\n", 2, 1, 2)
-    assert (page.kept, half.lost_share, half.kept, over_half.kept, over_half.base_failed) == (True, 0.5, True, False, False)
+    assert (page.kept, half.lost_share, half.kept) == (True, 0.5, True)
+    assert (over_half.kept, over_half.base_failed) == (False, False)
     assert discussed.clean_text == discussion
 
 

@@ -18,7 +18,8 @@ def digest(text):
 
 
 def as_corpus(spark, texts, ids=None):
-    docs = documents(spark, texts, ids, lang=[None] * len(texts), source=[("a", None)[i % 2] for i in range(len(texts))])
+    sources = [None if number % 2 else "a" for number in range(len(texts))]
+    docs = documents(spark, texts, ids, lang=[None] * len(texts), source=sources)
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 

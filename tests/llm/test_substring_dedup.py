@@ -13,7 +13,7 @@ def kept_words(texts, window):
     words = [words_of(text) for text in texts]
     windows = [[tuple(text[i : i + window]) for i in range(len(text) - window + 1)] for text in words]
     counts = Counter(passage for text in windows for passage in text)
-    removed = [{i + k for i, passage in enumerate(text) if counts[passage] > 1 for k in range(window)} for text in windows]
+    removed = [{i + k for i, run in enumerate(text) if counts[run] > 1 for k in range(window)} for text in windows]
     return [[word for i, word in enumerate(text) if i not in gone] for text, gone in zip(words, removed)]
 
 
