@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.llm.expressions import attach, count_at_most, let, record, text_or_empty
+from fenceline.llm.expressions import count_at_most, in_steps, record
 from fenceline.llm.spans import apart_from, bare, by_start, count_overlaps, keep_where, matches_of
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
@@ -77,46 +77,45 @@ def find_secrets(docs: DataFrame, reach: int = 240) -> DataFrame:
     Each row is judged alone, so repeated rows get the same spans and no rows give no rows. A null text has none. All
     other columns are kept, whatever they hold, but one named `secrets` is replaced.
     """
-    return attach(docs, record(secrets=let(text_or_empty(), lambda text: _secrets_in(text, reach))))
+    text, strong, weak = F.col("text"), F.col("strong"), F.col("weak")
+    weak_patterns = {kind: "|".join(part.spellings) for kind, part in _WEAK.items()} | {"breaks": _PARAGRAPH_BREAK}
+    return in_steps(
+        docs,
+        {"proposed": matches_of(text, STRONG)},
+        {"strong": F.filter(F.concat(*(F.col("proposed")[kind] for kind in STRONG)), _is_long_enough)},
+        {"weak": F.when(text.rlike(_SIGN_OF_PARTS), matches_of(text, weak_patterns))},
+        {"parts": by_start(F.transform(F.concat(strong, *(weak[kind] for kind in _WEAK)), lambda match: bare(match)))},
+        {"placed": _place_in_scopes(F.col("parts"), weak.breaks, reach)},
+        {"linked": F.coalesce(_linked_parts(F.col("placed"), reach), F.array())},
+        {"secrets": by_start(F.concat(F.transform(strong, lambda match: bare(match)), "linked"))},
+    )
 
 
-def _secrets_in(text: Column, reach: int) -> Column:
-    def with_weak_parts(strong: Column) -> Column:
-        weak = {kind: _spans(text, kind, "|".join(part.spellings)) for kind, part in _WEAK.items()}
-        breaks = matches_of(text, "break", _PARAGRAPH_BREAK).start
-        linked = let(
-            record(**{kind: strong[kind] for kind in STRONG}, **weak, breaks=breaks),
-            lambda found: F.concat(*(_confirmed(found, kind, reach) for kind in _WEAK)),
-        )
-        linked = F.when(text.rlike(_SIGN_OF_PARTS), linked).otherwise(F.array())
-        return by_start(F.concat(*(strong[kind] for kind in STRONG), linked))
+def _is_long_enough(match: Column) -> Column:
+    # A short value still uses up its text, so its length cannot be part of the pattern.
+    return (match.kind != "assign") | (F.length(F.regexp_extract(match.value, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED)
 
-    return let(record(**{kind: _spans(text, kind, pattern) for kind, pattern in STRONG.items()}), with_weak_parts)
 
+def _place_in_scopes(parts: Column, breaks: Column, reach: int) -> Column:
+    """Give each `part` a start and end by which its paragraph is out of reach of the one before."""
+    shifts = F.transform(count_at_most(breaks.start, parts.start), lambda paragraph: paragraph.cast("long") * reach)
+    return F.zip_with(parts, shifts, lambda part, by: record(start=part.start + by, end=part.end + by, part=part))
 
-def _spans(text: Column, kind: str, pattern: str) -> Column:
-    found = matches_of(text, kind, pattern)
-    if kind == "assign":
-        # A short value still uses up its text, so its length cannot be part of the pattern.
-        found = F.filter(found, lambda match: F.length(F.regexp_extract(match.value, pattern, 2)) >= _MIN_ASSIGNED)
-        found = F.when(text.contains(":") | text.contains("="), found).otherwise(F.array())
-    return F.transform(found, lambda match: bare(match))
 
+def _linked_parts(placed: Column, reach: int) -> Column:
+    """The weak candidates that have a complementary part beside them, and are not reported as strong already."""
 
-def _confirmed(found: Column, kind: str, reach: int) -> Column:
-    """The candidates of a weak kind that have a complementary part beside them."""
+    def of_kind(*kinds: str) -> Column:
+        return F.filter(placed, lambda span: span.part.kind.isin(*kinds))
 
-    def scoped(spans: Column) -> Column:
-        """Move each paragraph out of reach of the one before."""
-        shifts = F.transform(count_at_most(found.breaks, spans.start), lambda number: number.cast("long") * reach)
-        return F.zip_with(spans, shifts, lambda span, shift: record(start=span.start + shift, end=span.end + shift))
-
-    def partners(sides: Column) -> Column:
+    def join(sides: Column) -> Column:
         # The same characters cannot serve as both parts.
         near, same = count_overlaps(sides.own, sides.others, reach), count_overlaps(sides.own, sides.others)
-        return F.zip_with(near, same, lambda n_near, n_same: n_near - n_same)
-
-    part = _WEAK[kind]
-    sides = record(own=scoped(found[kind]), others=F.concat(*(scoped(found[other]) for other in part.complements)))
-    linked = keep_where(found[kind], let(sides, partners), lambda count: count > 0)
-    return apart_from(linked, F.concat(*(found[other] for other in part.covered_by)))
+        partners = F.zip_with(near, same, lambda n_near, n_same: n_near - n_same)
+        return apart_from(keep_where(sides.own, partners, lambda count: count > 0), sides.covering).part
+
+    joins = (
+        record(own=of_kind(kind), others=of_kind(*part.complements), covering=of_kind(*part.covered_by))
+        for kind, part in _WEAK.items()
+    )
+    return F.when(F.size(placed) > 1, F.flatten(F.transform(F.array(*joins), join)))

@@ -1,11 +1,12 @@
 """Building blocks for the operators that are plain column expressions. None is quadratic in the length of a text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.llm.words import WORD
+from fenceline.operators.reshape import compute_once
 
 _SCAN_BLOCK = 256
 
@@ -35,6 +36,12 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def each(values: Mapping[str, Column], work: Callable[[Column], Column]) -> Column:
+    """A struct of `work(value)` under each name. The plan holds the expression of `work` only once."""
+    results = F.transform(F.array(*values.values()), lambda value: work(value))
+    return let(results, lambda bound: record(**{name: bound[number] for number, name in enumerate(values)}))
+
+
 def attach(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace any columns of the same names."""
     added = {name.lower() for name in rows.select(fields.alias("fields")).schema["fields"].dataType.names}
@@ -42,6 +49,23 @@ def attach(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(fields)))
 
 
+def in_steps(docs: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
+    """Work on each text in steps, and add the columns of the last, or put them in the place of their namesakes.
+
+    A step sees the `original` text, the `text` with null as empty, and the columns of earlier steps. Steps are
+    analysed one by one, whereas Spark gives up on a single expression of this depth.
+    """
+    carried = {f"_{place}": name for place, name in enumerate(docs.columns)}
+    work = docs.select("*", "text", text_or_empty()).toDF(*carried, "original", "text")
+    for step in steps[:-1]:
+        work = work.withColumns(step)
+    results = {f"_result_{place}": name for place, name in enumerate(steps[-1])}
+    work = compute_once(work, **dict(zip(results, steps[-1].values())))
+    added = {name.lower(): F.col(alias).alias(name) for alias, name in results.items()}
+    columns = [added.pop(name.lower(), F.col(alias).alias(name)) for alias, name in carried.items()]
+    return work.select(*columns, *added.values())
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -6,7 +6,7 @@ Only column expressions are used, and nothing is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.llm.expressions import attach, count_of, let, record, text_or_empty, total, words_in
+from fenceline.llm.expressions import count_of, in_steps, let, record, total, words_in
 from fenceline.llm.words import WORD
 
 RULES = ("navigation", "boilerplate", "punctuation")
@@ -49,29 +49,28 @@ def clean_lines(docs: DataFrame, max_loss: float = 0.5, min_words: int = 10, max
     Each row is judged alone, so repeated rows get the same verdict and no rows give no rows. A null text counts as
     empty and is rejected. Other columns are kept, whatever they hold, but those named like added ones are replaced.
     """
-
-    def verdict(found: Column) -> Column:
-        measures, lines = found.measures, found.lines
-        failed = F.filter(lines, lambda line: line.fault.isNotNull())
-        lost_share = F.coalesce(F.try_divide(total(failed.weight), total(lines.weight)), F.lit(0.0))
-        too_repetitive = 100 * measures.n_repeat_words > max_repeat_percent * measures.n_words
-        base_failed = (measures.n_words < min_words) | too_repetitive
-        worded = F.filter(lines, lambda line: line.weight > 0).text
-        return record(
-            clean_text=F.array_join(F.filter(lines, lambda line: line.fault.isNull()).text, "\n"),
+    text, lines, failed, measures = F.col("text"), F.col("lines"), F.col("failed"), F.col("measures")
+    worded = F.filter(lines, lambda line: line.weight > 0).text
+    too_repetitive = 100 * measures.n_repeat_words > max_repeat_percent * measures.n_words
+    base_failed = (measures.n_words < min_words) | too_repetitive
+    lost_share = F.coalesce(F.try_divide(total(failed.weight), total(lines.weight)), F.lit(0.0))
+    return in_steps(
+        docs,
+        {"measures": let(words_in(text), _measure), "lines": F.transform(F.split(text, "\n"), _judge_line)},
+        {"failed": F.filter(lines, lambda line: line.fault.isNotNull())},
+        {
+            "clean_text": F.array_join(F.filter(lines, lambda line: line.fault.isNull()).text, "\n"),
             **{f"n_{rule}": _count_equal(failed.fault, rule) for rule in RULES},
-            lost_share=lost_share,
-            n_words=measures.n_words,
-            word_chars=measures.word_chars,
-            n_symbols=count_of(text_or_empty(), "[#*$%&|<>]"),
-            n_dup_lines=(F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
-            n_repeat_words=measures.n_repeat_words,
-            base_failed=base_failed,
-            kept=~base_failed & (lost_share <= max_loss),
-        )
-
-    lines = F.transform(F.split(text_or_empty(), "\n"), _judge_line)
-    return attach(docs, let(record(measures=let(words_in(text_or_empty()), _measure), lines=lines), verdict))
+            "lost_share": lost_share,
+            "n_words": measures.n_words,
+            "word_chars": measures.word_chars,
+            "n_symbols": count_of(text, "[#*$%&|<>]"),
+            "n_dup_lines": (F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
+            "n_repeat_words": measures.n_repeat_words,
+            "base_failed": base_failed,
+            "kept": ~base_failed & (lost_share <= max_loss),
+        },
+    )
 
 
 def _count_equal(values: Column, wanted: str) -> Column:

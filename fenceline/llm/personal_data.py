@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.llm.expressions import attach, let, record, text_or_empty, total
+from fenceline.llm.expressions import in_steps, total
 from fenceline.llm.spans import apart_from, bare, matches_of, redact
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 48, 24
@@ -120,34 +120,42 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     Each row is judged alone, so repeated rows get the same spans and no rows give no rows. A null text has none. All
     other columns are kept, whatever they hold, but one named `personal_data` is replaced.
     """
-    return attach(docs, record(personal_data=_spans_in_text(min_score)))
+    return in_steps(docs, *_search(min_score))
 
 
 def redact_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Replace what `find_personal_data` reports by marks such as `<EMAIL>`. A null text stays null."""
-    return docs.withColumn("text", let(_spans_in_text(min_score), lambda spans: redact(F.col("text"), spans)))
+    return in_steps(docs, *_search(min_score), {"text": redact(F.col("original"), F.col("personal_data"))})
 
 
-def _spans_in_text(min_score: float) -> Column:
-    def spans_in(text: Column) -> Column:
-        def with_scored(base: Column) -> Column:
-            proposed = (_recognize(text, kind, recognizer) for kind, recognizer in _SCORED.items())
-            likely = (F.filter(spans, lambda span: span.score >= min_score) for spans in proposed)
-            return F.concat(base, *(apart_from(spans, base) for spans in likely))
+def _search(min_score: float) -> list[dict[str, Column]]:
+    """The steps that lead from the text to its `personal_data`."""
+    text, proposed, base = F.col("text"), F.col("proposed"), F.col("base")
 
-        base = F.concat(*(_recognize(text, kind, recognizer) for kind, recognizer in BASE.items()))
-        return F.when(text.rlike("[0-9@]"), let(base, with_scored)).otherwise(F.array())
+    def reported(spans: Column) -> Column:
+        return apart_from(F.filter(spans, lambda span: span.score >= min_score), base)
 
-    return let(text_or_empty(), spans_in)
+    patterns = {kind: recognizer.pattern for kind, recognizer in (BASE | _SCORED).items()}
+    found = F.concat(base, F.flatten(F.transform("scored", reported)))
+    return [
+        # Every kind holds a digit or an at sign.
+        {"proposed": F.when(text.rlike("[0-9@]"), matches_of(text, patterns))},
+        {
+            "base": F.concat(*(_confirm(proposed[kind], recognizer) for kind, recognizer in BASE.items())),
+            "scored": F.array(*(_confirm(proposed[kind], recognizer) for kind, recognizer in _SCORED.items())),
+        },
+        {"personal_data": F.when(proposed.isNotNull(), found).otherwise(F.array())},
+    ]
 
 
-def _recognize(text: Column, kind: str, recognizer: _Recognizer) -> Column:
+def _confirm(matches: Column, recognizer: _Recognizer) -> Column:
+    """The valid matches, with their scores."""
+
     def scored(match: Column) -> Column:
         evidence = _is_near(match, recognizer.context) - _is_near(match, _IMPERSONAL)
         return bare(match, score=F.least(F.round(recognizer.score + _CONTEXT_WEIGHT * evidence, 2), F.lit(1.0)))
 
-    valid = F.filter(matches_of(text, kind, recognizer.pattern), lambda match: recognizer.is_valid(match.value))
-    return F.transform(valid, scored)
+    return F.transform(F.filter(matches, lambda match: recognizer.is_valid(match.value)), scored)
 
 
 def _is_near(match: Column, words: str) -> Column:

@@ -1,38 +1,36 @@
 """Spans of a text as arrays of structs with `kind`, `start` and `end`: code points from 0, the end exclusive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fenceline.llm.expressions import count_at_most, indexes_where, let, record, running_totals
+from fenceline.llm.expressions import count_at_most, each, indexes_where, let, record, running_totals
 
 
-def matches_of(text: Column, kind: str, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as spans, each with its `value` and the text `before` and `after` it.
+def matches_of(text: Column, patterns: Mapping[str, str]) -> Column:
+    """A struct with the leftmost non-overlapping matches of each kind's pattern, which must not match the empty text.
 
-    That text reaches to the neighbouring match. `pattern` must not match the empty text.
+    A match is a span with its `value`, and with the text `before` and `after` it up to its neighbours.
     """
 
-    def locate(values: Column, gaps: Column) -> Column:
+    def scan(kind: str, pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            return F.when(F.size(values) > 0, record(kind=F.lit(kind), values=values, gaps=F.split(text, pattern)))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def locate(found: Column) -> Column:
+        values, gaps = found["values"], found.gaps
+
+        def match(end: Column, i: Column) -> Column:
+            start = end - F.length(values[i])
+            return record(kind=found.kind, start=start, end=end, value=values[i], before=gaps[i], after=gaps[i + 1])
+
         ends = running_totals(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
-        return F.transform(
-            ends,
-            lambda end, i: record(
-                kind=F.lit(kind),
-                start=end - F.length(values[i]),
-                end=end,
-                value=values[i],
-                before=gaps[i],
-                after=gaps[i + 1],
-            ),
-        )
-
-    def if_any(values: Column) -> Column:
-        located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+        return F.when(found.isNotNull(), F.transform(ends, match)).otherwise(F.array())
+
+    return each({kind: scan(kind, pattern) for kind, pattern in patterns.items()}, locate)
 
 
 def bare(span: Column, **fields: Column) -> Column:

@@ -58,6 +58,6 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     found = find_secrets(with_clashes(documents(spark, [ACCESS_ID] * 3, [1, 1, None]), "Secrets", "start"))
-    assert found.columns == ["doc_id", "text", "start", "a.b", "secrets"]
+    assert found.columns == ["doc_id", "text", "secrets", "start", "a.b"]
     assert [row.secrets for row in found.collect()] == [[("access", 0, 20)]] * 3
     assert find_secrets(documents(spark, [])).collect() == []

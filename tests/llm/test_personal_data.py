@@ -76,6 +76,6 @@ def test_redaction_of_odd_overlapping_and_very_long_texts(spark):
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     found = find_personal_data(with_clashes(documents(spark, [CARD] * 3, [1, 1, None]), "personal_data", "kind"))
-    assert found.columns == ["doc_id", "text", "kind", "a.b", "personal_data"]
+    assert found.columns == ["doc_id", "text", "personal_data", "kind", "a.b"]
     assert [row.personal_data for row in found.collect()] == [[("card", 0, 19, 0.7)]] * 3
     assert find_personal_data(documents(spark, [])).collect() == []

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fenceline.llm import queries, queries_sql
+from fenceline.llm.credentials import find_secrets
+from fenceline.llm.personal_data import find_personal_data
 from fenceline.sources.workspace import spill
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -38,6 +40,17 @@ def test_expression_reports_neither_shuffle_nor_leave_the_jvm(spark, data_root,
     report(spark, str(data_root / "sf0.001")).explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+@pytest.mark.parametrize(
+    ("operator", "result", "pattern"),
+    [(find_secrets, "secrets", "AKIA[A-Z0-9]"), (find_personal_data, "personal_data", "++@[A-Za-z0-9-]")],
+)
+def test_filtering_on_findings_does_not_repeat_the_scan(spark, data_root, operator, result, pattern, capsys):
+    operator(queries.read_documents(spark, str(data_root / "sf0.001"))).where(F.size(result) > 0).explain()
+    # Once to find the matches, and once to place them.
+    assert capsys.readouterr().out.count(pattern) == 2
 
 
 def test_digests(spark, tmp_path):
