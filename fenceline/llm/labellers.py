@@ -20,18 +20,13 @@ _FUNCTION_WORDS = """
 """
 
 # Kinds of bytes, one bit each. Bytes beyond ASCII count as letters without case.
-_LOWER, _UPPER, _UNCASED, _DIGIT, _STOP, _PAUSE, _SYMBOL = (1 << bit for bit in range(7))
-_KINDS = np.full(256, _UNCASED, np.uint8)
-_KINDS[:128] = _SYMBOL
-for _kind, _characters in (
-    (0, string.whitespace),
-    (_LOWER, string.ascii_lowercase),
-    (_UPPER, string.ascii_uppercase),
-    (_DIGIT, string.digits),
-    (_STOP, ".!?"),
-    (_PAUSE, ",;:-'\"()"),
-):
-    _KINDS[list(_characters.encode())] = _kind
+_LOWER, _UPPER, _UNCASED, _STOP, _SYMBOL = (1 << bit for bit in range(5))
+_ASCII_KINDS = {_LOWER: string.ascii_lowercase, _UPPER: string.ascii_uppercase, _STOP: ".!?", _SYMBOL: "#$%&*<=>^{|}~"}
+_KINDS = np.array(
+    [sum(kind for kind, members in _ASCII_KINDS.items() if chr(byte) in members) for byte in range(128)]
+    + [_UNCASED] * 128,
+    np.uint8,
+)
 
 # In shorter texts, the absence of something says nothing.
 _TELLING_WORDS = 30
@@ -43,12 +38,22 @@ class WordTraits:
     def __init__(self, texts: Texts) -> None:
         self.words = words = Words.of(texts)
         kinds = _KINDS[words.data]
+        held = np.bitwise_or.reduceat(kinds, words.starts)
         self.hashes = words.hashes()
-        self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
-        self.first, self.last, self.last_but_one = kinds[words.starts], kinds[words.ends - 1], kinds[words.ends - 2]
         self.opens_text = run_starts(words.owners())
+        self.has_letter = held & (_LOWER | _UPPER | _UNCASED) > 0
+        self.has_symbol = held & _SYMBOL > 0
+        self.shouts = held & (_LOWER | _UPPER) == _UPPER
+        self.continues_sentence = kinds[words.starts] & (_LOWER | _SYMBOL) > 0
+        self.stops = kinds[words.ends - 1] == _STOP
+        self.stops_twice = self.stops & (kinds[words.ends - 2] == _STOP)
         self.stutters = self.hashes == self.before(self.hashes)
 
+    def shapes(self) -> np.ndarray:
+        """A number above 0 for each word's form. There are few, so that even a short text shows familiar ones."""
+        flags = (self.has_letter, self.has_symbol, self.shouts, self.stops, self.stops_twice, self.stutters)
+        return sum(flag.view(np.uint8) << bit for bit, flag in enumerate(flags)) + np.uint64(1)
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of the word before each, and 0 at the start of a text."""
         return np.roll(values, 1) * ~self.opens_text
@@ -64,13 +69,11 @@ class WordTraits:
 
 def cast_votes(traits: WordTraits) -> np.ndarray:
     """A row per text with the vote of each of `LABELLERS`."""
-    kinds, n_words = traits.kinds, traits.words.counts
+    n_words, is_noisy = traits.words.counts, traits.has_symbol | traits.stops_twice
     is_long = n_words >= _TELLING_WORDS
-    has_symbol = kinds & _SYMBOL > 0
-    stops_twice = (traits.last == _STOP) & (traits.last_but_one == _STOP)
-    is_plain = (kinds & (_LOWER | _UPPER | _UNCASED) > 0) & ~has_symbol & ~stops_twice & ~traits.stutters
+    is_plain = traits.has_letter & ~is_noisy & ~traits.stutters
     is_function_word = positions_in(traits.hashes, Words.of(pa.array([_FUNCTION_WORDS])).hashes()) >= 0
-    ends_sentence = is_plain & (traits.last == _STOP) & (traits.after(traits.first) & (_LOWER | _SYMBOL) == 0)
+    ends_sentence = is_plain & traits.stops & ~traits.after(traits.continues_sentence)
 
     plain = traits.mean(is_plain)
     function_words = traits.mean(is_function_word & ~traits.stutters)
@@ -79,8 +82,8 @@ def cast_votes(traits: WordTraits) -> np.ndarray:
         "plain_words": _vote(good=plain >= 0.8, bad=plain < 0.6),
         "function_words": _vote(good=function_words >= 0.1, bad=is_long & (function_words < 0.04)),
         "sentences": _vote(good=sentences >= 0.02, bad=is_long & (sentences < 0.005)),
-        "shouting": _vote(bad=traits.mean(kinds & (_LOWER | _UPPER) == _UPPER) > 0.5),
-        "symbols": _vote(bad=traits.mean(has_symbol | stops_twice) > 0.25),
+        "shouting": _vote(bad=traits.mean(traits.shouts) > 0.5),
+        "symbols": _vote(bad=traits.mean(is_noisy) > 0.25),
         "stutter": _vote(bad=traits.mean(traits.stutters) > 0.25),
         "variety": _vote(bad=_distinct_pairs(traits) < 0.3 * n_words),
     }

@@ -97,10 +97,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(traits: WordTraits) -> np.ndarray:
     """Three hashed features per word: itself, its shape, and its shape together with the one before."""
-    shapes = np.zeros(len(traits.hashes), np.uint64)
-    for part in (traits.kinds, traits.first, traits.last_but_one, traits.last, traits.stutters):
-        shapes = shapes << np.uint64(8) | part
-    shapes = mix(shapes)
+    shapes = mix(traits.shapes())
     features = np.stack([traits.hashes, shapes, combine(traits.before(shapes), shapes)])
     return (features >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
