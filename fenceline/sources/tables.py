@@ -51,13 +51,9 @@ class AppendTable:
     folder: Folder
     layout: StructType
 
-    def append(self, rows: DataFrame, load: str, in_order: bool = False) -> bool:
-        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already.
-
-        With `in_order`, a stream delivers the partitions of `rows` in their order, wherever it cuts its batches.
-        """
-        rows = conform(rows, self.layout)
-        return self.folder.write_once(f"load={load}", rows, finish=_date_in_order if in_order else None)
+    def append(self, rows: DataFrame, load: str) -> bool:
+        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already."""
+        return self.folder.write_once(f"load={load}", conform(rows, self.layout))
 
     def has(self, load: str) -> bool:
         """Whether that load is stored."""
@@ -78,6 +74,14 @@ class AppendTable:
         return reader.schema(self.layout).parquet(self.folder.path)
 
 
+class OrderedTable(AppendTable):
+    """An append table whose stream delivers a load's partitions in their order, wherever it cuts its batches."""
+
+    def append(self, rows: DataFrame, load: str) -> bool:
+        """Add `rows` under the name `load`. Returns False, adding nothing, if that load is stored already."""
+        return self.folder.write_once(f"load={load}", conform(rows, self.layout), finish=_date_in_order)
+
+
 def _date_in_order(draft: Folder) -> None:
     """Give files rising times of change by partition and sequence number. File streams go by those times."""
     moment = 0

@@ -13,7 +13,7 @@ from fenceline import schemas
 from fenceline.functions.times import from_micros, time_lit, utc_now
 from fenceline.settings import batch_bytes
 from fenceline.sources.files import Folder
-from fenceline.sources.tables import AppendTable
+from fenceline.sources.tables import OrderedTable
 from fenceline.sources.workspace import CHECKPOINT_SETTING
 
 # The order in which a topic delivers its messages.
@@ -46,7 +46,7 @@ class FolderTopic:
     """A topic kept as Parquet files. Publishing a load again publishes nothing."""
 
     def __init__(self, folder: Folder) -> None:
-        self._log = AppendTable(folder, schemas.MESSAGES)
+        self._log = OrderedTable(folder, schemas.MESSAGES)
 
     def create(self) -> "FolderTopic":
         """Make the topic if it is absent, so that it can be subscribed to before its first message."""
@@ -65,7 +65,7 @@ class FolderTopic:
             rows = rows.withColumn("partition_no", F.pmod(F.hash(placed_by), F.lit(_FOLDER_PARTITIONS)))
         if "logged_at" not in rows.columns:
             rows = rows.withColumn("logged_at", time_lit(utc_now()))
-        return self._log.append(rows, load, in_order=True)
+        return self._log.append(rows, load)
 
     def read(self) -> DataFrame:
         """Every message published so far."""
