@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fenceline.llm.divide_skip import InvertedLists
@@ -36,6 +36,7 @@ def search(sets, query, needed, page_sets):
     return [page * index.page_sets + place for page, places in found for place in places]
 
 
+@settings(database=None, deadline=None)
 @given(st.lists(st.tuples(TOKEN_SETS, st.integers(1, 8)), min_size=1, max_size=40), TOKEN_SETS, st.integers(1, 20))
 def test_the_search_finds_exactly_the_sets_with_enough_overlap(entries, query, page_sets):
     sets, needed = zip(*entries)

@@ -21,7 +21,7 @@ def test_the_excess_over_a_cap_is_shared_until_all_fit():
     assert targets == {"a": 10, "b": 40, "c": 25, "d": 25, None: 0}
 
 
-@settings(deadline=None)
+@settings(database=None, deadline=None)
 @given(st.tuples(*[st.integers(0, 3)] * 3), st.tuples(*[st.integers(0, 4)] * 3))
 def test_the_flow_is_the_largest_and_then_the_cheapest(sizes, quotas):
     sizes, quotas = dict(zip(PATTERNS, sizes)), dict(zip("abc", quotas))

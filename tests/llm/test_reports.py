@@ -89,6 +89,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in outputs["tokens"])
 
 
+def test_stages_can_be_chained_without_storing_between(spark):
+    docs = as_corpus(spark, [prose(random.Random(seed)) for seed in range(10)])
+    for stage in (corpus_pipeline.redact, corpus_pipeline.mix, corpus_pipeline.redact, corpus_pipeline.tokenize):
+        docs = stage(spark, docs, "")
+    assert docs.where("n_tokens > 0").select("source", "round_trips").distinct().count() == 2
+
+
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *[prose(random.Random(15), 3000)] * 3]], ids=["empty", "odd"])
 def test_the_pipeline_runs_on_odd_tables(spark, tmp_path, texts):
     docs = as_corpus(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None][: len(texts)])
