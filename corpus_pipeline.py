@@ -7,7 +7,7 @@ any extra ones. No rows give no rows. Nulls in columns that a stage does not nam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from fenceline.llm.byte_bpe import ByteBpe, encode_texts
 from fenceline.llm.expressions import text_or_empty
 from fenceline.llm.jaccard_join import drop_near_duplicates
 from fenceline.llm.mixing import mixed_documents, plan_mix
@@ -40,8 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, `n_tokens` and whether they decode to it again. Null counts as empty."""
-    tokenizer = ByteBpe.from_file(tokenizer_file(BYTE_PAIR_RANKS))
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    decoded = encode_texts(docs, ByteBpe.from_file(tokenizer_file(BYTE_PAIR_RANKS)), round_trip=True)
     return decoded.withColumn("round_trips", F.col("decoded") == text_or_empty().cast("binary")).drop("text", "decoded")
 
 

@@ -29,7 +29,8 @@ _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 
 _PACKED_ID = "<u4"
-_REMEMBERED_PRE_TOKENS = 300_000
+_PIECE_BYTES = 1 << 18
+_REMEMBERED_PRE_TOKENS = 150_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -55,24 +56,29 @@ class ByteBpe:
         return cls.from_ranks(read_ranks(path), pattern)
 
 
-def encode_texts(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: ByteBpe, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Add the `token_ids` and `n_tokens` of each whole `text`. There are no special tokens.
 
     The ids are an array, or if `packed` a binary of little-endian unsigned 32-bit integers, as trainers read them.
+    `round_trip` also adds them `decoded`, as `decode_tokens` would, but in the same pass.
 
     Each row is encoded alone, so repeated rows get the same ids and no rows give no rows. A null text counts as empty
     and has no tokens. Other columns are kept, whatever they hold, but those named like added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer.model, tokenizer.pattern))
+    layout = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded binary' * round_trip}"
 
-    @F.arrow_udf(f"struct<token_ids: {'binary' if packed else 'array<int>'}, n_tokens: long>")
+    @F.arrow_udf(layout)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*shared.value)
-        for texts in batches:
-            blobs = pa.concat_arrays([encoder.encode(piece) for piece in in_pieces(texts)])
+        model, pattern = shared.value
+        encoder, tokens = _Encoder(model, pattern), _tokens_by_id(model) if round_trip else None
+        for texts in _in_small_pieces(batches):
+            blobs = encoder.encode(texts)
             counts = pc.binary_length(blobs).to_numpy().astype(np.int64) // 4
-            ids = blobs if packed else _to_lists(blobs, offsets_of(counts))
-            yield pa.StructArray.from_arrays([ids, counts], ["token_ids", "n_tokens"])
+            fields = {"token_ids": blobs if packed else _to_lists(blobs), "n_tokens": counts}
+            if round_trip:
+                fields["decoded"] = _decode(blobs, tokens)
+            yield pa.record_batch(fields).to_struct_array()
 
     return attach(docs, encode(text_or_empty()))
 
@@ -88,9 +94,8 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens_by_id(shared.value)
-        for batch in batches:
-            blobs = _to_blobs(batch) if pa.types.is_list(batch.type) else batch
-            yield pa.concat_arrays([_decode(piece, tokens) for piece in in_pieces(blobs)])
+        for blobs in _in_small_pieces(_to_blobs(ids) if pa.types.is_list(ids.type) else ids for ids in batches):
+            yield _decode(blobs, tokens)
 
     return attach(rows, record(decoded=decode("token_ids")))
 
@@ -123,6 +128,10 @@ class _Encoder(dict):
         return binary_array(flat, offsets_of(np.fromiter(map(len, ids), np.int64))).to_pylist()
 
 
+def _in_small_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (piece for batch in batches for piece in in_pieces(batch, _PIECE_BYTES))
+
+
 def _to_letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 
@@ -140,8 +149,9 @@ def _decode(blobs: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(parts, b"")
 
 
-def _to_lists(blobs: pa.Array, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(blobs.buffers()[2], "<i4", offsets[-1]))
+def _to_lists(blobs: pa.Array) -> pa.Array:
+    ids, offsets = unpack(blobs, "<i4")
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _to_blobs(lists: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.llm import credentials, personal_data
-from fenceline.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from fenceline.llm.byte_bpe import ByteBpe, encode_texts
 from fenceline.llm.embedding_dedup import link_vectors
 from fenceline.llm.expressions import words_in
 from fenceline.llm.jaccard_join import link_documents
@@ -70,7 +70,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     tokenizer = ByteBpe.from_file(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    decoded = decode_tokens(encode_texts(read_documents(spark, data_dir), tokenizer, packed=True), tokenizer)
+    decoded = encode_texts(read_documents(spark, data_dir), tokenizer, packed=True, round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
