@@ -32,6 +32,8 @@ _SETS = "doc_id long, n_shingles long, key string, n_shared long, prefix array<l
 _MOST_COUNTED = np.iinfo(np.uint16).max
 # What an item weighs in a block besides its shingles, so that blocks of tiny items stay small too.
 _ITEM_LOAD = 50
+# Cutting a cell finer than this, only to keep more tasks busy, costs more than it saves.
+_FEWEST_BLOCK_ITEMS = 100
 
 
 def link_documents(
@@ -90,12 +92,21 @@ def _place(items: DataFrame, block_shingles: int) -> DataFrame:
     cell_of = materialize(holders.where(F.col("holders") > 1).select("shingle", "cell"))
     members = prefixes.join(cell_of, "shingle").groupBy("key", "node", "copies", "n_shared")
     members = materialize(members.agg(F.collect_set("cell").alias("cells"))).withColumn("cell", F.explode("cells"))
-    blocks = F.ceil(F.sum(F.col("n_shared") + _ITEM_LOAD) / block_shingles)
-    members = members.join(materialize(members.groupBy("cell").agg(blocks.alias("blocks"))), "cell")
+    members = members.join(_count_blocks(members, block_shingles), "cell")
     earlier = F.filter("cells", lambda other: other < F.col("cell"))
     return members.select("key", "node", "copies", "cell", "blocks", earlier.alias("earlier"))
 
 
+def _count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each cell's `blocks`: enough to bound them, and to give the cell tiles in proportion to its share of the work."""
+    load = F.sum(F.col("n_shared") + _ITEM_LOAD).cast("double")
+    cells = materialize(members.groupBy("cell").agg(F.count("*").alias("items"), load.alias("load")))
+    work, tasks = F.col("items") * F.col("load"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = tasks * work / F.lit(cells.agg(F.sum(work)).first()[0])
+    balanced = F.least(F.sqrt(2 * tiles), F.col("items") / _FEWEST_BLOCK_ITEMS)
+    return cells.select("cell", F.ceil(F.greatest(F.col("load") / block_shingles, balanced)).alias("blocks"))
+
+
 def _shingles_that_recur(counts: Entries) -> tuple[np.ndarray, np.ndarray]:
     _, shingles = np.unique(counts.keys, return_inverse=True)
     totals = np.bincount(shingles, counts.values)[shingles]
