@@ -35,6 +35,7 @@ def plan_mix(
     max_epochs: int = 3,
     seed: int = 0,
     max_patterns: int = 200_000,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often a mix of `share` times the corpus's words takes each document.
 
@@ -43,9 +44,9 @@ def plan_mix(
     times its source; the excess goes to the others. Where overlaps put the targets out of reach together, as many
     words as possible are taken. Documents stay whole, so each flow is met to within one document.
 
-    Returns a row per input row: the whole row as the struct `document`; its `size` in words; `drawn_for`, the source
-    that each of its repeats counts towards; the words `taken`; and the `quotas` of its sources. Only one sum per
-    pattern is collected and broadcast, and more than `max_patterns` patterns are an error.
+    Returns a row per input row: the columns to `carry` as the struct `document`; its `size` in words; `drawn_for`, the
+    source that each of its repeats counts towards; the words `taken`; and the `quotas` of its sources. Only one sum
+    per pattern is collected and broadcast, and more than `max_patterns` patterns are an error.
 
     Null is a source like any other. Null and wordless texts, and rows without sources, are never taken. The result
     depends on `seed` but not on partitioning; repeated rows and rows without an id are ordinary documents, and those
@@ -55,7 +56,7 @@ def plan_mix(
     # Both levels of the running sum below hold about the square root of the rows, even within one source.
     n_slices = math.isqrt(docs.count()) + 1
     rows = docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*carry).alias("document"),
         F.to_json(F.array_sort(F.array_distinct(sources.cast("array<string>")))).alias("pattern"),
         count_of(text_or_empty(), WORD).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),

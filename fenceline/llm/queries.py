@@ -41,7 +41,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, beside its source's size and target."""
-    plan, quota = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS), F.col("quotas")[0]
+    plan, quota = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS, carry=["doc_id"]), F.col("quotas")[0]
     return plan.select(
         "document.doc_id",
         "size",
