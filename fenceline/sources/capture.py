@@ -25,6 +25,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_BYTES = 1 << 16
+_FIRST_LINE = re.compile(r"\ufeff?[\r\n]*([^\r\n]*)(\r\n?|\n)?")
+
 
 def list_capture(spark: SparkSession, path: str) -> DataFrame:
     """The `path`, `length` and `modificationTime` of the files at `path`. Their content is not read."""
@@ -48,24 +51,23 @@ def read_capture_files(spark: SparkSession, files: Sequence[str], machines: Sequ
         raise FileNotFoundError("The capture has no files.")
     by_header = defaultdict(list)
     for file in files:
-        by_header[Folder(spark, file).read_text(until="\n")].append(file)
+        by_header[_FIRST_LINE.match(Folder(spark, file).read_text(_HEADER_BYTES)).groups("\n")].append(file)
     needed = {header: name for header, name in HEADERS.items() if not machines or header.startswith("mqtt.")}
-    frames = reduce(DataFrame.union, (_parse(spark, alike, header, needed) for header, alike in by_header.items()))
+    frames = reduce(DataFrame.union, (_parse(spark, alike, needed, *line) for line, alike in by_header.items()))
     if not machines:
         return frames
     frames = frames.withColumn("src_host", F.explode(F.lit(list(dict.fromkeys(machines)))))
     return frames.withColumn("frame_time", F.lit(utc_now().isoformat()))
 
 
-def _parse(spark: SparkSession, files: Sequence[str], first_line: str, needed: Mapping[str, str]) -> DataFrame:
-    # Unless it is told how rows end, the parser also rewrites the line breaks inside quotes.
-    row_end = "\r\n" if first_line.endswith("\r") else "\r" if "\r" in first_line else "\n"
-    headers = next(csv.reader([first_line.removeprefix("\ufeff").partition("\r")[0]]))
+def _parse(spark: SparkSession, files: Sequence[str], needed: Mapping[str, str], line: str, row_end: str) -> DataFrame:
+    headers = next(csv.reader([line]))
     missing = [header for header in needed if header not in headers]
     if missing:
         raise ValueError(f"The capture at {files[0]} lacks the columns {missing}.")
     all_text = schema(**{f"field_{number}": TEXT for number in range(len(headers))})
     # Spark takes paths for glob patterns.
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    # Unless it is told how rows end, the parser also rewrites the line breaks inside quotes.
     frames = spark.read.schema(all_text).options(**CSV_DIALECT, lineSep=row_end).csv(paths)
     return frames.select(*(frames[headers.index(header)].alias(name) for header, name in needed.items()))

@@ -52,7 +52,7 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_dated(stored: DatedTable, data_dir: str, layout: StructType, sent: Period | None) -> DataFrame:
-    if stored.folder.exists():
+    if stored.folder.names("day="):
         return (stored.read_between(*sent) if sent else stored.read()).select(*layout.names)
     exported = _read(stored.folder.spark, data_dir, stored.folder.name, layout)
     return exported.where(within(stored.dated_by, *sent)) if sent else exported

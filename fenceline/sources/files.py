@@ -80,13 +80,12 @@ class Folder:
         with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
 
-    def read_text(self, until: str = "\0") -> str:
-        """The text of the file under this path up to the first `until`, decompressed if its name says so."""
+    def read_text(self, most: int = 2**31 - 1) -> str:
+        """The text of the file under this path, decompressed if its name says so, or its first `most` bytes."""
         (file_system, path), hadoop = self._resolve(), self.spark.sparkContext._jvm.org.apache.hadoop
-        codec, text = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path), hadoop.io.Text()
+        codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
         with closing(file_system.open(path)) as stream:
-            hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, until.encode()).readLine(text)
-        return text.toString()
+            return (codec.createInputStream(stream) if codec else stream).readNBytes(most).decode(errors="replace")
 
     def set_modified(self, milliseconds: int) -> None:
         """Set the time of the last change, counted from 1970."""

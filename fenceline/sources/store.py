@@ -44,12 +44,17 @@ class Store:
         """The store in `folder`. A mistyped path is an error rather than an empty store."""
         if not folder.exists():
             raise FileNotFoundError(f"There is no store at {folder.path}.")
-        return cls(folder)
+        return cls(folder)._checked()
 
     def create(self) -> "Store":
         """Create the tables that are absent."""
         for table in (self.ranges, *self.logs):
             table.folder.create()
+        return self._checked()
+
+    def _checked(self) -> "Store":
+        if any(table.folder.names("load=") for table in (self.readings, self.anomalies)):
+            raise ValueError(f"The store at {self.folder.path} is not arranged by day. `load` it into a new one.")
         return self
 
     def register_views(self) -> dict[str, DataFrame]:

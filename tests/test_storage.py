@@ -210,6 +210,13 @@ def test_rows_that_break_a_constraint_are_not_loaded(spark, folder, loader, layo
     assert not list(Path(folder.path).iterdir())
 
 
+def test_a_store_that_is_not_arranged_by_day_can_be_read_but_not_used(spark, folder):
+    (folder / "sensor_data").write_once("load=history", frame(spark, schemas.READINGS, [READING]))
+    assert rows_of(read_readings(spark, folder.path, (at(0), at(1)))) == [READING]
+    with pytest.raises(ValueError, match="not arranged by day"):
+        Store.existing(folder)
+
+
 def test_merging_a_backlog_again_adds_nothing(spark, folder):
     store = Store(folder)
     load.load_readings(store, frame(spark, schemas.READINGS, [READING]))
