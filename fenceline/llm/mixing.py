@@ -3,6 +3,7 @@
 Documents are summed by their membership pattern: the set of sources that they belong to. A min-cost flow routes the
 patterns' words to the sources' quotas. Each pattern's documents are then laid end to end in a seeded order, once per
 epoch, and the flows take consecutive stretches of that line. A document goes with the stretch that holds its middle.
+Where a stretch is about to end, documents that still fit go before those that do not, so it closes near its quota.
 """
 
 import json
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from fenceline.llm.expressions import count_of, text_or_empty
 from fenceline.llm.flow import Source, cheapest_flow, share_out
-from fenceline.llm.words import WORD
+from fenceline.llm.words import WORD, offsets_of
 from fenceline.sources.workspace import materialize
 
 Weights = Mapping[Source, float] | Sequence[float]
 
+# With this many slices, most documents of a small source have one to themselves, and can close a stretch singly.
+_FEWEST_SLICES = 1024
+
 _QUOTA = pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})
 _PLAN = pa.schema(
     {"pattern": pa.string(), "pattern_size": pa.int64(), "quotas": pa.list_(_QUOTA), "ends": pa.list_(pa.int64())}
@@ -54,7 +58,7 @@ def plan_mix(
     """
     sources = F.array("source") if sources is None else F.coalesce(sources, F.array())
     # Both levels of the running sum below hold about the square root of the rows, even within one source.
-    n_slices = math.isqrt(docs.count()) + 1
+    n_slices = max(math.isqrt(docs.count()), _FEWEST_SLICES)
     rows = docs.select(
         F.struct(*carry).alias("document"),
         F.to_json(F.array_sort(F.array_distinct(sources.cast("array<string>")))).alias("pattern"),
@@ -62,15 +66,15 @@ def plan_mix(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     ).withColumn("slice", F.pmod("draw", F.lit(n_slices)))
 
-    slices = rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
-    slices = materialize(slices.withColumn("slice_start", _size_before(["pattern"], "slice")))
+    slices = materialize(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
     patterns = slices.groupBy("pattern").agg(F.sum("size")).take(max_patterns + 1)
     if len(patterns) > max_patterns:
         raise ValueError(f"There are more than {max_patterns} sets of sources. Group them, or raise max_patterns.")
     plan = docs.sparkSession.createDataFrame(_route(dict(sorted(patterns)), weights, share, max_epochs))
 
-    placed = rows.join(slices.drop("size"), ["pattern", "slice"])
-    placed = placed.withColumn("start", F.col("slice_start") + _size_before(["pattern", "slice"], "draw"))
+    lines = slices.join(F.broadcast(plan.select("pattern", "ends")), "pattern").groupBy("pattern")
+    starts = lines.applyInArrow(_line_up, "pattern string, slice long, slice_start long")
+    placed = rows.join(starts, ["pattern", "slice"]).withColumn("start", F.col("slice_start") + _start_in_slice())
     drawn = placed.join(F.broadcast(plan), "pattern").withColumn("drawn_for", _drawn_for(max_epochs))
     return drawn.select("document", "size", "drawn_for", (F.size("drawn_for") * F.col("size")).alias("taken"), "quotas")
 
@@ -80,9 +84,27 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     return plan.select("document", F.explode("drawn_for")).select("document.*")
 
 
-def _size_before(group: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("size").over(so_far) - F.col("size")
+def _line_up(slices: pa.Table) -> pa.Table:
+    """Where each slice of one pattern starts. Up to each end of a stretch, a slice that does not fit has to wait."""
+    slices = slices.sort_by("slice")
+    sizes = slices["size"].to_pylist()
+    line, waiting, position, epoch = [], range(len(sizes)), 0, max(sum(sizes), 1)
+    for cut in sorted({end % epoch for end in slices["ends"][0].as_py()}):
+        offered, waiting = waiting, []
+        for number in offered:
+            if position + sizes[number] <= cut:
+                line.append(number)
+                position += sizes[number]
+            else:
+                waiting.append(number)
+    lined_up = slices.take([*line, *waiting])
+    starts = pa.array(offsets_of(lined_up["size"].to_numpy())[:-1])
+    return lined_up.select(["pattern", "slice"]).append_column("slice_start", starts)
+
+
+def _start_in_slice() -> Column:
+    in_order = Window.partitionBy("pattern", "slice").orderBy("draw")
+    return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
 def _route(sizes: Mapping[str, int], weights: Weights, share: float, max_epochs: int) -> pa.Table:

@@ -62,6 +62,15 @@ def test_each_source_comes_within_half_a_document_of_its_target_whatever_the_par
     assert taken(plan_mix(docs.repartition(7), (5, 2, 1))) == first != taken(plan_mix(docs, (5, 2, 1), seed=1))
 
 
+def test_short_documents_close_the_gap_that_a_long_one_would_overshoot(spark):
+    sizes, names = [3000] * 3 + [20] * 150, "abcdefghi"
+    docs = documents(spark, ["word " * size for size in sizes] * 9, source=[name for name in names for _ in sizes])
+    plan = plan_mix(docs, (5, 2, 1))
+    misses = plan.groupBy("quotas").agg(F.abs(F.sum("taken") - F.col("quotas")[0].target).alias("miss")).collect()
+    assert sum(row.miss <= 20 for row in misses) >= 7
+    assert max(row.miss for row in misses) <= 1500
+
+
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     docs = documents(spark, ["word"] * 100, tags=["a,b"] * 50 + ["a"] * 50)
     rows = plan_mix(docs, {"a": 1, "b": 1}, sources=F.split("tags", ",")).collect()
