@@ -1,11 +1,13 @@
 """Near-duplicate vectors, found by an exact metric range join.
 
 Among unit vectors, a cosine of at least `t` is a Euclidean distance of at most `r = sqrt(2 - 2t)`. Every vector has
-its home in the cell of its nearest pivot. If `x` has a partner whose pivot is `q`, the triangle inequality gives
-`d(x, q) <= d(x, own pivot) + 2r`, so `x` only has to visit those cells. Cells are then joined independently.
+its home in the cell of its nearest pivot. If partners `x` and `y` have the pivots `p` and `q`, the point halfway
+between them is at least as near to one of the two, say `q`. The triangle inequality then gives
+`d(x, q) <= d(x, p) + r`, so `x` only has to visit such cells, and of those only the ones whose boundary with its own
+lies within `r / 2`. Cells are then joined independently. Partners that visit each other count in the lower cell.
 
-How much this prunes depends on the data. Clustered vectors visit few cells. Vectors spread evenly over many
-dimensions visit all, and the work is then quadratic, though still in tiles of bounded size.
+How much this prunes depends on the data. Clustered vectors visit few cells. Vectors spread evenly over 64 dimensions
+visit half of a dozen cells and a twentieth of 4,096. The work is then quadratic, though in tiles of bounded size.
 """
 
 import math
@@ -74,26 +76,33 @@ def _place(items: DataFrame, pivots: list[list[float]], radius: float) -> DataFr
                 same = batch.filter(pc.equal(batch["width"], width))
                 for first in range(0, len(same), 16 * _STRIP_ROWS):
                     strip = same.slice(first, 16 * _STRIP_ROWS)
-                    home, visits = _cells(_unit(_matrix(strip)), shared.value.get(width, np.eye(1, width)), radius)
+                    home, visits = cells_of(_unit(_matrix(strip)), shared.value.get(width, np.eye(1, width)), radius)
                     yield strip.append_column("home", home).append_column("visits", visits)
 
     items = items.withColumn("width", F.size("embedding"))
     return items.mapInArrow(place, f"{items.schema.toDDL()}, home long, visits array<long>")
 
 
-def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[pa.Array, pa.Array]:
-    distances = np.sqrt(np.maximum(2 - 2 * units @ pivots.T, 0))
-    home, cells = distances.argmin(axis=1, keepdims=True), np.arange(len(pivots))
-    in_reach = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _DISTANCE_SLACK
-    # Of two cells only one has to visit the other. Parity shares that duty evenly.
-    visited = in_reach & (cells != home) & ((home < cells) == ((home + cells) % 2 == 0))
-    offsets = offsets_of(visited.sum(axis=1)).astype(np.int32)
-    return pa.array(home.ravel()), pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
+def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[pa.Array, pa.Array]:
+    """Each unit vector's home, and the cells that it visits, ascending. Of two within `radius`, one meets the other."""
+    distances = _distances(units, pivots)
+    home, nearest = distances.argmin(axis=1), distances.min(axis=1)
+    rows, cells = np.nonzero(distances <= nearest[:, None] + radius + _DISTANCE_SLACK)
+    # The boundary between the cells of `p` and `q` is `(d(x, q)^2 - d(x, p)^2) / (2 d(p, q))` away from `x`.
+    apart = _distances(pivots[home], pivots)[rows, cells]
+    near_boundary = distances[rows, cells] ** 2 - nearest[rows] ** 2 <= radius * apart + _DISTANCE_SLACK
+    visited = near_boundary & (cells != home[rows])
+    offsets = offsets_of(np.bincount(rows[visited], minlength=len(units))).astype(np.int32)
+    return pa.array(home), pa.ListArray.from_arrays(offsets, cells[visited])
+
+
+def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * units @ others.T, 0))
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Cut each cell's residents and visitors into blocks. Resident blocks meet all blocks; visitors only those."""
-    stays = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home")))).drop("visits")
+    stays = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     resident = F.col("cell") == F.col("home")
     sizes = stays.groupBy("cell").agg(
         F.ceil(F.count_if(resident) / block_rows).alias("resident_blocks"),
@@ -103,15 +112,17 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     # There is at most one row of sizes per pivot.
     stays = stays.join(F.broadcast(sizes.where(residents > 0)), "cell")
     block = F.when(resident, F.pmod(draw, residents)).otherwise(residents + F.pmod(draw, visitors))
-    tiles = to_tiles(stays, block, F.when(resident, residents + visitors).otherwise(residents))
-    return tiles.drop("home", "resident_blocks", "visitor_blocks")
+    stays = stays.withColumn("earlier", F.when(resident, F.filter("visits", lambda cell: cell < F.col("home"))))
+    tiles = to_tiles(stays.drop("visits"), block, F.when(resident, residents + visitors).otherwise(residents))
+    return tiles.drop("resident_blocks", "visitor_blocks")
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("block")
     n_low = int((tile["block"].to_numpy() == tile["low"][0].as_py()).sum())
     vectors, tally = _matrix(tile), Tally(tile)
-    units = _unit(vectors)
+    units, homes, earlier = _unit(vectors), tile["home"].to_numpy(), tile["earlier"].combine_chunks()
+    earlier_visits = pc.list_parent_indices(earlier).to_numpy() << 32 | earlier.flatten().to_numpy()
     # Rows of the high block meet the whole low block. In a tile of one block, rows meet the rows before them.
     for first in range(n_low % len(tile), len(tile), _STRIP_ROWS):
         cosines = units[first : first + _STRIP_ROWS] @ units[: min(first + _STRIP_ROWS, n_low)].T
@@ -120,7 +131,9 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
         rows, cosines = rows + first, cosines.ravel()[near]
         close_calls = np.flatnonzero(cosines < min_cosine + _COSINE_SLACK)
         cosines[close_calls] = [_cosine(vectors[rows[call]], vectors[others[call]]) for call in close_calls]
-        linked = (cosines >= min_cosine) & (others < rows)
+        return_visits = others << 32 | homes[rows]
+        met_earlier = earlier_visits.searchsorted(return_visits, "right") > earlier_visits.searchsorted(return_visits)
+        linked = (cosines >= min_cosine) & (others < rows) & ~met_earlier
         tally.link(rows[linked], others[linked])
     return tally.to_arrow()
 

@@ -1,11 +1,12 @@
 """The metric range join, against trying all pairs."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
-from fenceline.llm.embedding_dedup import link_vectors
+from fenceline.llm.embedding_dedup import cells_of, link_vectors
 from tests.llm.corpora import by_id, classes_of, with_clashes
 
 
@@ -30,6 +31,23 @@ def test_links_and_components_match_all_pairs(spark, width, block_rows, max_pivo
     assert outcome(linked) == [(i, links, component, i == component) for i, (links, component) in enumerate(expected)]
 
 
+def test_vectors_right_on_the_boundaries_of_cells_link_once(spark):
+    points = np.array([point for point in product(range(-3, 4), repeat=3) if any(point)], float)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    close = units @ units.T >= 0.95
+    expected = classes_of(len(points), lambda a, b: close[a, b])
+    linked = link_vectors(vectors(spark, enumerate(points.tolist())), block_rows=8)
+    assert [(links, component) for _, links, component, _ in outcome(linked)] == expected
+
+
+@pytest.mark.parametrize(("n_pivots", "largest_share"), [(256, 0.2), (4096, 0.06)])
+def test_evenly_spread_vectors_visit_a_falling_share_of_the_cells(n_pivots, largest_share):
+    points = np.random.default_rng(3).normal(size=(500 + n_pivots, 64))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    _, visits = cells_of(units[:500], units[500:], math.sqrt(2 - 2 * 0.95))
+    assert len(visits.flatten()) < largest_share * 500 * n_pivots
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [-math.inf, 1.0]] * 2
     linked = link_vectors(vectors(spark, enumerate([*odd, [1.0], [1.0, 0.0], [1.0, 0.0, 0.0]])))
