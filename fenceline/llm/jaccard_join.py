@@ -66,8 +66,10 @@ def link_documents(
     items = materialize(items)
     contents = keyed.groupBy("key").agg(*(F.first(name).alias(name) for name in ("n_shingles", "shared")))
     placed = _place(items, block_shingles).join(contents, "key")
-    tiles = to_tiles(placed, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks")).groupBy("cell", "low", "high")
-    tallies = tiles.applyInArrow(lambda tile: join.search(tile), TALLIES)
+    tiles = to_tiles(placed, F.pmod(F.xxhash64("key"), "blocks"), F.col("blocks"))
+    # Ranges hold equally many rows, whereas hashing would put several of a large cell's tiles into one task.
+    tiles = tiles.withColumn("draw", F.xxhash64("cell", "low", "high")).repartitionByRange("draw")
+    tallies = tiles.groupBy("draw", "cell", "low", "high").applyInArrow(lambda tile: join.search(tile), TALLIES)
     return classify(sets.select("doc_id", "n_shingles", "key"), "doc_id", items, tallies)
 
 
