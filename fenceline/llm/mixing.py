@@ -3,7 +3,7 @@
 Documents are summed by their membership pattern: the set of sources that they belong to. A min-cost flow routes the
 patterns' words to the sources' quotas. Each pattern's documents are then laid end to end in a seeded order, once per
 epoch, and the flows take consecutive stretches of that line. A document goes with the stretch that holds its middle.
-Where a stretch is about to end, documents that still fit go before those that do not, so it closes near its quota.
+Where a stretch is about to end, the documents that close it nearest to its quota go before the others.
 """
 
 import json
@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, cycle
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ Weights = Mapping[Source, float] | Sequence[float]
 
 # With this many slices, most documents of a small source have one to themselves, and can close a stretch singly.
 _FEWEST_SLICES = 1024
+# So many slices around the end of a stretch are tried in every combination.
+_CLOSING_SLICES = 14
 
 _QUOTA = pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})
 _PLAN = pa.schema(
@@ -85,23 +88,46 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
 
 
 def _line_up(slices: pa.Table) -> pa.Table:
-    """Where each slice of one pattern starts. Up to each end of a stretch, a slice that does not fit has to wait."""
+    """Where each slice of one pattern starts. The line is filled up to each end of a stretch in turn."""
     slices = slices.sort_by("slice")
-    sizes = slices["size"].to_pylist()
-    line, waiting, position, epoch = [], range(len(sizes)), 0, max(sum(sizes), 1)
+    sizes = slices["size"].to_numpy()
+    line, waiting, epoch = [], range(len(sizes)), max(sizes.sum(), 1)
     for cut in sorted({end % epoch for end in slices["ends"][0].as_py()}):
-        offered, waiting = waiting, []
-        for number in offered:
-            if position + sizes[number] <= cut:
-                line.append(number)
-                position += sizes[number]
-            else:
-                waiting.append(number)
+        chosen, waiting = fill_stretch(sizes, waiting, cut - sizes[line].sum())
+        line += chosen
     lined_up = slices.take([*line, *waiting])
     starts = pa.array(offsets_of(lined_up["size"].to_numpy())[:-1])
     return lined_up.select(["pattern", "slice"]).append_column("slice_start", starts)
 
 
+def fill_stretch(sizes: np.ndarray, offered: Sequence[int], room: int) -> tuple[list[int], list[int]]:
+    """Split the `offered` places of `sizes` into those whose sum comes near `room` and those that have to wait.
+
+    Whatever fits is taken in the order offered. If a gap remains, the last ones taken and the smallest ones waiting
+    are dealt anew, in the combination that misses `room` least. A few long documents cannot be placed any better.
+    """
+    taken, waiting = [], []
+    for number in offered:
+        if sizes[number] <= room:
+            taken.append(number)
+            room -= sizes[number]
+        else:
+            waiting.append(number)
+    if room <= 0:
+        return taken, waiting
+
+    n_settled = max(len(taken) - max(_CLOSING_SLICES // 2, _CLOSING_SLICES - len(waiting)), 0)
+    settled, reopened = taken[:n_settled], taken[n_settled:]
+    candidates = [*reopened, *sorted(waiting, key=sizes.__getitem__)][:_CLOSING_SLICES]
+    # The bits of a gap's place say which candidates leave it.
+    gaps = np.array([room + sizes[reopened].sum()])
+    for number in candidates:
+        gaps = np.concatenate([gaps, gaps - sizes[number]])
+    best = np.abs(gaps).argmin()
+    closing = [number for bit, number in enumerate(candidates) if best >> bit & 1]
+    return settled + closing, [number for number in reopened + waiting if number not in closing]
+
+
 def _start_in_slice() -> Column:
     in_order = Window.partitionBy("pattern", "slice").orderBy("draw")
     return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fenceline.llm.flow import cheapest_flow, share_out
-from fenceline.llm.mixing import mixed_documents, plan_mix
+from fenceline.llm.mixing import fill_stretch, mixed_documents, plan_mix
 from tests.llm.corpora import documents, with_clashes
 
 PATTERNS = [("a", "b"), ("a",), ("b", "c")]
@@ -71,6 +72,21 @@ def test_short_documents_close_the_gap_that_a_long_one_would_overshoot(spark):
     assert max(row.miss for row in misses) <= 1500
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 500), max_size=10), st.integers(-5, 3000))
+def test_a_few_documents_fill_a_stretch_as_well_as_any_choice_of_them(sizes, room):
+    chosen, waiting = fill_stretch(np.array(sizes, np.int64), range(len(sizes)), room)
+    assert sorted(chosen + waiting) == list(range(len(sizes)))
+    least = min(abs(room - sum(choice)) for choice in product(*((0, size) for size in sizes)))
+    assert abs(room - sum(sizes[number] for number in chosen)) == least
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_a_document_that_fits_gives_way_to_two_that_meet_the_target(spark, seed):
+    docs = documents(spark, ["word " * size for size in (700, 800, 900, 600, 400, 600)], source=["a"] * 6)
+    assert plan_mix(docs, (1,), share=0.25, seed=seed).agg(F.sum("taken")).first()[0] == 1000
+
+
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     docs = documents(spark, ["word"] * 100, tags=["a,b"] * 50 + ["a"] * 50)
     rows = plan_mix(docs, {"a": 1, "b": 1}, sources=F.split("tags", ",")).collect()
