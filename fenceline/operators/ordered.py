@@ -147,12 +147,19 @@ class OrderedGroups:
         """Add the named sums over each row and the rows before it. The terms must not be null."""
         return self._apply({name: self._running(term, F.sum, _add) for name, term in terms.items()})
 
+    def sums_both_ways(self, terms: Mapping[str, Column]) -> DataFrame:
+        """Like `running_sums`, as `<name>_up_to` each row and `<name>_from` it on. Both share one shuffle."""
+        up_to = {f"{name}_up_to": self._running(term, F.sum, _add) for name, term in terms.items()}
+        onwards = {f"{name}_from": self._running(term, F.sum, _add, F.desc) for name, term in terms.items()}
+        return self._apply(up_to | onwards)
+
     def running_max(self, name: str, term: Column) -> DataFrame:
         """Add the greatest `term` among each row and the rows before it."""
         return self._apply({name: self._running(term, F.max, F.greatest)})
 
-    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
-        return Window.partitionBy(*self.partition).orderBy(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
+    def _windows(self, direction: Callable = F.asc) -> tuple[WindowSpec, WindowSpec]:
+        within = Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
+        return within, Window.partitionBy(*self.keys).orderBy(direction(SLICE))
 
     def _neighbour(self, columns: Sequence[str], shift: Callable, pick_edge: Callable) -> _Scan:
         within, across = self._windows()
@@ -160,8 +167,8 @@ class OrderedGroups:
         edge = pick_edge(row, F.struct(*self.order))
         return _Scan(shift(row).over(within), edge, lambda summary: shift(summary).over(across), F.coalesce)
 
-    def _running(self, term: Column, aggregate: Callable, combine: Callable) -> _Scan:
-        within, across = self._windows()
+    def _running(self, term: Column, aggregate: Callable, combine: Callable, direction: Callable = F.asc) -> _Scan:
+        within, across = self._windows(direction)
         return _Scan(
             aggregate(term).over(within.rowsBetween(*_SO_FAR)),
             aggregate(term),

@@ -29,8 +29,8 @@ def sums_around(moments: DataFrame, readings: DataFrame, reach: timedelta, terms
     placed = {"_at": to_micros("sent_time"), "_own_block": floor_div(to_micros("sent_time"), width)}
 
     def probe(side: str, block_offset: int, direction: int, last_included: Column) -> Column:
-        # Readings stand at even places, and a probe at the odd place behind the last time that it includes.
-        place = last_included * (2 * direction) + 1
+        # Readings stand at even places, and a probe at the odd place just past the last time that its sum reaches.
+        place = last_included * 2 + direction
         fields = {"_side": F.lit(side), "_block": block + block_offset, "_direction": F.lit(direction), "_place": place}
         return F.struct(*named(fields))
 
@@ -42,17 +42,14 @@ def sums_around(moments: DataFrame, readings: DataFrame, reach: timedelta, terms
     )
     locatable = F.col("machine_id").isNotNull() & F.col("sent_time").isNotNull()
     asked = moments.where(locatable).withColumns(placed).select("id", "machine_id", F.inline(probes))
-    given = (
-        timed(readings)
-        .withColumns(placed)
-        .withColumn("_direction", F.explode(F.array(F.lit(_FORWARD), F.lit(_BACKWARD))))
-        .withColumns({"_block": block, "_place": at * 2 * F.col("_direction")})
-        .select("id", "machine_id", "_block", "_direction", "_place", *named(terms))
-    )
-    lanes = OrderedGroups.of(
-        given.unionByName(asked, allowMissingColumns=True), ["machine_id", "_block", "_direction"], ["_place", "id"]
-    )
-    answers = lanes.running_sums({name: F.coalesce(name, F.lit(0)) for name in terms}).where(F.col("_side").isNotNull())
+    given = timed(readings).withColumns(placed).withColumns({"_block": block, "_place": at * 2})
+    given = given.select("id", "machine_id", "_block", "_place", *named(terms))
+    rows = given.unionByName(asked, allowMissingColumns=True)
+    blocks = OrderedGroups.of(rows, ["machine_id", "_block"], ["_place", "id"])
+    summed = blocks.sums_both_ways({name: F.coalesce(name, F.lit(0)) for name in terms})
+    is_head = F.col("_direction") == _FORWARD
+    read_off = {name: F.when(is_head, F.col(f"{name}_up_to")).otherwise(F.col(f"{name}_from")) for name in terms}
+    answers = summed.where(F.col("_side").isNotNull()).select("id", "_side", *named(read_off))
     sums = {
         f"{name}_{side}": F.sum(F.when(F.col("_side") == side, F.col(name)).otherwise(0))
         for name in terms

@@ -46,6 +46,12 @@ def test_scoring_against_a_small_range_table_shuffles_no_reading(spark, data_dir
     assert "Exchange hashpartitioning" not in plan_of(detection.score_by_machine(spark, data_dir))
 
 
+def test_the_context_of_anomalies_shuffles_each_reading_once(spark, data_dir):
+    plan = plan_of(anomalies.anomaly_context(spark, data_dir))
+    assert plan.count("Exchange hashpartitioning(machine_id") == 1
+    assert "explode" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(machine_id,kiln-main)" in plan_of(dashboard.machine_series(spark, data_dir), "formatted")
     columns = "ReadSchema: struct<machine_id:string,sent_time:timestamp_ntz>"
