@@ -44,10 +44,12 @@ def test_windows_over_slices_equal_plain_windows(events, small_slices):
     window = Window.partitionBy("key").orderBy("time", "id")
     size = F.count("*").over(Window.partitionBy("key"))
     neighbours = [F.lag("id").over(window), F.lead("id").over(window)]
+    both_ways = [F.sum("id").over(window), F.sum("id").over(window.rowsBetween(0, Window.unboundedFollowing))]
     comparisons = [
         (groups.numbered(size="size"), ["position", "size"], [F.row_number().over(window), size]),
         (groups.with_neighbours("id"), ["previous.id", "next.id"], neighbours),
         (groups.running_sums({"sum": F.col("id")}), ["sum"], [F.sum("id").over(window)]),
+        (groups.sums_both_ways({"sum": F.col("id")}), ["sum_up_to", "sum_from"], both_ways),
         (groups.running_max("peak", F.col("value")), ["peak"], [F.max("value").over(window)]),
     ]
     for result, found, expected in comparisons:
