@@ -38,11 +38,14 @@ class RollingRanges(StreamJob):
         return timed(stream)
 
     def process(self, batch: Batch) -> None:
-        """Refit the windows that hold a reading of this batch."""
+        """Refit the windows that hold a reading of this batch, from the rows within reach of each sender's own."""
         arrived, nearby = self.history.add(batch)
-        with cached(arrived.select("machine_id", slot_of("sent_time", self.step).alias("slot")).distinct()) as slots:
-            of_senders = lookup(nearby, slots.select("machine_id").distinct(), ["machine_id"])
-            fitted = rolling_ranges(of_senders, self.step, self.rules).withColumnRenamed("refresh_time", "window_end")
-            ends = F.sequence(F.col("slot") + 1, F.col("slot") + self.rules.lookback // self.step)
+        slot, reach = slot_of("sent_time", self.step), self.rules.lookback // self.step
+        with cached(arrived.select("machine_id", slot.alias("slot")).distinct()) as slots:
+            spans = slots.groupBy("machine_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+            in_reach = slot.between(F.col("first") - reach, F.col("last") + reach)
+            needed = lookup(nearby, spans, ["machine_id"]).where(in_reach).select(*nearby.columns)
+            fitted = rolling_ranges(needed, self.step, self.rules).withColumnRenamed("refresh_time", "window_end")
+            ends = F.sequence(F.col("slot") + 1, F.col("slot") + reach)
             touched = slots.withColumn("end", F.explode(ends)).withColumn("window_end", slot_start("end", self.step))
             self.ranges.upsert(fitted.join(touched.select(*_WINDOW).distinct(), _WINDOW, "left_semi"), batch.number)

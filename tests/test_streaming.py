@@ -12,6 +12,7 @@ from fenceline.functions.times import SECOND
 from fenceline.jobs.load import load_ranges
 from fenceline.jobs.refresh import OverlappingRefresh
 from fenceline.operators.alerts import rebuild_memory
+from fenceline.operators.rolling import rolling_ranges
 from fenceline.plans.shared_sql import VALID_MESSAGES
 from fenceline.plans.streams import live_detection_service
 from fenceline.sources.dataset import read_messages
@@ -28,6 +29,7 @@ from fenceline.streaming.panels import PanelFeed
 from fenceline.streaming.rates import CounterRates
 from fenceline.streaming.replay import instalments
 from fenceline.streaming.resends import ResendFilter
+from fenceline.streaming.rolling import RollingRanges
 from fenceline.streaming.silence import SilenceWatch
 from fenceline.streaming.throttle import AlertThrottle
 from fenceline.streaming.windows import UntimelyReadings, WindowSummaries
@@ -299,3 +301,21 @@ def test_matches_follow_whichever_side_arrives_later(spark, folder):
     feed.send(*sides(reading_ids=[8, 7]).collect())
     feed.send(*sides(entries=[anomaly(2, "m", at(0))]).collect())
     assert rows_of(feed.job.matches.read()) == [(1, 7, 2, 0.0), (2, 7, 2, 0.0)]
+
+
+def test_a_late_sender_does_not_widen_what_the_others_refit(spark, folder, monkeypatch):
+    fitted_from = []
+
+    def recording(readings, *rules):
+        fitted_from.append(sorted(row.id for row in readings.collect()))
+        return rolling_ranges(readings, *rules)
+
+    def deliver(number, *sent):
+        rows = [(row_id, machine, 20.0, 50.0, at(hours * 3600)) for row_id, machine, hours in sent]
+        job.process(Batch(frame(spark, schemas.READINGS, rows), number, f"batch-{number}"))
+
+    monkeypatch.setattr("fenceline.streaming.rolling.rolling_ranges", recording)
+    job = RollingRanges(folder)
+    deliver(0, (1, "prompt", 0), (2, "prompt", 71), (3, "late", 0))
+    deliver(1, (4, "prompt", 72), (5, "late", 1))
+    assert fitted_from == [[1, 2, 3], [2, 3, 4, 5]]
