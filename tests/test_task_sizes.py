@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fenceline.functions.labels import CPU_SECONDS
-from fenceline.functions.times import slot_start
+from fenceline.functions.times import time_lit
 from fenceline.operators.ordered import OrderedGroups
 from fenceline.operators.series import SCRAPE_PERIOD
-from fenceline.plans import dashboard, readings
+from fenceline.plans import dashboard, dashboard_sql, readings
 from fenceline.reports import metrics
 from fenceline.settings import SLICE_ROWS_SETTING, TASK_BYTES_SETTING
 from fenceline.sources.workspace import materialize
-from tests.building import settings
-from tests.comparing import assert_same_table, plan_of, rows_of
+from tests.building import START, at, settings
+from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
 
 # Small slices make the sample dense enough to measure tables as small as these.
 SMALL_TASKS = {TASK_BYTES_SETTING: "128k", SLICE_ROWS_SETTING: "500"}
@@ -26,7 +26,7 @@ def counters(spark, series, label_length=40):
     samples = spark.range(series * SCRAPES).select(
         F.lit(CPU_SECONDS).alias("metric_name"),
         F.array(F.struct(F.lit("instance").alias("name"), instance.alias("value"))).alias("label_set"),
-        slot_start(scrape, SCRAPE_PERIOD).alias("sample_time"),
+        (time_lit(START) + F.lit(SCRAPE_PERIOD) * scrape).alias("sample_time"),
         scrape.cast("double").alias("sample_value"),
     )
     # Stored, since Spark would optimise a literal name out of the keys.
@@ -47,6 +47,15 @@ def test_series_health_takes_more_tasks_for_more_series_or_longer_labels(spark,
     assert rows_of(health.drop("series")) == [(CPU_SECONDS, SCRAPES, SCRAPES, 0, 0, 0, 15.0)] * series
 
 
+@pytest.mark.parametrize("series", [300, 1500])
+def test_rollups_take_more_tasks_for_more_series_and_carry_gains_across_windows(spark, series):
+    with settings(spark, SMALL_TASKS):
+        rollups = metrics.roll_up(counters(spark, series))
+    assert most_in_a_task(rollups, "samples") <= 1600
+    first, second = (at(0), 20, 0.0, 19.0, 19.0, 19.0, 0), (at(300), 20, 20.0, 39.0, 39.0, 20.0, 0)
+    assert rows_of(rollups.drop("metric_name", "series")) == [first] * series + [second] * series
+
+
 @pytest.mark.parametrize("burst", [0, 9000])
 def test_tasks_stay_small_beside_a_hot_group_and_a_burst_at_one_time(spark, burst):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.nullif(F.col("id") % 999, F.lit(1)))
@@ -66,3 +75,9 @@ def test_more_tasks_need_no_further_shuffle_and_change_no_result(spark, data_dir
     plan = plan_of(result)
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("REPARTITION_BY_NUM")) == (1, 1, 1)
     assert_same_table(result, query(spark, data_dir))
+
+
+def test_rollups_in_many_tasks_match_their_sql(spark, data_dir, any_slices):
+    with settings(spark, {TASK_BYTES_SETTING: "16k"}):
+        rollups = dashboard.metric_rollups(spark, data_dir)
+    assert_same_table(rollups, run_sql(dashboard_sql.METRIC_ROLLUPS, data_dir))
