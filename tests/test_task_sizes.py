@@ -10,6 +10,7 @@ from fenceline.operators.series import SCRAPE_PERIOD
 from fenceline.plans import dashboard, dashboard_sql, readings
 from fenceline.reports import metrics
 from fenceline.settings import SLICE_ROWS_SETTING, TASK_BYTES_SETTING
+from fenceline.sources.dataset import read_samples
 from fenceline.sources.workspace import materialize
 from tests.building import START, at, settings
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
@@ -81,3 +82,32 @@ def test_rollups_in_many_tasks_match_their_sql(spark, data_dir, any_slices):
     with settings(spark, {TASK_BYTES_SETTING: "16k"}):
         rollups = dashboard.metric_rollups(spark, data_dir)
     assert_same_table(rollups, run_sql(dashboard_sql.METRIC_ROLLUPS, data_dir))
+
+
+def store_counters(spark, folder, series, files=1):
+    """Store `counters` as a folder's samples, in row groups small enough to cut a file into many splits."""
+    samples = counters(spark, series)
+    samples.coalesce(files).write.option("parquet.block.size", 4096).parquet((folder / "metric_samples").path)
+    return samples
+
+
+@pytest.mark.parametrize(("series", "files"), [(300, 1), (900, 1), (900, 4)])
+def test_a_task_reads_no_more_samples_from_a_larger_table(spark, folder, series, files):
+    stored = store_counters(spark, folder, series, files)
+    with settings(spark, SMALL_TASKS):
+        samples = read_samples(spark, folder.path)
+    assert most_in_a_task(samples, F.lit(1)) <= 2500
+    assert rows_of(samples) == rows_of(stored)
+
+
+def test_small_splits_follow_the_session_and_leave_it_as_it_was(spark, folder):
+    store_counters(spark, folder, 300)
+    # A broken file, made up for the test.
+    (folder / "metric_samples" / "broken.parquet").write_text("not Parquet")
+    with settings(spark, {**SMALL_TASKS, "spark.sql.files.ignoreCorruptFiles": "true"}):
+        before = spark.conf.getAll
+        samples = read_samples(spark, folder.path)
+        assert spark.conf.getAll == before
+        assert samples.count() == 300 * SCRAPES
+    assert samples.sparkSession is spark
+    assert "EqualTo(metric_name,up)" in plan_of(samples.where(F.col("metric_name") == "up"), "formatted")
